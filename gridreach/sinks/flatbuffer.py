@@ -1,0 +1,115 @@
+"""The little of the FlatBuffers wire format that a FlatGeobuf layer needs: tables, vectors and strings."""
+
+import struct
+from collections.abc import Sequence
+from typing import NamedTuple
+
+
+class Scalar(NamedTuple):
+    """A number stored inside its table; ``code`` is its ``struct`` format character."""
+
+    code: str
+    value: int
+
+
+class Vector(NamedTuple):
+    """Numbers of one type; ``code`` is their ``struct`` format character."""
+
+    code: str
+    values: Sequence[float]
+
+
+# A table maps field numbers to scalars, vectors, strings, tables or lists of tables.
+Table = dict[int, object]
+
+# Giving every field an aligned slot of this size suits all scalar types.
+_SLOT = 8
+
+
+def encode(root: Table) -> bytes:
+    """A size-prefixed buffer that holds ``root``."""
+    buffer = bytearray(8)
+    _append_child(buffer, 4, root)
+    _align(buffer, _SLOT)
+    struct.pack_into("<I", buffer, 0, len(buffer) - 4)
+    return bytes(buffer)
+
+
+def _align(buffer: bytearray, size: int, after: int = 0) -> int:
+    """Pad so that what starts ``after`` more bytes is aligned, and return the new end."""
+    buffer += bytes(-(len(buffer) + after) % size)
+    return len(buffer)
+
+
+def _append_child(buffer: bytearray, pointer: int, value: object) -> None:
+    """Append ``value`` and store the distance to it at ``pointer``."""
+    if isinstance(value, dict):
+        start = _append_table(buffer, value)
+    elif isinstance(value, Vector):
+        start = _align(buffer, _SLOT, after=4)
+        buffer += struct.pack(f"<I{len(value.values)}{value.code}", len(value.values), *value.values)
+    elif isinstance(value, str):
+        start = _align(buffer, 4)
+        buffer += struct.pack("<I", len(value.encode())) + value.encode() + b"\0"
+    else:
+        start = _align(buffer, 4)
+        buffer += struct.pack("<I", len(value)) + bytes(4 * len(value))
+        for place, table in enumerate(value, start=1):
+            _append_child(buffer, start + 4 * place, table)
+    struct.pack_into("<I", buffer, pointer, start - pointer)
+
+
+def _append_table(buffer: bytearray, table: Table) -> int:
+    slots = {field: 4 + _SLOT * place for place, field in enumerate(table)}
+    offsets = [slots.get(field, 0) for field in range(max(table) + 1)]
+    layout = _align(buffer, 2)
+    buffer += struct.pack(f"<{2 + len(offsets)}H", 4 + 2 * len(offsets), 4 + _SLOT * len(slots), *offsets)
+    start = _align(buffer, _SLOT, after=4)
+    buffer += struct.pack("<i", start - layout) + bytes(_SLOT * len(slots))
+    for field, value in table.items():
+        if isinstance(value, Scalar):
+            struct.pack_into(f"<{value.code}", buffer, start + slots[field], value.value)
+        else:
+            _append_child(buffer, start + slots[field], value)
+    return start
+
+
+class TableView:
+    """Reads the table that the offset stored at ``pointer`` leads to."""
+
+    def __init__(self, data: bytes, pointer: int) -> None:
+        self._data = data
+        self._start = pointer + self._number("I", pointer)
+
+    def scalar(self, field: int, code: str, default: int = 0) -> int:
+        """A number, or the schema's default if it is left out."""
+        position = self._position(field)
+        return self._number(code, position) if position else default
+
+    def vector(self, field: int, code: str) -> tuple[float, ...]:
+        """The numbers of a vector, or the bytes of a string."""
+        first, length = self._items(field)
+        return struct.unpack_from(f"<{length}{code}", self._data, first)
+
+    def table(self, field: int) -> "TableView":
+        """A nested table."""
+        return TableView(self._data, self._position(field))
+
+    def tables(self, field: int) -> list["TableView"]:
+        """A vector of tables."""
+        first, length = self._items(field)
+        return [TableView(self._data, first + 4 * place) for place in range(length)]
+
+    def _number(self, code: str, position: int) -> int:
+        return struct.unpack_from(f"<{code}", self._data, position)[0]
+
+    def _position(self, field: int) -> int:
+        layout, entry = self._start - self._number("i", self._start), 4 + 2 * field
+        offset = self._number("H", layout + entry) if entry < self._number("H", layout) else 0
+        return self._start + offset if offset else 0
+
+    def _items(self, field: int) -> tuple[int, int]:
+        if not (position := self._position(field)):
+            return 0, 0
+        start = position + self._number("I", position)
+        return start + 4, self._number("I", start)

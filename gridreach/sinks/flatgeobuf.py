@@ -1,0 +1,130 @@
+"""FlatGeobuf layers of grid squares in EPSG:27700, for desktop GIS.
+
+A layer is a folder with one file per 100 km tile. Tiles are written in parallel, and each holds at most 10,000
+kilometre squares. The files have no spatial index, which the format leaves optional.
+"""
+
+import struct
+import uuid
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from gridreach.sinks.flatbuffer import Scalar, TableView, Vector, encode
+from gridreach.spatial.squares import BOUNDS, RING_CORNERS
+from gridreach.storage import files, task_files
+
+TILE_METRES = 100_000
+NATIONAL_GRID_EPSG = 27700
+
+# From the FlatGeobuf 3 specification: the magic bytes, the field numbers of its tables, and its type codes.
+_MAGIC = b"fgb\x03fgb\x00"
+_HEADER_NAME, _HEADER_ENVELOPE, _HEADER_GEOMETRY_TYPE = 0, 1, 2
+_HEADER_COLUMNS, _HEADER_FEATURES_COUNT, _HEADER_INDEX_NODE_SIZE, _HEADER_CRS = 7, 8, 9, 10
+_COLUMN_NAME, _COLUMN_TYPE = 0, 1
+_CRS_ORG, _CRS_CODE = 0, 1
+_FEATURE_GEOMETRY, _FEATURE_PROPERTIES = 0, 1
+_GEOMETRY_XY = 1
+_POLYGON = 3
+_COLUMN_TYPES = {"boolean": 2, "int": 5, "bigint": 7, "double": 10, "string": 11}
+# How a value of each column type is packed. A string is its length followed by its UTF-8 bytes.
+_VALUE_FORMATS = {2: "<?", 5: "<i", 7: "<q", 10: "<d", 11: "<I"}
+
+
+def write_flatgeobuf(squares: DataFrame, path: str, layer: str) -> int:
+    """Publish rows with national grid bounds as polygons, the other columns as attributes. Returns their number."""
+    spark = squares.sparkSession
+    attributes = {name: kind for name, kind in squares.dtypes if name not in BOUNDS}
+    if unsupported := {name: kind for name, kind in attributes.items() if kind not in _COLUMN_TYPES}:
+        raise TypeError(f"A FlatGeobuf layer cannot hold the columns {unsupported}.")
+    columns = {name: _COLUMN_TYPES[kind] for name, kind in attributes.items()}
+    tile = F.expr(f"format_string('e%d_n%d', floor(xmin / {TILE_METRES}), floor(ymin / {TILE_METRES}))")
+
+    with files.publishing(spark, path) as staging:
+
+        def write_tile(rows: pa.Table) -> pa.Table:
+            # Each attempt writes under a hidden name of its own, so a retried or speculative task does no harm.
+            system, folder = task_files.locate(staging)
+            attempt = f"{folder}/.{uuid.uuid4().hex}"
+            with system.open_output_stream(attempt) as stream:
+                stream.write(_MAGIC + _header(rows, layer, columns))
+                stream.write(b"".join(_feature(row, columns) for row in rows.to_pylist()))
+            system.move(attempt, f"{folder}/{layer}_{rows['_tile'][0]}.fgb")
+            return pa.table({"features": [rows.num_rows]})
+
+        files.make_folder(spark, staging)
+        tiles = squares.withColumn("_tile", tile).groupBy("_tile").applyInArrow(write_tile, "features bigint")
+        return tiles.agg(F.sum("features")).first()[0] or 0
+
+
+def read_flatgeobuf(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a layer back. ``schema`` chooses among its attributes and the bounds of its polygons."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content in batch["content"]:
+                yield pa.RecordBatch.from_pylist(list(_read_features(content.as_py())), arrow_schema)
+
+    return spark.read.load(path, "binaryFile", pathGlobFilter="*.fgb").select("content").mapInArrow(read_files, schema)
+
+
+def _header(rows: pa.Table, layer: str, columns: dict[str, int]) -> bytes:
+    envelope = [(pc.min if side.endswith("min") else pc.max)(rows[side]).as_py() for side in BOUNDS]
+    return encode(
+        {
+            _HEADER_NAME: layer,
+            _HEADER_ENVELOPE: Vector("d", envelope),
+            _HEADER_GEOMETRY_TYPE: Scalar("B", _POLYGON),
+            _HEADER_COLUMNS: [{_COLUMN_NAME: name, _COLUMN_TYPE: Scalar("B", kind)} for name, kind in columns.items()],
+            _HEADER_FEATURES_COUNT: Scalar("Q", rows.num_rows),
+            _HEADER_INDEX_NODE_SIZE: Scalar("H", 0),
+            _HEADER_CRS: {_CRS_ORG: "EPSG", _CRS_CODE: Scalar("i", NATIONAL_GRID_EPSG)},
+        }
+    )
+
+
+def _feature(row: dict[str, object], columns: dict[str, int]) -> bytes:
+    """A polygon and its non-null attributes, each after its column's number."""
+    properties = bytearray()
+    for number, (name, kind) in enumerate(columns.items()):
+        if (value := row[name]) is not None:
+            text = value.encode() if isinstance(value, str) else None
+            packed = struct.pack(_VALUE_FORMATS[kind], value if text is None else len(text))
+            properties += struct.pack("<H", number) + packed + (text or b"")
+    ring = [row[side] for corner in RING_CORNERS for side in corner]
+    return encode({_FEATURE_GEOMETRY: {_GEOMETRY_XY: Vector("d", ring)}, _FEATURE_PROPERTIES: Vector("B", properties)})
+
+
+def _read_features(data: bytes) -> Iterator[dict[str, object]]:
+    if not data.startswith(_MAGIC[:4]):
+        raise ValueError("Not a FlatGeobuf file.")
+    header, *features = _buffers(data)
+    columns = [
+        (bytes(column.vector(_COLUMN_NAME, "B")).decode(), column.scalar(_COLUMN_TYPE, "B"))
+        for column in header.tables(_HEADER_COLUMNS)
+    ]
+    for feature in features:
+        xy = feature.table(_FEATURE_GEOMETRY).vector(_GEOMETRY_XY, "d")
+        row = dict(zip(BOUNDS, (min(xy[0::2]), min(xy[1::2]), max(xy[0::2]), max(xy[1::2])), strict=True))
+        properties, position = bytes(feature.vector(_FEATURE_PROPERTIES, "B")), 0
+        while position < len(properties):
+            name, kind = columns[struct.unpack_from("<H", properties, position)[0]]
+            (value,) = struct.unpack_from(_VALUE_FORMATS[kind], properties, position + 2)
+            position += 2 + struct.calcsize(_VALUE_FORMATS[kind])
+            if kind == _COLUMN_TYPES["string"]:
+                value, position = properties[position : position + value].decode(), position + value
+            row[name] = value
+        yield row
+
+
+def _buffers(data: bytes) -> Iterator[TableView]:
+    position = len(_MAGIC)
+    while position < len(data):
+        yield TableView(data, position + 4)
+        position += 4 + struct.unpack_from("<I", data, position)[0]
