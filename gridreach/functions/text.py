@@ -1,11 +1,12 @@
-"""Numbers, points and postcodes as text."""
+"""Numbers, points, labels and postcodes as text."""
 
 import string
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NO_BREAK_SPACE = " "
+NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 
 
 def decimal_text(number: Column) -> Column:
@@ -40,6 +41,11 @@ def polygon_wkt(ring: Column) -> Column:
     return F.concat(F.lit("POLYGON (("), F.array_join(positions, ", "), F.lit("))"))
 
 
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """An array of the names whose condition is true, in the order given."""
+    return F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
+
+
 def postcode_key(postcode: Column) -> Column:
     """A postcode without spaces or no-break spaces and with ASCII letters in capitals, for matching mistyped ones."""
     return F.translate(postcode, f"{string.ascii_lowercase} {NO_BREAK_SPACE}", string.ascii_uppercase)

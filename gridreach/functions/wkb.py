@@ -1,28 +1,57 @@
 """Two-dimensional well-known binary (WKB) geometry.
 
 Points are written for every reading, so that is done with built-in functions. Geometry is read only from lookup
-tables (squares, districts, postcodes), through Arrow batches.
+tables (squares, postcodes, districts), a whole Arrow batch at a time.
 """
 
-import math
 import struct
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 POINT, POLYGON, MULTIPOLYGON = 1, 3, 6
 
-# A geometry starts with a byte-order mark and a 4-byte type code.
+# A geometry starts with a byte-order mark and a 4-byte type code. Counts take 4 bytes and coordinates 8.
 _BYTE_ORDERS = {b"\x00": ">", b"\x01": "<"}
-_HEADER_BYTES = 5
-_LITTLE_ENDIAN_POINT = "0101000000"
-
+_HEADER_BYTES, _COUNT_BYTES, _VERTEX_BYTES = 5, 4, 16
 _VERTEX = pa.struct([(axis, pa.float64()) for axis in ("x", "y")])
-_BOUNDS = pa.struct([(side, pa.float64()) for side in ("xmin", "ymin", "xmax", "ymax")])
-_RINGS = pa.list_(pa.list_(_VERTEX))
+_RING = pa.list_(_VERTEX)
+
+
+def point_wkb(x: str, y: str) -> Column:
+    """The little-endian WKB of the point in two named columns; null unless both coordinates are finite."""
+    _, little_endian = _prefixes(POINT)
+    # Latin-1 has one character per byte, so reversing the text reverses the bytes: x comes first, little-endian.
+    backwards = f"decode({_double_bytes(y)} || {_double_bytes(x)}, 'ISO-8859-1')"
+    return F.expr(f"X'{little_endian.hex()}' || encode(reverse({backwards}), 'ISO-8859-1')")
+
+
+@F.arrow_udf(from_arrow_type(_VERTEX))
+def read_point(wkb: pa.Array) -> pa.Array:
+    """A WKB point as an (x, y) struct; null for an empty point and for any other bytes."""
+    vertices = _vertices_after(wkb, POINT)
+    points = pc.list_element(pc.if_else(pc.equal(vertices.value_lengths(), 1), vertices, None), 0)
+    return pc.if_else(pc.and_(*map(pc.is_finite, points.flatten())), points, None)
+
+
+@F.arrow_udf(from_arrow_type(_RING))
+def read_outline(wkb: pa.Array) -> pa.Array:
+    """A WKB polygon without holes as an array of (x, y). Other bytes fail the job."""
+    outlines = _vertices_after(wkb, POLYGON, 1, skip=_COUNT_BYTES)
+    if refused := wkb.filter(outlines.is_null()).drop_null():
+        raise ValueError(f"Not a 2D WKB polygon with one ring: {refused[0].as_py().hex()}")
+    return outlines
+
+
+@F.arrow_udf(from_arrow_type(pa.list_(_RING)))
+def read_rings(wkb: pa.Array) -> pa.Array:
+    """Every outline and hole of a WKB polygon or multipolygon as an array of (x, y). Other bytes fail the job."""
+    return pa.array([None if shape is None else list(_rings(shape)) for shape in wkb.to_pylist()], pa.list_(_RING))
 
 
 def _double_bytes(number: str) -> str:
@@ -37,70 +66,42 @@ def _double_bytes(number: str) -> str:
     return f"unhex(lpad(hex({bits}), 16, '0'))"
 
 
-def point_wkb(x: str, y: str) -> Column:
-    """The little-endian WKB of the point in two named columns; null unless both coordinates are finite."""
-    # Latin-1 has one character per byte, so reversing the text reverses the bytes: x comes first, little-endian.
-    backwards = f"decode({_double_bytes(y)} || {_double_bytes(x)}, 'ISO-8859-1')"
-    return F.expr(f"X'{_LITTLE_ENDIAN_POINT}' || encode(reverse({backwards}), 'ISO-8859-1')")
+def _prefixes(*numbers: int) -> list[bytes]:
+    """A byte-order mark followed by 4-byte numbers: first big-endian, then little-endian."""
+    return [mark + struct.pack(f"{order}{len(numbers)}I", *numbers) for mark, order in _BYTE_ORDERS.items()]
 
 
-def _header(wkb: bytes, offset: int) -> tuple[str, int | None]:
-    """The byte order and type code of the geometry at ``offset``; no code if none starts there."""
-    order = _BYTE_ORDERS.get(wkb[offset : offset + 1])
-    if order is None or len(wkb) < offset + _HEADER_BYTES:
-        return "<", None
-    return order, struct.unpack_from(order + "I", wkb, offset + 1)[0]
+def _vertices_after(wkb: pa.Array, *numbers: int, skip: int = 0) -> pa.ListArray:
+    """The vertices that fill each shape after the given numbers and ``skip`` more bytes; null for other shapes."""
+    big_endian, little_endian = _prefixes(*numbers)
+    shapes = wkb.cast(pa.binary()).fill_null(b"")
+    is_big, is_little = (np.asarray(pc.starts_with(shapes, prefix)) for prefix in (big_endian, little_endian))
+    bodies = pc.binary_replace_slice(shapes, 0, len(big_endian) + skip, b"")
+    counts, spare_bytes = np.divmod(np.asarray(pc.binary_length(bodies)), _VERTEX_BYTES)
+    counts[~(is_big | is_little) | (spare_bytes > 0)] = 0
 
+    coordinates = np.frombuffer(b"".join(bodies.filter(counts > 0).to_pylist()), "<f8")
+    coordinates = np.where(np.repeat(is_big, 2 * counts), coordinates.byteswap(), coordinates)
+    vertices = pa.StructArray.from_arrays([coordinates[0::2], coordinates[1::2]], type=_VERTEX)
+    return pa.ListArray.from_arrays(np.append(0, counts.cumsum()), vertices, mask=pa.array(counts == 0))
 
-def _point(wkb: bytes) -> tuple[float, float] | None:
-    order, kind = _header(wkb, 0)
-    if kind != POINT or len(wkb) != _HEADER_BYTES + 16:
-        return None
-    x, y = struct.unpack_from(order + "2d", wkb, _HEADER_BYTES)
-    return (x, y) if math.isfinite(x) and math.isfinite(y) else None
+
+def _header(wkb: bytes, offset: int, kinds: tuple[int, ...]) -> tuple[str, int, int]:
+    """The byte order, type code and number of parts of the geometry at ``offset``, which must be one of ``kinds``."""
+    order = _BYTE_ORDERS.get(wkb[offset : offset + 1])
+    kind, parts = struct.unpack_from(order + "2I", wkb, offset + 1) if order else (None, 0)
+    if kind not in kinds:
+        raise ValueError(f"Not a 2D WKB polygon: {wkb[offset : offset + _HEADER_BYTES].hex()}")
+    return order, kind, parts
 
 
-def _rings(wkb: bytes) -> Iterator[tuple[float, ...]]:
-    """The rings of a polygon or multipolygon, each as x, y, x, y and so on."""
-    order, kind = _header(wkb, 0)
-    polygons, offset = 1, 0
-    if kind == MULTIPOLYGON:
-        (polygons,), offset = struct.unpack_from(order + "I", wkb, _HEADER_BYTES), _HEADER_BYTES + 4
+def _rings(wkb: bytes) -> Iterator[list[tuple[float, float]]]:
+    _, kind, parts = _header(wkb, 0, (POLYGON, MULTIPOLYGON))
+    polygons, offset = (parts, _HEADER_BYTES + _COUNT_BYTES) if kind == MULTIPOLYGON else (1, 0)
     for _ in range(polygons):
-        order, kind = _header(wkb, offset)
-        if kind != POLYGON:
-            raise ValueError(f"Not a 2D WKB polygon: {wkb[offset : offset + _HEADER_BYTES].hex()}")
-        (rings,) = struct.unpack_from(order + "I", wkb, offset + _HEADER_BYTES)
-        offset += _HEADER_BYTES + 4
+        order, _, rings = _header(wkb, offset, (POLYGON,))
+        offset += _HEADER_BYTES + _COUNT_BYTES
         for _ in range(rings):
             (vertices,) = struct.unpack_from(order + "I", wkb, offset)
-            yield struct.unpack_from(f"{order}{2 * vertices}d", wkb, offset + 4)
-            offset += 4 + 16 * vertices
-
-
-def _bounds(wkb: bytes) -> tuple[float, float, float, float] | None:
-    coordinates = sum(_rings(wkb), ())
-    xs, ys = coordinates[0::2], coordinates[1::2]
-    return (min(xs), min(ys), max(xs), max(ys)) if coordinates else None
-
-
-def _vertex_lists(wkb: bytes) -> list[list[tuple[float, float]]]:
-    return [list(zip(ring[0::2], ring[1::2], strict=True)) for ring in _rings(wkb)]
-
-
-@F.arrow_udf(from_arrow_type(_VERTEX))
-def read_point(wkb: pa.Array) -> pa.Array:
-    """A WKB point as an (x, y) struct; null for an empty point and for any other bytes."""
-    return pa.array([_point(shape) if shape else None for shape in wkb.to_pylist()], _VERTEX)
-
-
-@F.arrow_udf(from_arrow_type(_BOUNDS))
-def read_bounds(wkb: pa.Array) -> pa.Array:
-    """The (xmin, ymin, xmax, ymax) of a WKB polygon or multipolygon. Other bytes fail the job."""
-    return pa.array([_bounds(shape) if shape else None for shape in wkb.to_pylist()], _BOUNDS)
-
-
-@F.arrow_udf(from_arrow_type(_RINGS))
-def read_rings(wkb: pa.Array) -> pa.Array:
-    """Every outline and hole of a WKB polygon or multipolygon as an array of (x, y). Other bytes fail the job."""
-    return pa.array([_vertex_lists(shape) if shape else None for shape in wkb.to_pylist()], _RINGS)
+            start, offset = offset + _COUNT_BYTES, offset + _COUNT_BYTES + _VERTEX_BYTES * vertices
+            yield list(struct.iter_unpack(order + "2d", wkb[start:offset]))

@@ -8,9 +8,8 @@ from pyspark.sql.types import StringType
 
 from gridreach.functions.values import PLAIN_DECIMAL, date_value, decimal_value, matches
 from gridreach.operators.columns import columns_of_type, quoted
+from gridreach.schemas import COORDINATES, MONTH
 
-MONTH = "month_year"
-COORDINATES = ("latitude", "longitude")
 # Text columns that say where a row came from.
 LABELS = ("source_file", "file_name", "member")
 
@@ -61,7 +60,8 @@ def is_unreadable(text: Column) -> Column:
 def cleaning_losses(readings: DataFrame, labels: Collection[str] = LABELS) -> DataFrame:
     """One row per text measure, counting its values in each of the ``VALUE_CLASSES``."""
     text = F.col("text")
-    tests = (text.isNull(), matches(text, f"(?=-){PLAIN_DECIMAL}"), text.rlike(JUNK), matches(text, READABLE), F.lit(True))
+    is_negative = matches(text, f"(?=-){PLAIN_DECIMAL}")
+    tests = (text.isNull(), is_negative, text.rlike(JUNK), matches(text, READABLE), F.lit(True))
     value_class = F.coalesce(*(F.when(test, name) for test, name in zip(tests, VALUE_CLASSES, strict=True)))
     names = text_measure_columns(readings, labels)
     # Counting equal texts first means that the patterns run once per distinct text, not once per value.

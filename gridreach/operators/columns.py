@@ -3,9 +3,11 @@
 import re
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField
+from pyspark.sql.types import DataType, StructField, StructType
+
+from gridreach.schemas import Layout
 
 MAX_COLUMNS = 10_000
 _EXACT_NAME = "exact_name"
@@ -20,6 +22,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame with the given columns that the optimizer knows to be empty."""
+    return spark.range(0).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+
+
 def require_columns(frame: DataFrame, names: Iterable[str], what: str = "The input") -> None:
     """Raise unless ``frame`` has all the named columns."""
     if missing := [name for name in names if name not in frame.columns]:
@@ -87,3 +94,11 @@ def named_from_data(columns: Mapping[str, Column], beside: Iterable[str] = ()) -
 def exact_name(field: StructField) -> str:
     """The name that a column had in the data it came from."""
     return field.metadata.get(_EXACT_NAME, field.name)
+
+
+def columns_as(frame: DataFrame, layout: Layout) -> list[Column]:
+    """The layout's columns, found by exact name and cast to its types. Those that ``frame`` lacks are null."""
+    present = {exact_name(field): quoted(field.name) for field in frame.schema}
+    return named_from_data(
+        {name: F.expr(f"CAST({present.get(name, 'NULL')} AS {kind})") for name, kind in layout.items()}
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridreach.functions.values import PLAIN_DECIMAL, matches
-from gridreach.operators.columns import exact_name, named_from_data, quoted
+from gridreach.operators.columns import columns_as, exact_name
 from gridreach.schemas import Layout
 
 # What text can be inferred to be, from narrowest to widest. A column has the widest type among its values.
@@ -51,10 +51,4 @@ def union_relaxed(frames: Sequence[DataFrame], types: Layout | None = None) -> D
         for field in frame.schema:
             seen[exact_name(field)].add(field.dataType.simpleString())
     layout = {name: common_type(kinds) for name, kinds in seen.items()} | dict(types or {})
-
-    def conformed(frame: DataFrame) -> DataFrame:
-        present = {exact_name(field): quoted(field.name) for field in frame.schema}
-        columns = {name: F.expr(f"CAST({present.get(name, 'NULL')} AS {kind})") for name, kind in layout.items()}
-        return frame.select(named_from_data(columns))
-
-    return reduce(DataFrame.union, map(conformed, frames))
+    return reduce(DataFrame.union, (frame.select(columns_as(frame, layout)) for frame in frames))

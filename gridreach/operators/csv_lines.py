@@ -48,7 +48,7 @@ def faulty_lines(checked: DataFrame, layout: Layout) -> DataFrame:
 
 def header_names(header_text: Column) -> Column:
     """The column names in a header line. A byte order mark belongs to none of them."""
-    return split_fields(F.regexp_replace(header_text, r"\A﻿", ""))
+    return split_fields(F.regexp_replace(header_text, r"\A\uFEFF", ""))
 
 
 def all_column_names(headers: DataFrame) -> list[str]:

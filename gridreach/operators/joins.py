@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from gridreach.operators.columns import quoted
+from gridreach.session import checkpoint
 
 BROADCAST_LIMIT_BYTES = 64 * 1024**2
 _SLOT_BYTES = 8
+_SALTS = 8
 
 
 def _size_in_bytes(value: Column, kind: DataType) -> Column:
@@ -43,6 +45,18 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def join_spreading_hot_keys(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join to a lookup that is too large to broadcast, with every key's rows dealt over several tasks.
+
+    The lookup is copied once per share, and ``spread_by``, a column that differs between rows, picks a row's share.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def join_keeping_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Inner join on two differently named keys. Shared column names are refused, since no export could hold them."""
     if shared := sorted({name.lower() for name in left.columns} & {name.lower() for name in right.columns}):
@@ -50,6 +64,7 @@ def join_keeping_keys(left: DataFrame, right: DataFrame, left_key: str, right_ke
     return left.join(right, F.col(left_key) == F.col(right_key))
 
 
-def with_group_total(frame: DataFrame, keys: Sequence[str], column: str, total: str) -> DataFrame:
-    """Add the sum of ``column`` over each row's group. Unlike a window, this never gathers a group in one task."""
-    return join_nulls_equal(frame, frame.groupBy(*keys).agg(F.sum(column).alias(total)), keys)
+def with_group_totals(frame: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """Add aggregates of each row's group to the row. Unlike a window, this never gathers a group in one task."""
+    rows = checkpoint(frame)
+    return join_nulls_equal(rows, rows.groupBy(*keys).agg(*totals), keys)

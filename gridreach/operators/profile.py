@@ -8,7 +8,7 @@ from pyspark.sql.types import FractionalType, NumericType, StructField
 
 from gridreach.functions.values import finite
 from gridreach.operators.columns import columns_of_type, exact_name, quoted
-from gridreach.operators.quantiles import exact_quantiles
+from gridreach.operators.rank_search import search_quantiles
 from gridreach.session import checkpoint
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -88,7 +88,7 @@ def describe(frame: DataFrame) -> DataFrame:
         .groupBy("place")
         .agg(F.expr(f"sqrt(try_divide(sum(count * {deviation} * {deviation}), max(value_count) - 1)) AS std"))
     )
-    quartiles = exact_quantiles(counts, ["place"], QUARTILES, interpolate=False, weight="count")
+    quartiles = search_quantiles(counts, ["place"], QUARTILES, interpolate=False, weight="count")
     count_names = ["value_count", "null_count", "nonfinite_count"]
     return (
         _column_list(frame.select(*map(quoted, names)))

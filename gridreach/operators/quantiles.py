@@ -1,134 +1,85 @@
-"""Exact medians and quantiles for groups of any size.
+"""Exact medians and quantiles of signal levels, for groups of any size.
 
-Spark's ``median`` and ``percentile`` gather all of a group's values in one task's memory. Here each group's values
-are only counted, in narrow bands, and the counts are combined before the shuffle. Running totals over the bands show
-which of them hold the wanted ranks. If such a band holds one distinct value, that is the answer; signal levels, logged
-to a hundredth of a decibel, are settled in this one pass. Otherwise just those bands are cut finer and counted again.
-A task never sees more than a fixed number of bands for a group, however many rows or distinct values it has.
+Spark's ``percentile`` keeps one count for each distinct value of a group and merges those counts before the shuffle.
+That is safe as long as the distinct values are few, so it is given only values on the scanner's scale: hundredths of
+a decibel within a fixed range. A group that holds any other value is worked out again by a distributed rank search.
 """
 
-import operator
-import sys
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridreach.operators.columns import quoted
 from gridreach.operators.joins import broadcast_if_small, join_nulls_equal
+from gridreach.operators.rank_search import search_quantiles
 from gridreach.session import checkpoint
 
-# The first pass cuts -256..256 into bands of 1/128; values beyond fall into the two end bands.
-_BANDS_PER_UNIT = 128
-_FIRST_PASS_LIMIT = 256.0
-# Each later pass cuts an unsettled band into this many.
-_SUBDIVISIONS = 65_536
+# The scale runs from -1000 to 1000 in hundredths, so a group never keeps more than 200,001 counts per column.
+_SCALE_LIMIT = 1000
+_STEPS_PER_UNIT = 100
+# A hot group gets one set of counts from every reading task. This bounds their number whatever the input's size.
+_MOST_READING_TASKS = 16_384
 
 
-def exact_quantiles(
-    values: DataFrame,
+def group_quantiles(
+    frame: DataFrame,
     keys: Sequence[str],
-    fractions: Mapping[str, float],
-    *,
-    interpolate: bool = True,
+    columns: Sequence[str],
+    fractions: Sequence[float],
+    *aggregates: Column,
     weight: str | None = None,
 ) -> DataFrame:
-    """Quantiles of the double column ``value`` for each group. This runs Spark jobs when called.
+    """One row per group: its keys, the given ``aggregates``, and an array of quantiles under each column's name.
 
-    The result has the keys, ``rows`` (all of the group's rows), ``measured`` (those with a value) and a column for
-    each named fraction, null for a group without values. Fraction p lies at place p(n-1) of the sorted values,
-    counted from 0. Between two places the result is interpolated, or else taken from the nearer, halves going up.
-    A row stands for ``weight`` equal rows. Values must not be NaN.
+    Fraction p is interpolated at place p(n-1) of the sorted values; the array is null if there are none. The columns
+    are doubles without NaN, and a row stands for ``weight`` equal rows. This runs Spark jobs when called.
     """
-    places = {name: (F.col("measured") - 1) * fraction for name, fraction in fractions.items()}
-    if not interpolate:
-        places = {name: F.floor(place + 0.5) for name, place in places.items()}
-    ranks = [whole(place) for place in places.values() for whole in (F.floor, F.ceil)]
-    wanted = reduce(operator.or_, map(_holds_rank, ranks)) | (F.col("measured") == 0)
-
-    banded = values.select(
-        *keys,
-        "value",
-        (F.col(weight) if weight else F.lit(1)).alias("_weight"),
-        F.floor(_clamped(F.col("value"), _FIRST_PASS_LIMIT) * _BANDS_PER_UNIT).alias("_band"),
+    wanted = f"array({', '.join(f'{fraction}D' for fraction in fractions)}), {quoted(weight) if weight else 1}"
+    on_scale = [F.expr(f"percentile(IF({_off_scale(name)}, NULL, {quoted(name)} + 0), {wanted})") for name in columns]
+    groups = checkpoint(
+        frame.coalesce(_MOST_READING_TASKS)
+        .groupBy(*keys)
+        .agg(
+            *aggregates,
+            *(quantiles.alias(name) for name, quantiles in zip(columns, on_scale, strict=True)),
+            F.expr(f"count_if({' OR '.join(map(_off_scale, columns))}) > 0 AS _off_scale"),
+        )
     )
-    bands = checkpoint(_count_bands(banded, keys).where(wanted))
-    settled = F.col("_low").eqNullSafe(F.col("_high"))
-    while not bands.where(~settled).isEmpty():
-        finer = _subdivide(banded, bands.where(~settled), keys).where(wanted)
-        bands = checkpoint(bands.where(settled).unionByName(finer))
-    return bands.groupBy(*keys, "rows", "measured").agg(*(_value_at(place).alias(name) for name, place in places.items()))
-
-
-def exact_median(values: DataFrame, keys: Sequence[str], *, weight: str | None = None) -> DataFrame:
-    """:func:`exact_quantiles` for the one column ``median``."""
-    return exact_quantiles(values, keys, {"median": 0.5}, weight=weight)
-
+    off_scale = groups.where("_off_scale").select(*keys)
+    if off_scale.isEmpty():
+        return groups.drop("_off_scale")
 
-def stack_measures(frame: DataFrame, keys: Sequence[str], measures: Sequence[Column]) -> DataFrame:
-    """One row per input row and measure: the keys, the ``measure``'s place in the list and its ``value``."""
-    return frame.select(*keys, F.posexplode(F.array(*measures)).alias("measure", "value"))
+    rows = join_nulls_equal(frame, broadcast_if_small(off_scale), keys, "left_semi")
+    corrected = {
+        name: F.expr(f"IF(_off_scale, _searched[{place}], {quoted(name)})") for place, name in enumerate(columns)
+    }
+    searched = _search_columns(rows, keys, columns, fractions, weight)
+    return join_nulls_equal(groups, searched, keys, "left").withColumns(corrected).drop("_off_scale", "_searched")
 
 
-def medians_side_by_side(
-    stacked: DataFrame, keys: Sequence[str], names: Sequence[str], *, weight: str | None = None
+def group_medians(
+    frame: DataFrame, keys: Sequence[str], columns: Sequence[str], *aggregates: Column, weight: str | None = None
 ) -> DataFrame:
-    """From stacked measures, one row per group: its ``rows`` and each measure's exact median under its name."""
-    medians = exact_median(stacked, [*keys, "measure"], weight=weight)
-    columns = (F.expr(f"max(IF(measure = {place}, median, NULL))").alias(name) for place, name in enumerate(names))
-    return medians.groupBy(*keys, "rows").agg(*columns)
+    """One row per group: its keys, the given ``aggregates``, and each column's exact median under its own name."""
+    groups = group_quantiles(frame, keys, columns, [0.5], *aggregates, weight=weight)
+    return groups.withColumns({name: F.expr(f"{quoted(name)}[0]") for name in columns})
 
 
-def column_medians(frame: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
-    """One row per group: its ``rows`` and the exact median of each named measure."""
-    return medians_side_by_side(stack_measures(frame, keys, list(measures.values())), keys, list(measures))
+def _off_scale(name: str) -> str:
+    value = quoted(name)
+    return f"(abs({value}) > {_SCALE_LIMIT} OR rint({value} * {_STEPS_PER_UNIT}) / {_STEPS_PER_UNIT} != {value})"
 
 
-def _clamped(value: Column, limit: float) -> Column:
-    return F.when(value < -limit, -limit).when(value > limit, limit).otherwise(value)
-
-
-def _band_figures() -> list[Column]:
-    return [F.sum("_weight").alias("_count"), F.min("value").alias("_low"), F.max("value").alias("_high")]
-
-
-def _count_bands(banded: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each band's count and range of values, and how many of its group's values lie ``_below`` it."""
-    in_order = Window.partitionBy(*keys).orderBy(F.col("_band").asc_nulls_last())
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _search_columns(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], fractions: Sequence[float], weight: str | None
+) -> DataFrame:
+    """For each group, ``_searched``: a map from a column's place to its array of quantiles."""
+    named = {f"_quantile_{place}": fraction for place, fraction in enumerate(fractions)}
+    values = F.posexplode(F.array(*map(quoted, columns))).alias("_column", "value")
+    stacked = rows.select(*keys, *([weight] if weight else []), values)
     return (
-        banded.groupBy(*keys, "_band")
-        .agg(*_band_figures())
-        .select(
-            "*",
-            F.sum("_count").over(group).alias("rows"),
-            F.sum(F.when(F.col("_band").isNull(), 0).otherwise(F.col("_count"))).over(group).alias("measured"),
-            (F.sum("_count").over(so_far) - F.col("_count")).alias("_below"),
-        )
-    )
-
-
-def _subdivide(banded: DataFrame, unsettled: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count the values of unsettled bands in finer bands. The least and greatest always part, so the search ends."""
-    ranges = unsettled.drop("_count").withColumnsRenamed({"_low": "_from", "_high": "_to"})
-    inside = join_nulls_equal(banded, broadcast_if_small(ranges), [*keys, "_band"]).where(
-        F.col("value").between(F.col("_from"), F.col("_to"))
-    )
-    value, start, end = (_clamped(F.col(name), sys.float_info.max / 2) for name in ("value", "_from", "_to"))
-    part = F.when(F.col("value") == F.col("_to"), _SUBDIVISIONS + 1).otherwise(
-        F.floor(F.try_divide(value - start, end - start) * _SUBDIVISIONS)
+        search_quantiles(stacked, [*keys, "_column"], named, weight=weight)
+        .groupBy(*keys)
+        .agg(F.map_from_entries(F.collect_list(F.struct("_column", F.array(*named)))).alias("_searched"))
     )
-    parts = inside.groupBy(*keys, "_band", "rows", "measured", "_below", part.alias("_part")).agg(*_band_figures())
-    so_far = Window.partitionBy(*keys, "_below").orderBy("_low")
-    return parts.withColumn("_below", F.col("_below") + F.sum("_count").over(so_far) - F.col("_count")).drop("_part")
-
-
-def _holds_rank(rank: Column) -> Column:
-    return (F.col("_below") <= rank) & (rank < F.col("_below") + F.col("_count"))
-
-
-def _value_at(place: Column) -> Column:
-    lower, upper = (F.max(F.when(_holds_rank(whole(place)), F.col("_low"))) for whole in (F.floor, F.ceil))
-    share = place - F.floor(place)
-    return F.when(lower == upper, lower).otherwise(lower * (1 - share) + upper * share)

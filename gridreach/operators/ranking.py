@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridreach.operators.columns import quoted
+from gridreach.operators.joins import broadcast_if_small
+from gridreach.session import checkpoint
 
 
 def last_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -15,6 +17,16 @@ def last_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return last.select(*keys, "_row.*").selectExpr(*map(quoted, frame.columns))
 
 
+def one_per_key(frame: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> DataFrame:
+    """Any one whole row for each key, the same in every run. Rows equal in ``identity`` must be copies.
+
+    The winners are drawn from those few columns alone, so the other rows of a wide table are never sorted.
+    """
+    drawn = frame.withColumn("_lot", F.xxhash64(*identity))
+    winners = checkpoint(drawn.groupBy(*keys).agg(F.min("_lot").alias("_lot")).select("_lot"))
+    return last_per_key(drawn.join(broadcast_if_small(winners), "_lot", "left_semi").drop("_lot"), keys, identity)
+
+
 def top_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Column], size: int, place: str) -> DataFrame:
     """The first ``size`` rows of each group, numbered from 1 in the column ``place``.
 

@@ -5,8 +5,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridreach.functions.values import valid_measure
-from gridreach.schemas import OPERATORS, READING_KEY, measure_column
+from gridreach.functions.values import date_value, valid_measure
+from gridreach.schemas import MONTH, OPERATORS, READING_KEY, measure_column
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
@@ -14,29 +14,27 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
     return readings.dropDuplicates(list(READING_KEY))
 
 
-def valid_measures(readings: DataFrame, names: Sequence[str]) -> dict[str, Column]:
-    """The valid values of the named measure columns, by name."""
-    return {name: valid_measure(readings, name) for name in names}
+def valid_measures(readings: DataFrame, names: Sequence[str]) -> list[Column]:
+    """The named measure columns as doubles, null wherever they hold junk."""
+    return [valid_measure(readings, name).alias(name) for name in names]
 
 
-def operator_measures(readings: DataFrame, operator: str, measures: Sequence[str]) -> dict[str, Column]:
-    """One operator's valid values of the given measures, by measure."""
-    return {measure: valid_measure(readings, measure_column(measure, operator)) for measure in measures}
+def operator_columns(operator: str, measures: Sequence[str]) -> dict[str, Column]:
+    """One operator's columns for the given measures, by measure."""
+    return {measure: F.col(measure_column(measure, operator)) for measure in measures}
 
 
-def per_operator(
-    readings: DataFrame, keep: Sequence[str], columns_of: Callable[[str], Mapping[str, Column]]
-) -> DataFrame:
-    """One row per reading and ``operator``, with the kept columns and that operator's ``columns_of``."""
-    rows = [
-        F.struct(F.lit(operator).alias("operator"), *(value.alias(name) for name, value in columns_of(operator).items()))
-        for operator in OPERATORS
-    ]
-    return readings.select(*keep, F.array(*rows).alias("_operators")).select(*keep, F.inline_outer("_operators"))
+def reading_month() -> Column:
+    """A reading's ``month_year`` as a date; null unless it is a real one."""
+    return date_value(F.col(MONTH))
 
 
-def operator_values(readings: DataFrame, keep: Sequence[str], measure: str) -> DataFrame:
-    """One row per reading and ``operator`` with its valid ``value`` of a measure, null if it has none."""
-    return per_operator(
-        readings, keep, lambda operator: {"value": valid_measure(readings, measure_column(measure, operator))}
-    )
+def per_operator(wide: DataFrame, keep: Sequence[str], columns_of: Callable[[str], Mapping[str, Column]]) -> DataFrame:
+    """One row per input row and ``operator``, with the kept columns and that operator's ``columns_of``."""
+
+    def row_of(operator: str) -> Column:
+        columns = {"operator": F.lit(operator), **columns_of(operator)}
+        return F.struct(*(column.alias(name) for name, column in columns.items()))
+
+    rows = F.array(*map(row_of, OPERATORS))
+    return wide.select(*keep, rows.alias("_operators")).select(*keep, F.inline_outer("_operators"))

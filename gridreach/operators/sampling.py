@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +12,18 @@ from gridreach.operators.ranking import top_per_group
 _LOT_BITS = 53
 
 
-def sample_fraction(frame: DataFrame, identity: Sequence[str], fraction: float, seed: int) -> DataFrame:
-    """Keep each row with the given probability, without a shuffle. Rows equal in ``identity`` share their fate."""
-    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 64 - _LOT_BITS)
-    return frame.where(lot < int(fraction * 2**_LOT_BITS))
+def sample_fraction(scan: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Keep each row of a file scan with the given probability, without a shuffle. Copies are drawn independently.
+
+    A Parquet row's lot follows from its file and its place there, so the sample is the same on any cluster. That of
+    other sources repeats as long as Spark splits them the same way.
+    """
+    try:
+        place = scan.metadataColumn("_metadata")
+        lot = F.xxhash64(F.lit(seed), place["file_name"], place["file_size"], place["row_index"])
+        return scan.where(F.shiftrightunsigned(lot, 64 - _LOT_BITS) < int(fraction * 2**_LOT_BITS))
+    except AnalysisException:
+        return scan.sample(fraction, seed)
 
 
 def sample_per_group(frame: DataFrame, keys: Sequence[str], identity: Sequence[str], size: int, seed: int) -> DataFrame:

@@ -29,6 +29,8 @@ MEASURE_TYPES = {
     "nr_mode": ("string", "string", "string", "string"),
 }
 
+COORDINATES = ("latitude", "longitude")
+MONTH = "month_year"
 # Rows that agree in these columns are copies of one reading.
 READING_KEY = ("source_file", "rnum")
 # Columns that record where a row came from. They are not part of the scanner's files.
@@ -43,9 +45,9 @@ def measure_column(measure: str, operator: str) -> str:
     return f"{measure}_top1_{operator}"
 
 
-def measure_columns(measure: str) -> list[str]:
-    """The columns that hold a measure, one for each operator."""
-    return [measure_column(measure, operator) for operator in OPERATORS]
+def measure_columns(*measures: str) -> list[str]:
+    """The columns that hold the given measures, operator by operator."""
+    return [measure_column(measure, operator) for operator in OPERATORS for measure in measures]
 
 
 SCANNER_FILE: Layout = {
@@ -60,6 +62,8 @@ SCANNER_FILE: Layout = {
         for measure, types in MEASURE_TYPES.items()
     },
 }
+# The scanner files stacked into one table.
+READINGS_TABLE: Layout = {"source_file": "string", **SCANNER_FILE, "rnum": "bigint", "delivered_at": "timestamp"}
 
 COVERAGE_FILE: Layout = {
     "postcode": "string",

@@ -19,14 +19,17 @@ CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
 _DIALECT = {"header": "true", "escape": '"', "mode": "FAILFAST"}
 
 
-def read_csv(spark: SparkSession, path: str, layout: Layout | None = None, *, multiline: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, layout: Layout | None = None, *, multiline: bool = False, streaming: bool = False
+) -> DataFrame:
     """Scan a CSV file, or all those in a folder, which share one header. Adds ``source_file`` and ``delivered_at``.
 
     A header that differs from the layout, or a value that does not parse, fails the job. Without a layout the types
     are inferred, at the cost of a second pass. Files with line breaks inside values need ``multiline``, and then
     cannot be split between tasks.
     """
-    reader = spark.read.options(**CSV_FILES, **_DIALECT, multiLine=multiline, enforceSchema=False)
+    source = spark.readStream if streaming else spark.read
+    reader = source.options(**CSV_FILES, **_DIALECT, multiLine=multiline, enforceSchema=False)
     rows = reader.schema(ddl(layout)).csv(path) if layout else reader.csv(path, inferSchema=True)
     return rows.withColumns(
         {"source_file": _file_name(spark, path), "delivered_at": F.col("_metadata.file_modification_time")}
@@ -53,22 +56,27 @@ def read_csv_by_name(spark: SparkSession, path: str, layout: Layout) -> DataFram
 
     scans = [spark.read.options(**_DIALECT, multiLine=True).csv(paths) for paths in paths_by_header.values()]
     sourced = [scan.withColumn("source_file", _file_name(spark, path)) for scan in scans]
-    stacked = union_relaxed([scan.toDF(*map(str.lower, scan.columns)) for scan in sourced], dict.fromkeys(layout, "string"))
+    lower_case = [scan.toDF(*map(str.lower, scan.columns)) for scan in sourced]
+    stacked = union_relaxed(lower_case, dict.fromkeys(layout, "string"))
     return stacked.withColumns({name: typed_value(F.col(quoted(name)), kind) for name, kind in layout.items()})
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files under ``path`` as a table of ``file_name``, ``line_no`` and ``line_text``."""
-    return number_lines(with_file_splits(spark.read.options(**CSV_FILES).text(path), path))
+def read_lines(spark: SparkSession, path: str, *, streaming: bool = False) -> DataFrame:
+    """The CSV files under ``path`` as a table of ``file_name``, ``line_no`` and ``line_text``.
 
-
-def with_file_splits(text_scan: DataFrame, path: str) -> DataFrame:
-    """Tag the lines of a batch or streaming text scan of ``path`` with their file and the start of their split."""
-    return text_scan.select(
-        _file_name(text_scan.sparkSession, path).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("line_text"),
+    A stream has the start of each line's ``split`` in place of its number: give each batch to :func:`number_lines`.
+    """
+    source = spark.readStream if streaming else spark.read
+    split_lines = (
+        source.options(**CSV_FILES)
+        .text(path)
+        .select(
+            _file_name(spark, path).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.col("value").alias("line_text"),
+        )
     )
+    return split_lines if streaming else number_lines(split_lines)
 
 
 def number_lines(split_lines: DataFrame) -> DataFrame:

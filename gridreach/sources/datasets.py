@@ -14,7 +14,7 @@ from gridreach.sources.archives import list_archives
 from gridreach.sources.csv_files import read_csv, read_csv_by_name, read_lines
 from gridreach.storage import files
 
-_RAW_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+_RAW_READERS: dict[str, Callable[..., DataFrame]] = {
     "signal_readings": partial(read_csv, layout={**SCANNER_FILE, "rnum": "bigint"}),
     "signal_lines": read_lines,
     "signal_archives": list_archives,
@@ -25,11 +25,21 @@ _RAW_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a dataset's Parquet table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a dataset from its Parquet table or, failing that, from its folder of raw files."""
-    table, raw_folder = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}"
-    if files.exists(spark, table):
-        return spark.read.parquet(table)
-    if name in _RAW_READERS and files.exists(spark, raw_folder):
-        return _RAW_READERS[name](spark, raw_folder)
-    raise FileNotFoundError(f"The dataset {name} is not in {data_dir}.")
+    if files.exists(spark, table_path(data_dir, name)):
+        return spark.read.parquet(table_path(data_dir, name))
+    return load_raw(spark, data_dir, name)
+
+
+def load_raw(spark: SparkSession, data_dir: str, name: str, **options: bool) -> DataFrame:
+    """Read a dataset's folder of raw files. The readers of CSV lines and declared layouts take ``streaming=True``."""
+    folder = f"{data_dir}/{name}"
+    if name not in _RAW_READERS or not files.exists(spark, folder):
+        raise FileNotFoundError(f"The dataset {name} is not in {data_dir}.")
+    return _RAW_READERS[name](spark, folder, **options)

@@ -21,4 +21,5 @@ class JdbcTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows. Spark sends column choices and simple filters to the database."""
-        return spark.read.jdbc(self.url, self.table, predicates=list(self.predicates) or None, properties=dict(self.options))
+        predicates = list(self.predicates) or None
+        return spark.read.jdbc(self.url, self.table, predicates=predicates, properties=dict(self.options))

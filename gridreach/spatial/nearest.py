@@ -72,7 +72,7 @@ def nearest_site(
         sites.where(LOCATED.contains())
         .groupBy("latitude", "longitude")
         .agg(F.min(name).alias("name"))
-        .select(position.withField("name", F.col("name")).alias("site"))
+        .withColumn("site", position.withField("name", F.col("name")))
     )
     levels = _index(distinct_sites, reach, short_list)
     index = broadcast_if_small(checkpoint(reduce(DataFrame.union, levels)))

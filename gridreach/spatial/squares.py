@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridreach.functions.wkb import read_bounds
+from gridreach.functions.wkb import read_outline
 from gridreach.operators.columns import computed_once
 from gridreach.operators.joins import broadcast_if_small
 
@@ -21,11 +21,10 @@ RING_CORNERS = [("xmin", "ymin"), ("xmax", "ymin"), ("xmax", "ymax"), ("xmin", "
 
 
 def decode_squares(grid: DataFrame, tile: str | None = None) -> DataFrame:
-    """Each square's ``plan_no``, bounds in metres and WKB ``geom``, from its hex ``shape``; optionally one tile's."""
+    """Each square's ``plan_no``, bounds in metres and ``ring``, from its hex WKB ``shape``; optionally one tile's."""
     chosen = grid if tile is None else grid.where(F.col("plan_no").startswith(tile))
-    geom = F.unhex("shape")
-    decoded = chosen.select("plan_no", read_bounds(geom).alias("bounds"), geom.alias("geom"))
-    return decoded.select("plan_no", "bounds.*", "geom")
+    decoded = computed_once(chosen, {"ring": read_outline(F.unhex("shape"))})
+    return decoded.selectExpr("plan_no", *(f"array_{side[1:]}(ring.{side[0]}) AS {side}" for side in BOUNDS), "ring")
 
 
 def cell_of(x: str, y: str, size: float = SQUARE_METRES) -> dict[str, Column]:
@@ -40,8 +39,20 @@ def cells_around(offsets: Iterable[tuple[int, int]]) -> Column:
 
 
 def square_cells(squares: DataFrame) -> DataFrame:
-    """Each decoded square's ``plan_no`` and cell."""
-    return computed_once(squares, cell_of("xmin", "ymin")).select("plan_no", *CELL)
+    """Decoded squares with the cell that each one is."""
+    return squares.withColumns(cell_of("xmin", "ymin"))
+
+
+def with_cell(points: DataFrame) -> DataFrame:
+    """Add the kilometre cell that strictly contains each ``easting`` and ``northing``. ``cell_x`` is null on an edge."""
+    on_edge = f"easting = cell_x * {SQUARE_METRES}D OR northing = cell_y * {SQUARE_METRES}D"
+    placed = points.withColumns(cell_of("easting", "northing"))
+    return placed.withColumn("cell_x", F.expr(f"IF({on_edge}, NULL, cell_x)"))
+
+
+def square_lookup(squares: DataFrame) -> DataFrame:
+    """Each square's cell and ``plan_no``, marked for broadcast if the grid is small enough."""
+    return square_cells(broadcast_if_small(squares.select("plan_no", "xmin", "ymin"))).select(*CELL, "plan_no")
 
 
 def within_squares(points: DataFrame, squares: DataFrame, how: str = "inner") -> DataFrame:
@@ -49,7 +60,4 @@ def within_squares(points: DataFrame, squares: DataFrame, how: str = "inner") ->
 
     Points on an edge, outside the squares or without a position drop out, or keep a null ``plan_no`` in a left join.
     """
-    on_edge = f"easting = cell_x * {SQUARE_METRES}D OR northing = cell_y * {SQUARE_METRES}D"
-    placed = points.withColumns(cell_of("easting", "northing"))
-    interior = placed.withColumn("cell_x", F.expr(f"IF({on_edge}, NULL, cell_x)"))
-    return interior.join(square_cells(broadcast_if_small(squares.select("plan_no", "xmin", "ymin"))), CELL, how)
+    return with_cell(points).join(square_lookup(squares), CELL, how)

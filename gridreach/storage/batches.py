@@ -1,6 +1,7 @@
 """Parquet tables that are fed in numbered batches, each of which takes effect exactly once."""
 
 import re
+from collections.abc import Iterable
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
@@ -8,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridreach.operators.columns import no_rows
 from gridreach.operators.ranking import last_per_key
 from gridreach.storage import files
 
@@ -46,12 +48,17 @@ class BatchFolder:
             with self.committing(batch) as staging:
                 rows.write.parquet(staging)
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """All appended rows, with their ``batch``. Given a schema, a folder without batches reads as no rows."""
-        if schema is None:
-            return self.spark.read.parquet(self.path)
-        paths = [self.path] if self.batches() else []
-        return self.spark.read.schema(StructType(list(schema)).add("batch", "long")).parquet(*paths)
+    def read(self, schema: StructType) -> DataFrame:
+        """The given columns of all appended rows, and their ``batch``."""
+        numbered = StructType(list(schema)).add("batch", "long")
+        if not self.batches():
+            return no_rows(self.spark, numbered)
+        return self.spark.read.schema(numbered).parquet(self.path)
+
+    def read_part(self, part: str, schema: StructType, batches: Iterable[int] | None = None) -> DataFrame:
+        """For batches that hold several tables, the subfolder ``part`` of all of them or of the given ones."""
+        paths = [f"{self.path_of(batch)}/{part}" for batch in (self.batches() if batches is None else batches)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
 
 class KeyedTable:

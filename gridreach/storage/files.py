@@ -47,6 +47,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target``, which must not exist yet."""
     system, destination = _locate(spark, target)

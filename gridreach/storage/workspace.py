@@ -24,18 +24,35 @@ class Workspace:
     def __init__(self, spark: SparkSession, out_dir: str | None = None) -> None:
         self.spark = spark
         self.root = files.qualified(spark, out_dir or new_shared_path(spark))
-        log.info("Output folder: %s", self.root)
+        if out_dir is None:
+            log.info("Output folder: %s", self.root)
 
     def path(self, name: str) -> str:
         """The path of an output."""
         return f"{self.root}/{name}"
 
+    def child(self, name: str) -> "Workspace":
+        """A workspace in a subfolder."""
+        return Workspace(self.spark, self.path(name))
+
+    @property
+    def export_path(self) -> str:
+        """Where the job publishes its export."""
+        return self.path("export")
+
     @cached_property
     def database(self) -> Database:
         """The named tables of this folder. The same folder always maps to the same catalogue database."""
         digest = hashlib.sha256(self.root.encode()).hexdigest()[:12]
         return Database(self.spark, f"gridreach_{digest}", self.path("tables"))
 
+    def attach(self, paths: Mapping[str, str]) -> Database:
+        """A second database, in which Parquet tables that lie elsewhere are registered by name. Nothing is copied."""
+        database = self.child("attached").database
+        for name, path in paths.items():
+            database.register(name, files.qualified(self.spark, path))
+        return database
+
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish ``rows`` as a Parquet folder and return what was written."""
         with files.publishing(self.spark, self.path(name)) as staging:
@@ -47,3 +64,8 @@ class Workspace:
         text = json.dumps(figures, ensure_ascii=False)
         log.info("%s: %s", name, text)
         files.write_text(self.spark, self.path(f"reports/{name}.json"), text + "\n")
+
+    def report_rows(self, name: str, rows: DataFrame) -> None:
+        """Keep a list of findings, which may be long, as the Parquet folder ``reports/<name>``."""
+        self.write(f"reports/{name}", rows)
+        log.info("%s: see %s", name, self.path(f"reports/{name}"))
