@@ -92,7 +92,7 @@ def describe(frame: DataFrame) -> DataFrame:
     count_names = ["value_count", "null_count", "nonfinite_count"]
     return (
         _column_list(frame.select(*map(quoted, names)))
-        .join(totals.join(spread, "place").join(quartiles, "place"), "place", "left")
+        .join(totals.join(spread, "place").join(quartiles, "place", "left"), "place", "left")
         .select("column_name", *count_names, "mean", "std", "min_value", *QUARTILES, "max_value")
         .fillna(0, count_names)
     )

@@ -1,0 +1,2 @@
+-- The exported layer reads back as it was written.
+SELECT * FROM $grid_median_signal
