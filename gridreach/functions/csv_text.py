@@ -7,6 +7,7 @@ well formed; possessive patterns keep them linear in the length of the record.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gridreach.functions.text import text_array
 from gridreach.functions.values import PLAIN_DECIMAL, matches
 from gridreach.schemas import Layout, ddl
 
@@ -77,5 +78,5 @@ def first_misfit(fields: Column, layout: Layout) -> Column:
             misfit |= (kind == number_kind) & ~matches(field, f"{pattern}|")
         return misfit
 
-    place = F.array_position(F.zip_with(fields, F.lit(list(layout.values())), is_misfit), True)
-    return F.get(F.lit(list(layout)), place.cast("int") - 1)
+    place = F.array_position(F.zip_with(fields, text_array(layout.values()), is_misfit), True)
+    return F.get(text_array(layout), place.cast("int") - 1)

@@ -14,7 +14,7 @@ def great_circle_metres(latitude: str, longitude: str, other_latitude: str, othe
     return F.expr(f"{2 * EARTH_RADIUS_METRES}D * asin(sqrt({haversine}))")
 
 
-def unit_vector(latitude: Column, longitude: Column) -> Column:
+def unit_vector(latitude: str, longitude: str) -> Column:
     """A point in degrees as an (x, y, z) struct on the unit sphere, where comparing distances needs no trigonometry."""
-    phi, lam = F.radians(latitude), F.radians(longitude)
-    return F.struct((F.cos(phi) * F.cos(lam)).alias("x"), (F.cos(phi) * F.sin(lam)).alias("y"), F.sin(phi).alias("z"))
+    phi, lam = f"radians({latitude})", f"radians({longitude})"
+    return F.expr(f"struct(cos({phi}) * cos({lam}) AS x, cos({phi}) * sin({lam}) AS y, sin({phi}) AS z)")

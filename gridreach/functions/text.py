@@ -1,24 +1,20 @@
 """Numbers, points, labels and postcodes as text."""
 
 import string
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
+# A number format with room for every decimal that a double can have.
+_ALL_DECIMALS = "0.0" + "#" * 340
 
 
 def decimal_text(number: Column) -> Column:
     """A double as the short decimal that reads back the same, never with an exponent: '51.5', '-2.0', '0.00001'."""
     text = number.cast("string")
-    exponent = F.substring_index(text, "E", -1).try_cast("int")
-    digits = F.regexp_replace(text, r"0*E.*|[-.]", "")
-    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
-    padded = F.rpad(digits, F.greatest(F.length(digits), exponent + 2), "0")
-    large = F.overlay(padded, F.lit("."), exponent + 2, 0)
-    spelled_out = F.concat(F.when(number < 0, "-").otherwise(""), F.when(exponent < 0, small).otherwise(large))
-    return F.when(text.contains("E"), spelled_out).otherwise(text)
+    return F.when(text.contains("E"), F.call_function("format_number", number, F.lit(_ALL_DECIMALS))).otherwise(text)
 
 
 def geo_point_text(latitude: Column, longitude: Column) -> Column:
@@ -41,9 +37,15 @@ def polygon_wkt(ring: Column) -> Column:
     return F.concat(F.lit("POLYGON (("), F.array_join(positions, ", "), F.lit("))"))
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of texts. Unlike ``lit`` on a list, it takes one call into the JVM and is typed when empty."""
+    items = ", ".join(f"X'{text.encode().hex()}'" for text in texts)
+    return F.expr(f"CAST(array({items}) AS ARRAY<STRING>)")
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the names whose condition is true, in the order given."""
-    return F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
+    return F.array_remove(F.array(*(F.when(test, name).otherwise("") for name, test in conditions.items())), "")
 
 
 def postcode_key(postcode: Column) -> Column:

@@ -60,8 +60,8 @@ def _double_bytes(number: str) -> str:
     # log2 can land on the wrong side of a power of two, so the number is compared with the nearest one.
     nearest = f"rint(log2({size}))"
     exponent = f"greatest({nearest} - int({size} < power(2, {nearest})), -1022)"
-    # Unlike a comparison with zero, atan2 also tells the sign of -0.0.
-    sign = f"shiftleft(bigint(atan2(sign({number}), -1) < 0), 63)"
+    # Unlike a comparison with zero, the reciprocal also tells the sign of -0.0.
+    sign = f"shiftleft(bigint(power({number}, -1) < 0), 63)"
     bits = f"{sign} + shiftleft(bigint({exponent} + 1022), 52) + bigint({size} / power(2, {exponent} - 52))"
     return f"unhex(lpad(hex({bits}), 16, '0'))"
 

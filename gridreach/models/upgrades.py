@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridreach.operators.joins import join_spreading_hot_keys
+from gridreach.operators.joins import join_lookup
 from gridreach.operators.premises import current_rows
 from gridreach.schemas import FLAGS, RELEASE_2024, RELEASE_2025, STATUS, STATUS_COLUMNS
 from gridreach.session import checkpoint
@@ -32,7 +32,8 @@ _NEWTON_STEPS = 12
 
 def gigabit_upgrade_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate each unserved 2024 premises' chance of gigabit by 2025, and report how well held-out ones are ranked."""
-    scored, area = score_upgrades(load(spark, data_dir, RELEASE_2024.dataset), load(spark, data_dir, RELEASE_2025.dataset))
+    earlier, later = (load(spark, data_dir, release.dataset) for release in (RELEASE_2024, RELEASE_2025))
+    scored, area = score_upgrades(earlier, later)
     Workspace(spark, out_dir).report("held_out", {"area_under_roc": area})
     return scored
 
@@ -71,7 +72,7 @@ def _examples(earlier: DataFrame, later: DataFrame, folds: int) -> DataFrame:
     served = before.groupBy("postcode").agg(F.expr("avg(int(current_gigabit)) AS neighbours_served"))
     after = current_rows(later, F.col("current_gigabit").alias("upgraded")).drop("row_no")
     return (
-        join_spreading_hot_keys(before.where(~F.col("current_gigabit")), served, ["postcode"], "uprn", "left")
+        join_lookup(before.where(~F.col("current_gigabit")), served.dropna(), ["postcode"], "left")
         .join(after, "uprn", "left")
         .selectExpr(
             "uprn",

@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType
 
 from gridreach.functions.values import PLAIN_DECIMAL, date_value, decimal_value, matches
 from gridreach.operators.columns import columns_of_type, quoted
+from gridreach.operators.profile import value_counts
 from gridreach.schemas import COORDINATES, MONTH
 
 # Text columns that say where a row came from.
@@ -54,22 +55,19 @@ def clean_keeping_negatives(readings: DataFrame, labels: Collection[str] = LABEL
 
 def is_unreadable(text: Column) -> Column:
     """Whether the standard rule loses a value that it does not call junk."""
-    return ~matches(text, READABLE) & ~text.rlike(JUNK)
+    return ~text.rlike(JUNK) & ~matches(text, READABLE)
 
 
 def cleaning_losses(readings: DataFrame, labels: Collection[str] = LABELS) -> DataFrame:
     """One row per text measure, counting its values in each of the ``VALUE_CLASSES``."""
-    text = F.col("text")
+    text = F.col("value")
     is_negative = matches(text, f"(?=-){PLAIN_DECIMAL}")
     tests = (text.isNull(), is_negative, text.rlike(JUNK), matches(text, READABLE), F.lit(True))
     value_class = F.coalesce(*(F.when(test, name) for test, name in zip(tests, VALUE_CLASSES, strict=True)))
-    names = text_measure_columns(readings, labels)
     # Counting equal texts first means that the patterns run once per distinct text, not once per value.
     return (
-        readings.select(F.posexplode(F.array(*map(quoted, names))).alias("place", "text"))
-        .groupBy("place", "text")
-        .count()
-        .select(F.get(F.lit(names), "place").alias("column_name"), value_class.alias("class"), "count")
+        value_counts(readings, [readings.schema[name] for name in text_measure_columns(readings, labels)], "string")
+        .withColumn("class", value_class)
         .groupBy("column_name")
         .agg(*(F.expr(f"sum(IF(class = '{name}', count, 0)) AS {name}") for name in VALUE_CLASSES))
     )

@@ -1,7 +1,8 @@
 """Choosing, checking and naming columns."""
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,14 +54,14 @@ def exclude_and_rename(
 
 
 def computed_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns that later filters and joins use by value.
+    """Add or replace costly columns that later filters and joins use by value.
 
     Catalyst pushes a filter below a projection by pasting in the projected expressions, which repeats their work
     and, over a chain of steps, multiplies the size of the plan. It does not look through a generator, so the columns
     are emitted by a one-row ``inline``. Filters on other columns still reach the scan.
     """
     row = F.struct(*(column.alias(name) for name, column in columns.items())).alias("_computed")
-    return frame.select("*", row).selectExpr("* EXCEPT (_computed)", "inline_outer(array(_computed))")
+    return frame.select("*", row).drop(*columns).selectExpr("* EXCEPT (_computed)", "inline_outer(array(_computed))")
 
 
 def collect_names(names: DataFrame) -> list[str]:
@@ -71,24 +72,28 @@ def collect_names(names: DataFrame) -> list[str]:
     return found
 
 
-def named_from_data(columns: Mapping[str, Column], beside: Iterable[str] = ()) -> list[Column]:
-    """Alias columns with names that come from data, such as CSV headers or pivot values.
+def storable_names(names: Collection[str], beside: Iterable[str] = ()) -> dict[str, str]:
+    """The column name for each name that comes from data, such as a CSV header or a pivot value.
 
     A table cannot hold an empty name or two that differ only in case, so such a name, or one taken by a column
-    ``beside`` these, gets a numeric suffix. :func:`exact_name` gives the original back, also after a Parquet write.
+    ``beside`` these, gets a numeric suffix.
     """
-    taken = {"", *(name.lower() for name in beside)}
-    stored = {}
-    for name in sorted(columns, key=lambda name: (name != name.lower(), name)):
-        stored[name], copy = name, 1
-        while stored[name].lower() in taken:
-            copy += 1
-            stored[name] = f"{name}_{copy}"
+    taken, stored = {"", *(name.lower() for name in beside)}, {name: name for name in names}
+    for name in sorted(names, key=lambda name: (name != name.lower(), name)):
+        candidates = chain([name], (f"{name}_{copy}" for copy in count(2)))
+        stored[name] = next(candidate for candidate in candidates if candidate.lower() not in taken)
         taken.add(stored[name].lower())
-    return [
-        column.alias(name) if stored[name] == name else column.alias(stored[name], metadata={_EXACT_NAME: name})
-        for name, column in columns.items()
-    ]
+    return stored
+
+
+def named_from_data(columns: Mapping[str, Column], beside: Iterable[str] = ()) -> list[Column]:
+    """Alias columns with storable names. :func:`exact_name` gives the original back, also after a Parquet write."""
+    return [alias_keeping(columns[name], stored, name) for name, stored in storable_names(columns, beside).items()]
+
+
+def alias_keeping(column: Column, stored: str, exact: str) -> Column:
+    """Name a column ``stored``, and note its ``exact`` name if that differs."""
+    return column.alias(stored) if stored == exact else column.alias(stored, metadata={_EXACT_NAME: exact})
 
 
 def exact_name(field: StructField) -> str:
@@ -99,6 +104,4 @@ def exact_name(field: StructField) -> str:
 def columns_as(frame: DataFrame, layout: Layout) -> list[Column]:
     """The layout's columns, found by exact name and cast to its types. Those that ``frame`` lacks are null."""
     present = {exact_name(field): quoted(field.name) for field in frame.schema}
-    return named_from_data(
-        {name: F.expr(f"CAST({present.get(name, 'NULL')} AS {kind})") for name, kind in layout.items()}
-    )
+    return [F.expr(f"CAST({present.get(name, 'NULL')} AS {kind}) AS {quoted(name)}") for name, kind in layout.items()]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridreach.functions.values import PLAIN_DECIMAL, matches
-from gridreach.operators.columns import columns_as, exact_name
+from gridreach.operators.columns import alias_keeping, exact_name, quoted, storable_names
 from gridreach.schemas import Layout
 
 # What text can be inferred to be, from narrowest to widest. A column has the widest type among its values.
@@ -46,9 +46,19 @@ def union_relaxed(frames: Sequence[DataFrame], types: Layout | None = None) -> D
 
     A column that a frame lacks is null there. Each column has the type given in ``types`` or else its common type.
     """
-    seen = defaultdict(set)
-    for frame in frames:
-        for field in frame.schema:
-            seen[exact_name(field)].add(field.dataType.simpleString())
-    layout = {name: common_type(kinds) for name, kinds in seen.items()} | dict(types or {})
-    return reduce(DataFrame.union, (frame.select(columns_as(frame, layout)) for frame in frames))
+    seen, exact = defaultdict(set), {}
+    for field in (field for frame in frames for field in frame.schema):
+        seen[field.name].add(field.dataType.simpleString())
+        exact[field.name] = exact_name(field)
+    layout = {name: (types or {}).get(name) or common_type(kinds) for name, kinds in seen.items()}
+
+    def conformed(frame: DataFrame) -> DataFrame:
+        sources = {name: quoted(name) if name in frame.columns else "NULL" for name in layout}
+        return frame.select(
+            *(
+                alias_keeping(F.expr(f"CAST({sources[name]} AS {layout[name]})"), stored, exact[name])
+                for name, stored in storable_names(layout).items()
+            )
+        )
+
+    return reduce(DataFrame.union, map(conformed, frames))

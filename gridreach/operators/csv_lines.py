@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridreach.functions.csv_text import first_misfit, fits_layout, parse_record, split_fields
+from gridreach.functions.text import text_array
 from gridreach.functions.values import typed_value
 from gridreach.operators.columns import collect_names, computed_once, named_from_data
 from gridreach.operators.joins import broadcast_if_small
@@ -58,24 +59,25 @@ def all_column_names(headers: DataFrame) -> list[str]:
 
 
 def split_by_header(
-    records: DataFrame, text: str, headers: DataFrame, file_key: Sequence[str], names: Sequence[str] = ()
+    records: DataFrame, text: str, headers: DataFrame, file_key: Sequence[str], names: Sequence[str]
 ) -> DataFrame:
     """Split each record into ``fields``, and mark it ``complete`` if it has as many as its file's ``header``.
 
-    :func:`fields_by_name` can then pick out any of ``names``, wherever each file has them.
+    ``values`` holds the same fields in the order of ``names``, null where one is empty or the file has no such column.
     """
-    places = F.transform(
-        F.lit(list(names)).cast("array<string>"), lambda name: F.array_position("header", name).cast("int") - 1
-    )
+    places = F.transform(text_array(names), lambda name: F.array_position("header", name).cast("int") - 1)
     shapes = headers.select(*file_key, F.array_size("header").alias("_width"), places.alias("_places"))
     matched = records.join(broadcast_if_small(shapes), list(file_key), "left")
-    split = computed_once(matched, {"fields": split_fields(F.col(text))})
-    return split.withColumn("complete", F.expr("coalesce(array_size(fields) = _width, false)"))
+    return computed_once(matched, {"fields": split_fields(F.col(text))}).selectExpr(
+        "* EXCEPT (_width, _places)",
+        "coalesce(array_size(fields) = _width, false) AS complete",
+        "transform(_places, place -> nullif(get(fields, place), '')) AS values",
+    )
 
 
 def fields_by_name(names: Sequence[str]) -> dict[str, Column]:
-    """The text of each named field of split records; null if it is empty or its file has no such column."""
-    return {name: F.expr(f"nullif(get(fields, _places[{index}]), '')") for index, name in enumerate(names)}
+    """The ``values`` of records that were split under these names, as one text column each."""
+    return {name: F.expr(f"get(values, {place})") for place, name in enumerate(names)}
 
 
 def stack_by_header(lines: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:

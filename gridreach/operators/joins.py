@@ -1,4 +1,4 @@
-"""Join helpers for large tables with hot keys."""
+"""Joins of large tables, whose keys may be very unevenly used, to lookups of unknown size."""
 
 from collections.abc import Sequence
 
@@ -7,54 +7,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from gridreach.operators.columns import quoted
-from gridreach.session import checkpoint
+from gridreach.session import checkpoint, shuffle_partitions
 
-BROADCAST_LIMIT_BYTES = 64 * 1024**2
+# A session setting: the most bytes that a lookup may hold and still be broadcast.
+BROADCAST_LIMIT = "gridreach.broadcastLimitBytes"
+_DEFAULT_LIMIT_BYTES = 64 * 1024**2
 _SLOT_BYTES = 8
-_SALTS = 8
+_MOST_HOT_KEYS = 64
 
 
-def _size_in_bytes(value: Column, kind: DataType) -> Column:
-    if isinstance(kind, StructType):
-        content = sum(_size_in_bytes(value[field.name], field.dataType) for field in kind)
-    elif isinstance(kind, ArrayType):
-        zero = F.lit(0).cast("bigint")
-        content = F.aggregate(value, zero, lambda total, item: total + _size_in_bytes(item, kind.elementType))
-    elif isinstance(kind, StringType | BinaryType):
-        content = F.octet_length(value)
-    else:
-        return F.lit(_SLOT_BYTES)
-    return F.coalesce(content, F.lit(0)) + _SLOT_BYTES
+def is_small(lookup: DataFrame) -> bool:
+    """Measure a lookup table against the broadcast limit. Only its columns of varying length are read for that."""
+    row_bytes = " + ".join(_size_in_bytes(quoted(field.name), field.dataType) for field in lookup.schema)
+    limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_LIMIT_BYTES)))
+    return lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
 
 
-def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Measure a lookup table, and mark it for broadcast only if it is within the limit.
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a lookup for broadcast only if it is within the limit. A larger one is joined by shuffle."""
+    return F.broadcast(lookup) if is_small(lookup) else lookup
 
-    A broadcast leaves the large side where it is, so its hot keys do not matter. A bigger lookup is joined by
-    shuffle, where adaptive execution splits the partitions of hot keys.
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left or semi join, with null matching null, that no hot key of ``rows`` can hold up.
+
+    A small lookup is broadcast, so the rows stay where they are. Otherwise a sketch finds the hot keys, each is dealt
+    over as many tasks as its share of the rows deserves, and only their lookup rows are copied.
     """
-    row_bytes = sum(_size_in_bytes(F.col(quoted(field.name)), field.dataType) for field in lookup.schema)
-    total_bytes = lookup.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(lookup) if total_bytes <= limit_bytes else lookup
+    if is_small(lookup):
+        return join_nulls_equal(rows, F.broadcast(lookup), keys, how)
+    shares = _shares_per_key(rows, keys)
+    # Unlike a random salt, the input partition is the same when a task is retried. Unlike a hash, it parts equal rows.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % shares)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return join_nulls_equal(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns of the same name, keeping one copy of each, with null matching null."""
     aliases = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
-
-
-def join_spreading_hot_keys(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Inner or left join to a lookup that is too large to broadcast, with every key's rows dealt over several tasks.
-
-    The lookup is copied once per share, and ``spread_by``, a column that differs between rows, picks a row's share.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    condition = " AND ".join(f"{quoted(key)} <=> {quoted(alias)}" for key, alias in aliases.items())
+    return left.join(right.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
 def join_keeping_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
@@ -67,4 +60,27 @@ def join_keeping_keys(left: DataFrame, right: DataFrame, left_key: str, right_ke
 def with_group_totals(frame: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of each row's group to the row. Unlike a window, this never gathers a group in one task."""
     rows = checkpoint(frame)
-    return join_nulls_equal(rows, rows.groupBy(*keys).agg(*totals), keys)
+    return join_lookup(rows, rows.groupBy(*keys).agg(*totals), keys)
+
+
+def _size_in_bytes(value: str, kind: DataType) -> str:
+    if isinstance(kind, StructType):
+        content = " + ".join(_size_in_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        content = f"aggregate({value}, 0L, (total, item) -> total + {_size_in_bytes('item', kind.elementType)})"
+    elif isinstance(kind, StringType | BinaryType):
+        content = f"octet_length({value})"
+    else:
+        return f"{_SLOT_BYTES}L"
+    return f"coalesce({content}, 0) + {_SLOT_BYTES}L"
+
+
+def _shares_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Over how many tasks to deal a row's key: one, unless it would fill more than a shuffle partition alone."""
+    key = f"xxhash64({', '.join(map(quoted, keys))})"
+    sketch = rows.selectExpr(f"{key} AS key").selectExpr("count(*)", f"approx_top_k(key, {_MOST_HOT_KEYS})")
+    total, busiest = sketch.first()
+    half_partitions = 2 * shuffle_partitions(rows.sparkSession)
+    shares = {hashed: count * half_partitions // total for hashed, count in busiest}
+    cases = " ".join(f"WHEN {hashed}L THEN {share}" for hashed, share in shares.items() if share > 1)
+    return F.expr(f"CASE {key} {cases} ELSE 1 END" if cases else "1")

@@ -1,13 +1,14 @@
-"""Per-column summaries of a whole table."""
+"""Per-column summaries of a whole table. Each column is read once, into sketches or into counts per value."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, NumericType, StructField
 
+from gridreach.functions.text import text_array
 from gridreach.functions.values import finite
-from gridreach.operators.columns import columns_of_type, exact_name, quoted
+from gridreach.operators.columns import exact_name, quoted
 from gridreach.operators.rank_search import search_quantiles
 from gridreach.session import checkpoint
 
@@ -17,134 +18,152 @@ SKETCH_BUCKET_BITS = 14
 # An approximate percentile is off by at most one part in this many, by rank.
 PERCENTILE_ACCURACY = 1000
 
+# Aggregates of a column's hash, and of its finite numbers.
+_COUNTS = {
+    "non_null": "count({hash})",
+    "approx_unique": f"hll_sketch_estimate(hll_sketch_agg({{hash}}, {SKETCH_BUCKET_BITS}))",
+}
+_STATISTICS = {
+    "min_number": "min({number})",
+    "max_number": "max({number})",
+    "mean": "avg({number})",
+    "std": "stddev_samp({number})",
+}
+
 
 def summarize(frame: DataFrame) -> DataFrame:
-    """Profile every column in one pass: nulls, range, moments, and approximate quartiles and distinct counts.
+    """Profile every column: nulls, range, moments, and approximate quartiles and distinct counts.
 
     The figures for numbers leave out NaN and infinities. Other columns get their least and greatest value as text.
     """
-
-    def figures(field: StructField) -> dict[str, str]:
-        column = quoted(field.name)
-        shared = {
-            "column_type": f"'{field.dataType.simpleString()}'",
-            "non_null": f"count({column})",
-            "approx_unique": _distinct_estimate(field),
-        }
-        number = f"IF(abs(double({column})) < double('inf'), double({column}), NULL)"
-        fractions = ", ".join(map(str, QUARTILES.values()))
-        of_numbers = {
-            "min_number": f"min({number})",
-            "max_number": f"max({number})",
-            "mean": f"avg({number})",
-            "std": f"stddev_samp({number})",
-            "quartiles": f"percentile_approx({number}, array({fractions}), {PERCENTILE_ACCURACY})",
-        }
-        of_others = {"min_text": f"string(min({column}))", "max_text": f"string(max({column}))"}
-        blank = dict.fromkeys([*of_numbers, *of_others], "NULL")
-        return shared | blank | (of_numbers if isinstance(field.dataType, NumericType) else of_others)
-
-    return _row_per_column(frame, figures).selectExpr(
+    numbers, others = _numbers_and_others(frame)
+    fractions = ", ".join(map(str, QUARTILES.values()))
+    quartiles = {"quartiles": f"percentile_approx({{number}}, array({fractions}), {PERCENTILE_ACCURACY})"}
+    of_numbers = _sketch_columns(frame, numbers, _COUNTS | _STATISTICS | quartiles)
+    of_others = (
+        value_counts(frame, others, "string")
+        .groupBy("column_name")
+        .agg(*_exact_counts("approx_unique"), F.min("value").alias("min_text"), F.max("value").alias("max_text"))
+    )
+    figures = of_numbers.unionByName(of_others, allowMissingColumns=True)
+    return _for_every_column(frame.schema, figures, ["row_count", "approx_unique"]).selectExpr(
         "column_name",
         "column_type",
         "row_count",
         "CAST(try_divide(100.0 * (row_count - non_null), row_count) AS DECIMAL(9, 2)) AS null_percentage",
-        *(f"string({name}) AS {name}" for name in ("min_text", "max_text")),
-        *(f"double({name}) AS {name}" for name in ("min_number", "max_number", "mean", "std")),
-        *(f"CAST(quartiles AS ARRAY<DOUBLE>)[{place}] AS {name}" for place, name in enumerate(QUARTILES)),
+        "min_text",
+        "max_text",
+        *_STATISTICS,
+        *(f"quartiles[{place}] AS {name}" for place, name in enumerate(QUARTILES)),
         "approx_unique",
     )
 
 
 def approx_distinct(frame: DataFrame) -> DataFrame:
     """Each column's estimated number of distinct non-null values, and whether it holds a null."""
-    counted = _row_per_column(
-        frame, lambda field: {"approx_unique": _distinct_estimate(field), "non_null": f"count({quoted(field.name)})"}
-    )
+    counted = _sketch_columns(frame, frame.schema, _COUNTS)
     return counted.selectExpr("column_name", "approx_unique", "non_null < row_count AS has_null")
 
 
 def describe(frame: DataFrame) -> DataFrame:
-    """Exact counts, moments, range and quartiles of each numeric column, the statistics over its finite values.
+    """Exact counts, moments, range and quartiles of each numeric column, the statistics over its finite values."""
+    numbers, _ = _numbers_and_others(frame)
+    counted = value_counts(frame, numbers, "double")
+    counts = checkpoint(counted.withColumns({"is_null": F.isnull("value"), "value": finite(F.col("value"))}))
 
-    The table is read once, into counts per column and value, and everything else is worked out from those.
-    """
-    names = columns_of_type(frame, NumericType)
-    stacked = frame.selectExpr(f"posexplode(array({', '.join(f'double({quoted(name)})' for name in names)})) AS (place, raw)")
-    counts = checkpoint(stacked.groupBy("place", "raw").count().withColumn("value", finite(F.col("raw"))))
-
-    totals = counts.groupBy("place").agg(
+    totals = counts.groupBy("column_name").agg(
         F.expr("sum(IF(value IS NOT NULL, count, 0)) AS value_count"),
-        F.expr("sum(IF(raw IS NULL, count, 0)) AS null_count"),
-        F.expr("sum(IF(raw IS NOT NULL AND value IS NULL, count, 0)) AS nonfinite_count"),
+        F.expr("sum(IF(is_null, count, 0)) AS null_count"),
+        F.expr("sum(IF(value IS NULL AND NOT is_null, count, 0)) AS nonfinite_count"),
         F.expr("try_divide(sum(value * count), sum(IF(value IS NOT NULL, count, 0))) AS mean"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     )
     # The totals have one row per column, so they are always small enough to broadcast.
     deviation = "IF(min_value = max_value, 0, value - mean)"
-    spread = (
-        counts.join(F.broadcast(totals), "place")
-        .groupBy("place")
-        .agg(F.expr(f"sqrt(try_divide(sum(count * {deviation} * {deviation}), max(value_count) - 1)) AS std"))
+    moments = (
+        counts.join(F.broadcast(totals), "column_name")
+        .groupBy(totals.columns)
+        .agg(F.expr(f"sqrt(try_divide(sum(count * {deviation} * {deviation}), value_count - 1)) AS std"))
     )
-    quartiles = search_quantiles(counts, ["place"], QUARTILES, interpolate=False, weight="count")
+    quartiles = search_quantiles(counts, ["column_name"], QUARTILES, interpolate=False, weight="count")
     count_names = ["value_count", "null_count", "nonfinite_count"]
-    return (
-        _column_list(frame.select(*map(quoted, names)))
-        .join(totals.join(spread, "place").join(quartiles, "place", "left"), "place", "left")
-        .select("column_name", *count_names, "mean", "std", "min_value", *QUARTILES, "max_value")
-        .fillna(0, count_names)
-    )
+    described = _for_every_column(numbers, moments.join(quartiles, "column_name", "left"), count_names)
+    return described.select("column_name", *count_names, "mean", "std", "min_value", *QUARTILES, "max_value")
 
 
 def column_totals(frame: DataFrame) -> DataFrame:
     """Exact control totals for each column: its type, rows, non-null and distinct values, and the sum of numbers."""
-
-    def as_value(field: StructField) -> str:
-        column = _comparable(field)
-        number = column if isinstance(field.dataType, NumericType) else "NULL"
-        return f"struct(string({column}) AS text, double({number}) AS number)"
-
-    totals = (
-        frame.selectExpr(f"posexplode(array({', '.join(map(as_value, frame.schema))})) AS (place, value)")
-        .groupBy("place", "value.text")
-        .agg(F.count("*").alias("count"), F.sum("value.number").alias("sum"))
-        .groupBy("place")
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.expr("sum(IF(text IS NULL, 0, count)) AS non_null"),
-            F.count("text").alias("distinct_values"),
-            F.sum("sum").alias("numeric_sum"),
-        )
+    numbers, others = _numbers_and_others(frame)
+    doubles = [field for field in numbers if isinstance(field.dataType, FractionalType)]
+    kinds = {"double": doubles, "bigint": [field for field in numbers if field not in doubles]}
+    totals = value_counts(frame, others, "string").groupBy("column_name").agg(*_exact_counts("distinct_values"))
+    for kind, fields in kinds.items():
+        figures = [*_exact_counts("distinct_values"), F.expr("sum(double(value) * count) AS numeric_sum")]
+        summed = value_counts(frame, fields, kind).groupBy("column_name").agg(*figures)
+        totals = totals.unionByName(summed, allowMissingColumns=True)
+    return _for_every_column(frame.schema, totals, ["row_count", "non_null", "distinct_values"])
+
+
+def value_counts(frame: DataFrame, fields: Sequence[StructField], kind: str) -> DataFrame:
+    """The ``count`` of every ``value``, null included, under each ``column_name``, the values cast to one type."""
+    values = ", ".join(f"CAST({quoted(field.name)} AS {kind})" for field in fields)
+    return (
+        frame.selectExpr(f"CAST(array({values}) AS ARRAY<{kind}>) AS values")
+        .selectExpr("posexplode_outer(values) AS (place, value)")
+        .where("place IS NOT NULL")
+        .groupBy("place", "value")
+        .count()
+        .select(_name_at_place(fields), "value", "count")
     )
-    counts = ["row_count", "non_null", "distinct_values"]
-    return _column_list(frame).join(totals, "place", "left").drop("place").fillna(0, counts)
 
 
-def _comparable(field: StructField) -> str:
-    """SQL for a column in which -0.0 has become 0.0."""
-    return f"({quoted(field.name)} + 0)" if isinstance(field.dataType, FractionalType) else quoted(field.name)
+def _numbers_and_others(frame: DataFrame) -> tuple[list[StructField], list[StructField]]:
+    numbers = [field for field in frame.schema if isinstance(field.dataType, NumericType)]
+    return numbers, [field for field in frame.schema if field not in numbers]
+
+
+def _exact_counts(distinct: str) -> list[Column]:
+    """From value counts: a column's rows, its non-null values and, under the given name, its distinct ones."""
+    non_null = F.expr("sum(IF(value IS NULL, 0, count)) AS non_null")
+    return [F.sum("count").alias("row_count"), non_null, F.count("value").alias(distinct)]
 
 
-def _distinct_estimate(field: StructField) -> str:
-    hashed = f"IF({quoted(field.name)} IS NULL, NULL, xxhash64({_comparable(field)}))"
-    return f"hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_BUCKET_BITS}))"
+def _sketch_columns(frame: DataFrame, fields: Sequence[StructField], figures: Mapping[str, str]) -> DataFrame:
+    """Compute the same aggregates for each column in one pass, and turn the one result row into a row per column."""
 
+    def struct_of(hashed: str, number: str) -> str:
+        return f"struct({', '.join(f'{sql.format(hash=hashed, number=number)} AS {n}' for n, sql in figures.items())})"
 
-def _row_per_column(frame: DataFrame, figures: Callable[[StructField], Mapping[str, str]]) -> DataFrame:
-    """Compute each column's SQL aggregates in one pass, and turn the single result row into one row per column."""
-    structs = (", ".join(f"{sql} AS {name}" for name, sql in figures(field).items()) for field in frame.schema)
-    names = F.lit([exact_name(field) for field in frame.schema])
+    # Sketches interpret their arguments row by row, so those are computed first, by generated code.
+    inputs = [f"{sql} AS {form}_{place}" for place, field in enumerate(fields) for form, sql in _forms(field).items()]
+    structs = [struct_of(f"hash_{place}", f"number_{place}") for place in range(len(fields))]
+    typed_structs = structs or [struct_of("bigint(NULL)", "double(NULL)")]
     return (
-        frame.selectExpr("count(*) AS row_count", f"array({', '.join(f'struct({body})' for body in structs)}) AS columns")
+        frame.selectExpr(*inputs)
+        .selectExpr("count(*) AS row_count", f"array({', '.join(typed_structs)}) AS columns")
         .selectExpr("row_count", "posexplode(columns) AS (place, figures)")
-        .select(F.get(names, "place").alias("column_name"), "row_count", "figures.*")
+        .where(F.col("place") < len(fields))
+        .select(_name_at_place(fields), "row_count", "figures.*")
     )
 
 
-def _column_list(frame: DataFrame) -> DataFrame:
-    """The ``place``, name and type of each column, so that a table without rows still gets a row for each."""
-    columns = F.lit([[exact_name(field), field.dataType.simpleString()] for field in frame.schema])
-    listed = frame.sparkSession.range(0, 1, 1, 1).select(F.posexplode(columns).alias("place", "column"))
-    return listed.selectExpr("place", "column[0] AS column_name", "column[1] AS column_type")
+def _forms(field: StructField) -> dict[str, str]:
+    """SQL for a column's ``hash``, in which -0.0 is 0.0, and its finite ``number``; null where it has none."""
+    column = quoted(field.name)
+    number = f"double({column if isinstance(field.dataType, NumericType) else 'NULL'})"
+    return {
+        "hash": f"IF({column} IS NULL, NULL, xxhash64({column}))",
+        "number": f"IF(abs({number}) < double('inf'), {number}, NULL)",
+    }
+
+
+def _name_at_place(fields: Sequence[StructField]) -> Column:
+    return F.get(text_array(map(exact_name, fields)), "place").alias("column_name")
+
+
+def _for_every_column(fields: Sequence[StructField], figures: DataFrame, counts: list[str]) -> DataFrame:
+    """Each column's name and type with its figures, so that a table without rows still gets zero ``counts``."""
+    types = F.get(text_array(field.dataType.simpleString() for field in fields), "place").alias("column_type")
+    places = figures.sparkSession.range(len(fields), numPartitions=1).selectExpr("int(id) AS place")
+    return places.select(_name_at_place(fields), types).join(figures, "column_name", "left").fillna(0, counts)

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridreach.operators.joins import broadcast_if_small, join_nulls_equal
+from gridreach.operators.joins import join_lookup
 from gridreach.session import checkpoint
 
 # The first pass cuts -256..256 into bands of 1/128; values beyond fall into the two end bands.
@@ -55,7 +55,8 @@ def search_quantiles(
     while not bands.where(~settled).isEmpty():
         finer = _subdivide(banded, bands.where(~settled), keys).where(wanted)
         bands = checkpoint(bands.where(settled).unionByName(finer))
-    return bands.groupBy(*keys, "_values").agg(*(_value_at(place).alias(name) for name, place in places.items()))
+    quantiles = (_value_at(place).alias(name) for name, place in places.items())
+    return bands.groupBy(*keys, "_values").agg(*quantiles).drop("_values")
 
 
 def _clamped(value: Column, limit: float) -> Column:
@@ -85,9 +86,7 @@ def _count_bands(banded: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _subdivide(banded: DataFrame, unsettled: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count the values of unsettled bands in finer bands. The least and greatest always part, so the search ends."""
     ranges = unsettled.drop("_count").withColumnsRenamed({"_low": "_from", "_high": "_to"})
-    inside = join_nulls_equal(banded, broadcast_if_small(ranges), [*keys, "_band"]).where(
-        F.col("value").between(F.col("_from"), F.col("_to"))
-    )
+    inside = join_lookup(banded, ranges, [*keys, "_band"]).where("value BETWEEN _from AND _to")
     value, start, end = (_clamped(F.col(name), sys.float_info.max / 2) for name in ("value", "_from", "_to"))
     part = F.when(F.col("value") == F.col("_to"), _SUBDIVISIONS + 1).otherwise(
         F.floor(F.try_divide(value - start, end - start) * _SUBDIVISIONS)

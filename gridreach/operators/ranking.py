@@ -13,7 +13,8 @@ from gridreach.session import checkpoint
 def last_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that sorts last by ``order`` for each key. Null is a key like any other."""
     others = F.struct(*(quoted(name) for name in frame.columns if name not in keys))
-    last = frame.groupBy(*keys).agg(F.max_by(others, F.struct(*order)).alias("_row"))
+    packed = frame.withColumns({"_row": others, "_order": F.struct(*order) if len(order) > 1 else F.col(order[0])})
+    last = packed.groupBy(*keys).agg(F.max_by("_row", "_order").alias("_row"))
     return last.select(*keys, "_row.*").selectExpr(*map(quoted, frame.columns))
 
 

@@ -6,12 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridreach.functions.values import date_value, valid_measure
+from gridreach.operators.columns import quoted
 from gridreach.schemas import MONTH, OPERATORS, READING_KEY, measure_column
 
 
-def distinct_readings(readings: DataFrame) -> DataFrame:
-    """Each reading once. Copies that meet in a task are dropped before the shuffle."""
-    return readings.dropDuplicates(list(READING_KEY))
+def distinct_readings(readings: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each reading once, with any ``aggregates`` of its copies. Copies that meet in a task merge before the shuffle.
+
+    The other columns travel as one struct, and ``rnum`` leads the key because file names start alike and sort slowly.
+    """
+    others = F.struct(*(quoted(name) for name in readings.columns if name not in READING_KEY))
+    packed = readings.select(*READING_KEY, others.alias("_others"))
+    once = packed.groupBy("rnum", "source_file").agg(F.first("_others").alias("_others"), *aggregates)
+    return once.select("*", "_others.*").selectExpr(*map(quoted, [*readings.columns, *once.columns[3:]]))
 
 
 def valid_measures(readings: DataFrame, names: Sequence[str]) -> list[Column]:

@@ -18,24 +18,25 @@ BLOCK_POSITIONS = 16_384
 def with_previous(frame: DataFrame, keys: Sequence[str], position: str, block_size: int = BLOCK_POSITIONS) -> DataFrame:
     """Add ``previous``, a struct of the row before each row in its sequence (null for the first), and its ``block``.
 
-    ``position`` is a whole number that may have gaps. Rows equal in keys and position count once.
+    ``position`` is a whole number that may have gaps. Rows equal in keys and position are copies, and count once.
     """
-    row = F.struct(*(name for name in frame.columns if name not in keys))
-    blocked = frame.select(*keys, F.expr(f"{position} DIV {block_size} AS block"), position, row.alias("row"))
+    carried = [name for name in frame.columns if name not in (*keys, position)]
+    blocked = frame.withColumn("block", F.expr(f"{position} DIV {block_size}"))
 
     # The last row of each block is lent to the next block that has rows, where it sorts first.
     lent = (
         blocked.groupBy(*keys, "block")
-        .agg(F.max(position).alias(position), F.max_by("row", position).alias("row"))
+        .agg(F.max(position).alias(position), *(F.max_by(name, position).alias(name) for name in carried))
         .withColumn("block", F.lead("block").over(Window.partitionBy(*keys).orderBy("block")))
         .where(F.col("block").isNotNull())
     )
-    own = blocked.dropDuplicates([*keys, "block", position]).withColumn("own", F.lit(True))
     return (
-        own.unionByName(lent, allowMissingColumns=True)
-        .withColumn("previous", F.lag("row").over(Window.partitionBy(*keys, "block").orderBy(position)))
+        blocked.distinct()
+        .withColumn("own", F.lit(True))
+        .unionByName(lent, allowMissingColumns=True)
+        .withColumn("previous", F.lag(F.struct(*carried)).over(Window.partitionBy(*keys, "block").orderBy(position)))
         .where("own")
-        .select(*keys, "block", "row.*", "previous")
+        .drop("own")
     )
 
 

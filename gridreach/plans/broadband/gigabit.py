@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridreach.functions.aggregates import distinct_list, flag_percentage
-from gridreach.functions.text import postcode_key
+from gridreach.functions.text import postcode_key, text_array
 from gridreach.operators.columns import exclude_and_rename, quoted
 from gridreach.operators.pivot import pivot_counts, pivot_values
 from gridreach.plans.broadband.lookups import store_point_lookup
@@ -54,7 +54,7 @@ def status_pivot_dynamic(
     wide = pivot_counts(_in_districts(premises, districts), _STATUS_KEYS, STATUS, statuses)
     stored = Workspace(spark, out_dir).database.save("status_counts", wide)
     counts = F.array(*map(quoted, stored.columns[len(_STATUS_KEYS) :])).cast("array<bigint>")
-    return stored.select(*_STATUS_KEYS, F.lit(statuses).cast("array<string>").alias("statuses"), counts.alias("counts"))
+    return stored.select(*_STATUS_KEYS, text_array(statuses).alias("statuses"), counts.alias("counts"))
 
 
 def postcode_join_audit(

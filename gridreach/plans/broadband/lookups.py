@@ -62,7 +62,8 @@ def lookup_disagreements(spark: SparkSession, data_dir: str, *, tolerance_metres
         "pcds AS postcode", "oslaua AS directory_district", "struct(lat, lon) AS listed"
     )
     in_points, in_directory = F.col("point").isNotNull(), F.col("listed").isNotNull()
-    located = (LOCATED.contains("point.lat", "point.lon") & LOCATED.contains("listed.lat", "listed.lon")).eqNullSafe(True)
+    both_inside = LOCATED.contains("point.lat", "point.lon") & LOCATED.contains("listed.lat", "listed.lon")
+    located = both_inside.eqNullSafe(True)
     apart = great_circle_metres("point.lat", "point.lon", "listed.lat", "listed.lon")
     problems = {
         "only_points": ~in_directory,

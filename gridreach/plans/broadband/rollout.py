@@ -1,13 +1,17 @@
 """Where the gigabit rollout stands, who builds it and what is still to come, by the latest release."""
 
+import math
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridreach.functions.aggregates import flag_percentage, percentage
+from gridreach.functions.aggregates import percentage
 from gridreach.functions.wkb import read_point
 from gridreach.operators.joins import broadcast_if_small, with_group_totals
 from gridreach.operators.premises import current_rows
 from gridreach.schemas import DISTRICT_CODE, PROGRAMMES, RELEASE_2025, STATUS, WHITE
+from gridreach.session import checkpoint
 from gridreach.sources.datasets import load
 from gridreach.spatial.clusters import cluster_points
 
@@ -15,21 +19,28 @@ from gridreach.spatial.clusters import cluster_points
 def district_gigabit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report gigabit coverage by district, by combined authority and overall, each measured on its own premises."""
     flags = ("current_gigabit", "future_gigabit")
-    premises = _current_premises(spark, data_dir, f"{DISTRICT_CODE} AS ladcd", "postcode", STATUS, *flags)
-    authorities = broadcast_if_small(load(spark, data_dir, "districts").select("ladcd", "cauthnm"))
-    level = F.when(F.grouping("cauthnm") == 1, "all").when(F.grouping("ladcd") == 1, "authority").otherwise("district")
-    figures = {
-        "premises": F.count("*"),
-        "postcodes": F.count_distinct("postcode"),
-        "white": F.count_if(F.col(STATUS) == WHITE),
-        **{f"{flag}_prop": flag_percentage(flag) for flag in flags},
-    }
-    return (
-        premises.join(authorities, "ladcd", "left")
-        .rollup("cauthnm", "ladcd")
-        .agg(level.alias("level"), *(figure.alias(name) for name, figure in figures.items()))
-        .select("level", "cauthnm", "ladcd", *figures)
+    counts = {"premises": F.count("*"), "white": F.count_if(F.col(STATUS) == WHITE)}
+    counts |= {f"{flag}_true": F.count_if(flag) for flag in flags} | {f"{flag}_known": F.count(flag) for flag in flags}
+    postcodes = checkpoint(
+        _current_premises(spark, data_dir, f"{DISTRICT_CODE} AS ladcd", "postcode", STATUS, *flags)
+        .groupBy("ladcd", "postcode")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .join(broadcast_if_small(load(spark, data_dir, "districts").select("ladcd", "cauthnm")), "ladcd", "left")
+    )
+    total = {name: F.zeroifnull(F.sum(name)) for name in counts}
+    shares = {flag: percentage(total[f"{flag}_true"], total[f"{flag}_known"], of_nothing=math.nan) for flag in flags}
+    figures = [
+        total["premises"].alias("premises"),
+        F.count_distinct("postcode").alias("postcodes"),
+        total["white"].alias("white"),
+        *(share.alias(f"{flag}_prop") for flag, share in shares.items()),
+    ]
+    levels = {"district": ["cauthnm", "ladcd"], "authority": ["cauthnm"], "all": []}
+    rows = (
+        postcodes.groupBy(*keys).agg(*figures).select(F.lit(level).alias("level"), "*")
+        for level, keys in levels.items()
     )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rows)
 
 
 def supplier_programme_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +72,11 @@ def rollout_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
         _current_premises(spark, data_dir, f"{DISTRICT_CODE} AS ladcd", "current_gigabit", due_quarter)
         .where(F.col("ladcd").isNotNull())
         .groupBy("ladcd", "quarter")
-        .agg(F.count("*").alias("premises"), F.count_if("current_gigabit").alias("served"), F.count("quarter").alias("due"))
+        .agg(
+            F.count("*").alias("premises"),
+            F.count_if("current_gigabit").alias("served"),
+            F.count("quarter").alias("due"),
+        )
     )
     district = Window.partitionBy("ladcd")
     in_time = district.orderBy("quarter")
@@ -71,10 +86,10 @@ def rollout_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
             "district_served": F.sum("served").over(district),
             "district_premises": F.sum("premises").over(district),
             # A quarter's figures hold until the quarter before the next one in which anything is due.
-            "holds_until": F.coalesce(F.add_months(F.lead("quarter").over(in_time), -3), "quarter"),
+            "until": F.coalesce(F.add_months(F.lead("quarter").over(in_time), -3), "quarter"),
         }
     )
-    every_quarter = running.selectExpr("*", "explode(sequence(quarter, holds_until, INTERVAL 3 MONTHS)) AS quarter_start")
+    every_quarter = running.withColumn("quarter_start", F.expr("explode(sequence(quarter, until, INTERVAL 3 MONTHS))"))
     return every_quarter.selectExpr(
         "ladcd",
         "quarter_start",

@@ -1,5 +1,5 @@
 -- The premises that differ between the releases.
-SELECT uprn, CASE WHEN a.row_no IS NULL THEN 'added' WHEN b.row_no IS NULL THEN 'removed' ELSE 'changed' END AS change, [
+SELECT uprn, IF(a.row_no IS NULL, 'added', IF(b.row_no IS NULL, 'removed', 'changed')) AS change, [
     test[1] FOR test IN [
         ('postcode', a.postcode IS DISTINCT FROM b.postcode),
         (

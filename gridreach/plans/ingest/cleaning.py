@@ -61,8 +61,7 @@ def reading_quality_report(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     readings, faults = load(spark, data_dir, "signal_readings"), _faults()
     judged = (
-        readings.groupBy(*map(quoted, readings.columns))
-        .agg(F.count("*").alias("copies"))
+        distinct_readings(readings, F.count("*").alias("copies"))
         .withColumn("faults", names_where(faults))
         .withColumn("verdict", F.expr("IF(array_size(faults) = 0, 'accepted', 'quarantined')"))
     )

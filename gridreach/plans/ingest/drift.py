@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridreach.functions.text import text_array
+from gridreach.operators.columns import quoted
 from gridreach.operators.combine import union_relaxed
 from gridreach.operators.profile import column_totals
 from gridreach.plans.ingest.archives import EXTRACTS, store_extracts
-from gridreach.plans.ingest.members import MEMBER_KEY, RECORD_FACTS, unpacked_members
+from gridreach.plans.ingest.members import MEMBER_KEY, unpacked_members
 from gridreach.regions import REGION, Box
 from gridreach.schemas import Layout
 from gridreach.session import checkpoint
@@ -20,7 +22,7 @@ COMBINED = "combined"
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each archive member's inferred schema beside the others, marking columns that are missing or change type."""
     with unpacked_members(load(spark, data_dir, "signal_archives")) as members:
-        every_name = F.explode(F.lit(members.column_names).cast("array<string>")).alias("column_name")
+        every_name = F.explode(text_array(members.column_names)).alias("column_name")
         schemas = checkpoint(
             members.ingested.select(*MEMBER_KEY, every_name)
             .join(members.column_types(), [*MEMBER_KEY, "column_name"], "left")
@@ -38,8 +40,7 @@ def combine_drifting_members(
 ) -> DataFrame:
     """Combine all members' regional records into one table with common types. Returns its control totals by column."""
     combined, types = combine_archives(load(spark, data_dir, "signal_archives"), Workspace(spark, out_dir), box)
-    totals = column_totals(combined.drop(*RECORD_FACTS)).withColumnRenamed("column_type", "combined_type")
-    return totals.where(F.col("column_name").isin(list(types)))
+    return column_totals(combined.select(*map(quoted, types))).withColumnRenamed("column_type", "combined_type")
 
 
 def combine_archives(archives: DataFrame, workspace: Workspace, box: Box) -> tuple[DataFrame, Layout]:

@@ -44,7 +44,8 @@ def authority_box_split(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Returns each authority's box and the size of its extract.
     """
-    boxes = checkpoint(_authority_boxes(load(spark, data_dir, "postcode_directory"), load(spark, data_dir, "districts")))
+    directory, districts = load(spark, data_dir, "postcode_directory"), load(spark, data_dir, "districts")
+    boxes = checkpoint(_authority_boxes(directory, districts))
     strips = boxes.withColumn("_strip", F.explode(F.sequence(_strip("min_lat"), _strip("max_lat"))))
     readings = load(spark, data_dir, "signal_readings")
     assigned = (

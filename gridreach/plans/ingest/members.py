@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridreach.functions.values import decimal_value
-from gridreach.operators.columns import named_from_data
+from gridreach.operators.columns import computed_once, named_from_data, storable_names
 from gridreach.operators.combine import INFERRED_TYPES, common_type, type_width
 from gridreach.operators.csv_lines import all_column_names, fields_by_name, header_names, split_by_header
 from gridreach.regions import Box
@@ -29,7 +29,8 @@ def manifest_of(unpacked: DataFrame) -> DataFrame:
     """One row per member with its ``status`` and ``header``, or one row for an archive that is unreadable or empty."""
     error = F.min("error").over(Window.partitionBy("archive_id"))
     entries = unpacked.where(F.col("record_no").isNull()).withColumn("error", error)
-    facts = [f"IF(error IS NULL, {name}, NULL) AS {name}" for name in ("member", "size_bytes", "records", "header_text")]
+    member_facts = ("member", "size_bytes", "records", "header_text")
+    facts = [f"IF(error IS NULL, {name}, NULL) AS {name}" for name in member_facts]
     has_coordinates = F.array_size(F.array_except(F.lit(list(COORDINATES)), "header")) == 0
     status = (
         F.when(F.col("error").isNotNull(), "unreadable")
@@ -63,7 +64,8 @@ class Members:
         fields = fields_by_name(self._extract_names)
         inside = box.contains(*(decimal_value(fields[name]) for name in COORDINATES))
         filled = F.array_size(F.array_remove("fields", "")).alias("filled_fields")
-        return self._records.where(inside).select(*RECORD_KEY, filled, *named_from_data(fields, beside=RECORD_FACTS))
+        records = computed_once(self._records.select(*RECORD_KEY, filled, "values"), {"values": F.col("values")})
+        return records.where(inside).select(*RECORD_FACTS, *named_from_data(fields, beside=RECORD_FACTS))
 
     def column_types(self) -> DataFrame:
         """The ``position`` and ``inferred_type`` of each member's columns, judged by all of its records."""
@@ -72,7 +74,7 @@ class Members:
             .groupBy(*MEMBER_KEY, "place")
             .agg(F.max(type_width(F.col("field"))).alias("width"))
         )
-        columns = self.ingested.select(*MEMBER_KEY, "header", F.explode(F.array_distinct("header")).alias("column_name"))
+        columns = self.ingested.withColumn("column_name", F.explode(F.array_distinct("header")))
         inferred_type = F.get(F.lit(list(INFERRED_TYPES)), F.coalesce("width", F.lit(0)))
         return (
             columns.withColumn("place", F.expr("int(array_position(header, column_name)) - 1"))
@@ -82,9 +84,10 @@ class Members:
         )
 
     def combined_types(self) -> Layout:
-        """Each column's widest type among all members."""
+        """Each column's widest type among all members, under the name that it has in an extract."""
         kinds = dict(self.column_types().groupBy("column_name").agg(F.collect_set("inferred_type")).collect())
-        return {name: common_type(kinds[name]) for name in self.column_names}
+        stored_names = storable_names(self.column_names, beside=RECORD_FACTS)
+        return {stored: common_type(kinds[name]) for name, stored in stored_names.items()}
 
 
 @contextmanager

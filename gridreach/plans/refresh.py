@@ -2,9 +2,11 @@
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -57,7 +59,9 @@ PUBLICATIONS = (
 )
 
 
-def refresh_all_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, at_once: int = 3) -> DataFrame:
+def refresh_all_exports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, at_once: int = 3
+) -> DataFrame:
     """Build all five published datasets under one root, and measure them by reading the exports back.
 
     The work goes in passes of ``at_once`` exports, each starting afresh from what is on storage, so a restart into the
@@ -78,11 +82,18 @@ def unpublished(root: Workspace) -> list[Publication]:
 
 
 def publish(publications: Sequence[Publication], data_dir: str, root: Workspace) -> None:
-    """Run the given datasets' jobs, each into its own folder."""
-    for publication in publications:
+    """Run the given datasets' jobs side by side, each into its own folder. One that fails does not stop the others."""
+
+    @inheritable_thread_target(root.spark)
+    def build(publication: Publication) -> None:
         log.info("Building %s", publication.name)
         publication.job(root.spark, data_dir, root.path(publication.name))
 
+    with ThreadPoolExecutor(len(publications)) as pool:
+        builds = [pool.submit(build, publication) for publication in publications]
+    for finished in builds:
+        finished.result()
+
 
 def _measure(publication: Publication, root: Workspace) -> DataFrame:
     export = publication.read_export(root.spark, root.child(publication.name).export_path)

@@ -44,7 +44,7 @@ def no_signal_stretches(spark: SparkSession, data_dir: str, *, max_step_metres:
 
     silent = per_operator(steps, [*READING_KEY, "block", "step_m"], silence).where("silent")
     runs = summarize_runs(silent, ["source_file", "operator"], "rnum", "continues", "step_m")
-    return runs.withColumnsRenamed({"first": "first_rnum", "last": "last_rnum", "rows": "readings", "total": "length_m"})
+    return runs.toDF("source_file", "operator", "first_rnum", "last_rnum", "readings", "length_m")
 
 
 def drive_steps(readings: DataFrame, *carried: Column | str) -> DataFrame:

@@ -87,7 +87,9 @@ def median_layer(points: DataFrame, squares: DataFrame) -> DataFrame:
     return square_medians(points, squares, measures).select("plan_no", *measures, *BOUNDS)
 
 
-def _regional_layer(spark: SparkSession, data_dir: str, box: Box, tile: str, pattern: str = LAYER_MEASURES) -> DataFrame:
+def _regional_layer(
+    spark: SparkSession, data_dir: str, box: Box, tile: str, pattern: str = LAYER_MEASURES
+) -> DataFrame:
     readings = load(spark, data_dir, "signal_readings").where(box.contains())
     points = measured_points(readings, columns_matching(readings, pattern))
     return median_layer(points, load_squares(spark, data_dir, tile))

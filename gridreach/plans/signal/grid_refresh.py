@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridreach.functions.values import utc_date
-from gridreach.operators.joins import broadcast_if_small
+from gridreach.operators.joins import join_lookup
 from gridreach.operators.quantiles import group_medians
 from gridreach.plans.signal.placement import load_squares, measured_points
 from gridreach.regions import REGION, REGION_TILE, Box
@@ -41,7 +41,7 @@ class StoredGrid:
 
         stored = self._readings.read(placed.schema)
         touched = checkpoint(stored.where(F.col("batch") == batch).select("plan_no").distinct())
-        history = stored.join(broadcast_if_small(touched), "plan_no", "left_semi")
+        history = join_lookup(stored, touched, ["plan_no"], "left_semi")
         figures = [F.count("*").alias("readings"), F.max("batch").alias("last_batch")]
         self.medians.upsert(batch, group_medians(history, ["plan_no"], _MEASURES, *figures))
 

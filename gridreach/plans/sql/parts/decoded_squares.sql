@@ -1,8 +1,8 @@
 -- Every grid square with the coordinates of its ring and its bounds.
 WITH decoded AS (
     SELECT plan_no, [
-        unhex(IF(shape[2] = '0', bytes, array_to_string(list_reverse(regexp_extract_all(bytes, '..')), '')))::BIT::DOUBLE
-        FOR bytes IN regexp_extract_all(shape[27:], '.{16}')
+        unhex(IF(shape[2] = '0', b, array_to_string(list_reverse(regexp_extract_all(b, '..')), '')))::BIT::DOUBLE
+        FOR b IN regexp_extract_all(shape[27:], '.{16}')
     ] AS numbers
     FROM grid_1km
 )

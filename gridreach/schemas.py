@@ -9,7 +9,7 @@ Layout = Mapping[str, str]
 
 def ddl(layout: Layout) -> str:
     """A layout as the schema text that Spark readers take."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in layout.items())
+    return ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in layout.items())
 
 
 OPERATORS = ("3uk", "ee", "o2", "vf")

@@ -7,31 +7,60 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-DEFAULT_SETTINGS = {
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression triples the time that it takes to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs that work batch by batch run the same few hundred generated classes again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+# Settings that change how fast the jobs run, never what they return.
+TUNING = {
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Fused into one method, the code for all fifty columns of a reading runs two to five times slower than in pieces.
+    "spark.sql.codegen.maxFields": "32",
+    # Write a few partition folders side by side instead of sorting the rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "6",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The jobs give the same results on any other session."""
-    builder = SparkSession.builder.appName("gridreach").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("gridreach").config(map={**START_SETTINGS, **(settings or {})})
+    return tuned((builder.master(master) if master else builder).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Give a session those ``TUNING`` settings for which its owner has chosen no value."""
+    for setting, value in TUNING.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle has before adaptive execution merges small ones."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager
 def overridden(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
     """Change a session setting for the length of a block."""
-    before = spark.conf.get(setting)
+    before = spark.conf.get(setting, None)
     spark.conf.set(setting, str(value))
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
 
 
 def shared_folder(spark: SparkSession) -> str:

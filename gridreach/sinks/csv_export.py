@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from gridreach.functions.text import decimal_text
 from gridreach.operators.columns import columns_of_type, quoted
@@ -15,11 +15,12 @@ def write_csv(rows: DataFrame, path: str) -> None:
     """Publish a folder of CSV files, each with a header, in place of any earlier export at ``path``.
 
     Inner quotes are doubled, white space is kept and numbers have no exponent. Null is an empty field and empty
-    text is ``""``.
+    text is ``""``. A list is written as JSON.
     """
     plain_numbers = {name: decimal_text(F.col(quoted(name))) for name in columns_of_type(rows, DoubleType)}
+    lists = {name: F.to_json(quoted(name)) for name in columns_of_type(rows, ArrayType)}
     with files.publishing(rows.sparkSession, path) as staging:
-        writer = rows.withColumns(plain_numbers).write.options(**_DIALECT)
+        writer = rows.withColumns(plain_numbers | lists).write.options(**_DIALECT)
         writer.csv(staging, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 

@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from gridreach.functions.csv_text import FIELD, QUOTED_TEXT
 from gridreach.storage import files, task_files
 
+_SMALL_FILE_BYTES = 1024**2
 _BLOCK_CHARACTERS = 4 * 1024**2
 # A quote that is still open after this much text is taken for a stray one, so that it cannot swallow a whole member.
 _LONGEST_RECORD_CHARACTERS = 16 * 1024**2
@@ -119,13 +120,11 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[Row]:
 
 @contextmanager
 def _opened(archive: Row) -> Iterator[zipfile.ZipFile]:
-    if "content" in archive:
-        stream = io.BytesIO(archive["content"])
-    else:
-        system, path = task_files.locate(archive["path"])
-        stream = system.open_input_file(path)
-    with stream, zipfile.ZipFile(stream) as opened:
-        yield opened
+    stream = pa.BufferReader(archive["content"]) if "content" in archive else task_files.open_file(archive["path"])
+    with stream:
+        # In a tiny file zipfile seeks to before the start, which Python's own streams allow and Arrow's do not.
+        with zipfile.ZipFile(io.BytesIO(stream.read()) if stream.size() < _SMALL_FILE_BYTES else stream) as opened:
+            yield opened
 
 
 def _files_in(archive: zipfile.ZipFile) -> dict[str, list[zipfile.ZipInfo]]:

@@ -1,14 +1,14 @@
 """CSV files: typed scans, stacking by column name, and numbered lines for strict validation."""
 
 import re
-from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridreach.functions.values import typed_value
-from gridreach.operators.columns import quoted
+from gridreach.operators.columns import columns_as
 from gridreach.operators.combine import union_relaxed
+from gridreach.operators.csv_lines import header_names
 from gridreach.operators.joins import broadcast_if_small
 from gridreach.schemas import Layout, ddl
 from gridreach.session import checkpoint
@@ -16,7 +16,8 @@ from gridreach.storage import files
 
 # Finds the CSV files anywhere under a folder, whatever the case of their suffix.
 CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
-_DIALECT = {"header": "true", "escape": '"', "mode": "FAILFAST"}
+# "NaN" and "Infinity" are always understood; this adds the spellings that Python writes.
+_DIALECT = {"header": "true", "escape": '"', "nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
 
 
 def read_csv(
@@ -29,7 +30,7 @@ def read_csv(
     cannot be split between tasks.
     """
     source = spark.readStream if streaming else spark.read
-    reader = source.options(**CSV_FILES, **_DIALECT, multiLine=multiline, enforceSchema=False)
+    reader = source.options(**CSV_FILES, **_DIALECT, mode="FAILFAST", multiLine=multiline, enforceSchema=False)
     rows = reader.schema(ddl(layout)).csv(path) if layout else reader.csv(path, inferSchema=True)
     return rows.withColumns(
         {"source_file": _file_name(spark, path), "delivered_at": F.col("_metadata.file_modification_time")}
@@ -43,22 +44,25 @@ def read_csv_by_name(spark: SparkSession, path: str, layout: Layout) -> DataFram
     Names are put in lower case. The layout's columns are always there and are typed; any others are text.
     """
     first_splits = spark.read.options(**CSV_FILES).text(path).where("_metadata.file_block_start = 0")
-    headers = (
+    paths_by_header = (
         first_splits.select(_file_path().alias("path"), "value", F.monotonically_increasing_id().alias("id"))
         .groupBy("path")
-        .agg(F.xxhash64(F.min_by("value", "id")))
+        .agg(header_names(F.lower(F.min_by("value", "id"))).alias("header"))
+        .groupBy("header")
+        .agg(F.collect_list("path"))
+        .collect()
     )
-    paths_by_header = defaultdict(list)
-    for file_path, header in sorted(headers.collect()):
-        paths_by_header[header].append(files.escape_glob(file_path))
     if not paths_by_header:
         raise FileNotFoundError(f"There are no CSV files in {path}.")
 
-    scans = [spark.read.options(**_DIALECT, multiLine=True).csv(paths) for paths in paths_by_header.values()]
-    sourced = [scan.withColumn("source_file", _file_name(spark, path)) for scan in scans]
-    lower_case = [scan.toDF(*map(str.lower, scan.columns)) for scan in sourced]
-    stacked = union_relaxed(lower_case, dict.fromkeys(layout, "string"))
-    return stacked.withColumns({name: typed_value(F.col(quoted(name)), kind) for name, kind in layout.items()})
+    def scan(header: list[str], paths: list[str]) -> DataFrame:
+        reader = spark.read.options(**_DIALECT, mode="FAILFAST", multiLine=True)
+        rows = reader.csv(list(map(files.escape_glob, paths)), ddl(dict.fromkeys(header, "string")))
+        return rows.withColumn("source_file", _file_name(spark, path))
+
+    stacked = union_relaxed([scan(*group) for group in sorted(paths_by_header)])
+    texts = zip(layout.items(), columns_as(stacked, dict.fromkeys(layout, "string")), strict=True)
+    return stacked.withColumns({name: typed_value(text, kind) for (name, kind), text in texts})
 
 
 def read_lines(spark: SparkSession, path: str, *, streaming: bool = False) -> DataFrame:

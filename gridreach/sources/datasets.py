@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from gridreach.schemas import RELEASE_2024, RELEASE_2025, SCANNER_FILE, SUBSIDY_FILE
+from gridreach.session import tuned
 from gridreach.sources.archives import list_archives
 from gridreach.sources.csv_files import read_csv, read_csv_by_name, read_lines
 from gridreach.storage import files
@@ -33,7 +34,7 @@ def table_path(data_dir: str, name: str) -> str:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a dataset from its Parquet table or, failing that, from its folder of raw files."""
     if files.exists(spark, table_path(data_dir, name)):
-        return spark.read.parquet(table_path(data_dir, name))
+        return tuned(spark).read.parquet(table_path(data_dir, name))
     return load_raw(spark, data_dir, name)
 
 
@@ -42,4 +43,4 @@ def load_raw(spark: SparkSession, data_dir: str, name: str, **options: bool) ->
     folder = f"{data_dir}/{name}"
     if name not in _RAW_READERS or not files.exists(spark, folder):
         raise FileNotFoundError(f"The dataset {name} is not in {data_dir}.")
-    return _RAW_READERS[name](spark, folder, **options)
+    return _RAW_READERS[name](tuned(spark), folder, **options)

@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 
 from gridreach.functions.sphere import EARTH_RADIUS_METRES, unit_vector
 from gridreach.operators.columns import computed_once
-from gridreach.operators.joins import broadcast_if_small
+from gridreach.operators.joins import join_lookup
 from gridreach.regions import LOCATED
-from gridreach.session import checkpoint
+from gridreach.session import checkpoint, shuffle_partitions
 from gridreach.spatial.squares import CELL, cells_around
 
 SHORT_LIST = 48
-_CUTS = 4
+_CUTS = 3
 # Cells of this depth are a few millimetres wide. They keep their whole list, however long it is.
-_DEEPEST = 9
+_DEEPEST = 11
 _SAFETY = 1.01
 
 
@@ -49,13 +49,16 @@ class _Grid:
         return math.radians(math.hypot(self.height, widest)) / 2 * _SAFETY
 
     def cell(self) -> str:
-        return (
-            f"struct({self.depth} AS _depth, floor(longitude / {self.width}D) AS cell_x,"
-            f" floor(latitude / {self.height}D) AS cell_y)"
-        )
+        """SQL for a located point's cell. It derives from the deepest, so a point's cells nest despite rounding."""
+        deepest, per_cell = _Grid(self.reach, _DEEPEST), _CUTS ** (_DEEPEST - self.depth)
+        x = f"floor((longitude - {LOCATED.west}D) / {deepest.width}D) DIV {per_cell}"
+        y = f"floor((latitude - {LOCATED.south}D) / {deepest.height}D) DIV {per_cell}"
+        return f"struct({self.depth} AS depth, {x} AS cell_x, {y} AS cell_y)"
 
     def centre(self) -> Column:
-        return unit_vector(F.expr(f"(cell_y + 0.5D) * {self.height}D"), F.expr(f"(cell_x + 0.5D) * {self.width}D"))
+        return unit_vector(
+            f"{LOCATED.south}D + (cell_y + 0.5D) * {self.height}D", f"{LOCATED.west}D + (cell_x + 0.5D) * {self.width}D"
+        )
 
 
 def nearest_site(
@@ -66,57 +69,52 @@ def nearest_site(
     Both sides have ``latitude`` and ``longitude``, and only located rows take part. Points with no site within
     ``max_metres`` drop out. Ties go to the first name in code-point order.
     """
-    reach = max_metres / EARTH_RADIUS_METRES
-    position = unit_vector(F.col("latitude"), F.col("longitude"))
+    reach, position = max_metres / EARTH_RADIUS_METRES, unit_vector("latitude", "longitude")
     distinct_sites = (
         sites.where(LOCATED.contains())
         .groupBy("latitude", "longitude")
         .agg(F.min(name).alias("name"))
-        .withColumn("site", position.withField("name", F.col("name")))
+        .withColumn("site", position)
     )
     levels = _index(distinct_sites, reach, short_list)
-    index = broadcast_if_small(checkpoint(reduce(DataFrame.union, levels)))
-
     own_cells = ", ".join(_Grid(reach, depth).cell() for depth in range(len(levels)))
-    listed = (
-        points.where(LOCATED.contains())
-        .withColumn("_position", position)
-        .withColumn("_cell", F.expr(f"explode(array({own_cells}))"))
-        .join(index, "_cell")
-    )
-    best = F.expr(f"array_min(transform(_sites, site -> struct({_chord('_position', 'site')} AS chord, site.name)))")
-    distance = F.expr(f"{2 * EARTH_RADIUS_METRES}D * asin(_best.chord / 2)")
+    probes = points.where(LOCATED.contains()).selectExpr("*", f"inline_outer(array({own_cells}))")
+    listed = join_lookup(probes, checkpoint(reduce(DataFrame.union, levels)), ["depth", *CELL])
+
+    # Seen from the cell's centre, the squared distance to a site is its score plus a term that all sites share.
+    offsets = (f"_position.{axis} - _centre.{axis} AS _{axis}" for axis in "xyz")
+    scores = "transform(_sites, site -> site.base - site.x * _x - site.y * _y - site.z * _z)"
+    scored = listed.withColumn("_position", position).selectExpr("*", *offsets).selectExpr("*", f"{scores} AS _scores")
+    best = F.expr("element_at(_sites, int(array_position(_scores, array_min(_scores))))")
+    distance = F.expr(f"{2 * EARTH_RADIUS_METRES}D * asin({_chord('_best.', '_')} / 2)")
     return (
-        computed_once(listed, {"_best": best})
+        computed_once(scored, {"_best": best})
         .select(*points.columns, F.col("_best.name").alias(name), distance.alias("distance_m"))
         .where(F.col("distance_m") <= max_metres)
     )
 
 
 def _chord(a: str, b: str) -> str:
-    """SQL for the straight distance between two unit vectors."""
-    return "sqrt(" + " + ".join(f"({a}.{axis} - {b}.{axis}) * ({a}.{axis} - {b}.{axis})" for axis in "xyz") + ")"
+    """SQL for the straight distance between two vectors, given by the prefixes of their x, y and z."""
+    return "sqrt(" + " + ".join(f"({a}{axis} - {b}{axis}) * ({a}{axis} - {b}{axis})" for axis in "xyz") + ")"
 
 
 def _index(sites: DataFrame, reach: float, short_list: int) -> list[DataFrame]:
     """For each depth, the cells that are not cut further, with their lists of sites."""
-    candidates = sites.selectExpr("site", f"inline(array({_Grid(reach, 0).cell()}))").select(
-        "site", F.inline(cells_around(product((-1, 0, 1), repeat=2)))
-    )
-    levels = []
+    cells = sites.selectExpr("name", "site", f"inline(array({_Grid(reach, 0).cell()}))")
+    offsets, levels = product((-1, 0, 1), repeat=2), []
     for depth in range(_DEEPEST + 1):
-        kept = _possible_winners(candidates, _Grid(reach, depth))
-        sizes = kept.groupBy(*CELL).agg(((F.count("*") > short_list) & F.lit(depth < _DEEPEST)).alias("crowded"))
-        kept = checkpoint(kept.join(sizes, CELL))
-        cell = F.expr(f"struct({depth} AS _depth, cell_x, cell_y) AS _cell")
-        levels.append(kept.where("NOT crowded").groupBy(cell).agg(F.collect_list("site").alias("_sites")))
-
-        crowded = kept.where("crowded")
+        grid = _Grid(reach, depth)
+        # Rows are about to multiply, which adaptive execution cannot foresee when it merges small partitions.
+        spread = cells.repartition(shuffle_partitions(sites.sparkSession), "name")
+        kept = checkpoint(_possible_winners(spread.select("name", "site", F.inline(cells_around(offsets))), grid))
+        is_crowded = (F.col("count") > short_list) & F.lit(depth < _DEEPEST)
+        crowded = checkpoint(kept.groupBy(*CELL).count().where(is_crowded))
+        levels.append(_site_lists(kept.join(crowded, CELL, "left_anti"), grid))
         if crowded.isEmpty():
             break
-        candidates = crowded.selectExpr("site", *(f"{axis} * {_CUTS} AS {axis}" for axis in CELL)).select(
-            "site", F.inline(cells_around(product(range(_CUTS), repeat=2)))
-        )
+        cells = kept.join(crowded, CELL, "left_semi").withColumns({axis: F.col(axis) * _CUTS for axis in CELL})
+        offsets = product(range(_CUTS), repeat=2)
     return levels
 
 
@@ -125,8 +123,22 @@ def _possible_winners(candidates: DataFrame, grid: _Grid) -> DataFrame:
 
     A site loses everywhere if the plane halfway between it and that rival passes the centre by more than the radius.
     """
-    measured = computed_once(candidates.withColumn("centre", grid.centre()), {"away": F.expr(_chord("centre", "site"))})
+    centred = candidates.withColumn("centre", grid.centre())
+    measured = computed_once(centred, {"away": F.expr(_chord("centre.", "site."))})
     in_reach = measured.where(F.col("away") <= grid.reach + grid.radius)
     rivals = in_reach.groupBy(*CELL).agg(F.expr("min(struct(away, site.x, site.y, site.z)) AS rival"))
-    can_win = f"away * away - rival.away * rival.away <= {2 * grid.radius}D * {_chord('site', 'rival')}"
-    return in_reach.join(rivals, CELL).where(can_win).select(*CELL, "site")
+    can_win = f"away * away - rival.away * rival.away <= {2 * grid.radius}D * {_chord('site.', 'rival.')}"
+    return in_reach.join(rivals, CELL).where(can_win).select(*CELL, "name", "site")
+
+
+def _site_lists(kept: DataFrame, grid: _Grid) -> DataFrame:
+    """Each cell's ``_centre`` and its ``_sites`` in order of name, as offsets from that centre."""
+    offsets = ", ".join(f"site.{axis} - _centre.{axis} AS {axis}" for axis in "xyz")
+    entry = f"struct(name, {offsets}, power({_chord('site.', '_centre.')}, 2) / 2 AS base)"
+    return (
+        kept.withColumn("_centre", grid.centre())
+        .withColumn("entry", F.expr(entry))
+        .groupBy(*CELL)
+        .agg(F.sort_array(F.collect_list("entry")).alias("_sites"))
+        .withColumns({"depth": F.lit(grid.depth), "_centre": grid.centre()})
+    )

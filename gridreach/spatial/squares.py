@@ -44,7 +44,7 @@ def square_cells(squares: DataFrame) -> DataFrame:
 
 
 def with_cell(points: DataFrame) -> DataFrame:
-    """Add the kilometre cell that strictly contains each ``easting`` and ``northing``. ``cell_x`` is null on an edge."""
+    """Add the kilometre cell that holds each ``easting`` and ``northing``. On an edge, ``cell_x`` is null."""
     on_edge = f"easting = cell_x * {SQUARE_METRES}D OR northing = cell_y * {SQUARE_METRES}D"
     placed = points.withColumns(cell_of("easting", "northing"))
     return placed.withColumn("cell_x", F.expr(f"IF({on_edge}, NULL, cell_x)"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridreach.functions.text import text_array
 from gridreach.operators.columns import quoted
 from gridreach.storage.batches import BatchFolder
 
@@ -77,15 +78,15 @@ class Database:
 
     def _describe_table(self, name: str) -> DataFrame:
         table = self.table(name)
-        columns = F.posexplode(F.lit([list(column) for column in table.dtypes])).alias("place", "column")
+        names, types = map(text_array, zip(*table.dtypes, strict=True))
         return (
             table.agg(F.count("*").alias("table_rows"))
-            .select("table_rows", columns)
+            .select("table_rows", F.posexplode(names).alias("place", "column_name"))
             .select(
                 F.lit(name).alias("table_name"),
-                F.col("column")[0].alias("column_name"),
+                "column_name",
                 (F.col("place") + 1).alias("position"),
-                F.col("column")[1].alias("column_type"),
+                F.get(types, "place").alias("column_type"),
                 "table_rows",
             )
         )

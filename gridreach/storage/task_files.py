@@ -3,10 +3,16 @@
 import re
 from urllib.parse import quote
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a fully qualified Hadoop path."""
     scheme, authority, location = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", path, re.DOTALL).groups("")
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(location)}")
+
+
+def open_file(path: str) -> NativeFile:
+    """A file opened for reading at any position."""
+    system, location = locate(path)
+    return system.open_input_file(location)

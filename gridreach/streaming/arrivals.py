@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gridreach.session import overridden
+from gridreach.session import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
 from gridreach.sources.datasets import load, load_raw, table_path
 from gridreach.storage import files
 from gridreach.storage.workspace import Workspace
@@ -19,7 +19,6 @@ from gridreach.storage.workspace import Workspace
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
 BACKFILL_DELIVERIES = 3
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def follow(data_dir: str, dataset: str, job: StreamJob, workspace: Workspace) -> None:
@@ -55,7 +54,7 @@ def catch_up(writer: DataStreamWriter, workspace: Workspace) -> None:
     """Start a job from the progress saved in its workspace, let it take in all that has arrived, and stop it."""
     spark = workspace.spark
     # The state kept here is aggregated and small, and each of its partitions costs files in every batch.
-    state_partitions = min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
-    with overridden(spark, _SHUFFLE_PARTITIONS, state_partitions):
+    state_partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    with overridden(spark, SHUFFLE_PARTITIONS, state_partitions):
         query = writer.option("checkpointLocation", workspace.path("progress")).trigger(availableNow=True).start()
     query.awaitTermination()

@@ -73,7 +73,8 @@ def square_signal(readings: DataFrame, squares: DataFrame) -> DataFrame:
         return {"measured": of["measured"], **statistics, **latest}
 
     placed = within_squares(measured_points(readings, RSRP, *recency), squares)
-    return per_operator(placed.groupBy("plan_no").agg(*map(summary, RSRP)), ["plan_no"], columns_of).where("measured > 0")
+    summaries = placed.groupBy("plan_no").agg(*map(summary, RSRP))
+    return per_operator(summaries, ["plan_no"], columns_of).where("measured > 0")
 
 
 def upserting(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:

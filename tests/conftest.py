@@ -7,8 +7,7 @@ from pyspark.sql import SparkSession
 
 from gridreach.session import build_session
 from gridreach.storage.workspace import Workspace
-
-pytest.register_assert_rewrite("tests.support")
+from tests.made_up import write_awkward_data
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +37,11 @@ def sample_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_awkward_data(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture
 def workspace(spark: SparkSession, tmp_path: Path) -> Workspace:
     return Workspace(spark, str(tmp_path / "out"))

@@ -54,7 +54,7 @@ _MISTYPED = [None, "", "zz1 1aa", "ZZ21AA", "ZZ3 1AA ", "ZZ4\N{NO-BREAK SPACE}1A
 _DISTRICT_CODES = [*REGION_DISTRICTS, "E07000001", "E07000002", "e06000022", None]
 _STATUSES = [*STATUS_COLUMNS] * 4 + ["gigabit white", "Gigabit White ", "a.b `c`", "postcode", "", None]
 _NAMES = ["Wire & Co", " wire & co ", "WIRE & CO", 'The "Fibre", Ltd', "Éclair", "éclair", "two\nlines", "cr\r\nlf"]
-_NAMES += ["lone\rreturn", "\N{FULLWIDTH TILDE}", "\N{GRINNING FACE}", "ends\\", "\ttab", "#", "", " ", None, None, None]
+_NAMES += ["lone\rreturn", "\N{FULLWIDTH TILDE}", "\N{GRINNING FACE}", "ends\\", "\ttab", "#", "", " ", *[None] * 3]
 
 
 def point_wkb(x: float, y: float, order: str = "<") -> bytes:
@@ -112,12 +112,13 @@ def awkward_archives() -> list[bytes]:
     edges = 'longitude,latitude,note\n-3.021,51.27,"a\n\nb"\n\n-2.252,51.9,""\n-2.251,51.5,x\n-2.5\n-2.5,5.15e1,y'
     drifted = "\N{BYTE ORDER MARK}latitude,longitude,sinr_top1_ee,rssi_top1_ee,RNUM,member,\r\n"
     drifted += '51.6,-2.6,7,-71.5,9223372036854775808,m,1\r\n0,0,n.a.,,,,\r\n"51.6","-2.6","","",007,"q""",2\r\n'
+    legend = 'Latitude,longitude\n"two\nlines",1\n'
     stored = zip_of(("a.csv", plain), ("z.txt", "sound"), method=zipfile.ZIP_STORED)
     return [
         zip_of(("a.csv", plain), ("north/", ""), ("north/a.CSV", edges), ("readme.txt", "hello")),
         zip_of(("relevé.csv", drifted), ("header_only.csv", "latitude,longitude,unused\n"), ("nothing.csv", "")),
         zip_of(("twice.csv", plain), ("twice.csv", plain + "51.4,-2.4,2022-02-30,,,2\n51.4,-2.4,x,,,3,extra\n")),
-        zip_of(("legend.csv", 'Latitude,longitude\n"two\nlines",1\n'), ("open.csv", 'latitude,longitude\n51.5,"-2.5\n')),
+        zip_of(("legend.csv", legend), ("open.csv", 'latitude,longitude\n51.5,"-2.5\n')),
         zip_of(("notes.csv.txt", "none")),
         zip_of(("folder/", "")),
         zip_of(),
@@ -137,7 +138,7 @@ def write_awkward_data(folder: Path, seed: int = 1) -> str:
     tables = {
         "signal_readings": (READINGS, _with_repeats(readings, random)),
         "signal_lines": (LINES, _scanner_lines(readings, random)),
-        "signal_archives": (ARCHIVES, [(place, "same.zip", content) for place, content in enumerate(awkward_archives())]),
+        "signal_archives": (ARCHIVES, [(place, "same.zip", data) for place, data in enumerate(awkward_archives())]),
         "coverage_lines": (LINES, _coverage_lines(random)),
         "subsidy_premises": (ddl(SUBSIDY_FILE), _with_repeats(list(_subsidy(random)), random)),
         "grid_1km": (GRID, [square(x, y) for x in range(352, 368) for y in range(194, 206) if random.random() < 0.85]),
@@ -174,7 +175,7 @@ def _readings(random: Random) -> Iterator[dict]:
 
 def _measures(operator: str, random: Random) -> dict:
     def level(measure: str, middle: float) -> object:
-        # Only quality is ever finer than a hundredth: published levels are rounded, where engines break ties differently.
+        # Only sinr is ever finer than the scanner's scale: rsrp is published rounded, and engines round ties apart.
         number = round(random.gauss(middle, 8), 5 if measure == "sinr" and random.random() < 0.1 else 1)
         if SCANNER_FILE[measure_column(measure, operator)] == "string":
             return random.choice(_JUNK) if random.random() < 0.25 else str(number)

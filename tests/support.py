@@ -1,8 +1,10 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -51,6 +53,19 @@ def files_under(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
+def metres_between(a: Sequence[float], b: Sequence[float]) -> float:
+    """The great-circle distance between two (latitude, longitude) pairs."""
+    (p, k), (q, m) = map(math.radians, a), map(math.radians, b)
+    haversine = math.sin((q - p) / 2) ** 2 + math.cos(p) * math.cos(q) * math.sin((m - k) / 2) ** 2
+    return 2 * 6371008.8 * math.asin(math.sqrt(haversine))
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     """A result as tuples in a canonical order."""
     if isinstance(result, DataFrame):
@@ -65,13 +80,13 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     actual, expected = rows_of(actual), rows_of(expected)
     for found, wanted in zip(actual, expected):
         assert len(found) == len(wanted) and all(map(_same_value, found, wanted)), f"{found} != {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
     """A job's result has the columns and rows of its SQL definition."""
     expected = duck(data_dir).sql(sql_definition(name)).to_arrow_table()
-    assert result.columns == expected.column_names
+    assert result.columns == expected.column_names, f"{result.columns} != {expected.column_names}"
     assert_same_rows(result, expected)
 
 
