@@ -36,8 +36,10 @@ _ALL = (
     scanner_files.declared_schema_box_count,
     scanner_files.declared_schema_rejects,
     scanner_files.wide_box_csv_extract,
+    scanner_files.csv_region_extract,
     drives.cell_handovers,
     drives.no_signal_stretches,
+    drives.drive_summaries,
     grid_analysis.approx_grid_medians,
     grid_analysis.best_operator_per_square,
     grid_analysis.grid_zoom_levels,
@@ -67,6 +69,7 @@ _ALL = (
     gigabit.postcode_gigabit_2025,
     gigabit.status_pivot_dynamic,
     gigabit.postcode_join_audit,
+    gigabit.postcode_gigabit_repaired,
     lookups.postcode_point_lookup,
     lookups.authority_postcode_lookup,
     lookups.authority_postcode_areas,

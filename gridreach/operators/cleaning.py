@@ -37,8 +37,7 @@ def clean_standard(readings: DataFrame, labels: Collection[str] = LABELS) -> Dat
 
     Junk and unreadable text become null. So do negative numbers held as text: see :func:`clean_keeping_negatives`.
     """
-    texts = {name: F.col(quoted(name)) for name in text_measure_columns(readings, labels)}
-    numbers = {name: F.when(matches(text, READABLE), text.try_cast("double")) for name, text in texts.items()}
+    numbers = {name: standard_number(F.col(quoted(name))) for name in text_measure_columns(readings, labels)}
     return readings.withColumns({**_month_and_position(readings), **numbers})
 
 
@@ -53,6 +52,11 @@ def clean_keeping_negatives(readings: DataFrame, labels: Collection[str] = LABEL
     return readings.withColumns({**_month_and_position(readings), **measures})
 
 
+def standard_number(text: Column) -> Column:
+    """The double that the standard rule reads from a text, or null."""
+    return F.when(matches(text, READABLE), text.try_cast("double"))
+
+
 def is_unreadable(text: Column) -> Column:
     """Whether the standard rule loses a value that it does not call junk."""
     return ~text.rlike(JUNK) & ~matches(text, READABLE)

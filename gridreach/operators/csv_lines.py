@@ -13,7 +13,7 @@ from gridreach.functions.csv_text import first_misfit, fits_layout, parse_record
 from gridreach.functions.text import text_array
 from gridreach.functions.values import typed_value
 from gridreach.operators.columns import collect_names, computed_once, named_from_data
-from gridreach.operators.joins import broadcast_if_small
+from gridreach.operators.joins import join_lookup
 from gridreach.schemas import Layout
 
 LINE_KEY = ["file_name", "line_no"]
@@ -67,7 +67,7 @@ def split_by_header(
     """
     places = F.transform(text_array(names), lambda name: F.array_position("header", name).cast("int") - 1)
     shapes = headers.select(*file_key, F.array_size("header").alias("_width"), places.alias("_places"))
-    matched = records.join(broadcast_if_small(shapes), list(file_key), "left")
+    matched = join_lookup(records, shapes, file_key, "left")
     return computed_once(matched, {"fields": split_fields(F.col(text))}).selectExpr(
         "* EXCEPT (_width, _places)",
         "coalesce(array_size(fields) = _width, false) AS complete",

@@ -14,6 +14,7 @@ BROADCAST_LIMIT = "gridreach.broadcastLimitBytes"
 _DEFAULT_LIMIT_BYTES = 64 * 1024**2
 _SLOT_BYTES = 8
 _MOST_HOT_KEYS = 64
+_SHARES_PER_PARTITION = 16
 
 
 def is_small(lookup: DataFrame) -> bool:
@@ -76,11 +77,11 @@ def _size_in_bytes(value: str, kind: DataType) -> str:
 
 
 def _shares_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Over how many tasks to deal a row's key: one, unless it would fill more than a shuffle partition alone."""
+    """Into how many shares to deal a row's key: one, unless it would take up much of a shuffle partition alone."""
     key = f"xxhash64({', '.join(map(quoted, keys))})"
     sketch = rows.selectExpr(f"{key} AS key").selectExpr("count(*)", f"approx_top_k(key, {_MOST_HOT_KEYS})")
     total, busiest = sketch.first()
-    half_partitions = 2 * shuffle_partitions(rows.sparkSession)
-    shares = {hashed: count * half_partitions // total for hashed, count in busiest}
+    all_shares = _SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    shares = {hashed: all_shares * count // total for hashed, count in busiest}
     cases = " ".join(f"WHEN {hashed}L THEN {share}" for hashed, share in shares.items() if share > 1)
     return F.expr(f"CASE {key} {cases} ELSE 1 END" if cases else "1")

@@ -1,6 +1,6 @@
 """Per-column summaries of a whole table. Each column is read once, into sketches or into counts per value."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,10 +65,16 @@ def approx_distinct(frame: DataFrame) -> DataFrame:
     return counted.selectExpr("column_name", "approx_unique", "non_null < row_count AS has_null")
 
 
-def describe(frame: DataFrame) -> DataFrame:
-    """Exact counts, moments, range and quartiles of each numeric column, the statistics over its finite values."""
-    numbers, _ = _numbers_and_others(frame)
-    counted = value_counts(frame, numbers, "double")
+def describe(frame: DataFrame, read_text: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Exact counts, moments, range and quartiles of each numeric column, the statistics over its finite values.
+
+    With ``read_text`` the other columns are described too, as the numbers that it reads from each distinct value.
+    """
+    fields, others = _numbers_and_others(frame)
+    counted = value_counts(frame, fields, "double")
+    if read_text:
+        texts = value_counts(frame, others, "string")
+        fields, counted = frame.schema.fields, counted.union(texts.withColumn("value", read_text(F.col("value"))))
     counts = checkpoint(counted.withColumns({"is_null": F.isnull("value"), "value": finite(F.col("value"))}))
 
     totals = counts.groupBy("column_name").agg(
@@ -88,7 +94,7 @@ def describe(frame: DataFrame) -> DataFrame:
     )
     quartiles = search_quantiles(counts, ["column_name"], QUARTILES, interpolate=False, weight="count")
     count_names = ["value_count", "null_count", "nonfinite_count"]
-    described = _for_every_column(numbers, moments.join(quartiles, "column_name", "left"), count_names)
+    described = _for_every_column(fields, moments.join(quartiles, "column_name", "left"), count_names)
     return described.select("column_name", *count_names, "mean", "std", "min_value", *QUARTILES, "max_value")
 
 

@@ -23,14 +23,19 @@ _MOST_READING_TASKS = 16_384
 
 
 def group_quantiles(
-    frame: DataFrame, keys: Sequence[str], columns: Sequence[str], fractions: Sequence[float], *aggregates: Column
+    frame: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    fractions: Sequence[float],
+    *aggregates: Column,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per group: its keys, the given ``aggregates``, and an array of quantiles under each column's name.
 
     Fraction p is interpolated at place p(n-1) of the sorted values; the array is null if there are none. The columns
-    are doubles without NaN. This runs Spark jobs when called.
+    are doubles without NaN, and a row stands for ``weight`` equal rows. This runs Spark jobs when called.
     """
-    wanted = f"array({', '.join(f'{fraction}D' for fraction in fractions)})"
+    wanted = f"array({', '.join(f'{fraction}D' for fraction in fractions)}), {weight or 1}"
     on_scale = [F.expr(f"percentile(IF({_off_scale(name)}, NULL, {quoted(name)} + 0), {wanted})") for name in columns]
     groups = checkpoint(
         frame.coalesce(_MOST_READING_TASKS)
@@ -49,13 +54,15 @@ def group_quantiles(
     corrected = {
         name: F.expr(f"IF(_off_scale, _searched[{place}], {quoted(name)})") for place, name in enumerate(columns)
     }
-    searched = _search_columns(rows, keys, columns, fractions)
+    searched = _search_columns(rows, keys, columns, fractions, weight)
     return join_nulls_equal(groups, searched, keys, "left").withColumns(corrected).drop("_off_scale", "_searched")
 
 
-def group_medians(frame: DataFrame, keys: Sequence[str], columns: Sequence[str], *aggregates: Column) -> DataFrame:
+def group_medians(
+    frame: DataFrame, keys: Sequence[str], columns: Sequence[str], *aggregates: Column, weight: str | None = None
+) -> DataFrame:
     """One row per group: its keys, the given ``aggregates``, and each column's exact median under its own name."""
-    groups = group_quantiles(frame, keys, columns, [0.5], *aggregates)
+    groups = group_quantiles(frame, keys, columns, [0.5], *aggregates, weight=weight)
     return groups.withColumns({name: F.expr(f"{quoted(name)}[0]") for name in columns})
 
 
@@ -65,14 +72,14 @@ def _off_scale(name: str) -> str:
 
 
 def _search_columns(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], fractions: Sequence[float]
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], fractions: Sequence[float], weight: str | None
 ) -> DataFrame:
     """For each group, ``_searched``: a map from a column's place to its array of quantiles."""
     named = {f"_quantile_{place}": fraction for place, fraction in enumerate(fractions)}
     values = F.posexplode(F.array(*map(quoted, columns))).alias("_column", "value")
-    stacked = rows.select(*keys, values)
+    stacked = rows.select(*keys, F.expr(f"{weight or 1} AS _rows"), values)
     return (
-        search_quantiles(stacked, [*keys, "_column"], named)
+        search_quantiles(stacked, [*keys, "_column"], named, weight="_rows")
         .groupBy(*keys)
         .agg(F.map_from_entries(F.collect_list(F.struct("_column", F.array(*named)))).alias("_searched"))
     )

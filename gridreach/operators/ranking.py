@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridreach.operators.columns import quoted
-from gridreach.operators.joins import broadcast_if_small
+from gridreach.operators.joins import join_lookup
 from gridreach.session import checkpoint
 
 
@@ -25,7 +25,7 @@ def one_per_key(frame: DataFrame, keys: Sequence[str], identity: Sequence[str])
     """
     drawn = frame.withColumn("_lot", F.xxhash64(*identity))
     winners = checkpoint(drawn.groupBy(*keys).agg(F.min("_lot").alias("_lot")).select("_lot"))
-    return last_per_key(drawn.join(broadcast_if_small(winners), "_lot", "left_semi").drop("_lot"), keys, identity)
+    return last_per_key(join_lookup(drawn, winners, ["_lot"], "left_semi").drop("_lot"), keys, identity)
 
 
 def top_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Column], size: int, place: str) -> DataFrame:

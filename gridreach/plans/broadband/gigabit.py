@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridreach.functions.aggregates import distinct_list, flag_percentage
 from gridreach.functions.text import postcode_key, text_array
 from gridreach.operators.columns import exclude_and_rename, quoted
 from gridreach.operators.pivot import pivot_counts, pivot_values
+from gridreach.operators.premises import current_rows
 from gridreach.plans.broadband.lookups import store_point_lookup
 from gridreach.regions import REGION_DISTRICTS
 from gridreach.schemas import (
@@ -74,7 +75,6 @@ def postcode_join_audit(
         .withColumn("key", postcode_key(F.col("postcode")))
     )
     exact = points.select("postcode", F.col("admin_district_code").isin(*districts).eqNullSafe(True).alias("published"))
-    repairs = points.groupBy(postcode_key(F.col("postcode")).alias("key")).agg(F.min("postcode").alias("repair"))
     outcome = F.expr(
         """CASE WHEN published THEN IF(combinations = 1, 'ok', 'multiplied')
                 WHEN coalesce(postcode, '') = '' THEN 'blank'
@@ -84,7 +84,7 @@ def postcode_join_audit(
     )
     return (
         postcodes.join(exact, "postcode", "left")
-        .join(repairs, "key", "left")
+        .join(_repairs(points), "key", "left")
         .withColumn("outcome", outcome)
         .selectExpr(
             "postcode",
@@ -96,6 +96,22 @@ def postcode_join_audit(
     )
 
 
+def postcode_gigabit_repaired(
+    spark: SparkSession, data_dir: str, *, districts: tuple[str, ...] = REGION_DISTRICTS
+) -> DataFrame:
+    """Give the 2025 per-postcode figures without the faults that the audit finds in the published dataset.
+
+    Each premises counts once, by its current row; mistyped postcodes are repaired; and a postcode has a single row.
+    """
+    premises = _in_districts(current_rows(load(spark, data_dir, RELEASE_2025.dataset)), districts)
+    statuses = (F.count_if(F.col(STATUS) == status).alias(name) for status, name in STATUS_COLUMNS.items())
+    figures = premises.groupBy(postcode_key(F.col("postcode")).alias("key")).agg(
+        F.count("*").alias("premises"), *postcode_figures(RELEASE_2025), *statuses
+    )
+    repairs = _repairs(load(spark, data_dir, "postcode_points")).withColumnRenamed("repair", "postcode")
+    return repairs.join(figures, "key").drop("key")
+
+
 def publish_release(
     release: Release, data_dir: str, workspace: Workspace, districts: Sequence[str], view: str
 ) -> DataFrame:
@@ -109,7 +125,8 @@ def publish_release(
 
     premises = _in_districts(stored, districts)
     lookup = store_point_lookup(load(spark, data_dir, "postcode_points"), districts, database)
-    summary = database.save("postcode_summary", summarize_postcodes(premises, release))
+    figures = premises.groupBy("postcode", DISTRICT_CODE).agg(*postcode_figures(release))
+    summary = database.save("postcode_summary", figures.drop(DISTRICT_CODE))
     statuses = database.save("status_counts", pivot_counts(premises, _STATUS_KEYS, STATUS, list(STATUS_COLUMNS)))
 
     joined = summary.join(lookup, "postcode").join(statuses, "postcode")
@@ -119,8 +136,8 @@ def publish_release(
     return dataset
 
 
-def summarize_postcodes(premises: DataFrame, release: Release) -> DataFrame:
-    """Per postcode and district: the range of due dates, each flag's share and count, and the names involved."""
+def postcode_figures(release: Release) -> list[Column]:
+    """Aggregates of premises: the range of due dates, each flag's share and count, and the names involved."""
     dates = [F.max(release.coverage_date).alias("max_date"), F.min(release.coverage_date).alias("min_date")]
     flags = [
         figure
@@ -128,7 +145,12 @@ def summarize_postcodes(premises: DataFrame, release: Release) -> DataFrame:
         for figure in (flag_percentage(flag).alias(f"{flag}_prop"), F.count_if(flag).alias(f"{flag}_count"))
     ]
     names = [distinct_list(source).alias(published) for published, source in release.name_lists.items()]
-    return premises.groupBy("postcode", DISTRICT_CODE).agg(*dates, *flags, *names).drop(DISTRICT_CODE)
+    return [*dates, *flags, *names]
+
+
+def _repairs(points: DataFrame) -> DataFrame:
+    """The first known postcode, as ``repair``, for each ``key`` that mistyped ones reduce to."""
+    return points.groupBy(postcode_key(F.col("postcode")).alias("key")).agg(F.min("postcode").alias("repair"))
 
 
 def _in_districts(premises: DataFrame, districts: Sequence[str]) -> DataFrame:

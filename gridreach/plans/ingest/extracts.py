@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridreach.operators.joins import broadcast_if_small
+from gridreach.operators.joins import join_lookup
 from gridreach.operators.readings import reading_month
 from gridreach.regions import LATITUDE_BAND, LOCATED, REGION, Box
 from gridreach.session import checkpoint
@@ -47,11 +47,9 @@ def authority_box_split(spark: SparkSession, data_dir: str, out_dir: str | None
     directory, districts = load(spark, data_dir, "postcode_directory"), load(spark, data_dir, "districts")
     boxes = checkpoint(_authority_boxes(directory, districts))
     strips = boxes.withColumn("_strip", F.explode(F.sequence(_strip("min_lat"), _strip("max_lat"))))
-    readings = load(spark, data_dir, "signal_readings")
+    readings = load(spark, data_dir, "signal_readings").where(LOCATED.contains())
     assigned = (
-        readings.where(LOCATED.contains())
-        .withColumn("_strip", _strip("latitude"))
-        .join(broadcast_if_small(strips), "_strip")
+        join_lookup(readings.withColumn("_strip", _strip("latitude")), strips, ["_strip"])
         .where("latitude BETWEEN min_lat AND max_lat AND longitude BETWEEN min_lon AND max_lon")
         .drop("_strip", *_EXTENT)
     )

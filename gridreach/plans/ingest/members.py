@@ -21,8 +21,8 @@ RECORD_KEY = [*MEMBER_KEY, "record_no"]
 # What an extract says about each record, before the record's own fields.
 RECORD_FACTS = [*RECORD_KEY, "filled_fields"]
 
-# Small row groups let many tasks parse what one task inflated.
-_STAGING_OPTIONS = {"parquet.block.size": 16 * 1024**2}
+# Small row groups let many tasks parse what one task inflated. Without a dictionary, repeated lines split as well.
+_STAGING_OPTIONS = {"parquet.block.size": 4 * 1024**2, "parquet.enable.dictionary": "false"}
 
 
 def manifest_of(unpacked: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridreach.operators.cleaning import clean_standard
+from gridreach.operators.cleaning import standard_number
 from gridreach.operators.profile import approx_distinct, describe, summarize
 from gridreach.operators.ranking import one_per_key
 from gridreach.operators.readings import operator_columns, per_operator
-from gridreach.schemas import PROVENANCE, READING_KEY, measure_column
+from gridreach.schemas import MONTH, PROVENANCE, READING_KEY, measure_column
 from gridreach.sources.datasets import load
 from gridreach.storage.workspace import Workspace
 
@@ -29,7 +29,7 @@ def raw_table_profile(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def describe_clean_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact descriptive statistics for every numeric column of the readings after standard cleaning."""
-    return describe(clean_standard(load(spark, data_dir, "signal_readings")))
+    return describe(load(spark, data_dir, "signal_readings").drop(*PROVENANCE, MONTH), read_text=standard_number)
 
 
 def approx_distinct_per_column(spark: SparkSession, data_dir: str) -> DataFrame:

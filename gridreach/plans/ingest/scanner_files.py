@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gridreach.functions.csv_text import fits_layout, leading_number
+from gridreach.functions.csv_text import fits_layout, leading_number, parse_record
 from gridreach.operators.csv_lines import LINE_KEY, check_lines, faulty_lines, good_rows
-from gridreach.regions import WIDE_BOX, Box
+from gridreach.regions import REGION, WIDE_BOX, Box
 from gridreach.schemas import COORDINATES, SCANNER_FILE
 from gridreach.sinks.csv_export import read_csv_export, write_csv
 from gridreach.sources.datasets import load
@@ -48,6 +48,19 @@ def wide_box_csv_extract(
     return read_csv_export(spark, workspace.export_path, extract.schema, multiline=False)
 
 
+def csv_region_extract(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, box: Box = REGION
+) -> DataFrame:
+    """Store the good lines inside a box as typed Parquet. This is the fastest way through very large files.
+
+    They are read once, and a line is validated and parsed only if its first two fields put it inside the box.
+    """
+    lines, text = load(spark, data_dir, "signal_lines", numbered=False), F.col("line_text")
+    kept = lines.where(line_inside(box) & fits_layout(text, SCANNER_FILE))
+    typed = kept.select("file_name", parse_record(text, SCANNER_FILE).alias("row")).select("file_name", "row.*")
+    return Workspace(spark, out_dir).write("regional_rows", typed)
+
+
 def line_inside(box: Box, *, edges: bool = True) -> Column:
     """Whether a good line's position is in a box. The coordinates come first, so the rest need not be parsed."""
     places = (list(SCANNER_FILE).index(name) for name in COORDINATES)

@@ -13,6 +13,8 @@ from gridreach.sources.datasets import load
 # A longer jump between neighbouring readings separates two drives.
 MAX_STEP_METRES = 1000.0
 
+_RUN_COLUMNS = ("first_rnum", "last_rnum", "readings", "length_m")
+
 
 def cell_handovers(spark: SparkSession, data_dir: str, *, max_step_metres: float = MAX_STEP_METRES) -> DataFrame:
     """Count how often each operator's strongest cell changes from one id to another, and in how many files."""
@@ -44,7 +46,14 @@ def no_signal_stretches(spark: SparkSession, data_dir: str, *, max_step_metres:
 
     silent = per_operator(steps, [*READING_KEY, "block", "step_m"], silence).where("silent")
     runs = summarize_runs(silent, ["source_file", "operator"], "rnum", "continues", "step_m")
-    return runs.toDF("source_file", "operator", "first_rnum", "last_rnum", "readings", "length_m")
+    return runs.toDF("source_file", "operator", *_RUN_COLUMNS)
+
+
+def drive_summaries(spark: SparkSession, data_dir: str, *, max_step_metres: float = MAX_STEP_METRES) -> DataFrame:
+    """Split each file into its drives wherever the position jumps, and give each drive's readings and length."""
+    steps = drive_steps(load(spark, data_dir, "signal_readings"))
+    marked = steps.withColumn("continues", (F.col("step_m") <= max_step_metres).eqNullSafe(True))
+    return summarize_runs(marked, ["source_file"], "rnum", "continues", "step_m").toDF("source_file", *_RUN_COLUMNS)
 
 
 def drive_steps(readings: DataFrame, *carried: Column | str) -> DataFrame:

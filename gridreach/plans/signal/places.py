@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from gridreach.functions.aggregates import flag_percentage
 from gridreach.functions.wkb import read_rings
+from gridreach.operators.joins import join_lookup
 from gridreach.operators.premises import current_rows
 from gridreach.operators.quantiles import group_medians, group_quantiles
 from gridreach.operators.readings import per_operator, valid_measures
 from gridreach.plans.signal.placement import RSRP, load_squares, square_levels, with_shape_position
 from gridreach.schemas import COORDINATES, GOOD_RSRP, measure_column, measure_columns
+from gridreach.session import checkpoint
 from gridreach.sources.datasets import load
 from gridreach.spatial.nearest import nearest_site
 from gridreach.spatial.polygons import within_polygons
@@ -45,18 +47,19 @@ def nearest_postcode_signal(spark: SparkSession, data_dir: str, *, max_metres: f
 
 def postcode_signal_and_gigabit(spark: SparkSession, data_dir: str, *, low_gigabit_pct: float = 50.0) -> DataFrame:
     """Put the signal in each postcode's square beside its gigabit coverage, to find places poorly served by both."""
-    squares = load_squares(spark, data_dir)
     gigabit = (
         current_rows(load(spark, data_dir, "premises_2025"), "postcode", "current_gigabit")
         .groupBy("postcode")
         .agg(F.count("*").alias("premises"), flag_percentage("current_gigabit", of_nothing=None).alias("gigabit_pct"))
     )
-    levels = square_levels(load(spark, data_dir, "signal_readings"), squares).where(F.col("best_rsrp").isNotNull())
+    squares = checkpoint(load_squares(spark, data_dir).drop("ring"))
+    levels = square_levels(load(spark, data_dir, "signal_readings"), squares)
+    signal = levels.select("plan_no", "best_rsrp", "operators_good").dropna()
     postcodes = within_squares(with_shape_position(load(spark, data_dir, "postcode_points")), squares, "left")
     slow, weak = F.col("gigabit_pct") < low_gigabit_pct, F.col("best_rsrp") < GOOD_RSRP
     return (
-        postcodes.join(gigabit, "postcode")
-        .join(levels.select("plan_no", "best_rsrp", "operators_good"), "plan_no", "left")
+        join_lookup(postcodes, signal, ["plan_no"], "left")
+        .join(gigabit, "postcode")
         .select("postcode", "premises", "gigabit_pct", "plan_no", "best_rsrp", "operators_good")
         .withColumn("underserved", F.when(slow.isNotNull() & weak.isNotNull(), slow & weak))
     )

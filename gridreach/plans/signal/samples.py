@@ -24,7 +24,8 @@ def sample_one_percent(
 
 def sample_per_square(spark: SparkSession, data_dir: str, *, size: int = 25, seed: int = SEED) -> DataFrame:
     """Thin the readings to a few random ones per square, with weights, so that a point map stays drawable."""
-    readings = distinct_readings(load(spark, data_dir, "signal_readings").select(*READING_KEY, *COORDINATES))
+    readings = load(spark, data_dir, "signal_readings").select(*READING_KEY, *COORDINATES)
     placed = within_squares(to_national_grid(readings), load_squares(spark, data_dir))
-    drawn = sample_per_group(placed.select("plan_no", *readings.columns), ["plan_no"], READING_KEY, size, seed)
+    distinct = distinct_readings(placed.select("plan_no", *readings.columns))
+    drawn = sample_per_group(distinct, ["plan_no"], READING_KEY, size, seed)
     return drawn.selectExpr("plan_no", "pick_no", "group_rows AS square_readings", "weight", *readings.columns)

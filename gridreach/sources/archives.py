@@ -120,11 +120,24 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[Row]:
 
 @contextmanager
 def _opened(archive: Row) -> Iterator[zipfile.ZipFile]:
-    stream = pa.BufferReader(archive["content"]) if "content" in archive else task_files.open_file(archive["path"])
-    with stream:
-        # In a tiny file zipfile seeks to before the start, which Python's own streams allow and Arrow's do not.
-        with zipfile.ZipFile(io.BytesIO(stream.read()) if stream.size() < _SMALL_FILE_BYTES else stream) as opened:
+    stream = io.BytesIO(archive["content"]) if "content" in archive else _open_stored(archive["path"])
+    try:
+        with stream, zipfile.ZipFile(stream) as opened:
             yield opened
+    except OSError as error:
+        # The bzip2 codec reports damage with the same exception as a storage failure, which must not be swallowed.
+        if error.args == ("Invalid data stream",):
+            raise zipfile.BadZipFile(error) from error
+        raise
+
+
+def _open_stored(path: str) -> io.BytesIO | pa.NativeFile:
+    """In a tiny file zipfile seeks to before the start, which Python's own streams allow and Arrow's do not."""
+    stream = task_files.open_file(path)
+    if stream.size() > _SMALL_FILE_BYTES:
+        return stream
+    with stream:
+        return io.BytesIO(stream.read())
 
 
 def _files_in(archive: zipfile.ZipFile) -> dict[str, list[zipfile.ZipInfo]]:

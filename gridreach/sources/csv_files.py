@@ -65,10 +65,11 @@ def read_csv_by_name(spark: SparkSession, path: str, layout: Layout) -> DataFram
     return stacked.withColumns({name: typed_value(text, kind) for (name, kind), text in texts})
 
 
-def read_lines(spark: SparkSession, path: str, *, streaming: bool = False) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, *, numbered: bool = True, streaming: bool = False) -> DataFrame:
     """The CSV files under ``path`` as a table of ``file_name``, ``line_no`` and ``line_text``.
 
-    A stream has the start of each line's ``split`` in place of its number: give each batch to :func:`number_lines`.
+    Numbering costs a second pass. Without it, and in a stream, a line has the start of its ``split`` instead, from
+    which :func:`number_lines` can number each batch.
     """
     source = spark.readStream if streaming else spark.read
     split_lines = (
@@ -80,7 +81,7 @@ def read_lines(spark: SparkSession, path: str, *, streaming: bool = False) -> Da
             F.col("value").alias("line_text"),
         )
     )
-    return split_lines if streaming else number_lines(split_lines)
+    return number_lines(split_lines) if numbered and not streaming else split_lines
 
 
 def number_lines(split_lines: DataFrame) -> DataFrame:

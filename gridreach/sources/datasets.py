@@ -31,16 +31,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a dataset from its Parquet table or, failing that, from its folder of raw files."""
-    if files.exists(spark, table_path(data_dir, name)):
-        return tuned(spark).read.parquet(table_path(data_dir, name))
-    return load_raw(spark, data_dir, name)
-
-
-def load_raw(spark: SparkSession, data_dir: str, name: str, **options: bool) -> DataFrame:
-    """Read a dataset's folder of raw files. The readers of CSV lines and declared layouts take ``streaming=True``."""
-    folder = f"{data_dir}/{name}"
-    if name not in _RAW_READERS or not files.exists(spark, folder):
-        raise FileNotFoundError(f"The dataset {name} is not in {data_dir}.")
-    return _RAW_READERS[name](tuned(spark), folder, **options)
+def load(spark: SparkSession, data_dir: str, name: str, **raw_options: bool) -> DataFrame:
+    """Read a dataset from its Parquet table or, failing that, from its folder of raw files with the given options."""
+    table, raw_folder = table_path(data_dir, name), f"{data_dir}/{name}"
+    if files.exists(spark, table):
+        return tuned(spark).read.parquet(table)
+    if name in _RAW_READERS and files.exists(spark, raw_folder):
+        return _RAW_READERS[name](tuned(spark), raw_folder, **raw_options)
+    raise FileNotFoundError(f"The dataset {name} is not in {data_dir}.")

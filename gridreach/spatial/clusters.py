@@ -11,6 +11,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridreach.operators.joins import join_lookup
 from gridreach.session import checkpoint
 from gridreach.spatial.components import OTHER_CELL, connected_cells, forward_offsets
 from gridreach.spatial.squares import CELL, cell_of, cells_around
@@ -32,7 +33,7 @@ def cluster_points(points: DataFrame, label: str, max_distance: float, few_point
     cells = placed.groupBy(*CELL).agg(F.min(label).alias(label))
     links = _cell_links(placed.select("x", "y").distinct(), side, max_distance, few_points)
     clusters = connected_cells(cells, links, label).select(*CELL, F.col("component").alias("cluster"))
-    return placed.join(clusters, CELL).drop(*CELL)
+    return join_lookup(placed, clusters, CELL).drop(*CELL)
 
 
 def _cell_links(positions: DataFrame, side: float, max_distance: float, few_points: int) -> DataFrame:

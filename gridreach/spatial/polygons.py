@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridreach.functions.values import finite
-from gridreach.operators.joins import broadcast_if_small
+from gridreach.operators.joins import join_lookup
 from gridreach.session import checkpoint
 
 STRIP_DEGREES = 1 / 512
@@ -27,19 +27,18 @@ def within_polygons(
     ``polygons`` has the key and ``rings``, all the outlines and holes of a shape as arrays of (x, y). Points in a
     hole, on a boundary or without finite coordinates are outside.
     """
-    strips = broadcast_if_small(checkpoint(_strips(polygons, key, strip_height)))
+    strips = checkpoint(_strips(polygons, key, strip_height))
 
     # A point is inside if a ray from it to the east crosses an odd number of edges. On an edge the answer is null.
     side = f"((edge.x2 - edge.x1) * ({y} - edge.y1) - (edge.y2 - edge.y1) * ({x} - edge.x1))"
-    on_edge = (
-        f"{y} BETWEEN edge.y1 AND edge.y2 AND {side} = 0"
-        f" AND {x} BETWEEN least(edge.x1, edge.x2) AND greatest(edge.x1, edge.x2)"
-    )
-    crosses = f"edge.y1 <= {y} AND {y} < edge.y2 AND {side} > 0"
-    inside = f"aggregate(_edges, false, (odd, edge) -> IF({on_edge}, NULL, odd != ({crosses})))"
+    step = f"""CASE
+        WHEN {y} < edge.y1 OR {y} > edge.y2 THEN odd
+        WHEN {side} > 0 THEN odd != ({y} < edge.y2)
+        WHEN {x} BETWEEN least(edge.x1, edge.x2) AND greatest(edge.x1, edge.x2) AND {side} = 0 THEN NULL
+        ELSE odd END"""
+    inside = f"aggregate(_edges, false, (odd, edge) -> {step})"
     return (
-        points.withColumn("_strip", F.floor(finite(F.col(y)) / strip_height))
-        .join(strips, "_strip")
+        join_lookup(points.withColumn("_strip", F.floor(finite(F.col(y)) / strip_height)), strips, ["_strip"])
         .where(f"{x} > _west AND {x} < _east AND {inside}")
         .drop("_strip", "_west", "_east", "_edges")
     )

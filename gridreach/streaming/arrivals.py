@@ -4,14 +4,14 @@ A dataset that is a folder of raw files is followed as it is: each run takes in
 last. A stored Parquet table is history, and is backfilled through the same job in a few deliveries.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridreach.session import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
-from gridreach.sources.datasets import load, load_raw, table_path
+from gridreach.sources.datasets import load, table_path
 from gridreach.storage import files
 from gridreach.storage.workspace import Workspace
 
@@ -21,13 +21,13 @@ StreamJob = Callable[[DataFrame], DataStreamWriter]
 BACKFILL_DELIVERIES = 3
 
 
-def follow(data_dir: str, dataset: str, job: StreamJob, workspace: Workspace) -> None:
-    """Bring a job up to date with a dataset."""
+def follow(data_dir: str, dataset: str, job: StreamJob, workspace: Workspace, columns: Sequence[str] = ("*",)) -> None:
+    """Bring a job up to date with the given columns of a dataset."""
     spark = workspace.spark
     if files.exists(spark, table_path(data_dir, dataset)):
-        backfill(load(spark, data_dir, dataset), job, workspace)
+        backfill(load(spark, data_dir, dataset).select(*columns), job, workspace)
     else:
-        catch_up(job(load_raw(spark, data_dir, dataset, streaming=True)), workspace)
+        catch_up(job(load(spark, data_dir, dataset, streaming=True).select(*columns)), workspace)
 
 
 def backfill(table: DataFrame, job: StreamJob, workspace: Workspace, deliveries: int = BACKFILL_DELIVERIES) -> None:

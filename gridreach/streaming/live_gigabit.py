@@ -15,6 +15,7 @@ from gridreach.storage.workspace import Workspace
 from gridreach.streaming.arrivals import follow
 
 _FACTS = {"postcode": "string", STATUS: "string", "current_gigabit": "boolean"}
+_PREMISES = {"uprn": "bigint", "row_no": "bigint", **_FACTS}
 # What a postcode counts, and the test that a premises must pass to be counted.
 _COUNTS = {
     "premises": "true",
@@ -32,14 +33,13 @@ class PostcodeGigabit:
     """
 
     def __init__(self, workspace: Workspace) -> None:
-        premises = ddl({"uprn": "bigint", "row_no": "bigint", **_FACTS})
         postcodes = ddl({"postcode": "string", **dict.fromkeys(_COUNTS, "bigint")})
-        self._premises = KeyedTable(workspace.spark, workspace.path("current_premises"), premises, ["uprn"])
+        self._premises = KeyedTable(workspace.spark, workspace.path("current_premises"), ddl(_PREMISES), ["uprn"])
         self._postcodes = KeyedTable(workspace.spark, workspace.path("postcode_counts"), postcodes, ["postcode"])
 
     def writer(self, release_rows: DataFrame) -> DataStreamWriter:
         """The job over a stream of release rows."""
-        return release_rows.select("uprn", "row_no", *_FACTS).writeStream.foreachBatch(self.apply)
+        return release_rows.writeStream.foreachBatch(self.apply)
 
     def apply(self, release_rows: DataFrame, batch: int) -> None:
         """Take in one batch. It is compared with the tables as they stood before it, so it can safely be repeated."""
@@ -74,5 +74,5 @@ def stream_postcode_gigabit(spark: SparkSession, data_dir: str, out_dir: str | N
     """Keep per-postcode gigabit figures current as the files of the 2025 release and their corrections arrive."""
     workspace = Workspace(spark, out_dir)
     job = PostcodeGigabit(workspace)
-    follow(data_dir, RELEASE_2025.dataset, job.writer, workspace)
+    follow(data_dir, RELEASE_2025.dataset, job.writer, workspace, list(_PREMISES))
     return job.table()

@@ -12,7 +12,7 @@ from gridreach.functions.values import utc_date
 from gridreach.operators.readings import per_operator, reading_month
 from gridreach.plans.signal.placement import RSRP, load_squares, measured_points
 from gridreach.regions import REGION, Box
-from gridreach.schemas import READING_KEY, measure_column
+from gridreach.schemas import COORDINATES, MONTH, READING_KEY, measure_column
 from gridreach.session import checkpoint
 from gridreach.spatial.squares import within_squares
 from gridreach.storage.batches import KeyedTable
@@ -21,6 +21,8 @@ from gridreach.streaming.arrivals import follow
 
 LATE_AFTER_DAYS = 90
 
+# The order in which readings count as later.
+_RECENCY = ["delivered_at", *READING_KEY]
 _WEEKS = "week_start date, readings bigint, in_region bigint, undated bigint, late bigint"
 _SQUARES = (
     "plan_no string, operator string, measured bigint, mean_rsrp double, min_rsrp double, max_rsrp double,"
@@ -34,7 +36,11 @@ def stream_delivery_windows(
     """Monitor the incoming readings by week of delivery: volume, regional share, and undated and late uploads."""
     workspace = Workspace(spark, out_dir)
     weeks = KeyedTable(spark, workspace.path("weekly_deliveries"), _WEEKS, ["week_start"])
-    follow(data_dir, "signal_readings", lambda readings: upserting(weekly_deliveries(readings, box), weeks), workspace)
+
+    def job(readings: DataFrame) -> DataStreamWriter:
+        return upserting(weekly_deliveries(readings, box), weeks)
+
+    follow(data_dir, "signal_readings", job, workspace, [*COORDINATES, MONTH, "delivered_at"])
     return weeks.read()
 
 
@@ -42,7 +48,11 @@ def stream_square_signal(spark: SparkSession, data_dir: str, out_dir: str | None
     """Keep a live table of rsrp statistics and the latest level for each square and operator."""
     workspace, squares = Workspace(spark, out_dir), checkpoint(load_squares(spark, data_dir).drop("ring"))
     table = KeyedTable(spark, workspace.path("square_signal"), _SQUARES, ["plan_no", "operator"])
-    follow(data_dir, "signal_readings", lambda readings: upserting(square_signal(readings, squares), table), workspace)
+
+    def job(readings: DataFrame) -> DataStreamWriter:
+        return upserting(square_signal(readings, squares), table)
+
+    follow(data_dir, "signal_readings", job, workspace, [*COORDINATES, *RSRP, *_RECENCY])
     return table.read()
 
 
@@ -59,10 +69,9 @@ def weekly_deliveries(readings: DataFrame, box: Box = REGION, late_after_days: i
 
 def square_signal(readings: DataFrame, squares: DataFrame) -> DataFrame:
     """Statistics of the valid rsrp values per square and operator, and the one delivered last. Stream or table."""
-    recency = ["delivered_at", *READING_KEY]
 
     def summary(name: str) -> Column:
-        latest = f"max(IF({name} IS NULL, NULL, struct({', '.join(recency)}, {name} AS rsrp)))"
+        latest = f"max(IF({name} IS NULL, NULL, struct({', '.join(_RECENCY)}, {name} AS rsrp)))"
         figures = f"count({name}) AS measured, avg({name}) AS mean, min({name}) AS min, max({name}) AS max"
         return F.expr(f"struct({figures}, {latest} AS latest) AS {name}")
 
@@ -72,7 +81,7 @@ def square_signal(readings: DataFrame, squares: DataFrame) -> DataFrame:
         latest = {f"latest_{field}": of["latest"][field] for field in ("rsrp", "delivered_at")}
         return {"measured": of["measured"], **statistics, **latest}
 
-    placed = within_squares(measured_points(readings, RSRP, *recency), squares)
+    placed = within_squares(measured_points(readings, RSRP, *_RECENCY), squares)
     summaries = placed.groupBy("plan_no").agg(*map(summary, RSRP))
     return per_operator(summaries, ["plan_no"], columns_of).where("measured > 0")
 

@@ -125,6 +125,7 @@ def awkward_archives() -> list[bytes]:
         stored,
         stored,
         stored.replace(b"sound", b"spoil"),
+        zip_of(("a.csv", plain), method=zipfile.ZIP_BZIP2).replace(b"BZh", b"BZ?"),
         stored[:-30],
         b"<html>not a zip</html>",
         b"",

@@ -107,7 +107,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_tuning_leaves_the_owners_settings_alone(spark):
-    setting = "spark.sql.codegen.maxFields"
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
     with overridden(spark, setting, 100):
         assert tuned(spark).conf.get(setting) == "100"
         spark.conf.unset(setting)
