@@ -31,6 +31,8 @@ _NUMBER_PATTERNS = {
     "double": PLAIN_DECIMAL,
     "int": f"{_digits_up_to(2**31 - 1)}|-{_digits_up_to(2**31)}",
 }
+# Nearly all records have no quotes and only short integers, and these patterns pass them in half the time.
+_USUAL_FIELDS = {"double": r"(?:-?\d+(?:\.\d+)?)?+", "int": r"(?:-?\d{1,9})?+", "string": "[^,]*"}
 
 
 def _field_pattern(kind: str) -> str:
@@ -42,7 +44,8 @@ def _field_pattern(kind: str) -> str:
 
 def fits_layout(record: Column, layout: Layout) -> Column:
     """Whether a record's quotes close and it has one field, empty or of the right type, for each column."""
-    return matches(record, ",".join(_field_pattern(kind) for kind in layout.values()))
+    is_usual = ~record.contains('"') & matches(record, ",".join(_USUAL_FIELDS[kind] for kind in layout.values()))
+    return is_usual | matches(record, ",".join(map(_field_pattern, layout.values())))
 
 
 def parse_record(record: Column, layout: Layout) -> Column:

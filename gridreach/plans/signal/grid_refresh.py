@@ -49,7 +49,10 @@ class StoredGrid:
 def incremental_grid_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, box: Box = REGION, tile: str = REGION_TILE
 ) -> DataFrame:
-    """Apply the readings to the stored grid medians, one batch per year of delivery, rewriting only touched squares."""
+    """Apply the readings to the stored grid medians, one batch per year of delivery, rewriting only touched squares.
+
+    A year that an earlier run applied is skipped, so run this on complete years.
+    """
     readings = load(spark, data_dir, "signal_readings").where(box.contains())
     grid = StoredGrid(Workspace(spark, out_dir), load_squares(spark, data_dir, tile))
     years = sorted(readings.agg(F.collect_set(F.year(utc_date(F.col("delivered_at"))))).first()[0])

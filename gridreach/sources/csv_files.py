@@ -29,7 +29,7 @@ def read_csv(
     are inferred, at the cost of a second pass. Files with line breaks inside values need ``multiline``, and then
     cannot be split between tasks.
     """
-    source = spark.readStream if streaming else spark.read
+    source = files.arriving(spark) if streaming else spark.read
     reader = source.options(**CSV_FILES, **_DIALECT, mode="FAILFAST", multiLine=multiline, enforceSchema=False)
     rows = reader.schema(ddl(layout)).csv(path) if layout else reader.csv(path, inferSchema=True)
     return rows.withColumns(
@@ -71,7 +71,7 @@ def read_lines(spark: SparkSession, path: str, *, numbered: bool = True, streami
     Numbering costs a second pass. Without it, and in a stream, a line has the start of its ``split`` instead, from
     which :func:`number_lines` can number each batch.
     """
-    source = spark.readStream if streaming else spark.read
+    source = files.arriving(spark) if streaming else spark.read
     split_lines = (
         source.options(**CSV_FILES)
         .text(path)

@@ -1,8 +1,10 @@
 """An exact nearest-site join whose work per point does not grow with the density of the sites.
 
 The sites are indexed on a grid of latitude and longitude. Each cell lists only the sites that can be the nearest to
-some point in it, and a cell whose list is still long is cut into smaller cells. A point is equi-joined to the one cell
-that holds it and picks its site from that short list.
+some point in it, and a cell whose list is still long is "crowded" and cut into smaller cells. A point descends through
+the crowded cells to the one that holds it, is equi-joined to that cell, and picks its site from the short list.
+
+Positions are unit vectors, whose straight distances rank like great-circle ones and need no trigonometry.
 """
 
 import math
@@ -17,7 +19,7 @@ from gridreach.functions.sphere import EARTH_RADIUS_METRES, unit_vector
 from gridreach.operators.columns import computed_once
 from gridreach.operators.joins import join_lookup
 from gridreach.regions import LOCATED
-from gridreach.session import checkpoint, shuffle_partitions
+from gridreach.session import checkpoint
 from gridreach.spatial.squares import CELL, cells_around
 
 SHORT_LIST = 48
@@ -32,7 +34,7 @@ class _Grid:
     """The cells at one depth. At depth 0 they are at least ``reach`` radians across wherever points are located."""
 
     reach: float
-    depth: int
+    depth: int = 0
 
     @property
     def height(self) -> float:
@@ -48,17 +50,18 @@ class _Grid:
         widest = self.width * math.cos(math.radians(LOCATED.south))
         return math.radians(math.hypot(self.height, widest)) / 2 * _SAFETY
 
-    def cell(self) -> str:
-        """SQL for a located point's cell. It derives from the deepest, so a point's cells nest despite rounding."""
+    def cell(self) -> dict[str, Column]:
+        """A located point's cell. It derives from the deepest one, so a point's cells nest despite rounding."""
         deepest, per_cell = _Grid(self.reach, _DEEPEST), _CUTS ** (_DEEPEST - self.depth)
-        x = f"floor((longitude - {LOCATED.west}D) / {deepest.width}D) DIV {per_cell}"
-        y = f"floor((latitude - {LOCATED.south}D) / {deepest.height}D) DIV {per_cell}"
-        return f"struct({self.depth} AS depth, {x} AS cell_x, {y} AS cell_y)"
+        return {
+            "depth": F.lit(self.depth),
+            "cell_x": F.expr(f"floor((longitude - {LOCATED.west}D) / {deepest.width}D) DIV {per_cell}"),
+            "cell_y": F.expr(f"floor((latitude - {LOCATED.south}D) / {deepest.height}D) DIV {per_cell}"),
+        }
 
     def centre(self) -> Column:
-        return unit_vector(
-            f"{LOCATED.south}D + (cell_y + 0.5D) * {self.height}D", f"{LOCATED.west}D + (cell_x + 0.5D) * {self.width}D"
-        )
+        latitude = f"{LOCATED.south}D + (cell_y + 0.5D) * {self.height}D"
+        return unit_vector(latitude, f"{LOCATED.west}D + (cell_x + 0.5D) * {self.width}D")
 
 
 def nearest_site(
@@ -70,21 +73,14 @@ def nearest_site(
     ``max_metres`` drop out. Ties go to the first name in code-point order.
     """
     reach, position = max_metres / EARTH_RADIUS_METRES, unit_vector("latitude", "longitude")
-    distinct_sites = (
-        sites.where(LOCATED.contains())
-        .groupBy("latitude", "longitude")
-        .agg(F.min(name).alias("name"))
-        .withColumn("site", position)
-    )
-    levels = _index(distinct_sites, reach, short_list)
-    own_cells = ", ".join(_Grid(reach, depth).cell() for depth in range(len(levels)))
-    probes = points.where(LOCATED.contains()).selectExpr("*", f"inline_outer(array({own_cells}))")
-    listed = join_lookup(probes, checkpoint(reduce(DataFrame.union, levels)), ["depth", *CELL])
+    distinct_sites = sites.where(LOCATED.contains()).groupBy("latitude", "longitude").agg(F.min(name).alias("name"))
+    lists, crowded_cells = _index(distinct_sites.withColumn("site", position), reach, short_list)
+    listed = join_lookup(_descend(points.where(LOCATED.contains()), crowded_cells, reach), lists, ["depth", *CELL])
 
-    # Seen from the cell's centre, the squared distance to a site is its score plus a term that all sites share.
+    # Seen from the cell's centre, the squared distance to a site is twice its score plus a term that all sites share.
     offsets = (f"_position.{axis} - _centre.{axis} AS _{axis}" for axis in "xyz")
-    scores = "transform(_sites, site -> site.base - site.x * _x - site.y * _y - site.z * _z)"
-    scored = listed.withColumn("_position", position).selectExpr("*", *offsets).selectExpr("*", f"{scores} AS _scores")
+    scores = "transform(_sites, site -> site.base - site.x * _x - site.y * _y - site.z * _z) AS _scores"
+    scored = listed.withColumn("_position", position).selectExpr("*", *offsets).selectExpr("*", scores)
     best = F.expr("element_at(_sites, int(array_position(_scores, array_min(_scores))))")
     distance = F.expr(f"{2 * EARTH_RADIUS_METRES}D * asin({_chord('_best.', '_')} / 2)")
     return (
@@ -99,23 +95,24 @@ def _chord(a: str, b: str) -> str:
     return "sqrt(" + " + ".join(f"({a}{axis} - {b}{axis}) * ({a}{axis} - {b}{axis})" for axis in "xyz") + ")"
 
 
-def _index(sites: DataFrame, reach: float, short_list: int) -> list[DataFrame]:
-    """For each depth, the cells that are not cut further, with their lists of sites."""
-    cells = sites.selectExpr("name", "site", f"inline(array({_Grid(reach, 0).cell()}))")
-    offsets, levels = product((-1, 0, 1), repeat=2), []
+def _index(sites: DataFrame, reach: float, short_list: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The site lists of all cells that are not cut further, and the crowded cells of each depth that has some."""
+    parents, offsets = sites.withColumns(_Grid(reach).cell()), product((-1, 0, 1), repeat=2)
+    lists, crowded_cells = [], []
     for depth in range(_DEEPEST + 1):
         grid = _Grid(reach, depth)
         # Rows are about to multiply, which adaptive execution cannot foresee when it merges small partitions.
-        spread = cells.repartition(shuffle_partitions(sites.sparkSession), "name")
+        spread = parents.repartition(sites.sparkSession.sparkContext.defaultParallelism, "name")
         kept = checkpoint(_possible_winners(spread.select("name", "site", F.inline(cells_around(offsets))), grid))
         is_crowded = (F.col("count") > short_list) & F.lit(depth < _DEEPEST)
-        crowded = checkpoint(kept.groupBy(*CELL).count().where(is_crowded))
-        levels.append(_site_lists(kept.join(crowded, CELL, "left_anti"), grid))
+        crowded = checkpoint(kept.groupBy(*CELL).count().where(is_crowded).select(*CELL))
+        lists.append(_site_lists(kept.join(crowded, CELL, "left_anti"), grid))
         if crowded.isEmpty():
             break
-        cells = kept.join(crowded, CELL, "left_semi").withColumns({axis: F.col(axis) * _CUTS for axis in CELL})
+        crowded_cells.append(crowded)
+        parents = kept.join(crowded, CELL, "left_semi").withColumns({axis: F.col(axis) * _CUTS for axis in CELL})
         offsets = product(range(_CUTS), repeat=2)
-    return levels
+    return checkpoint(reduce(DataFrame.union, lists)), crowded_cells
 
 
 def _possible_winners(candidates: DataFrame, grid: _Grid) -> DataFrame:
@@ -126,9 +123,11 @@ def _possible_winners(candidates: DataFrame, grid: _Grid) -> DataFrame:
     centred = candidates.withColumn("centre", grid.centre())
     measured = computed_once(centred, {"away": F.expr(_chord("centre.", "site."))})
     in_reach = measured.where(F.col("away") <= grid.reach + grid.radius)
-    rivals = in_reach.groupBy(*CELL).agg(F.expr("min(struct(away, site.x, site.y, site.z)) AS rival"))
-    can_win = f"away * away - rival.away * rival.away <= {2 * grid.radius}D * {_chord('site.', 'rival.')}"
-    return in_reach.join(rivals, CELL).where(can_win).select(*CELL, "name", "site")
+    rivals = in_reach.groupBy(*CELL).agg(
+        F.min("away").alias("least"), *(F.min_by(f"site.{axis}", "away").alias(f"rival_{axis}") for axis in "xyz")
+    )
+    can_win = f"away * away - least * least <= {2 * grid.radius}D * {_chord('site.', 'rival_')}"
+    return join_lookup(in_reach, checkpoint(rivals), CELL).where(can_win).select(*CELL, "name", "site")
 
 
 def _site_lists(kept: DataFrame, grid: _Grid) -> DataFrame:
@@ -142,3 +141,17 @@ def _site_lists(kept: DataFrame, grid: _Grid) -> DataFrame:
         .agg(F.sort_array(F.collect_list("entry")).alias("_sites"))
         .withColumns({"depth": F.lit(grid.depth), "_centre": grid.centre()})
     )
+
+
+def _descend(points: DataFrame, crowded_cells: list[DataFrame], reach: float) -> DataFrame:
+    """Add the ``depth`` and cell of the first cell around each point that is not crowded."""
+    placed = points.withColumns(_Grid(reach).cell())
+    for depth, crowded in enumerate(crowded_cells):
+        marks = crowded.withColumns({"depth": F.lit(depth), "_crowded": F.lit(True)})
+        finer = _Grid(reach, depth + 1).cell()
+        placed = (
+            join_lookup(placed, marks, list(finer), "left")
+            .withColumns({key: F.when(F.col("_crowded"), value).otherwise(F.col(key)) for key, value in finer.items()})
+            .drop("_crowded")
+        )
+    return placed

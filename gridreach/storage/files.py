@@ -13,6 +13,7 @@ from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from gridreach.session import new_shared_path
 
@@ -33,6 +34,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def arriving(spark: SparkSession) -> DataStreamReader:
+    """A reader of the files that land anywhere under a folder. By default Spark would skip any over a week old."""
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)

@@ -40,7 +40,7 @@ def backfill(table: DataFrame, job: StreamJob, workspace: Workspace, deliveries:
         dealt = table.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
         workspace.write("waiting", dealt, partition_by=["delivery"])
     files.make_folder(spark, landing)
-    writer = job(spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(landing))
+    writer = job(files.arriving(spark).schema(table.schema).parquet(landing))
 
     due = [name for name in files.children(spark, waiting) if name.startswith("delivery=")]
     for name in due:

@@ -58,6 +58,7 @@ def raw_dir(table_dir, tmp_path_factory) -> str:
         "declared_schema_box_count",
         "declared_schema_rejects",
         "wide_box_csv_extract",
+        "csv_region_extract",
         "coverage_union_by_name",
         "source_file_extents",
         "grid_median_signal",

@@ -1,6 +1,7 @@
 """The streaming jobs under late rows, corrections, crashes and restarts. All rows are made up for the tests."""
 
 import math
+import os
 from datetime import UTC, date, datetime
 
 import pytest
@@ -63,11 +64,13 @@ def test_corrections_move_premises_and_stale_rows_change_nothing(deliver):
     assert_same_rows(table, [("A", 1, 1, 1, 100.0), ("B", 1, 0, 1, 100.0)])
 
 
-def test_each_run_takes_in_only_the_files_that_have_landed_since(spark, workspace, tmp_path):
+def test_each_run_takes_in_the_files_that_have_landed_since_however_old(spark, workspace, tmp_path):
     (tmp_path / "signal_lines").mkdir()
-    for files in (1, 2):
-        lines = ["header", made_up.scanner_line(rnum=files), made_up.scanner_line(latitude=55), "cut,short"]
-        (tmp_path / "signal_lines" / f"{files}.csv").write_text("\n".join(lines))
+    for number, year in [(1, 2023), (2, 2020)]:
+        path, written = tmp_path / "signal_lines" / f"{number}.csv", datetime(year, 1, 1, tzinfo=UTC).timestamp()
+        lines = ["header", made_up.scanner_line(rnum=number), made_up.scanner_line(latitude=55), "cut,short"]
+        path.write_text("\n".join(lines))
+        os.utime(path, (written, written))
         stored = JOBS["stream_region_ingest"](spark, str(tmp_path), workspace.root)
     assert_same_rows(stored.select("file_name", "line_no", "rnum"), [("1.csv", 2, 1), ("2.csv", 2, 2)])
     quarantine = spark.read.parquet(workspace.path("quarantine")).select("batch", "file_name", "line_no", "reason")
