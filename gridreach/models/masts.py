@@ -1,13 +1,17 @@
 """Where the masts stand, judged by where each cell is heard and how strongly.
 
-Distant masts reuse a cell id, so the places where an id is heard are first split into connected areas, one per mast.
-The mast is put at the centre of its area's spots, weighted by received amplitude. A spot counts once however long a
-car stood there. The estimate leans towards the roads that were driven; ``spread_m`` says how loosely it is pinned.
+Readings are first averaged into small spots, so a place counts once however long a car stood there. Distant masts
+reuse a cell id, so the spots of an id are split into connected areas, one per mast. From the area's loudest part, a
+coarse-to-fine search then moves each mast to where a log-distance path loss best explains its spots. A mast that was
+heard from just one straight road may come out on the wrong side of it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import product
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridreach.operators.joins import join_lookup
 from gridreach.operators.readings import operator_columns, per_operator
 from gridreach.plans.signal.placement import measured_points
 from gridreach.regions import LOCATED
@@ -19,50 +23,40 @@ from gridreach.spatial.national_grid import to_wgs84
 from gridreach.spatial.squares import CELL, cell_of
 
 SPOT_METRES = 100
-AREA_CELL_METRES = 4000
+GAP_METRES = 4000
+
+# Signal falls by this many decibels for each tenfold distance from an antenna at this height.
+_LOSS_PER_DECADE = 27
+_ANTENNA_METRES = 50
+# Each step tries five by five positions this far apart, around the best so far.
+_SEARCH_STEPS_METRES = (1200, 400, 120)
+# A kilometre from the start costs as much as this many squared decibels, which holds barely heard masts in place.
+_STRAYING_COST = 8
 
 _CELL_ID = ["operator", "pci"]
-# The sums that a weighted centre and spread are made of, which add up from spots to cells to areas.
-_SUMS = {
-    "readings": "readings",
-    "spots": "1",
-    "weight": "weight",
-    "east": "weight * easting",
-    "north": "weight * northing",
-    "square": "weight * (easting * easting + northing * northing)",
-}
-
-
-def mast_location_estimate(spark: SparkSession, data_dir: str, *, gap_metres: int = AREA_CELL_METRES) -> DataFrame:
-    """Estimate the position of every mast heard, with the evidence behind each estimate."""
+_MAST = [*_CELL_ID, "component"]
+
+
+def mast_location_estimate(spark: SparkSession, data_dir: str, *, gap_metres: int = GAP_METRES) -> DataFrame:
+    """Estimate the position of every mast heard, with the evidence behind it and how well that fits."""
     return estimate_masts(load(spark, data_dir, "signal_readings"), gap_metres)
 
 
-def estimate_masts(readings: DataFrame, gap_metres: int = AREA_CELL_METRES) -> DataFrame:
+def estimate_masts(readings: DataFrame, gap_metres: int = GAP_METRES) -> DataFrame:
     """One row per operator, ``pci`` and ``mast_no``. Readings of an id up to ``gap_metres`` apart share a mast."""
-    cells = checkpoint(
-        _spots(readings)
-        .withColumns({**cell_of("easting", "northing", gap_metres), "weight": F.expr("power(10, rssi / 20)")})
-        .groupBy(*_CELL_ID, *CELL)
-        .agg(F.max("rssi").alias("peak_rssi"), *(F.expr(f"sum({term}) AS {name}") for name, term in _SUMS.items()))
-        .withColumn("label", F.expr("shiftleft(cell_x, 32) + cell_y"))
-    )
-    areas = (
-        connected_cells(cells, neighbour_links(cells, _CELL_ID), "label", _CELL_ID)
-        .groupBy(*_CELL_ID, "component")
-        .agg(F.max("peak_rssi").alias("peak_rssi"), *(F.sum(name).alias(name) for name in _SUMS))
+    spots = _by_mast(_spots(readings), gap_metres)
+    amplitude = "power(10, rssi / 20)"
+    starts = spots.groupBy(*_MAST).agg(
+        *(F.expr(f"sum({amplitude} * {axis}) / sum({amplitude}) AS start_{axis}") for axis in "xy"),
+        F.count("*").alias("spots"),
+        F.sum("samples").alias("readings"),
     )
-    masts = areas.selectExpr(
-        *_CELL_ID,
-        "row_number() OVER (PARTITION BY operator, pci ORDER BY component) AS mast_no",
-        "east / weight AS easting",
-        "north / weight AS northing",
-        "round(sqrt(greatest(square / weight - (east * east + north * north) / (weight * weight), 0))) AS spread_m",
-        "peak_rssi",
-        "spots",
-        "readings",
-    )
-    return to_wgs84(masts).select(*masts.columns[:3], *COORDINATES, *masts.columns[3:])
+    masts = starts.selectExpr("*", "start_x AS easting", "start_y AS northing")
+    for step in _SEARCH_STEPS_METRES:
+        masts = _search_around(checkpoint(masts), spots, step)
+    mast_no = F.row_number().over(Window.partitionBy(*_CELL_ID).orderBy("component")).alias("mast_no")
+    evidence = ["spots", "readings", "misfit_db"]
+    return to_wgs84(masts).select(*_CELL_ID, mast_no, *COORDINATES, "easting", "northing", *evidence)
 
 
 def _spots(readings: DataFrame) -> DataFrame:
@@ -73,5 +67,39 @@ def _spots(readings: DataFrame) -> DataFrame:
         .where(F.col("pci").isNotNull() & F.col("rssi").between(*RSSI_RANGE))
         .withColumns(cell_of("easting", "northing", SPOT_METRES))
         .groupBy(*_CELL_ID, *CELL)
-        .agg(F.count("*").alias("readings"), *(F.avg(name).alias(name) for name in ("easting", "northing", "rssi")))
+        .agg(*map(F.expr, ["avg(easting) AS x", "avg(northing) AS y", "avg(rssi) AS rssi", "count(*) AS samples"]))
+    )
+
+
+def _by_mast(spots: DataFrame, gap_metres: int) -> DataFrame:
+    """Add ``component``, which names the connected area of its cell id that a spot lies in."""
+    placed = checkpoint(spots.withColumns(cell_of("x", "y", gap_metres)))
+    cells = placed.select(*_CELL_ID, *CELL).distinct().withColumn("label", F.expr("shiftleft(cell_x, 32) + cell_y"))
+    areas = connected_cells(cells, neighbour_links(cells, _CELL_ID), "label", _CELL_ID)
+    return checkpoint(join_lookup(placed, areas.drop("label"), [*_CELL_ID, *CELL]).drop(*CELL))
+
+
+def _search_around(masts: DataFrame, spots: DataFrame, step: int) -> DataFrame:
+    """Move each mast to the best of the positions around it, and set its ``misfit_db``.
+
+    Every spot implies a transmitted power for a trial position. At the right position those agree.
+    """
+    moves = ", ".join(f"struct({dx * step} AS dx, {dy * step} AS dy)" for dx, dy in product(range(-2, 3), repeat=2))
+    squared_distance = f"power(easting + dx - x, 2) + power(northing + dy - y, 2) + {_ANTENNA_METRES**2}"
+    trials = (
+        join_lookup(spots, masts.select(*_MAST, "easting", "northing"), _MAST)
+        .selectExpr("*", f"inline(array({moves}))")
+        .withColumn("power", F.expr(f"rssi + {_LOSS_PER_DECADE / 2}D * log10({squared_distance})"))
+        .groupBy(*_MAST, "dx", "dy")
+        .agg(F.var_pop("power").alias("variance"))
+    )
+    strayed_km2 = "(power(easting + dx - start_x, 2) + power(northing + dy - start_y, 2)) / 1e6"
+    cost = f"spots * variance + {_STRAYING_COST} * {strayed_km2}"
+    moved = {"easting": "easting + best.dx", "northing": "northing + best.dy", "misfit_db": "sqrt(best.variance)"}
+    return (
+        masts.join(trials, _MAST)
+        .groupBy(masts.columns)
+        .agg(F.expr(f"min(struct({cost} AS cost, dx, dy, variance)) AS best"))
+        .withColumns({name: F.expr(value) for name, value in moved.items()})
+        .drop("best")
     )

@@ -95,7 +95,7 @@ def unzip(archive_id: int, content: bytes) -> list[Member] | None:
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             data = {entry.filename: archive.read(entry) for entry in archive.infolist() if not entry.is_dir()}
-    except (zipfile.BadZipFile, zlib.error):
+    except (zipfile.BadZipFile, zlib.error, OSError):
         return None
     return [Member(archive_id, *member) for member in data.items()]
 

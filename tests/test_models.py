@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridreach.definitions import sql_definition
+from gridreach.functions.sphere import great_circle_metres
 from gridreach.models import masts, rsrp, segments, upgrades
 from gridreach.schemas import OPERATORS, measure_columns
 from gridreach.sources.datasets import load
@@ -97,18 +98,31 @@ def test_as_many_segments_are_used_as_there_are_different_profiles(spark, differ
     assert len(pairs) == len({row.segment for row in pairs} & set(range(5))) == different
 
 
-def test_masts_that_share_a_cell_id_are_told_apart_and_found_despite_a_parked_car(spark):
-    # Made-up masts, heard with a noisy path loss from scattered points and from one car that stands far out.
+def test_masts_are_found_off_the_roads_and_told_apart_when_they_share_a_cell_id(spark):
+    # Made-up masts, heard with a noisy path loss from two roads that pass a kilometre away and from a parked car.
     random, towers, rows = Random(1), [(7, 51.5, -2.5), (7, 51.8, -2.1), (8, 51.51, -2.5)], []
+    roads = [(0.009, step / 5000) for step in range(-200, 200)] + [(step / 8000, 0.015) for step in range(-200, 200)]
     for pci, *tower in towers:
-        offsets = [(random.uniform(-0.015, 0.02), random.uniform(-0.02, 0.03)) for _ in range(400)]
-        heard_at = [(tower[0] + north, tower[1] + east) for north, east in offsets]
-        for latitude, longitude in heard_at + [(tower[0] + 0.015, tower[1])] * 400:
-            rssi = 20 - 32 * math.log10(30 + metres_between(tower, (latitude, longitude))) + random.gauss(0, 4)
+        for north, east in roads + roads[:1] * 400:
+            latitude, longitude = tower[0] + north, tower[1] + east
+            rssi = 20 - 30 * math.log10(metres_between(tower, (latitude, longitude))) + random.gauss(0, 4)
             rows.append({"latitude": latitude, "longitude": longitude, "pci_top1_o2": pci, "rssi_top1_o2": rssi})
     rows += [{**rows[0], "latitude": 0.0}, {**rows[0], "rssi_top1_o2": math.nan}, {**rows[0], "pci_top1_o2": None}]
 
     found = masts.estimate_masts(frame(spark, made_up.READINGS, rows)).orderBy("pci", "mast_no").collect()
-    assert [(row.pci, row.mast_no, row.readings) for row in found] == [(7, 1, 800), (7, 2, 800), (8, 1, 800)]
+    assert [(row.pci, row.mast_no, row.readings) for row in found] == [(7, 1, 1200), (7, 2, 1200), (8, 1, 1200)]
     for row, (_, *tower) in zip(found, towers):
         assert metres_between(tower, (row.latitude, row.longitude)) < 250
+
+
+def test_distance_from_the_estimated_masts_explains_the_signal_in_held_out_files(spark, data_root):
+    readings, is_held_out = load(spark, str(data_root / "sf0.1"), "signal_readings"), F.hash("source_file") % 3 == 0
+    found = masts.estimate_masts(readings.where(~is_held_out)).where("operator = 'ee' AND spots >= 30")
+    positions = found.selectExpr("pci AS pci_top1_ee", "latitude AS mast_latitude", "longitude AS mast_longitude")
+    heard = (
+        readings.where(is_held_out & F.col("rssi_top1_ee").between(-150, 0))
+        .join(positions, "pci_top1_ee")
+        .withColumn("metres", great_circle_metres("latitude", "longitude", "mast_latitude", "mast_longitude"))
+        .where("metres < 8000")
+    )
+    assert heard.agg(F.corr(F.log("metres"), "rssi_top1_ee")).first()[0] < -0.7
