@@ -13,7 +13,7 @@ from gridreach.plans.signal.placement import (
     store_squares,
 )
 from gridreach.regions import REGION, REGION_TILE, Box
-from gridreach.schemas import measure_column
+from gridreach.schemas import COORDINATES, measure_column
 from gridreach.sinks.flatgeobuf import read_flatgeobuf, write_flatgeobuf
 from gridreach.sinks.geojson import read_geojson, write_geojson
 from gridreach.sources.datasets import load
@@ -33,8 +33,10 @@ def grid_median_signal(
     """Build the map layer of a region from stored tables, name it as a view and export it as FlatGeobuf."""
     workspace = Workspace(spark, out_dir)
     squares = store_squares(load(spark, data_dir, "grid_1km"), tile, workspace.database)
-    regional = to_national_grid(load(spark, data_dir, "signal_readings").where(box.contains()))
-    stored = workspace.database.save("regional_readings", regional)
+    regional = load(spark, data_dir, "signal_readings").where(box.contains())
+    # As one struct, a reading's many columns pass through the steps of the projection at the cost of one.
+    projected = to_national_grid(regional.select(*COORDINATES, F.struct("*").alias("reading")))
+    stored = workspace.database.save("regional_readings", projected.select("reading.*", "easting", "northing"))
 
     measures = columns_matching(stored, LAYER_MEASURES)
     layer = median_layer(stored.select("easting", "northing", *valid_measures(stored, measures)), squares)
