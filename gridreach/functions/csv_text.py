@@ -59,6 +59,16 @@ def leading_number(record: Column, place: int) -> Column:
     return F.btrim(field, F.lit('"')).try_cast("double")
 
 
+def may_start_between(record: Column, low: float, high: float) -> Column:
+    """False for most records whose first field is no number from ``low`` to ``high``, by comparing text alone.
+
+    Two-digit numbers sort as text does. A record that opens with a quote, a sign or a zero is let through.
+    """
+    if not 10 <= low <= high < 99:
+        return F.lit(True)
+    return (record < "1") | ((record >= str(int(low))) & (record < str(int(high) + 1)))
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)

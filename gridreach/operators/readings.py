@@ -18,7 +18,8 @@ def distinct_readings(readings: DataFrame, *aggregates: Column) -> DataFrame:
     others = F.struct(*(quoted(name) for name in readings.columns if name not in READING_KEY))
     packed = readings.select(*READING_KEY, others.alias("_others"))
     once = packed.groupBy("rnum", "source_file").agg(F.first("_others").alias("_others"), *aggregates)
-    return once.select("*", "_others.*").selectExpr(*map(quoted, [*readings.columns, *once.columns[3:]]))
+    added = [name for name in once.columns if name not in packed.columns]
+    return once.select("*", "_others.*").selectExpr(*map(quoted, [*readings.columns, *added]))
 
 
 def valid_measures(readings: DataFrame, names: Sequence[str]) -> list[Column]:

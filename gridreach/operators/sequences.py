@@ -2,7 +2,7 @@
 
 A window over a whole sequence would put it in one task, and one file can hold a large share of all readings. So each
 sequence is cut into blocks of consecutive positions that are worked on separately. Only one row per block passes
-through the window that stitches the blocks together.
+through the window that stitches them together: few rows, as long as typical gaps are far shorter than a block.
 """
 
 from collections.abc import Sequence

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gridreach.functions.csv_text import fits_layout, leading_number, parse_record
+from gridreach.functions.csv_text import fits_layout, leading_number, may_start_between, parse_record
 from gridreach.operators.csv_lines import LINE_KEY, check_lines, faulty_lines, good_rows
 from gridreach.regions import REGION, WIDE_BOX, Box
-from gridreach.schemas import COORDINATES, SCANNER_FILE
+from gridreach.schemas import SCANNER_FILE
 from gridreach.sinks.csv_export import read_csv_export, write_csv
 from gridreach.sources.datasets import load
 from gridreach.storage.workspace import Workspace
@@ -63,5 +63,6 @@ def csv_region_extract(
 
 def line_inside(box: Box, *, edges: bool = True) -> Column:
     """Whether a good line's position is in a box. The coordinates come first, so the rest need not be parsed."""
-    places = (list(SCANNER_FILE).index(name) for name in COORDINATES)
-    return box.contains(*(leading_number(F.col("line_text"), place) for place in places), edges=edges)
+    text = F.col("line_text")
+    inside = box.contains(latitude=leading_number(text, 0), longitude=leading_number(text, 1), edges=edges)
+    return may_start_between(text, box.south, box.north) & inside

@@ -13,7 +13,7 @@ START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression triples the time that it takes to build a wide plan.
+    # Recording the Python call site of every column expression costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs that work batch by batch run the same few hundred generated classes again and again.
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -40,11 +40,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def tuned(spark: SparkSession) -> SparkSession:
     """Give a session those tuning settings for which its owner has chosen no value."""
     for setting, value in (TUNING | LOCAL_TUNING if _is_local(spark) else TUNING).items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
+        set_default(spark, setting, value)
     return spark
 
 
+def set_default(spark: SparkSession, setting: str, value: object) -> None:
+    """Set a session setting unless it has been given a value."""
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(value))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle has before adaptive execution merges small ones."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -1,7 +1,5 @@
 """CSV files: typed scans, stacking by column name, and numbered lines for strict validation."""
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from gridreach.operators.combine import union_relaxed
 from gridreach.operators.csv_lines import header_names
 from gridreach.operators.joins import broadcast_if_small
 from gridreach.schemas import Layout, ddl
-from gridreach.session import checkpoint
+from gridreach.session import checkpoint, set_default
 from gridreach.storage import files
 
 # Finds the CSV files anywhere under a folder, whatever the case of their suffix.
@@ -88,9 +86,11 @@ def number_lines(split_lines: DataFrame) -> DataFrame:
     """Number each file's lines from 1, without shuffling them or reading a large file in one task.
 
     A first pass counts the lines of every split. The second adds to each line's place in its split the lines of the
-    splits before it. Spark plans the same splits both times unless the cluster is resized in between; should they
-    differ, the job fails instead of misnumbering.
+    splits before it. Should the two passes ever be split differently, the job fails instead of misnumbering.
     """
+    # By default the splits follow the number of live executors, which may change between the passes.
+    spark = split_lines.sparkSession
+    set_default(spark, "spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
     lines = split_lines.withColumn("id", F.monotonically_increasing_id())
     so_far = Window.partitionBy("file_name").orderBy("split")
     splits = checkpoint(
@@ -99,7 +99,7 @@ def number_lines(split_lines: DataFrame) -> DataFrame:
         .withColumn("last_line", F.sum(F.expr("last_id - first_id + 1")).over(so_far))
     )
     line_no = F.when(F.expr("id BETWEEN first_id AND last_id"), F.expr("last_line - (last_id - id)")).otherwise(
-        F.raise_error("The file splits changed while lines were numbered. Set spark.sql.files.minPartitionNum.")
+        F.raise_error("The files or their splits changed while lines were numbered.")
     )
     numbered = lines.join(broadcast_if_small(splits), ["file_name", "split"], "left")
     return numbered.select("file_name", line_no.alias("line_no"), "line_text")
@@ -107,10 +107,13 @@ def number_lines(split_lines: DataFrame) -> DataFrame:
 
 def _file_path() -> Column:
     """The path of a row's file. Spark gives it as a URI, in which a plus sign is not an escaped space."""
-    return F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+    uri = F.col("_metadata.file_path")
+    return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
 
 
 def _file_name(spark: SparkSession, path: str) -> Column:
     """A file's path below the folder ``path``, or its bare name if ``path`` is a file or a pattern."""
-    folder = re.sub(r"\A\w+:(//[^/]*)?", "", files.qualified(spark, path))
-    return F.regexp_replace(_file_path(), rf"\A(?:.*?\Q{folder}\E|.*)/", "")
+    folder = files.qualified(spark, path).partition(":")[2] + "/"
+    start = F.instr(_file_path(), folder)
+    below_folder = F.substr(_file_path(), start + len(folder))
+    return F.when(start > 0, below_folder).otherwise(F.substring_index(_file_path(), "/", -1))

@@ -196,7 +196,7 @@ def _scanner_lines(readings: list[dict], random: Random) -> list[tuple]:
     integers = ["2147483647", "2147483648", "-2147483648", "-2147483649", "0000000000007", "-0", "1.0", "+1", " 1", "x"]
     lines += [scanner_line(hour_ref=text) for text in integers]
     lines += [scanner_line(rssi_top1_vf=text) for text in ["0.00001", "123456789012", "1e3", "1.", "NaN", "-"]]
-    lines += [scanner_line(latitude=edge) for edge in (51, 52, 51.27, None)]
+    lines += [scanner_line(latitude=edge) for edge in (51, 52, 51.27, "051.5", 515, 5, -51.5, None)]
     lines += [good, good, "", header, good + ",", good[:-1], good + '"open', good + 'in"side', good + " padded ", " "]
     return numbered("a.csv", [header, *lines]) + numbered("b.csv", [header, *lines[:9]]) + numbered("c.csv", [header])
 

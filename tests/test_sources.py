@@ -86,6 +86,14 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
         assert_same_rows(numbered.where("line_text = '1001'"), [("a b+c%20/large.CSV", 1001, "1001")])
 
 
+def test_lines_are_never_misnumbered_when_the_splits_change_between_the_passes(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("line\n" * 1000)
+    numbered = read_lines(spark, str(tmp_path / "a.csv"))
+    assert numbered.first() == ("a.csv", 1, "line")
+    with overridden(spark, "spark.sql.files.maxPartitionBytes", 500), pytest.raises(Exception, match="splits changed"):
+        numbered.collect()
+
+
 def test_types_are_inferred_without_a_layout(spark, tmp_path):
     (tmp_path / "a.csv").write_text("count,level,text\n1,-2.5,n.a.\n")
     assert read_csv(spark, str(tmp_path)).dtypes[:3] == [("count", "int"), ("level", "double"), ("text", "string")]
