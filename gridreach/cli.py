@@ -50,21 +50,22 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the chosen job, and save, explain or show its result."""
-    job = JOBS[arguments.job]
+    job, target = JOBS[arguments.job], arguments.to_csv or arguments.to_parquet
+    if target and files.exists(spark, target):
+        raise FileExistsError(f"{target} already exists.")
     _, *names = inspect.signature(job).parameters
     result = job(spark, **{name: getattr(arguments, name) for name in names})
     if arguments.explain:
         result.explain("formatted")
     if arguments.to_csv:
-        write_csv(result, arguments.to_csv)
+        write_csv(result, target)
     elif arguments.to_parquet:
-        with files.publishing(spark, arguments.to_parquet) as staging:
-            result.write.parquet(staging)
+        result.write.parquet(target)
     elif arguments.glimpse:
         result.printSchema()
         result.show(arguments.glimpse, vertical=True)
     else:
-        result.show()
+        result.show(truncate=40)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -74,7 +75,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("gridreach").setLevel(logging.INFO)
     try:
         run(build_session(), arguments)
-    except (FileNotFoundError, MissingColumnsError, TableExistsError) as problem:
+    except (FileExistsError, FileNotFoundError, MissingColumnsError, TableExistsError) as problem:
         raise SystemExit(f"{arguments.job}: {problem}") from problem
 
 
@@ -91,6 +92,6 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
 
     parser.add_argument("--explain", action="store_true", help="print the physical plan of the result")
     output = parser.add_mutually_exclusive_group()
-    output.add_argument("--to-parquet", metavar="FOLDER", help="publish the result as Parquet instead of showing it")
-    output.add_argument("--to-csv", metavar="FOLDER", help="publish the result as CSV instead of showing it")
+    output.add_argument("--to-parquet", metavar="FOLDER", help="write the result to a new folder as Parquet")
+    output.add_argument("--to-csv", metavar="FOLDER", help="write the result to a new folder as CSV")
     output.add_argument("--glimpse", metavar="ROWS", type=int, help="show the schema and some rows, a column per line")

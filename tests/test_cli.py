@@ -38,6 +38,11 @@ def test_a_result_is_saved_as_parquet(spark, awkward_dir, tmp_path):
     assert_matches_definition(spark.read.parquet(str(tmp_path / "counts")), "rows_in_millions", awkward_dir)
 
 
+def test_a_result_is_not_saved_over_an_existing_folder(spark, awkward_dir, tmp_path):
+    with pytest.raises(FileExistsError):
+        cli.run(spark, parse("rows_in_millions", awkward_dir, "--to-csv", tmp_path))
+
+
 def test_a_result_with_lists_is_saved_as_csv(spark, awkward_dir, tmp_path):
     cli.run(spark, parse("lookup_disagreements", awkward_dir, "--to-csv", tmp_path / "problems"))
     saved = spark.read.csv(str(tmp_path / "problems"), header=True, escape='"')
