@@ -38,7 +38,11 @@ _MAST = [*_CELL_ID, "component"]
 
 
 def mast_location_estimate(spark: SparkSession, data_dir: str, *, gap_metres: int = GAP_METRES) -> DataFrame:
-    """Estimate the position of every mast heard, with the evidence behind it and how well that fits."""
+    """Estimate the position of every mast heard, with the evidence behind it and how well that fits.
+
+    ``spots`` and ``readings`` tell how much was heard of a mast, and ``misfit_db`` how far the signal strays from the
+    fitted path loss.
+    """
     return estimate_masts(load(spark, data_dir, "signal_readings"), gap_metres)
 
 

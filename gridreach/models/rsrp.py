@@ -35,7 +35,10 @@ _RIDGE = 0.01
 
 
 def impute_missing_rsrp(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Estimate rsrp for every reading and operator with a usable rssi, and report the error on held-out files."""
+    """Estimate rsrp for every reading and operator with a usable rssi, and report the error on held-out files.
+
+    Rows that have a measured rsrp get an estimate too, so that the two can be compared.
+    """
     estimates, errors = estimate_rsrp(load(spark, data_dir, "signal_readings"))
     Workspace(spark, out_dir).report("held_out_rmse", errors)
     return estimates

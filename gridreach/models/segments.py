@@ -19,7 +19,10 @@ _TOLERANCE = 0.05
 def square_signal_segments(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, segments: int = 5, seed: int = 42
 ) -> DataFrame:
-    """Group the squares in which all operators were measured by their median rsrp, and store each group's profile."""
+    """Group the squares in which all operators were measured by their median rsrp, and store each group's profile.
+
+    The groups come from k-means, and their numbers mean nothing in themselves: see the ``segments`` output.
+    """
     points = measured_points(load(spark, data_dir, "signal_readings"), RSRP)
     profiles = square_medians(points, load_squares(spark, data_dir), RSRP).select("plan_no", *RSRP).dropna()
     segmented = with_segments(profiles, RSRP, segments, seed)

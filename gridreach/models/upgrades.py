@@ -31,7 +31,10 @@ _NEWTON_STEPS = 12
 
 
 def gigabit_upgrade_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Estimate each unserved 2024 premises' chance of gigabit by 2025, and report how well held-out ones are ranked."""
+    """Estimate each unserved 2024 premises' chance of gigabit by 2025, and report how well held-out ones are ranked.
+
+    ``upgraded`` is what really happened, or null if that is unknown. ``probability`` uses only what was known in 2024.
+    """
     earlier, later = (load(spark, data_dir, release.dataset) for release in (RELEASE_2024, RELEASE_2025))
     scored, area = score_upgrades(earlier, later)
     Workspace(spark, out_dir).report("held_out", {"area_under_roc": area})
@@ -41,15 +44,9 @@ def gigabit_upgrade_model(spark: SparkSession, data_dir: str, out_dir: str | Non
 def score_upgrades(earlier: DataFrame, later: DataFrame, folds: int = FOLDS) -> tuple[DataFrame, float | None]:
     """Each unserved premises' ``upgraded`` label and ``probability``, and the held-out area under the ROC curve."""
     examples = checkpoint(_examples(earlier, later, folds))
-    cells = (
-        examples.groupBy("fold", "traits")
-        .agg(F.count_if("upgraded").alias("upgrades"), F.count("upgraded").alias("labels"))
-        .collect()
-    )
-    fold, traits, upgrades, labels = (np.array([cell[place] for cell in sorted(cells)], int) for place in range(4))
-    design = np.eye(_LEVELS)[traits].reshape(len(cells), len(_TRAITS) * _LEVELS)
-    design = np.column_stack([design, np.ones(len(cells))])
-    weights = np.array([_fit(*(part[fold != each] for part in (design, upgrades, labels))) for each in range(folds)])
+    fold, design, upgrades, labels = _count_outcomes(examples)
+    training_sets = (fold != held_out for held_out in range(folds))
+    weights = np.array([_fit(design[rows], upgrades[rows], labels[rows]) for rows in training_sets])
 
     score = " + ".join(f"weights[{place * _LEVELS} + traits[{place}]]" for place in range(len(_TRAITS)))
     scored = examples.withColumn("weights", F.lit(weights.tolist())[F.col("fold")]).selectExpr(
@@ -83,6 +80,15 @@ def _examples(earlier: DataFrame, later: DataFrame, folds: int) -> DataFrame:
     )
 
 
+def _count_outcomes(examples: DataFrame) -> tuple[np.ndarray, ...]:
+    """For each fold and combination of traits: the fold, the one-hot traits and a constant, upgrades and labels."""
+    counts = examples.groupBy("fold", "traits").agg(F.count_if("upgraded"), F.count("upgraded"))
+    combinations = sorted(counts.collect())
+    fold, traits, upgrades, labels = (np.array([row[name] for row in combinations], int) for name in counts.columns)
+    one_hot = np.eye(_LEVELS)[traits].reshape(len(fold), len(_TRAITS) * _LEVELS)
+    return fold, np.column_stack([one_hot, np.ones(len(fold))]), upgrades, labels
+
+
 def _fit(design: np.ndarray, successes: np.ndarray, trials: np.ndarray) -> np.ndarray:
     """Ridge-penalised logistic weights for counted outcomes, by Newton's method."""
     weights, penalty = np.zeros(design.shape[1]), _RIDGE * np.eye(design.shape[1])

@@ -63,21 +63,17 @@ def split_by_header(
 ) -> DataFrame:
     """Split each record into ``fields``, and mark it ``complete`` if it has as many as its file's ``header``.
 
-    ``values`` holds the same fields in the order of ``names``, null where one is empty or the file has no such column.
+    :func:`fields_by_name` can then pick out any of ``names``. Other columns of ``headers`` are added to the records.
     """
     places = F.transform(text_array(names), lambda name: F.array_position("header", name).cast("int") - 1)
-    shapes = headers.select(*file_key, F.array_size("header").alias("_width"), places.alias("_places"))
-    matched = join_lookup(records, shapes, file_key, "left")
-    return computed_once(matched, {"fields": split_fields(F.col(text))}).selectExpr(
-        "* EXCEPT (_width, _places)",
-        "coalesce(array_size(fields) = _width, false) AS complete",
-        "transform(_places, place -> nullif(get(fields, place), '')) AS values",
-    )
+    shapes = headers.withColumns({"_width": F.array_size("header"), "_places": places}).drop("header")
+    split = computed_once(join_lookup(records, shapes, file_key, "left"), {"fields": split_fields(F.col(text))})
+    return split.withColumn("complete", F.expr("coalesce(array_size(fields) = _width, false)"))
 
 
 def fields_by_name(names: Sequence[str]) -> dict[str, Column]:
-    """The ``values`` of records that were split under these names, as one text column each."""
-    return {name: F.expr(f"get(values, {place})") for place, name in enumerate(names)}
+    """The text of each field of records split under these names; null if it is empty or its file lacks the column."""
+    return {name: F.expr(f"nullif(get(fields, get(_places, {index})), '')") for index, name in enumerate(names)}
 
 
 def stack_by_header(lines: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:

@@ -23,11 +23,13 @@ _COUNTS = {
     "non_null": "count({hash})",
     "approx_unique": f"hll_sketch_estimate(hll_sketch_agg({{hash}}, {SKETCH_BUCKET_BITS}))",
 }
+_ALL_QUARTILES = f"percentile_approx({{number}}, array{tuple(QUARTILES.values())}, {PERCENTILE_ACCURACY})"
 _STATISTICS = {
     "min_number": "min({number})",
     "max_number": "max({number})",
     "mean": "avg({number})",
     "std": "stddev_samp({number})",
+    **{name: f"{_ALL_QUARTILES}[{place}]" for place, name in enumerate(QUARTILES)},
 }
 
 
@@ -37,15 +39,14 @@ def summarize(frame: DataFrame) -> DataFrame:
     The figures for numbers leave out NaN and infinities. Other columns get their least and greatest value as text.
     """
     numbers, others = _numbers_and_others(frame)
-    fractions = ", ".join(map(str, QUARTILES.values()))
-    quartiles = {"quartiles": f"percentile_approx({{number}}, array({fractions}), {PERCENTILE_ACCURACY})"}
-    of_numbers = _sketch_columns(frame, numbers, _COUNTS | _STATISTICS | quartiles)
-    of_others = (
+    figures = (
         value_counts(frame, others, "string")
         .groupBy("column_name")
         .agg(*_exact_counts("approx_unique"), F.min("value").alias("min_text"), F.max("value").alias("max_text"))
+        .selectExpr("*", *(f"double(NULL) AS {name}" for name in _STATISTICS))
     )
-    figures = of_numbers.unionByName(of_others, allowMissingColumns=True)
+    if numbers:
+        figures = figures.unionByName(_sketch_columns(frame, numbers, _COUNTS | _STATISTICS), allowMissingColumns=True)
     return _for_every_column(frame.schema, figures, ["row_count", "approx_unique"]).selectExpr(
         "column_name",
         "column_type",
@@ -54,7 +55,6 @@ def summarize(frame: DataFrame) -> DataFrame:
         "min_text",
         "max_text",
         *_STATISTICS,
-        *(f"quartiles[{place}] AS {name}" for place, name in enumerate(QUARTILES)),
         "approx_unique",
     )
 
@@ -137,19 +137,17 @@ def _exact_counts(distinct: str) -> list[Column]:
 
 def _sketch_columns(frame: DataFrame, fields: Sequence[StructField], figures: Mapping[str, str]) -> DataFrame:
     """Compute the same aggregates for each column in one pass, and turn the one result row into a row per column."""
-
-    def struct_of(hashed: str, number: str) -> str:
-        return f"struct({', '.join(f'{sql.format(hash=hashed, number=number)} AS {n}' for n, sql in figures.items())})"
-
-    # Sketches interpret their arguments row by row, so those are computed first, by generated code.
-    inputs = [f"{sql} AS {form}_{place}" for place, field in enumerate(fields) for form, sql in _forms(field).items()]
-    structs = [struct_of(f"hash_{place}", f"number_{place}") for place in range(len(fields))]
-    typed_structs = structs or [struct_of("bigint(NULL)", "double(NULL)")]
+    inputs, structs = [], []
+    for place, field in enumerate(fields):
+        # Sketches interpret their arguments row by row, so those are computed first, by generated code.
+        names = {form: f"{form}_{place}" for form in ("hash", "number")}
+        inputs += [f"{sql} AS {names[form]}" for form, sql in _forms(field).items()]
+        aggregates = (f"{template.format(**names)} AS {figure}" for figure, template in figures.items())
+        structs.append(f"struct({', '.join(aggregates)})")
     return (
         frame.selectExpr(*inputs)
-        .selectExpr("count(*) AS row_count", f"array({', '.join(typed_structs)}) AS columns")
+        .selectExpr("count(*) AS row_count", f"array({', '.join(structs)}) AS columns")
         .selectExpr("row_count", "posexplode(columns) AS (place, figures)")
-        .where(F.col("place") < len(fields))
         .select(_name_at_place(fields), "row_count", "figures.*")
     )
 

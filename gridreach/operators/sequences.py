@@ -1,13 +1,13 @@
 """Neighbours and runs in long ordered sequences.
 
 A window over a whole sequence would put it in one task, and one file can hold a large share of all readings. So each
-sequence is cut into blocks of consecutive positions that are worked on separately. Only one row per block passes
-through the window that stitches them together: few rows, as long as typical gaps are far shorter than a block.
+sequence is cut into blocks of consecutive positions that are worked on separately, and stitched together through one
+row per block. If even those rows are too many for one task, they are stitched in blocks in turn.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridreach.session import checkpoint
@@ -20,16 +20,13 @@ def with_previous(frame: DataFrame, keys: Sequence[str], position: str, block_si
 
     ``position`` is a whole number that may have gaps. Rows equal in keys and position are copies, and count once.
     """
-    carried = [name for name in frame.columns if name not in (*keys, position)]
+    carried = [name for name in frame.columns if name not in keys]
     blocked = frame.withColumn("block", F.expr(f"{position} DIV {block_size}"))
 
     # The last row of each block is lent to the next block that has rows, where it sorts first.
-    lent = (
-        blocked.groupBy(*keys, "block")
-        .agg(F.max(position).alias(position), *(F.max_by(name, position).alias(name) for name in carried))
-        .withColumn("block", F.lead("block").over(Window.partitionBy(*keys).orderBy("block")))
-        .where(F.col("block").isNotNull())
-    )
+    last_row = F.struct(*(F.max_by(name, position).alias(name) for name in carried))
+    ends = blocked.groupBy(*keys, "block").agg(last_row.alias("value"))
+    lent = _latest_before(ends, keys, block_size).dropna(subset="before").select(*keys, "block", "before.*")
     return (
         blocked.distinct()
         .withColumn("own", F.lit(True))
@@ -40,7 +37,9 @@ def with_previous(frame: DataFrame, keys: Sequence[str], position: str, block_si
     )
 
 
-def summarize_runs(steps: DataFrame, keys: Sequence[str], position: str, continues: str, amount: str) -> DataFrame:
+def summarize_runs(
+    steps: DataFrame, keys: Sequence[str], position: str, continues: str, amount: str, block_size: int = BLOCK_POSITIONS
+) -> DataFrame:
     """Collapse the rows of :func:`with_previous` into runs. A row starts a new run unless it ``continues`` the last.
 
     Each run has its keys, its ``first`` and ``last`` position, its ``rows`` and the ``total`` of ``amount`` over all
@@ -58,12 +57,8 @@ def summarize_runs(steps: DataFrame, keys: Sequence[str], position: str, continu
     )
 
     # A piece with no start of its own belongs to the last run that started in an earlier block.
-    earlier_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    open_runs = (
-        pieces.groupBy(*keys, "block")
-        .agg(F.max("first").alias("first"))
-        .select(*keys, "block", F.max("first").over(earlier_blocks).alias("first"))
-    )
+    last_starts = pieces.groupBy(*keys, "block").agg(F.max("first").alias("value"))
+    open_runs = _latest_before(last_starts, keys, block_size).withColumnRenamed("before", "first")
     carried_on = pieces.where(F.col("first").isNull()).drop("first").join(open_runs, [*keys, "block"])
     return (
         pieces.where(F.col("first").isNotNull())
@@ -71,3 +66,21 @@ def summarize_runs(steps: DataFrame, keys: Sequence[str], position: str, continu
         .groupBy(*keys, "first")
         .agg(F.max("last").alias("last"), F.sum("rows").alias("rows"), F.sum("total").alias("total"))
     )
+
+
+def _latest_before(blocks: DataFrame, keys: Sequence[str], most_rows: int) -> DataFrame:
+    """For each ``block``, the last non-null ``value`` of an earlier one as ``before``, in windows of bounded length."""
+
+    def latest_within(*partition: str) -> Column:
+        earlier = Window.partitionBy(*partition).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+        return F.last("value", ignorenulls=True).over(earlier)
+
+    stored = checkpoint(blocks)
+    if stored.groupBy(*keys).count().where(F.col("count") > most_rows).isEmpty():
+        return stored.select(*keys, "block", latest_within(*keys).alias("before"))
+
+    nested = stored.withColumn("outer", F.expr(f"block DIV {max(most_rows, 2)}"))
+    ends = nested.groupBy(*keys, "outer").agg(F.expr("max_by(value, IF(value IS NULL, NULL, block))"))
+    carried_in = _latest_before(ends.toDF(*keys, "block", "value"), keys, most_rows).toDF(*keys, "outer", "before")
+    before = F.coalesce(latest_within(*keys, "outer"), "before").alias("before")
+    return nested.join(carried_in, [*keys, "outer"]).select(*keys, "block", before)

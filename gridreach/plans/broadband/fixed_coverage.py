@@ -20,7 +20,11 @@ _GAP_DECIMALS = 6
 
 
 def coverage_union_by_name(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stack all coverage files into one typed table by column name, reporting the lines that had to be skipped."""
+    """Stack all coverage files into one typed table by column name, reporting the lines that had to be skipped.
+
+    A column that a file lacks is null there, as is a number that does not parse. Footers and other lines that do not
+    match their header go to ``reports/skipped_lines``.
+    """
     stored = store_coverage(load(spark, data_dir, "coverage_lines"), Workspace(spark, out_dir))
     return stored.select(*LINE_KEY, *COVERAGE_FILE)
 
@@ -33,7 +37,10 @@ def fixed_coverage_export(
     authority: str = REGION_AUTHORITY,
     areas: tuple[str, ...] = REGION_POSTCODE_AREAS,
 ) -> DataFrame:
-    """Publish fixed broadband coverage for each postcode of a combined authority, from its postcode areas' files."""
+    """Publish fixed broadband coverage for each postcode of a combined authority, from its postcode areas' files.
+
+    Postcodes must match the directory exactly as written, and a postcode that is listed twice stays twice.
+    """
     workspace = Workspace(spark, out_dir)
     in_areas = reduce(operator.or_, (F.col("file_name").endswith(f"_{area}.csv") for area in areas))
     coverage = store_coverage(load(spark, data_dir, "coverage_lines").where(in_areas), workspace)
@@ -46,7 +53,10 @@ def fixed_coverage_export(
 
 
 def coverage_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each postcode's gigabit share in the coverage files with its share in the 2024 premises release."""
+    """Compare each postcode's gigabit share in the coverage files with its share in the 2024 premises release.
+
+    One row per postcode known to both. ``gap`` is the release's percentage minus the highest that the files state.
+    """
     records, _ = stack_by_header(load(spark, data_dir, "coverage_lines"), COVERAGE_FILE)
     stated = (
         records.where("postcode_space != '' AND gigabit_pct IS NOT NULL")

@@ -32,14 +32,21 @@ _STATUS_KEYS = ["postcode", DISTRICT_CODE, DISTRICT_NAME]
 def postcode_gigabit_2024(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, districts: tuple[str, ...] = REGION_DISTRICTS
 ) -> DataFrame:
-    """Publish gigabit coverage, funding, suppliers and subsidy status per postcode from the September 2024 release."""
+    """Publish gigabit coverage, funding, suppliers and subsidy status per postcode from the September 2024 release.
+
+    Every row of the release counts, repeats and corrections too. A share is of the premises whose flag is known, and
+    NaN if none is. A postcode split between districts has several rows.
+    """
     return publish_release(RELEASE_2024, data_dir, Workspace(spark, out_dir), districts, "postcode_gigabit_2024")
 
 
 def postcode_gigabit_2025(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, districts: tuple[str, ...] = REGION_DISTRICTS
 ) -> DataFrame:
-    """Publish the per-postcode gigabit dataset from the January 2025 release, with suppliers by funding programme."""
+    """Publish the per-postcode gigabit dataset from the January 2025 release, with suppliers by funding programme.
+
+    The rules are those of the 2024 dataset, whose export it replaces if given the same output folder.
+    """
     return publish_release(RELEASE_2025, data_dir, Workspace(spark, out_dir), districts, "postcode_gigabit_2025")
 
 
@@ -61,7 +68,11 @@ def status_pivot_dynamic(
 def postcode_join_audit(
     spark: SparkSession, data_dir: str, *, districts: tuple[str, ...] = REGION_DISTRICTS
 ) -> DataFrame:
-    """Explain which postcodes the published dataset loses or multiplies in its joins, and which could be repaired."""
+    """Explain which postcodes the published dataset loses or multiplies in its joins, and which could be repaired.
+
+    The outcome of each postcode text is 'ok', 'multiplied', 'blank', 'other_district', 'repairable' (it matches a
+    known postcode but for spaces and case) or 'unknown'.
+    """
     points = load(spark, data_dir, "postcode_points")
     postcodes = (
         _in_districts(load(spark, data_dir, RELEASE_2025.dataset), districts)

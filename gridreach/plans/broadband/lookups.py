@@ -23,7 +23,10 @@ def postcode_point_lookup(
     districts: tuple[str, ...] = REGION_DISTRICTS,
     source: JdbcTable | None = None,
 ) -> DataFrame:
-    """Copy some districts' postcodes from the mapping database into a local lookup table with point text."""
+    """Copy some districts' postcodes from the mapping database into a local lookup table with point text.
+
+    The point text, '{lat, lon}', is the form that open data portals map. Without ``source`` the data folder is read.
+    """
     points = source.read(spark) if source else load(spark, data_dir, "postcode_points")
     return store_point_lookup(points, districts, Workspace(spark, out_dir).database)
 
@@ -54,7 +57,11 @@ def authority_postcode_areas(spark: SparkSession, data_dir: str, *, authority: s
 
 
 def lookup_disagreements(spark: SparkSession, data_dir: str, *, tolerance_metres: float = 100.0) -> DataFrame:
-    """List the postcodes on which the mapping database and the postcode directory disagree, and how."""
+    """List the postcodes on which the mapping database and the postcode directory disagree, and how.
+
+    The problems are 'only_points' or 'only_directory' for a postcode that one lookup lacks, and else any of
+    'district', 'unlocated' and 'position'.
+    """
     points = load(spark, data_dir, "postcode_points").selectExpr(
         "postcode", "admin_district_code AS points_district", "struct(lat, lon) AS point"
     )

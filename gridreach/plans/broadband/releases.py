@@ -19,7 +19,11 @@ COMPARED_COLUMNS = ("postcode", DISTRICT_CODE, STATUS, COVERAGE_DATE, *FLAGS)
 
 
 def premises_release_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the 2024 premises and merge the 2025 release in: update, insert, and retire premises that are gone."""
+    """Store the 2024 premises and merge the 2025 release in: update, insert, and retire premises that are gone.
+
+    Returns one row per premises of either release, with the first and last release that list it and whether it is
+    still ``active``.
+    """
     database = Workspace(spark, out_dir).database
     database.save(PREMISES_TABLE, as_listed(_load_release(spark, data_dir, RELEASE_2024), RELEASE_2024.label))
     later = _load_release(spark, data_dir, RELEASE_2025)
@@ -33,7 +37,10 @@ def premises_release_upsert(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the premises that were added, removed or changed between the two releases, and which columns changed."""
+    """List the premises that were added, removed or changed between the two releases, and which columns changed.
+
+    Current rows are compared exactly: case and white space matter, and null equals only null.
+    """
     before, after = F.col("before"), F.col("after")
     differing = names_where({name: ~before[name].eqNullSafe(after[name]) for name in COMPARED_COLUMNS})
     change = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
@@ -46,7 +53,10 @@ def release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per district, how premises moved between subsidy statuses, and how many of them gained gigabit."""
+    """Count, per district, how premises moved between subsidy statuses, and how many of them gained gigabit.
+
+    Only premises in both releases count. ``share_pct`` is of the district's premises that had the same status in 2024.
+    """
     origin = ["district_code", "status_2024"]
     moves = (
         _side_by_side(spark, data_dir, F.struct(DISTRICT_CODE, STATUS, "current_gigabit"), "inner")

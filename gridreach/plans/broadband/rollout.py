@@ -17,7 +17,10 @@ from gridreach.spatial.clusters import cluster_points
 
 
 def district_gigabit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report gigabit coverage by district, by combined authority and overall, each measured on its own premises."""
+    """Report gigabit coverage by district, by combined authority and overall, each measured on its own premises.
+
+    ``level`` tells the three kinds of row apart, since a district or an authority may itself be unknown and so null.
+    """
     flags = ("current_gigabit", "future_gigabit")
     counts = {"premises": F.count("*"), "white": F.count_if(F.col(STATUS) == WHITE)}
     counts |= {f"{flag}_true": F.count_if(flag) for flag in flags} | {f"{flag}_known": F.count(flag) for flag in flags}
@@ -44,7 +47,11 @@ def district_gigabit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def supplier_programme_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each supplier's reach and share in each funding programme. Names match whatever their case and padding."""
+    """Show each supplier's reach and share in each funding programme. Names match whatever their case and padding.
+
+    Reach is counted in premises, postcodes and contracts. A premises counts in each programme that names a supplier
+    for it.
+    """
     awards = ", ".join(
         f"struct('{each}' AS programme, bduk_{each}_supplier AS supplier, bduk_{each}_contract_name AS contract)"
         for each in PROGRAMMES
@@ -66,7 +73,10 @@ def supplier_programme_footprint(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def rollout_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project each district's gigabit coverage quarter by quarter, from the due dates of subsidised builds."""
+    """Project each district's gigabit coverage quarter by quarter, from the due dates of subsidised builds.
+
+    The projection assumes that every build is done when due. Quarters in which nothing is due are listed too.
+    """
     due_quarter = f"IF(current_gigabit, NULL, trunc({RELEASE_2025.coverage_date}, 'quarter')) AS quarter"
     quarters = (
         _current_premises(spark, data_dir, f"{DISTRICT_CODE} AS ladcd", "current_gigabit", due_quarter)
@@ -100,7 +110,10 @@ def rollout_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def white_postcode_clusters(spark: SparkSession, data_dir: str, *, max_metres: float = 1000.0) -> DataFrame:
-    """Bundle postcodes with premises open to subsidy into build areas, wherever a chain of short hops joins them."""
+    """Bundle postcodes with premises open to subsidy into build areas, wherever a chain of short hops joins them.
+
+    One row per such postcode, with its area's first postcode as ``cluster_id`` and the area's postcodes and premises.
+    """
     white = (
         _current_premises(spark, data_dir, "postcode", STATUS)
         .where(F.col(STATUS) == WHITE)

@@ -21,7 +21,10 @@ STATUS_VIEW = "subsidy_status_by_postcode"
 def subsidy_postcode_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, authority: str = REGION_AUTHORITY
 ) -> DataFrame:
-    """Publish premises counts by subsidy status for each postcode, district and lot of a combined authority."""
+    """Publish premises counts by subsidy status for each postcode, district and lot of a combined authority.
+
+    Rows without a premises id are not counted. The counts are also offered as a view, ordered by district.
+    """
     workspace = Workspace(spark, out_dir)
     premises = workspace.database.save("subsidy_premises", load(spark, data_dir, "subsidy_premises"))
     directory, districts = load(spark, data_dir, "postcode_directory"), load(spark, data_dir, "districts")
@@ -38,7 +41,10 @@ def subsidy_postcode_export(
 
 
 def top_white_postcodes(spark: SparkSession, data_dir: str, *, places: int = 20) -> DataFrame:
-    """Rank the postcodes with the most premises open to subsidy within each procurement lot."""
+    """Rank the postcodes with the most premises open to subsidy within each procurement lot.
+
+    Each premises counts once. ``lot_share_pct`` is of the whole lot, not only of the postcodes listed.
+    """
     postcodes = (
         load(spark, data_dir, "subsidy_premises")
         .where((F.col(STATUS) == WHITE) & F.col("uprn").isNotNull() & (F.col("postcode") != ""))

@@ -22,7 +22,11 @@ _PROGRESS = "archive_id bigint, status string, members_stored bigint, rows_store
 
 
 def archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every file in every archive, and say which archives and files cannot be ingested and why."""
+    """List every file in every archive, and say which archives and files cannot be ingested and why.
+
+    A file's status is 'ok', 'not_csv' or 'no_coordinates'. An archive that is damaged anywhere has the one row
+    'unreadable', and one without files has 'empty'. Of a path stored twice in an archive, the last counts.
+    """
     unpacked = unpack(load(spark, data_dir, "signal_archives"), keep_records=False)
     return manifest_of(unpacked).drop("header", "error")
 
@@ -30,7 +34,11 @@ def archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_region_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, box: Box = REGION
 ) -> DataFrame:
-    """Store the archives' records inside a box as Parquet, each traceable to its archive, member and place."""
+    """Store the archives' records inside a box as Parquet, each traceable to its archive, member and place.
+
+    Damaged archives, members without coordinates and records with the wrong number of fields are left out; the first
+    two are listed in ``reports/passed_over``. Returns each stored record's position, month and count of filled fields.
+    """
     archives = load(spark, data_dir, "signal_archives")
     with unpacked_members(archives) as members:
         extracts = store_extracts(members, Workspace(spark, out_dir), box)

@@ -44,13 +44,19 @@ def clean_signal_columns(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def clean_keep_negatives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the readings cleaned without losing negative signal levels or the columns that really are text."""
+    """Store the readings cleaned without losing negative signal levels or the columns that really are text.
+
+    Prefer this to the standard rule for analysis: rsrp and rsrq are always negative, so that rule empties them.
+    """
     readings = load(spark, data_dir, "signal_readings").drop("delivered_at")
     return Workspace(spark, out_dir).write("clean_with_negatives", clean_keeping_negatives(readings))
 
 
 def cleaning_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, for each text measure, what the standard cleaning rule keeps and what it throws away."""
+    """Count, for each text measure, what the standard cleaning rule keeps and what it throws away.
+
+    Each value counts once: as null, a lost negative number, junk, kept or unreadable.
+    """
     return cleaning_losses(load(spark, data_dir, "signal_readings"))
 
 
@@ -76,7 +82,10 @@ def reading_quality_report(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def operator_readings_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reshape the wide readings into one typed row per reading and operator heard, without repeats."""
+    """Reshape the wide readings into one typed row per reading and operator heard, without repeats.
+
+    Junk levels and impossible months become null. An operator without any valid level gets no row.
+    """
     readings = load(spark, data_dir, "signal_readings")
     typed = readings.select(
         *READING_KEY,

@@ -20,7 +20,11 @@ COMBINED = "combined"
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each archive member's inferred schema beside the others, marking columns that are missing or change type."""
+    """Show each archive member's inferred schema beside the others, marking columns that are missing or change type.
+
+    One row per member and column name, with its place in the header and the narrowest type that holds all its values:
+    'bigint', 'double' or 'string', or else 'empty' or 'absent'.
+    """
     with unpacked_members(load(spark, data_dir, "signal_archives")) as members:
         every_name = F.explode(text_array(members.column_names)).alias("column_name")
         schemas = checkpoint(
@@ -38,7 +42,10 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def combine_drifting_members(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, box: Box = REGION
 ) -> DataFrame:
-    """Combine all members' regional records into one table with common types. Returns its control totals by column."""
+    """Combine all members' regional records into one table with common types. Returns its control totals by column.
+
+    A column is text if it is text in any member, so no value is lost before cleaning.
+    """
     combined, types = combine_archives(load(spark, data_dir, "signal_archives"), Workspace(spark, out_dir), box)
     return column_totals(combined.select(*map(quoted, types))).withColumnRenamed("column_type", "combined_type")
 

@@ -21,7 +21,10 @@ def latitude_band_extract(spark: SparkSession, data_dir: str, *, box: Box = LATI
 
 
 def source_file_extents(spark: SparkSession, data_dir: str, *, box: Box = REGION) -> DataFrame:
-    """Find the area and months that each file covers, so that files which miss a box can be skipped."""
+    """Find the area and months that each file covers, so that files which miss a box can be skipped.
+
+    The bounds cover only located readings, since one lost fix would stretch them across the globe.
+    """
     located = LOCATED.contains()
     extents = (
         load(spark, data_dir, "signal_readings")

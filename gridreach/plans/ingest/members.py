@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridreach.functions.values import decimal_value
-from gridreach.operators.columns import computed_once, named_from_data, storable_names
+from gridreach.operators.columns import named_from_data, storable_names
 from gridreach.operators.combine import INFERRED_TYPES, common_type, type_width
 from gridreach.operators.csv_lines import all_column_names, fields_by_name, header_names, split_by_header
 from gridreach.regions import Box
@@ -51,34 +51,34 @@ class Members:
     """The members of unpacked archives. Those with both coordinates, from archives that unpack fully, are ingested."""
 
     def __init__(self, unpacked: DataFrame) -> None:
-        self.manifest = checkpoint(manifest_of(unpacked))
+        self.manifest = checkpoint(manifest_of(unpacked).withColumn("member_id", F.monotonically_increasing_id()))
         self.ingested = self.manifest.where(F.col("status") == "ok")
         self.column_names = all_column_names(self.ingested)
         self._extract_names = self.column_names or list(COORDINATES)
         records = unpacked.where(F.col("record_no").isNotNull()).select(*RECORD_KEY, "text")
-        split = split_by_header(records, "text", self.ingested, MEMBER_KEY, self._extract_names)
-        self._records = split.where("complete")
+        headers = self.ingested.select(*MEMBER_KEY, "member_id", "header")
+        self._records = split_by_header(records, "text", headers, MEMBER_KEY, self._extract_names).where("complete")
 
     def extract(self, box: Box) -> DataFrame:
         """The records inside a box, with every column that any member has, as the source text."""
         fields = fields_by_name(self._extract_names)
         inside = box.contains(*(decimal_value(fields[name]) for name in COORDINATES))
-        filled = F.array_size(F.array_remove("fields", "")).alias("filled_fields")
-        records = computed_once(self._records.select(*RECORD_KEY, filled, "values"), {"values": F.col("values")})
-        return records.where(inside).select(*RECORD_FACTS, *named_from_data(fields, beside=RECORD_FACTS))
+        # The lambda also keeps this projection out of whole-stage code, which would be too long for the JIT compiler.
+        filled = F.array_size(F.filter("fields", lambda field: field != "")).alias("filled_fields")
+        return self._records.where(inside).select(*RECORD_KEY, filled, *named_from_data(fields, beside=RECORD_FACTS))
 
     def column_types(self) -> DataFrame:
         """The ``position`` and ``inferred_type`` of each member's columns, judged by all of its records."""
         widths = (
-            self._records.select(*MEMBER_KEY, F.posexplode_outer("fields").alias("place", "field"))
-            .groupBy(*MEMBER_KEY, "place")
+            self._records.select("member_id", F.posexplode_outer("fields").alias("place", "field"))
+            .groupBy("member_id", "place")
             .agg(F.max(type_width(F.col("field"))).alias("width"))
         )
         columns = self.ingested.withColumn("column_name", F.explode(F.array_distinct("header")))
         inferred_type = F.get(F.lit(list(INFERRED_TYPES)), F.coalesce("width", F.lit(0)))
         return (
             columns.withColumn("place", F.expr("int(array_position(header, column_name)) - 1"))
-            .join(widths, [*MEMBER_KEY, "place"], "left")
+            .join(widths, ["member_id", "place"], "left")
             .withColumns({"position": F.col("place") + 1, "inferred_type": inferred_type})
             .select(*MEMBER_KEY, "column_name", "position", "inferred_type")
         )

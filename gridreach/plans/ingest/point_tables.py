@@ -21,7 +21,10 @@ CLEAN_POINT_TABLE = "clean_signal_points"
 def signal_point_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, box: Box = REGION
 ) -> DataFrame:
-    """Load the readings inside a box into a new table and add a point column. Refuses to replace an existing table."""
+    """Load the readings inside a box into a new table and add a point column. Refuses to replace an existing table.
+
+    Returns each stored reading's point, longitude first, as hex WKB and as well-known text.
+    """
     database = Workspace(spark, out_dir).database
     database.save(POINT_TABLE, load(spark, data_dir, "signal_readings").where(box.contains()), if_exists="fail")
     points = database.add_columns(POINT_TABLE, {"geom": _point()})
@@ -32,7 +35,11 @@ def signal_point_table(
 def archives_to_point_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, box: Box = REGION
 ) -> DataFrame:
-    """Run the whole ingest: zip archives to regional extracts, a combined table, a clean one and a table of points."""
+    """Run the whole ingest: zip archives to regional extracts, a combined table, a clean one and a table of points.
+
+    Cleaning is by the standard rule, so a column that holds junk in any member loses its negative numbers. Returns the
+    scanner's 49 columns and the hex WKB point of every record; further columns are only stored.
+    """
     workspace = Workspace(spark, out_dir)
     combined, _ = combine_archives(load(spark, data_dir, "signal_archives"), workspace, box)
     clean = workspace.write("clean", clean_standard(combined, labels=["member"]))

@@ -22,13 +22,19 @@ def rows_in_millions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_table_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the raw readings into a named table and summarise each of the scanner's columns."""
+    """Load the raw readings into a named table and summarise each of the scanner's columns.
+
+    Quartiles, and the distinct counts of numbers, are estimates. All other figures are exact.
+    """
     stored = Workspace(spark, out_dir).database.save("raw_readings", load(spark, data_dir, "signal_readings"))
     return summarize(stored.drop(*PROVENANCE))
 
 
 def describe_clean_signal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give exact descriptive statistics for every numeric column of the readings after standard cleaning."""
+    """Give exact descriptive statistics for every numeric column of the readings after standard cleaning.
+
+    A quartile is one of the column's own values, not an interpolation between two.
+    """
     return describe(load(spark, data_dir, "signal_readings").drop(*PROVENANCE, MONTH), read_text=standard_number)
 
 

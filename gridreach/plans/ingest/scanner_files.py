@@ -13,7 +13,10 @@ from gridreach.storage.workspace import Workspace
 
 
 def declared_schema_box_count(spark: SparkSession, data_dir: str, *, box: Box = WIDE_BOX) -> DataFrame:
-    """Count each file's good and rejected lines, and the good ones strictly inside a box."""
+    """Count each file's good and rejected lines, and the good ones strictly inside a box.
+
+    A line is good if its quotes close and each of its 49 fields is empty or of the declared type.
+    """
     good = F.when(F.col("line_no") > 1, fits_layout(F.col("line_text"), SCANNER_FILE))
     return (
         load(spark, data_dir, "signal_lines")
@@ -28,7 +31,10 @@ def declared_schema_box_count(spark: SparkSession, data_dir: str, *, box: Box =
 
 
 def declared_schema_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the good lines as a typed table, and quarantine the others with a reason. Returns the quarantine."""
+    """Store the good lines as a typed table, and quarantine the others with a reason. Returns the quarantine.
+
+    The reason is the first that applies of 'blank', 'open_quote', 'field_count' and 'bad_value'.
+    """
     workspace = Workspace(spark, out_dir)
     checked = check_lines(load(spark, data_dir, "signal_lines"), SCANNER_FILE)
     workspace.write("typed", good_rows(checked, SCANNER_FILE))
@@ -38,7 +44,10 @@ def declared_schema_rejects(spark: SparkSession, data_dir: str, out_dir: str | N
 def wide_box_csv_extract(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, box: Box = WIDE_BOX
 ) -> DataFrame:
-    """Cut the files down to the good lines inside a box and export those as CSV. Returns the export, read back."""
+    """Cut the files down to the good lines inside a box and export those as CSV. Returns the export, read back.
+
+    The export is itself a valid scanner file. The number of faulty lines goes to ``reports/left_out.json``.
+    """
     workspace, left_out = Workspace(spark, out_dir), Observation()
     checked = check_lines(load(spark, data_dir, "signal_lines"), SCANNER_FILE)
     counted = checked.observe(left_out, F.count_if(~F.col("good")).alias("faulty_lines"))

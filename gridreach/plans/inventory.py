@@ -26,6 +26,9 @@ def catalog_inventory(
     tables: tuple[str, ...] = STORED_TABLES,
     pattern: str = "*code*",
 ) -> DataFrame:
-    """Register the stored tables in a database, and list their columns, sizes and whether they match a name pattern."""
+    """Register the stored tables in a database, and list their columns, sizes and whether they match a name pattern.
+
+    One row per table and column. The tables are registered where they lie; nothing is copied.
+    """
     database = Workspace(spark, out_dir).attach({name: table_path(data_dir, name) for name in tables})
     return database.describe().withColumn("matches_pattern", F.col("table_name").isin(database.table_names(pattern)))

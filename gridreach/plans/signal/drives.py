@@ -17,7 +17,11 @@ _RUN_COLUMNS = ("first_rnum", "last_rnum", "readings", "length_m")
 
 
 def cell_handovers(spark: SparkSession, data_dir: str, *, max_step_metres: float = MAX_STEP_METRES) -> DataFrame:
-    """Count how often each operator's strongest cell changes from one id to another, and in how many files."""
+    """Count how often each operator's strongest cell changes from one id to another, and in how many files.
+
+    A handover is a change between two neighbouring readings of one drive. A gap in which no cell was heard is not
+    bridged.
+    """
     steps = drive_steps(load(spark, data_dir, "signal_readings"), *measure_columns("pci"))
 
     def cells(operator: str) -> dict[str, Column]:
@@ -33,7 +37,11 @@ def cell_handovers(spark: SparkSession, data_dir: str, *, max_step_metres: float
 
 
 def no_signal_stretches(spark: SparkSession, data_dir: str, *, max_step_metres: float = MAX_STEP_METRES) -> DataFrame:
-    """Find the unbroken stretches of road on which an operator was not heard, with their lengths."""
+    """Find the unbroken stretches of road on which an operator was not heard, with their lengths.
+
+    An operator is not heard when a reading has neither its cell id nor its rssi. A stretch ends where it is heard
+    again or the drive ends, and a single reading is a stretch of length 0.
+    """
     silences = [
         F.expr(f"{measure_column('pci', each)} IS NULL AND {measure_column('rssi', each)} IS NULL AS silent_{each}")
         for each in OPERATORS
@@ -50,7 +58,10 @@ def no_signal_stretches(spark: SparkSession, data_dir: str, *, max_step_metres:
 
 
 def drive_summaries(spark: SparkSession, data_dir: str, *, max_step_metres: float = MAX_STEP_METRES) -> DataFrame:
-    """Split each file into its drives wherever the position jumps, and give each drive's readings and length."""
+    """Split each file into its drives wherever the position jumps, and give each drive's readings and length.
+
+    Many readings over a short length mark a car that was parked.
+    """
     steps = drive_steps(load(spark, data_dir, "signal_readings"))
     marked = steps.withColumn("continues", (F.col("step_m") <= max_step_metres).eqNullSafe(True))
     return summarize_runs(marked, ["source_file"], "rnum", "continues", "step_m").toDF("source_file", *_RUN_COLUMNS)

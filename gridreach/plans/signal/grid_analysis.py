@@ -25,7 +25,10 @@ _RSSI = measure_columns("rssi")
 
 
 def approx_grid_medians(spark: SparkSession, data_dir: str, *, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
-    """Estimate median rssi and sinr in every driven square, from summaries that stay small however busy a square is."""
+    """Estimate median rssi and sinr in every driven square, from summaries that stay small however busy a square is.
+
+    Each estimate is a measured value whose rank is within one part in ``accuracy`` of the middle.
+    """
     measures = measure_columns("rssi", "sinr")
     points = with_cell(measured_points(load(spark, data_dir, "signal_readings"), measures))
     medians = (F.percentile_approx(name, 0.5, accuracy).alias(name) for name in measures)
@@ -34,7 +37,11 @@ def approx_grid_medians(spark: SparkSession, data_dir: str, *, accuracy: int = M
 
 
 def best_operator_per_square(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the strongest operator in each driven square, and say whether all, some or none are good there."""
+    """Name the strongest operator in each driven square, and say whether all, some or none are good there.
+
+    Operators are compared by their median rsrp, and ties go to the first in the usual order. ``coverage`` is 'full',
+    'partial' or 'none'.
+    """
     levels = square_levels(load(spark, data_dir, "signal_readings"), load_squares(spark, data_dir))
     leaders = (F.when(F.col(name) == F.col("best_rsrp"), each) for name, each in zip(RSRP, OPERATORS, strict=True))
     good = F.col("operators_good")
@@ -72,7 +79,11 @@ def grid_zoom_levels(spark: SparkSession, data_dir: str, *, sizes: tuple[int, ..
 
 
 def weak_signal_patches(spark: SparkSession, data_dir: str, *, weak_below: float = GOOD_RSRP) -> DataFrame:
-    """Join each operator's weak squares into patches wherever they share an edge or a corner."""
+    """Join each operator's weak squares into patches wherever they share an edge or a corner.
+
+    One row per operator and weak square, with the name of its patch's first square and the patch's size. A large patch
+    is where a new mast would help most.
+    """
     levels = square_levels(load(spark, data_dir, "signal_readings"), load_squares(spark, data_dir))
     by_operator = per_operator(levels, ["plan_no", *CELL], lambda operator: operator_columns(operator, ["rsrp"]))
     weak = by_operator.where(F.col("rsrp") < weak_below).drop("rsrp")
@@ -82,7 +93,11 @@ def weak_signal_patches(spark: SparkSession, data_dir: str, *, weak_below: float
 
 
 def fill_undriven_squares(spark: SparkSession, data_dir: str, *, reach: int = 5) -> DataFrame:
-    """Extend the map of median rssi from the driven squares into those up to ``reach`` steps away."""
+    """Extend the map of median rssi from the driven squares into those up to ``reach`` steps away.
+
+    All operators are pooled. A filled square has the mean of the edge neighbours filled before it, and ``fill_round``
+    tells how far it is from a measurement.
+    """
     points = with_cell(measured_points(load(spark, data_dir, "signal_readings"), _RSSI))
     values = points.select(*CELL, F.explode(F.array(*_RSSI)).alias("value")).dropna()
     squares = square_cells(load_squares(spark, data_dir)).select(*CELL, "plan_no")

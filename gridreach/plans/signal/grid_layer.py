@@ -30,7 +30,11 @@ _CORNERS = ("sw", "se", "ne", "nw")
 def grid_median_signal(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, box: Box = REGION, tile: str = REGION_TILE
 ) -> DataFrame:
-    """Build the map layer of a region from stored tables, name it as a view and export it as FlatGeobuf."""
+    """Build the map layer of a region from stored tables, name it as a view and export it as FlatGeobuf.
+
+    One row per square of the tile with a reading inside the box: the exact median of every rssi and sinr column, and
+    the square's bounds in metres. A reading exactly on a grid line belongs to no square.
+    """
     workspace = Workspace(spark, out_dir)
     squares = store_squares(load(spark, data_dir, "grid_1km"), tile, workspace.database)
     regional = load(spark, data_dir, "signal_readings").where(box.contains())
@@ -57,7 +61,10 @@ def grid_flatgeobuf_export(
 def grid_geojson_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, box: Box = REGION, tile: str = REGION_TILE
 ) -> DataFrame:
-    """Export the map layer as GeoJSON in longitude and latitude, for web maps. Returns the export, read back."""
+    """Export the map layer as GeoJSON in longitude and latitude, for web maps. Returns the export, read back.
+
+    The export has one feature per line. The result has each feature's properties and its four corners.
+    """
     path, layer = Workspace(spark, out_dir).export_path, _regional_layer(spark, data_dir, box, tile)
     write_geojson(layer, path)
     corners = [

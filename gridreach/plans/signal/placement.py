@@ -49,7 +49,10 @@ def readings_in_squares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def postcode_shape_to_wgs84(spark: SparkSession, data_dir: str, *, tolerance_degrees: float = 0.0001) -> DataFrame:
-    """Derive each postcode's latitude and longitude from its geometry, and flag stored coordinates that disagree."""
+    """Derive each postcode's latitude and longitude from its geometry, and flag stored coordinates that disagree.
+
+    ``disagrees`` is null where the postcode has no point or no stored coordinates to compare.
+    """
     derived = to_wgs84(with_shape_position(load(spark, data_dir, "postcode_points")))
     north, east = F.abs(F.col("lat") - F.col("latitude")), F.abs(F.col("lon") - F.col("longitude"))
     disagrees = F.when((north + east).isNotNull(), F.greatest(north, east) > tolerance_degrees)

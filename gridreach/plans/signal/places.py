@@ -21,7 +21,11 @@ PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 
 def district_signal_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each operator's rsrp within true district boundaries. Districts that were not driven are listed too."""
+    """Summarise each operator's rsrp within true district boundaries. Districts that were not driven are listed too.
+
+    One row per district and operator, with the exact 10th, 50th and 90th percentiles. Readings in a hole or on a
+    boundary belong to no district.
+    """
     readings, districts = load(spark, data_dir, "signal_readings"), load(spark, data_dir, "districts")
     boundaries = districts.select("ladcd", read_rings(F.unhex("shape")).alias("rings"))
     inside = within_polygons(readings.select(*COORDINATES, *valid_measures(readings, RSRP)), boundaries, "ladcd")
@@ -37,7 +41,10 @@ def district_signal_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def nearest_postcode_signal(spark: SparkSession, data_dir: str, *, max_metres: float = 1000.0) -> DataFrame:
-    """Give each reading to its nearest postcode within reach, and publish the median roadside rssi by postcode."""
+    """Give each reading to its nearest postcode within reach, and publish the median roadside rssi by postcode.
+
+    Distances are great-circle metres. Postcodes that share a point give its readings to the first of them by name.
+    """
     readings, rssi = load(spark, data_dir, "signal_readings"), measure_columns("rssi")
     postcodes = load(spark, data_dir, "postcode_points").selectExpr("postcode", "lat AS latitude", "lon AS longitude")
     points = readings.select(*COORDINATES, *valid_measures(readings, rssi))
@@ -46,7 +53,11 @@ def nearest_postcode_signal(spark: SparkSession, data_dir: str, *, max_metres: f
 
 
 def postcode_signal_and_gigabit(spark: SparkSession, data_dir: str, *, low_gigabit_pct: float = 50.0) -> DataFrame:
-    """Put the signal in each postcode's square beside its gigabit coverage, to find places poorly served by both."""
+    """Put the signal in each postcode's square beside its gigabit coverage, to find places poorly served by both.
+
+    A postcode is ``underserved`` if few of its premises have gigabit and no operator is good in its square. That is
+    null if either is unknown.
+    """
     gigabit = (
         current_rows(load(spark, data_dir, "premises_2025"), "postcode", "current_gigabit")
         .groupBy("postcode")

@@ -23,7 +23,10 @@ def sample_one_percent(
 
 
 def sample_per_square(spark: SparkSession, data_dir: str, *, size: int = 25, seed: int = SEED) -> DataFrame:
-    """Thin the readings to a few random ones per square, with weights, so that a point map stays drawable."""
+    """Thin the readings to a few random ones per square, with weights, so that a point map stays drawable.
+
+    Copies of a reading count once. A drawn reading's weight is the number of its square's readings that it stands for.
+    """
     readings = load(spark, data_dir, "signal_readings").select(*READING_KEY, *COORDINATES)
     placed = within_squares(to_national_grid(readings), load_squares(spark, data_dir))
     distinct = distinct_readings(placed.select("plan_no", *readings.columns))

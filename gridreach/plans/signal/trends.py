@@ -16,7 +16,11 @@ from gridreach.storage.workspace import Workspace
 
 
 def monthly_operator_trend(spark: SparkSession, data_dir: str, *, box: Box = REGION) -> DataFrame:
-    """Track each operator's median rsrp and share of good readings in a box from month to month."""
+    """Track each operator's median rsrp and share of good readings in a box from month to month.
+
+    ``good_pct`` is a share of all the month's readings, measured or not. ``change_db`` compares with the calendar
+    month before, and is null if that has no value.
+    """
     readings = load(spark, data_dir, "signal_readings").where(box.contains())
     dated = readings.select(F.trunc(reading_month(), "month").alias("month"), *valid_measures(readings, RSRP))
     good_counts = (F.count_if(F.col(name) >= GOOD_RSRP).alias(f"good_{name}") for name in RSRP)
@@ -36,7 +40,10 @@ def monthly_operator_trend(spark: SparkSession, data_dir: str, *, box: Box = REG
 
 
 def square_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each operator's median rsrp in a square moved between the years in which it was measured there."""
+    """Show how each operator's median rsrp in a square moved between the years in which it was measured there.
+
+    Roads are not driven every year, so ``change_db`` compares with ``previous_year``, the last one that has a value.
+    """
     points = measured_points(load(spark, data_dir, "signal_readings"), RSRP, F.year(reading_month()).alias("year"))
     years = square_medians(points, load_squares(spark, data_dir), RSRP, *_measured_counts(), by=["year"])
     in_time = Window.partitionBy("plan_no", "operator").orderBy("year")
@@ -52,7 +59,10 @@ def square_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_area_surveyed(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cell_metres: int = 100
 ) -> DataFrame:
-    """Estimate the distinct ground cells driven per month, per year and overall, from one stored sketch per month."""
+    """Estimate the distinct ground cells driven per month, per year and overall, from one stored sketch per month.
+
+    Ground driven in several months counts once in their year and once in the total. The reading counts are exact.
+    """
     readings = load(spark, data_dir, "signal_readings").where(LOCATED.contains() & reading_month().isNotNull())
     points = measured_points(readings, [], F.substring(MONTH, 1, len("yyyy-MM")).alias("month"))
     cell = F.xxhash64(*cell_of("easting", "northing", cell_metres).values())

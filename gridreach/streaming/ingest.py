@@ -81,7 +81,10 @@ class DistinctReadings:
 def stream_region_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, box: Box = REGION
 ) -> DataFrame:
-    """Ingest scanner CSV files as they land, keeping the rows inside a box and quarantining faulty lines."""
+    """Ingest scanner CSV files as they land, keeping the rows inside a box and quarantining faulty lines.
+
+    Returns all rows stored so far, each with its file and line number.
+    """
     workspace = Workspace(spark, out_dir)
     job = RegionIngest(workspace, box)
     follow(data_dir, "signal_lines", job.writer, workspace)
@@ -89,7 +92,10 @@ def stream_region_ingest(
 
 
 def stream_dedup_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the incoming readings without those that were sent again."""
+    """Store the incoming readings without those that were sent again.
+
+    A reading is known by its file and sample number. Returns all readings stored so far.
+    """
     workspace = Workspace(spark, out_dir)
     job = DistinctReadings(workspace)
     follow(data_dir, "signal_readings", job.writer, workspace)

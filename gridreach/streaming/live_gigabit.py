@@ -71,7 +71,11 @@ class PostcodeGigabit:
 
 
 def stream_postcode_gigabit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep per-postcode gigabit figures current as the files of the 2025 release and their corrections arrive."""
+    """Keep per-postcode gigabit figures current as the files of the 2025 release and their corrections arrive.
+
+    Each premises counts by its latest row, so a correction can move it to another postcode. A postcode left without
+    premises disappears.
+    """
     workspace = Workspace(spark, out_dir)
     job = PostcodeGigabit(workspace)
     follow(data_dir, RELEASE_2025.dataset, job.writer, workspace, list(_PREMISES))

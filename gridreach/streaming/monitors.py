@@ -33,7 +33,11 @@ _SQUARES = (
 def stream_delivery_windows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, box: Box = REGION
 ) -> DataFrame:
-    """Monitor the incoming readings by week of delivery: volume, regional share, and undated and late uploads."""
+    """Monitor the incoming readings by week of delivery: volume, regional share, and undated and late uploads.
+
+    An upload is late if it comes more than 90 days after its month began. Rows that arrive out of order still count in
+    their own week.
+    """
     workspace = Workspace(spark, out_dir)
     weeks = KeyedTable(spark, workspace.path("weekly_deliveries"), _WEEKS, ["week_start"])
 
@@ -45,7 +49,10 @@ def stream_delivery_windows(
 
 
 def stream_square_signal(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep a live table of rsrp statistics and the latest level for each square and operator."""
+    """Keep a live table of rsrp statistics and the latest level for each square and operator.
+
+    The latest level goes by time of delivery, not by order of arrival in the stream.
+    """
     workspace, squares = Workspace(spark, out_dir), checkpoint(load_squares(spark, data_dir).drop("ring"))
     table = KeyedTable(spark, workspace.path("square_signal"), _SQUARES, ["plan_no", "operator"])
 

@@ -1,7 +1,9 @@
 """The general DataFrame operators, against plain Python on made-up rows."""
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
+from itertools import groupby
+from operator import itemgetter
 from random import Random
 
 import numpy as np
@@ -164,23 +166,19 @@ def test_the_median_of_an_even_count_is_the_mean_of_the_middle_two(spark):
     assert_same_rows(group_medians(rows, ["key"], ["value"]), [(1, -105.005)])
 
 
-@pytest.mark.parametrize("block_size", [1, 7, 10_000])
+@pytest.mark.parametrize("block_size", [1, 3, 7, 10_000])
 def test_runs_do_not_depend_on_where_blocks_are_cut(spark, block_size):
     random = Random(1)
     rows = sorted({(key, random.randrange(-100, 200)) for key in "ab" for _ in range(150)})
     rows = [(key, position, random.random() < 0.9) for key, position in rows]
-    runs, previous = defaultdict(list), (None, None, False)
-    for key, position, is_on in rows:
-        if is_on:
-            first = first if previous[0] == key and previous[2] else position
-            runs[key, first].append(position)
-        previous = (key, position, is_on)
+    runs = [(key, [row[1] for row in run]) for (key, is_on), run in groupby(rows, itemgetter(0, 2)) if is_on]
 
     repeated = frame(spark, "key string, position bigint, is_on boolean", random.sample(rows * 2, 2 * len(rows)))
     steps = sequences.with_previous(repeated, ["key"], "position", block_size).where("is_on")
     marked = steps.withColumns({"continues": F.expr("previous.is_on IS TRUE"), "amount": F.lit(2.0)})
-    expected = [(key, first, run[-1], len(run), 2.0 * (len(run) - 1)) for (key, first), run in runs.items()]
-    assert_same_rows(sequences.summarize_runs(marked, ["key"], "position", "continues", "amount"), expected)
+    expected = [(key, run[0], run[-1], len(run), 2.0 * (len(run) - 1)) for key, run in runs]
+    found = sequences.summarize_runs(marked, ["key"], "position", "continues", "amount", block_size)
+    assert_same_rows(found, expected)
 
 
 ODD_COLUMNS = "`a.b` double, same double, nothing int, text string"
