@@ -36,15 +36,18 @@ def group_quantiles(
     are doubles without NaN, and a row stands for ``weight`` equal rows. This runs Spark jobs when called.
     """
     wanted = f"array({', '.join(f'{fraction}D' for fraction in fractions)}), {weight or 1}"
-    on_scale = [F.expr(f"percentile(IF({_off_scale(name)}, NULL, {quoted(name)} + 0), {wanted})") for name in columns]
+    on_scale = {f"_on_scale_{place}": name for place, name in enumerate(columns)}
+    # Adding zero turns -0.0 into 0.0, so that the two are counted as one value.
+    screened = frame.selectExpr(
+        "*",
+        *(f"IF({_off_scale(name)}, NULL, {quoted(name)} + 0) AS {alias}" for alias, name in on_scale.items()),
+        f"{' OR '.join(map(_off_scale, columns))} AS _off_scale",
+    )
+    quantiles = (F.expr(f"percentile({alias}, {wanted})").alias(name) for alias, name in on_scale.items())
     groups = checkpoint(
-        frame.coalesce(_MOST_READING_TASKS)
+        screened.coalesce(_MOST_READING_TASKS)
         .groupBy(*keys)
-        .agg(
-            *aggregates,
-            *(quantiles.alias(name) for name, quantiles in zip(columns, on_scale, strict=True)),
-            F.expr(f"count_if({' OR '.join(map(_off_scale, columns))}) > 0 AS _off_scale"),
-        )
+        .agg(*aggregates, *quantiles, F.expr("count_if(_off_scale) > 0 AS _off_scale"))
     )
     off_scale = groups.where("_off_scale").select(*keys)
     if off_scale.isEmpty():

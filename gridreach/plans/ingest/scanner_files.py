@@ -62,7 +62,8 @@ def csv_region_extract(
 ) -> DataFrame:
     """Store the good lines inside a box as typed Parquet. This is the fastest way through very large files.
 
-    They are read once, and a line is validated and parsed only if its first two fields put it inside the box.
+    They are read once, and a line is validated and parsed only if its first two fields put it inside the box. Headers
+    drop out like any other line that is not a reading.
     """
     lines, text = load(spark, data_dir, "signal_lines", numbered=False), F.col("line_text")
     kept = lines.where(line_inside(box) & fits_layout(text, SCANNER_FILE))

@@ -2,7 +2,7 @@
 
 Points are put in cells so small that any two in a cell are linked. What remains is to decide, for each pair of nearby
 cells, whether any link runs between them. The extent of a cell's points and one sample point settle most pairs. Of the
-rest, those with few points on one side are compared point by point, and crowded ones are cut into smaller boxes.
+rest, those with few points are compared point by point, and crowded ones are cut into smaller boxes and judged again.
 """
 
 from functools import reduce
@@ -16,69 +16,76 @@ from gridreach.session import checkpoint
 from gridreach.spatial.components import OTHER_CELL, connected_cells, forward_offsets
 from gridreach.spatial.squares import CELL, cell_of, cells_around
 
-FEW_POINTS = 16
+# Two boxes are compared point by point only if that takes at most this many comparisons.
+MOST_COMPARISONS = 4096
 # A cell's side as a share of the linking distance: under 1/√2, and over 1/2 so that links span at most two cells.
 _CELL_SHARE = 0.7
 _CUTS = 4
 _LINK = [*CELL, *OTHER_CELL]
 
 
-def cluster_points(points: DataFrame, label: str, max_distance: float, few_points: int = FEW_POINTS) -> DataFrame:
-    """Add ``cluster``: the least ``label`` among the points that chains of steps up to ``max_distance`` connect.
+def cluster_points(points: DataFrame, label: str, reach: float, most_comparisons: int = MOST_COMPARISONS) -> DataFrame:
+    """Add ``cluster``: the least ``label`` among the points that chains of steps up to ``reach`` connect.
 
     Points have planar coordinates ``x`` and ``y`` and a unique label.
     """
-    side = max_distance * _CELL_SHARE
-    placed = checkpoint(points.withColumns(cell_of("x", "y", side)))
+    placed = checkpoint(points.withColumns(cell_of("x", "y", reach * _CELL_SHARE)))
     cells = placed.groupBy(*CELL).agg(F.min(label).alias(label))
-    links = _cell_links(placed.select("x", "y").distinct(), side, max_distance, few_points)
+    links = _cell_links(placed.select("x", "y").distinct(), reach, most_comparisons)
     clusters = connected_cells(cells, links, label).select(*CELL, F.col("component").alias("cluster"))
     return join_lookup(placed, clusters, CELL).drop(*CELL)
 
 
-def _cell_links(positions: DataFrame, side: float, max_distance: float, few_points: int) -> DataFrame:
-    """The pairs of cells that have two points within ``max_distance`` of each other."""
+def _cell_links(positions: DataFrame, reach: float, most_comparisons: int) -> DataFrame:
+    """The pairs of cells that have two points within ``reach`` of each other."""
+    gaps = (f"greatest(a.{axis}min - b.{axis}max, b.{axis}min - a.{axis}max, 0)" for axis in "xy")
+    may_link = _within(reach, *gaps)
+    samples_link = _within(reach, "a.sample.x - b.sample.x", "a.sample.y - b.sample.y")
+    is_crowded = F.expr(f"double(a.points) * b.points > {most_comparisons}")
 
-    def within_reach(dx: str, dy: str) -> Column:
-        return F.expr(f"({dx}) * ({dx}) + ({dy}) * ({dy}) <= {max_distance**2}D")
-
-    may_link = within_reach(*(f"greatest(a.{axis}min - b.{axis}max, b.{axis}min - a.{axis}max, 0)" for axis in "xy"))
-    samples_link = within_reach("a.sample.x - b.sample.x", "a.sample.y - b.sample.y")
-
-    cells = _boxes(positions, side)
-    pairs = (
-        cells.selectExpr("box AS a", "box.id.*")
-        .select("*", F.inline(cells_around(forward_offsets(2))).alias(*OTHER_CELL))
-        .join(cells.selectExpr("box", "box.id.*").toDF("b", *OTHER_CELL), OTHER_CELL)
-    )
-    found = []
+    pairs, found = _nearby_cells(positions, reach * _CELL_SHARE), []
     for depth in count():
-        size = side / _CUTS**depth
+        size = reach * _CELL_SHARE / _CUTS**depth
         pairs = checkpoint(pairs.where(may_link))
         linked = pairs.where(samples_link).select(_LINK)
         undecided = pairs.join(linked, _LINK, "left_anti")
-        is_crowded = F.least("a.points", "b.points") > few_points
-
-        members = positions.select(_box_id(size), F.struct("x", "y"))
-        compared = (
-            undecided.where(~is_crowded)
-            .join(members.toDF("box_p", "p"), F.expr("a.id = box_p"))
-            .join(members.toDF("box_q", "q"), F.expr("b.id = box_q") & within_reach("p.x - q.x", "p.y - q.y"), "semi")
-        )
-        found += [linked, compared.select(_LINK)]
-
-        crowded = undecided.where(is_crowded).selectExpr(*_LINK, "a.id AS outer_a", "b.id AS outer_b")
-        if crowded.isEmpty():
+        found += [linked, _compare_points(undecided.where(~is_crowded), positions, size, reach)]
+        if undecided.where(is_crowded).isEmpty():
             break
-        smaller = _boxes(positions, size / _CUTS).select("box", _box_id(size, "box.sample.x", "box.sample.y"))
-        pairs = (
-            crowded.join(smaller.toDF("a", "outer_a"), "outer_a")
-            .join(smaller.toDF("b", "outer_b"), "outer_b")
-            .select(*_LINK, "a", "b")
-        )
+        pairs = _cut_boxes(undecided.where(is_crowded), positions, size)
     return reduce(DataFrame.union, found).distinct()
 
 
+def _nearby_cells(positions: DataFrame, side: float) -> DataFrame:
+    """Each pair of occupied cells at most two apart, with their boxes ``a`` and ``b``."""
+    cells = _boxes(positions, side).select("box", "box.id.*")
+    around = cells.select("*", F.inline(cells_around(forward_offsets(2))).alias(*OTHER_CELL))
+    return around.withColumnRenamed("box", "a").join(cells.toDF("b", *OTHER_CELL), OTHER_CELL)
+
+
+def _compare_points(pairs: DataFrame, positions: DataFrame, size: float, reach: float) -> DataFrame:
+    """The links of those pairs of boxes in which some point of one is within reach of some point of the other."""
+    members = positions.select(_box_id(size), F.struct("x", "y"))
+    is_close = F.expr("b.id = box_q") & _within(reach, "p.x - q.x", "p.y - q.y")
+    from_a = pairs.join(members.toDF("box_p", "p"), F.expr("a.id = box_p"))
+    return from_a.join(members.toDF("box_q", "q"), is_close, "left_semi").select(_LINK)
+
+
+def _cut_boxes(pairs: DataFrame, positions: DataFrame, size: float) -> DataFrame:
+    """Replace each pair of boxes by the pairs of the smaller boxes inside them, of which there are at most 256."""
+    smaller = _boxes(positions, size / _CUTS).select("box", _box_id(size, "box.sample.x", "box.sample.y"))
+    return (
+        pairs.selectExpr(*_LINK, "a.id AS outer_a", "b.id AS outer_b")
+        .join(smaller.toDF("a", "outer_a"), "outer_a")
+        .join(smaller.toDF("b", "outer_b"), "outer_b")
+        .select(*_LINK, "a", "b")
+    )
+
+
+def _within(reach: float, dx: str, dy: str) -> Column:
+    return F.expr(f"({dx}) * ({dx}) + ({dy}) * ({dy}) <= {reach**2}D")
+
+
 def _box_id(size: float, x: str = "x", y: str = "y") -> Column:
     return F.struct(*(column.alias(name) for name, column in cell_of(x, y, size).items())).alias("id")
 

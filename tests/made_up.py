@@ -220,7 +220,7 @@ def _premises(release: Release, random: Random) -> Iterator[dict]:
             "uprn": uprn,
             "row_no": row_no,
             "postcode": postcode,
-            DISTRICT_CODE: (values if values.random() < 0.1 else Random(str(postcode))).choice(_DISTRICT_CODES),
+            DISTRICT_CODE: _district_of(postcode, values),
             DISTRICT_NAME: values.choice(["Vale, The"] * 18 + ["VALE, THE", None]),
             STATUS: values.choice(_STATUSES),
             release.coverage_date: values.choice([None, None, date(2025, 3, 31), date(2025, 4, 1), date(2026, 12, 31)]),
@@ -229,6 +229,11 @@ def _premises(release: Release, random: Random) -> Iterator[dict]:
         }
 
 
+def _district_of(postcode: str | None, random: Random) -> str | None:
+    """Nine times in ten the postcode's own district, and else any."""
+    return (random if random.random() < 0.1 else Random(str(postcode))).choice(_DISTRICT_CODES)
+
+
 def _subsidy(random: Random) -> Iterator[tuple]:
     columns = ([*range(60), None], _POSTCODES + _MISTYPED, ["Vale, The", None], ["Lot 1"] * 4 + ["", None], _STATUSES)
     return (tuple(map(random.choice, columns)) for _ in range(500))
@@ -237,7 +242,7 @@ def _subsidy(random: Random) -> Iterator[tuple]:
 def _lookups(random: Random) -> dict[str, tuple[str, list]]:
     points, directory = [], []
     for postcode in _POSTCODES:
-        district = random.choice(_DISTRICT_CODES)
+        district = _district_of(postcode, random)
         spot = Random(random.randrange(30))
         position = (round(spot.gauss(51.69, 0.02), 6), round(spot.gauss(-2.58, 0.04), 6))
         position = random.choice([position] * 12 + [(None, -2.0), (52.0, -2.0), (99.999999, 0.0)])

@@ -15,12 +15,12 @@ def parse(*words):
     return cli.build_parser().parse_args(map(str, words))
 
 
-@pytest.mark.parametrize("words", [[], *([name] for name in JOBS)], ids=" ".join)
-def test_help(capsys, words):
-    with pytest.raises(SystemExit) as ended:
-        parse(*words, "--help")
-    assert ended.value.code == 0
-    assert capsys.readouterr().out.startswith("usage: gridreach")
+def test_every_job_has_help(capsys):
+    for words in [[], *([name] for name in JOBS)]:
+        with pytest.raises(SystemExit) as ended:
+            parse(*words, "--help")
+        assert ended.value.code == 0
+        assert capsys.readouterr().out.startswith(" ".join(["usage: gridreach", *words]))
 
 
 def test_options_take_the_types_and_defaults_of_the_jobs_parameters(tmp_path):

@@ -1,5 +1,7 @@
 """Every job whose result can be stated exactly gives the result of its SQL definition."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from gridreach.definitions import defined_jobs
@@ -8,13 +10,23 @@ from gridreach.operators.joins import BROADCAST_LIMIT
 from gridreach.session import overridden
 from tests.support import assert_matches_definition
 
+# On the awkward data no lookup counts as small, so that the joins take the path that they take at scale.
+BROADCAST_LIMITS = {"sample_dir": 64 * 1024**2, "awkward_dir": 0}
 
-@pytest.mark.parametrize("name", defined_jobs())
-def test_on_the_sample_data(spark, sample_dir, name):
-    assert_matches_definition(JOBS[name](spark, sample_dir), name, sample_dir)
+
+@pytest.fixture(scope="module", params=BROADCAST_LIMITS)
+def comparisons(request, spark) -> dict[str, Future]:
+    """The outcome for each selected job. They run a few at a time, because jobs this small leave most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = {test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames}
+
+    def compare(name: str) -> None:
+        assert_matches_definition(JOBS[name](spark, data_dir), name, data_dir)
+
+    with overridden(spark, BROADCAST_LIMIT, BROADCAST_LIMITS[request.param]), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in sorted(selected)}
 
 
 @pytest.mark.parametrize("name", defined_jobs())
-def test_on_awkward_data_with_no_lookup_small_enough_to_broadcast(spark, awkward_dir, name):
-    with overridden(spark, BROADCAST_LIMIT, 0):
-        assert_matches_definition(JOBS[name](spark, awkward_dir), name, awkward_dir)
+def test_a_job_gives_the_result_of_its_definition(comparisons, name):
+    comparisons[name].result()

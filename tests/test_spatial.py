@@ -120,8 +120,8 @@ def test_components_follow_long_chains_across_tiles(spark):
     assert_same_rows(found.select("name", "component"), expected.items())
 
 
-@pytest.mark.parametrize("few_points", [2, 1000])
-def test_clusters_are_those_of_comparing_all_pairs(spark, few_points):
+@pytest.mark.parametrize("most_comparisons", [2, 1_000_000])
+def test_clusters_are_those_of_comparing_all_pairs(spark, most_comparisons):
     random = Random(1)
     positions = [(random.uniform(-9000, 9000), random.uniform(-9000, 9000)) for _ in range(250)]
     # Crowded diagonal streets with overlapping extents: the first two are linked, and the last two just fail to be.
@@ -131,7 +131,8 @@ def test_clusters_are_those_of_comparing_all_pairs(spark, few_points):
     expected = flood(named, lambda a, b: math.dist(a, b) <= 1000)
 
     points = frame(spark, "name string, x double, y double", [(name, *position) for name, position in named.items()])
-    assert_same_rows(cluster_points(points, "name", 1000, few_points).select("name", "cluster"), expected.items())
+    found = cluster_points(points, "name", 1000, most_comparisons)
+    assert_same_rows(found.select("name", "cluster"), expected.items())
 
 
 def test_values_spread_over_edges_but_not_over_gaps_or_corners(spark):
