@@ -5,7 +5,7 @@ tables (squares, postcodes, districts), a whole Arrow batch at a time.
 """
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,12 @@ def point_wkb(x: str, y: str) -> Column:
     return F.expr(f"X'{little_endian.hex()}' || encode(reverse({backwards}), 'ISO-8859-1')")
 
 
-@F.arrow_udf(from_arrow_type(_VERTEX))
+def _decoder(result: pa.DataType) -> Callable[[Callable], Callable[..., Column]]:
+    """Make an Arrow UDF that runs once per row. Spark would run a deterministic one again for every filter on it."""
+    return lambda decode: F.arrow_udf(decode, from_arrow_type(result)).asNondeterministic()
+
+
+@_decoder(_VERTEX)
 def read_point(wkb: pa.Array) -> pa.Array:
     """A WKB point as an (x, y) struct; null for an empty point and for any other bytes."""
     vertices = _vertices_after(wkb, POINT)
@@ -39,7 +44,7 @@ def read_point(wkb: pa.Array) -> pa.Array:
     return pc.if_else(pc.and_(*map(pc.is_finite, points.flatten())), points, None)
 
 
-@F.arrow_udf(from_arrow_type(_RING))
+@_decoder(_RING)
 def read_outline(wkb: pa.Array) -> pa.Array:
     """A WKB polygon without holes as an array of (x, y). Other bytes fail the job."""
     outlines = _vertices_after(wkb, POLYGON, 1, skip=_COUNT_BYTES)
@@ -48,7 +53,7 @@ def read_outline(wkb: pa.Array) -> pa.Array:
     return outlines
 
 
-@F.arrow_udf(from_arrow_type(pa.list_(_RING)))
+@_decoder(pa.list_(_RING))
 def read_rings(wkb: pa.Array) -> pa.Array:
     """Every outline and hole of a WKB polygon or multipolygon as an array of (x, y). Other bytes fail the job."""
     return pa.array([None if shape is None else list(_rings(shape)) for shape in wkb.to_pylist()], pa.list_(_RING))

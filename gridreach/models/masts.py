@@ -88,22 +88,26 @@ def _search_around(masts: DataFrame, spots: DataFrame, step: int) -> DataFrame:
 
     Every spot implies a transmitted power for a trial position. At the right position those agree.
     """
-    moves = ", ".join(f"struct({dx * step} AS dx, {dy * step} AS dy)" for dx, dy in product(range(-2, 3), repeat=2))
-    squared_distance = f"power(easting + dx - x, 2) + power(northing + dy - y, 2) + {_ANTENNA_METRES**2}"
+
+    def implied_power(dx: int, dy: int) -> str:
+        squared_distance = f"(east + {dx}) * (east + {dx}) + (north + {dy}) * (north + {dy}) + {_ANTENNA_METRES**2}"
+        return f"rssi + {_LOSS_PER_DECADE / 2}D * log10({squared_distance})"
+
+    moves = dict(enumerate(product(range(-2 * step, 2 * step + 1, step), repeat=2)))
+    outcomes = (f"struct({dx} AS dx, {dy} AS dy, var_pop(power_{n}) AS variance)" for n, (dx, dy) in moves.items())
     trials = (
         join_lookup(spots, masts.select(*_MAST, "easting", "northing"), _MAST)
-        .selectExpr("*", f"inline(array({moves}))")
-        .withColumn("power", F.expr(f"rssi + {_LOSS_PER_DECADE / 2}D * log10({squared_distance})"))
-        .groupBy(*_MAST, "dx", "dy")
-        .agg(F.var_pop("power").alias("variance"))
+        .selectExpr(*_MAST, "rssi", "easting - x AS east", "northing - y AS north")
+        .selectExpr(*_MAST, *(f"{implied_power(*move)} AS power_{n}" for n, move in moves.items()))
+        .groupBy(*_MAST)
+        .agg(F.expr(f"array({', '.join(outcomes)}) AS trials"))
     )
-    strayed_km2 = "(power(easting + dx - start_x, 2) + power(northing + dy - start_y, 2)) / 1e6"
-    cost = f"spots * variance + {_STRAYING_COST} * {strayed_km2}"
+    strayed_km2 = "(power(easting + t.dx - start_x, 2) + power(northing + t.dy - start_y, 2)) / 1e6"
+    cost = f"spots * t.variance + {_STRAYING_COST} * {strayed_km2}"
     moved = {"easting": "easting + best.dx", "northing": "northing + best.dy", "misfit_db": "sqrt(best.variance)"}
     return (
         masts.join(trials, _MAST)
-        .groupBy(masts.columns)
-        .agg(F.expr(f"min(struct({cost} AS cost, dx, dy, variance)) AS best"))
+        .withColumn("best", F.expr(f"array_min(transform(trials, t -> struct({cost} AS cost, t))).t"))
         .withColumns({name: F.expr(value) for name, value in moved.items()})
-        .drop("best")
+        .drop("best", "trials")
     )

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridreach.functions.wkb import read_outline
-from gridreach.operators.columns import computed_once
 from gridreach.operators.joins import broadcast_if_small
 
 SQUARE_METRES = 1000
@@ -23,7 +22,7 @@ RING_CORNERS = [("xmin", "ymin"), ("xmax", "ymin"), ("xmax", "ymax"), ("xmin", "
 def decode_squares(grid: DataFrame, tile: str | None = None) -> DataFrame:
     """Each square's ``plan_no``, bounds in metres and ``ring``, from its hex WKB ``shape``; optionally one tile's."""
     chosen = grid if tile is None else grid.where(F.col("plan_no").startswith(tile))
-    decoded = computed_once(chosen, {"ring": read_outline(F.unhex("shape"))})
+    decoded = chosen.select("plan_no", read_outline(F.unhex("shape")).alias("ring"))
     return decoded.selectExpr("plan_no", *(f"array_{side[1:]}(ring.{side[0]}) AS {side}" for side in BOUNDS), "ring")
 
 

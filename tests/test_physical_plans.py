@@ -34,7 +34,7 @@ def test_reprojection_stays_in_the_jvm_and_reads_only_its_columns(plan):
 def test_readings_meet_squares_in_an_equi_join_whatever_the_size_of_the_grid(spark, plan):
     text = plan("readings_in_squares")
     assert "BroadcastHashJoin" in text
-    assert (shuffles(text), text.count("ATAN2")) == (0, 1)
+    assert (shuffles(text), text.count("ATAN2"), text.count("read_outline")) == (0, 1, 1)
     with overridden(spark, BROADCAST_LIMIT, 0), overridden(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
         assert "SortMergeJoin" in plan("readings_in_squares")
 
