@@ -111,10 +111,11 @@ class Page:
         self.containers = [e for e in self._elements if e.tag in _CONTAINERS and not e.furniture]
 
     def text_of(self, container: Element) -> str:
-        """The blocks of a container, and of siblings with the very same classes, which continue it."""
+        """The blocks of a container, and of the siblings that continue it: sections, or boxes of the same classes."""
         layout, inside = (container.parent, container.tag, container.classes), {container}
+        continued = container.classes or container.tag == "section"
         for element in self._elements:
-            if element.parent in inside or (element.classes and (element.parent, element.tag, element.classes) == layout):
+            if element.parent in inside or (continued and (element.parent, element.tag, element.classes) == layout):
                 inside.add(element)
         runs = [text for holder, text in self._runs if text is None or (holder in inside and not holder.furniture)]
         blocks = (" ".join("".join(texts).split()) for is_text, texts in groupby(runs, bool) if is_text)
