@@ -119,9 +119,9 @@ def _ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _tf_idf(texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts of a slice as sparse unit vectors of logarithmic counts times inverse frequencies."""
+    """The texts of a slice as sparse unit vectors of the roots of their counts times inverse frequencies."""
     owner, buckets, counts = _ngram_counts(texts)
-    values = (1 + np.log(counts, dtype=np.float32)) * idf[buckets]
+    values = np.sqrt(counts, dtype=np.float32) * idf[buckets]
     return owner, buckets, values / np.sqrt(np.bincount(owner, np.square(values)), dtype=np.float32)[owner]
 
 
