@@ -1,4 +1,4 @@
-"""Mobile signal and broadband coverage analytics on Apache Spark."""
+"""Cellular signal and broadband coverage analytics on Apache Spark."""
 
 import sys
 

@@ -40,7 +40,7 @@ _OPTION_FORMS = {
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all jobs."""
-    parser = argparse.ArgumentParser("gridreach", description="Mobile signal and broadband coverage jobs on Spark.")
+    parser = argparse.ArgumentParser("gridreach", description="Cellular signal and broadband coverage jobs on Spark.")
     commands = parser.add_subparsers(title="jobs", dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         about = inspect.getdoc(job)

@@ -1 +1 @@
-"""Maps and statistics of measured mobile signal."""
+"""Maps and statistics of measured cellular signal."""
