@@ -42,11 +42,11 @@ class BatchFolder:
         """A staging path that becomes the batch when the block succeeds."""
         return files.publishing(self.spark, self.path_of(batch), replace=False)
 
-    def append(self, batch: int, rows: DataFrame) -> None:
+    def append(self, batch: int, rows: DataFrame, partition_by: str | None = None) -> None:
         """Commit ``rows`` as a batch, unless it is there already. The folder reads as one Parquet table."""
         if not self.has(batch):
             with self.committing(batch) as staging:
-                rows.write.parquet(staging)
+                rows.write.parquet(staging, partitionBy=partition_by)
 
     def read(self, schema: StructType) -> DataFrame:
         """The given columns of all appended rows, and their ``batch``."""
@@ -56,9 +56,12 @@ class BatchFolder:
         return self.spark.read.schema(numbered).parquet(self.path)
 
     def read_part(self, part: str, schema: StructType, batches: Iterable[int] | None = None) -> DataFrame:
-        """For batches that hold several tables, the subfolder ``part`` of all of them or of the given ones."""
+        """For batches that hold several tables, the subfolder ``part`` of all or the given ones, and the ``batch``."""
         paths = [f"{self.path_of(batch)}/{part}" for batch in (self.batches() if batches is None else batches)]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+        if not paths:
+            return no_rows(self.spark, StructType(list(schema)).add("batch", "long"))
+        batch = F.regexp_extract("_metadata.file_path", f".*/batch=([0-9]+)/{part}/", 1).cast("long")
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True).withColumn("batch", batch)
 
 
 class KeyedTable:
@@ -66,13 +69,17 @@ class KeyedTable:
 
     A read takes the newest row of each key from the last snapshot and the changes since. A new snapshot is written
     after every ``snapshot_every`` batches, so the cost of a read does not grow with the table's history.
+    Rows lie in ``buckets`` folders by a hash of their key, so that reading a few keys opens only a few of those.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str], snapshot_every: int = 16) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: list[str], snapshot_every: int = 16, buckets: int = 1
+    ) -> None:
         self._changes = BatchFolder(spark, f"{path}/changes")
         self._snapshots = BatchFolder(spark, f"{path}/snapshots")
-        self._stored_schema = StructType.fromDDL(f"{schema}, _deleted boolean")
-        self._columns = self._stored_schema.names[:-1]
+        self._stored_schema = StructType.fromDDL(f"{schema}, _deleted boolean, key_bucket int")
+        self._columns = self._stored_schema.names[:-2]
+        self._bucket = F.pmod(F.hash(*(F.col(key).cast("string") for key in keys)), F.lit(buckets))
         self._keys = keys
         self._snapshot_every = snapshot_every
 
@@ -80,22 +87,24 @@ class KeyedTable:
         """Whether a batch has been applied."""
         return self._changes.has(batch)
 
+    def accepts(self, batch: int) -> bool:
+        """Whether a batch is still to be applied. One that has been overtaken by a later one is an error."""
+        applied = self._changes.batches()
+        if applied and batch < applied[-1] and batch not in applied:
+            raise ValueError(f"Batch {batch} cannot be applied after batch {applied[-1]}.")
+        return batch not in applied
+
     def upsert(self, batch: int, rows: DataFrame, *, delete_where: Column | None = None) -> None:
         """Insert or replace ``rows``, one per key, and delete the keys of those that match ``delete_where``.
 
         Batches must come in rising order. Repeating one has no effect.
         """
-        applied = self._changes.batches()
-        if batch in applied:
+        if not self.accepts(batch):
             return
-        if applied and batch < applied[-1]:
-            raise ValueError(f"Batch {batch} cannot be applied after batch {applied[-1]}.")
-        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        self._changes.append(batch, rows.withColumn("_deleted", deleted).to(self._stored_schema))
-
+        self._write(self._changes, batch, rows, F.lit(False) if delete_where is None else delete_where.eqNullSafe(True))
         snapshot = max(self._snapshots.batches(), default=-1)
-        if sum(number > snapshot for number in [*applied, batch]) >= self._snapshot_every:
-            self._snapshots.append(batch, self.read().withColumn("_deleted", F.lit(False)))
+        if sum(number > snapshot for number in self._changes.batches()) >= self._snapshot_every:
+            self._write(self._snapshots, batch, self.read(), F.lit(False))
 
     def read(self, *, before: int | None = None, keys_in: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they stood ``before`` a batch, optionally only for the given keys."""
@@ -105,5 +114,10 @@ class KeyedTable:
         if snapshot >= 0:
             versions = versions.union(self._snapshots.read(self._stored_schema).where(F.col("batch") == snapshot))
         if keys_in is not None:
-            versions = versions.join(keys_in.select(self._keys), self._keys, "left_semi")
+            touched = F.col("key_bucket").isin(keys_in.agg(F.collect_set(self._bucket)).first()[0])
+            versions = versions.where(touched).join(keys_in.select(self._keys), self._keys, "left_semi")
         return last_per_key(versions, self._keys, ["batch"]).where(~F.col("_deleted")).select(self._columns)
+
+    def _write(self, folder: BatchFolder, batch: int, rows: DataFrame, deleted: Column) -> None:
+        stored = rows.withColumns({"_deleted": deleted, "key_bucket": self._bucket}).to(self._stored_schema)
+        folder.append(batch, stored, partition_by="key_bucket")

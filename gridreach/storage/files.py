@@ -12,7 +12,8 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from gridreach.session import new_shared_path
@@ -39,6 +40,27 @@ def arriving(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
 
 
+def listing(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """A row for each file at or under ``path`` that is neither hidden nor empty. Their content is not read."""
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern).drop("content")
+
+
+def file_version() -> Column:
+    """A number for a row's file that changes when the file does. A scan filtered on it skips the other files."""
+    return F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+
+
+def name_below(spark: SparkSession, path: str, uri: str = "_metadata.file_path") -> Column:
+    """A file's path below the folder ``path``, or its bare name if ``path`` is a file or a pattern.
+
+    Spark gives a row's file as a URI, in which a plus sign is not an escaped space.
+    """
+    folder, escaped = qualified(spark, path).partition(":")[2] + "/", F.col(uri)
+    full = F.when(escaped.contains("%"), F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))).otherwise(escaped)
+    start = F.instr(full, folder)
+    return F.when(start > 0, F.substr(full, start + len(folder))).otherwise(F.substring_index(full, "/", -1))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
@@ -101,13 +123,18 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
 def publishing(spark: SparkSession, path: str, *, replace: bool = True) -> Iterator[str]:
     """Yield a staging path to write to, and move it to ``path`` once the block has succeeded.
 
-    Whatever was at ``path`` is kept under ``_superseded`` beside it, so a bad publication can be rolled back.
-    Without ``replace`` an occupied path is an error.
+    Whatever was at ``path`` is kept under ``_superseded`` beside it, so a bad publication can be rolled back, and is
+    put back if the move fails. Without ``replace`` an occupied path is an error.
     """
     parent, name = posixpath.split(qualified(spark, path))
     attempt = uuid.uuid4().hex
     with _removed_afterwards(spark, f"{parent}/_staging/{attempt}") as staging:
         yield staging
+        superseded = f"{parent}/_superseded/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{attempt}"
         if replace and exists(spark, path):
-            move(spark, path, f"{parent}/_superseded/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{attempt}")
-        move(spark, staging, path)
+            move(spark, path, superseded)
+        try:
+            move(spark, staging, path)
+        finally:
+            if not exists(spark, path) and exists(spark, superseded):
+                move(spark, superseded, path)

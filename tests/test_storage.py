@@ -1,5 +1,6 @@
 """Stored outputs appear whole or not at all, and batches take effect once."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +11,7 @@ from gridreach.storage import files
 from gridreach.storage.batches import KeyedTable
 from gridreach.storage.catalog import TableExistsError
 from gridreach.storage.workspace import Workspace
-from tests.support import assert_same_rows, files_under, frame
+from tests.support import assert_same_rows, files_under, frame, plan_of
 
 
 @pytest.fixture
@@ -112,3 +113,25 @@ def test_tuning_leaves_the_owners_settings_alone(spark):
         assert tuned(spark).conf.get(setting) == "100"
         spark.conf.unset(setting)
         assert tuned(spark).conf.get(setting) == TUNING[setting]
+
+
+def test_a_replaced_output_is_put_back_if_its_successor_cannot_be_moved_in(spark, workspace, monkeypatch):
+    def move_unless_staged(session, source, target):
+        if "_staging" in source:
+            raise OSError("made-up failure")
+        move(session, source, target)
+
+    workspace.write("numbers", spark.range(2))
+    move = files.move
+    monkeypatch.setattr(files, "move", move_unless_staged)
+    with pytest.raises(OSError, match="made-up failure"):
+        workspace.write("numbers", spark.range(5))
+    assert spark.read.parquet(workspace.path("numbers")).count() == 2
+
+
+def test_reading_one_key_of_a_keyed_table_opens_one_bucket(spark, workspace):
+    table = KeyedTable(spark, workspace.path("keyed"), "id bigint, value int", ["id"], buckets=4)
+    table.upsert(0, spark.range(100).withColumn("value", F.lit(1)))
+    found = table.read(keys_in=spark.range(7, 8))
+    assert re.search(r"PartitionFilters: .*key_bucket#\d+ = \d", plan_of(found, "formatted"))
+    assert_same_rows(found, [(7, 1)])
