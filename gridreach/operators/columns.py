@@ -10,7 +10,9 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from gridreach.schemas import Layout
 
-MAX_COLUMNS = 10_000
+# A session setting: the most columns that headers or pivot values may name.
+MAX_COLUMNS = "gridreach.maxColumns"
+_DEFAULT_MAX_COLUMNS = 10_000
 _EXACT_NAME = "exact_name"
 
 
@@ -66,9 +68,10 @@ def computed_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
 
 def collect_names(names: DataFrame) -> list[str]:
     """The first column of ``names``, for use as column names. More than a table could hold is an error."""
-    found = [row[0] for row in names.take(MAX_COLUMNS + 1)]
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The data names more than {MAX_COLUMNS} columns.")
+    most = int(names.sparkSession.conf.get(MAX_COLUMNS, str(_DEFAULT_MAX_COLUMNS)))
+    found = [row[0] for row in names.take(most + 1)]
+    if len(found) > most:
+        raise ValueError(f"The data names more than {most} columns. Raise {MAX_COLUMNS} if that is intended.")
     return found
 
 

@@ -13,7 +13,8 @@ from gridreach.session import checkpoint, shuffle_partitions
 BROADCAST_LIMIT = "gridreach.broadcastLimitBytes"
 _DEFAULT_LIMIT_BYTES = 64 * 1024**2
 _SLOT_BYTES = 8
-_MOST_HOT_KEYS = 64
+# The most keys that Spark's sketch of frequent items can follow.
+_SKETCH_CAPACITY = 1_000_000
 _SHARES_PER_PARTITION = 16
 
 
@@ -79,9 +80,11 @@ def _size_in_bytes(value: str, kind: DataType) -> str:
 def _shares_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Into how many shares to deal a row's key: one, unless it would take up much of a shuffle partition alone."""
     key = f"xxhash64({', '.join(map(quoted, keys))})"
-    sketch = rows.selectExpr(f"{key} AS key").selectExpr("count(*)", f"approx_top_k(key, {_MOST_HOT_KEYS})")
-    total, busiest = sketch.first()
     all_shares = _SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    # No more keys than this can deserve two shares each.
+    most_hot, followed = (min(count, _SKETCH_CAPACITY) for count in (all_shares // 2, 64 * all_shares))
+    sketch = rows.selectExpr(f"{key} AS key").selectExpr("count(*)", f"approx_top_k(key, {most_hot}, {followed})")
+    total, busiest = sketch.first()
     shares = {hashed: all_shares * count // total for hashed, count in busiest}
     cases = " ".join(f"WHEN {hashed}L THEN {share}" for hashed, share in shares.items() if share > 1)
     return F.expr(f"CASE {key} {cases} ELSE 1 END" if cases else "1")

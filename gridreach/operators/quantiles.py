@@ -1,8 +1,9 @@
 """Exact medians and quantiles of signal levels, for groups of any size.
 
-Spark's ``percentile`` keeps one count for each distinct value of a group and merges those counts before the shuffle.
-That is safe as long as the distinct values are few, so it is given only values on the scanner's scale: hundredths of
-a decibel within a fixed range. A group that holds any other value is worked out again by a distributed rank search.
+The input is read once, to count each value of each group and column. That shuffle is by value, so it spreads even the
+hottest group. Spark's ``percentile`` then merges a group's counts, which is safe while the distinct values are few,
+so it is given only values on the scanner's scale: hundredths of a decibel within a fixed range. A group that holds any
+other value is worked out from the same counts by a distributed rank search.
 """
 
 from collections.abc import Sequence
@@ -18,8 +19,6 @@ from gridreach.session import checkpoint
 # The scale runs from -1000 to 1000 in hundredths, so a group never keeps more than 200,001 counts per column.
 _SCALE_LIMIT = 1000
 _STEPS_PER_UNIT = 100
-# A hot group gets one set of counts from every reading task. This bounds their number whatever the input's size.
-_MOST_READING_TASKS = 16_384
 
 
 def group_quantiles(
@@ -35,29 +34,36 @@ def group_quantiles(
     Fraction p is interpolated at place p(n-1) of the sorted values; the array is null if there are none. The columns
     are doubles without NaN, and a row stands for ``weight`` equal rows. This runs Spark jobs when called.
     """
-    wanted = f"array({', '.join(f'{fraction}D' for fraction in fractions)}), {weight or 1}"
-    on_scale = {f"_on_scale_{place}": name for place, name in enumerate(columns)}
+    values = [f"_value_{place}" for place in range(len(columns))]
     # Adding zero turns -0.0 into 0.0, so that the two are counted as one value.
-    screened = frame.selectExpr(
-        "*",
-        *(f"IF({_off_scale(name)}, NULL, {quoted(name)} + 0) AS {alias}" for alias, name in on_scale.items()),
-        f"{' OR '.join(map(_off_scale, columns))} AS _off_scale",
+    prepared = frame.selectExpr("*", *(f"{quoted(name)} + 0 AS {value}" for name, value in zip(columns, values)))
+    counts = checkpoint(
+        prepared.groupingSets([list(keys), *([*keys, value] for value in values)], *keys, *values).agg(
+            F.expr(f"sum({weight or 1}) AS _rows"),
+            (F.grouping_id() == 2 ** len(values) - 1).alias("_whole_group"),
+            *aggregates,
+        )
     )
-    quantiles = (F.expr(f"percentile({alias}, {wanted})").alias(name) for alias, name in on_scale.items())
+    figures = counts.columns[len(counts.columns) - len(aggregates) :]
+    wanted = f"array({', '.join(f'{fraction}D' for fraction in fractions)}), _rows"
     groups = checkpoint(
-        screened.coalesce(_MOST_READING_TASKS)
-        .groupBy(*keys)
-        .agg(*aggregates, *quantiles, F.expr("count_if(_off_scale) > 0 AS _off_scale"))
+        counts.groupBy(*keys).agg(
+            *(F.expr(f"max(IF(_whole_group, {quoted(name)}, NULL))").alias(name) for name in figures),
+            *(
+                F.expr(f"percentile(IF({_off_scale(value)}, NULL, {value}), {wanted})").alias(name)
+                for name, value in zip(columns, values)
+            ),
+            F.expr(f"count_if({' OR '.join(map(_off_scale, values))}) > 0 AS _off_scale"),
+        )
     )
     off_scale = groups.where("_off_scale").select(*keys)
     if off_scale.isEmpty():
         return groups.drop("_off_scale")
 
-    rows = join_lookup(frame, off_scale, keys, "left_semi")
     corrected = {
         name: F.expr(f"IF(_off_scale, _searched[{place}], {quoted(name)})") for place, name in enumerate(columns)
     }
-    searched = _search_columns(rows, keys, columns, fractions, weight)
+    searched = _search_columns(checkpoint(join_lookup(counts, off_scale, keys, "left_semi")), keys, values, fractions)
     return join_nulls_equal(groups, searched, keys, "left").withColumns(corrected).drop("_off_scale", "_searched")
 
 
@@ -75,12 +81,12 @@ def _off_scale(name: str) -> str:
 
 
 def _search_columns(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], fractions: Sequence[float], weight: str | None
+    counts: DataFrame, keys: Sequence[str], columns: Sequence[str], fractions: Sequence[float]
 ) -> DataFrame:
     """For each group, ``_searched``: a map from a column's place to its array of quantiles."""
     named = {f"_quantile_{place}": fraction for place, fraction in enumerate(fractions)}
     values = F.posexplode(F.array(*map(quoted, columns))).alias("_column", "value")
-    stacked = rows.select(*keys, F.expr(f"{weight or 1} AS _rows"), values)
+    stacked = counts.select(*keys, "_rows", values)
     return (
         search_quantiles(stacked, [*keys, "_column"], named, weight="_rows")
         .groupBy(*keys)

@@ -1,6 +1,5 @@
 """Maps of the whole measured area, square by square."""
 
-from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,23 +57,22 @@ def best_operator_per_square(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_zoom_levels(spark: SparkSession, data_dir: str, *, sizes: tuple[int, ...] = ZOOM_SIZES) -> DataFrame:
     """Map the exact median rssi of all operators together at several cell sizes, for a zoomable map.
 
-    Each size must be a multiple of the one before, because each level counts the values of the level below.
+    Each size must be a multiple of the one before, because all levels are made from the counts of the finest.
     """
     if any(larger % smaller for smaller, larger in pairwise(sizes)):
         raise ValueError(f"Each cell size must be a multiple of the one before: {sizes}")
 
-    def in_cells(values: DataFrame, size: int) -> DataFrame:
-        corner = (f"floor({side} / {size}) * {size} AS {side}" for side in ("xmin", "ymin"))
-        return values.selectExpr(f"{size} AS cell_size", *corner, "rssi", "count")
-
-    cell = ["cell_size", "xmin", "ymin"]
     points = measured_points(load(spark, data_dir, "signal_readings").where(LOCATED.contains()), _RSSI)
-    pooled = f"explode(array({', '.join(_RSSI)})) AS rssi"
-    levels = [in_cells(points.selectExpr("easting AS xmin", "northing AS ymin", pooled, "1L AS count"), sizes[0])]
-    for size in sizes[1:]:
-        levels.append(in_cells(levels[-1], size).groupBy(*cell, "rssi").agg(F.sum("count").alias("count")))
+    finest = [f"floor({axis} / {sizes[0]}) * {sizes[0]} AS {axis}" for axis in ("easting", "northing")]
+    values = points.selectExpr(*finest, f"explode(array({', '.join(_RSSI)})) AS rssi")
+    levels = (
+        values.groupBy(*values.columns)
+        .count()
+        .withColumn("cell_size", F.explode(F.lit(list(sizes))))
+        .selectExpr("*", "easting - pmod(easting, cell_size) AS xmin", "northing - pmod(northing, cell_size) AS ymin")
+    )
     counts = [f"sum(count) DIV {len(_RSSI)} AS readings", "sum(IF(rssi IS NULL, 0, count)) AS rssi_values"]
-    medians = group_medians(reduce(DataFrame.union, levels), cell, ["rssi"], *map(F.expr, counts), weight="count")
+    medians = group_medians(levels, ["cell_size", "xmin", "ymin"], ["rssi"], *map(F.expr, counts), weight="count")
     return medians.withColumnRenamed("rssi", "median_rssi")
 
 

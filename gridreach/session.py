@@ -1,5 +1,6 @@
 """Session defaults, and the shared folder that holds checkpoints and intermediate tables."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -26,9 +27,6 @@ TUNING = {
     # Write a few partition folders side by side instead of sorting the rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "6",
 }
-# Fused into one method, the code for all fifty columns of a reading takes the JIT compiler tens of seconds. That pays
-# off over a cluster's data, but a job that fits one machine is over sooner with the code in pieces.
-LOCAL_TUNING = {"spark.sql.codegen.maxFields": "24"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -39,7 +37,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def tuned(spark: SparkSession) -> SparkSession:
     """Give a session those tuning settings for which its owner has chosen no value."""
-    for setting, value in (TUNING | LOCAL_TUNING if _is_local(spark) else TUNING).items():
+    for setting, value in TUNING.items():
         set_default(spark, setting, value)
     return spark
 
@@ -74,7 +72,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not _is_local(spark):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="gridreach-")
     if context.getCheckpointDir() is None:
@@ -91,7 +89,3 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where the result outlives any executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
-
-
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")

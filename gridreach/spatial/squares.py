@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridreach.functions.wkb import read_outline
-from gridreach.operators.joins import broadcast_if_small
+from gridreach.operators.joins import broadcast_if_small, join_lookup
 
 SQUARE_METRES = 1000
 CELL = ["cell_x", "cell_y"]
@@ -49,14 +49,12 @@ def with_cell(points: DataFrame) -> DataFrame:
     return placed.withColumn("cell_x", F.expr(f"IF({on_edge}, NULL, cell_x)"))
 
 
-def square_lookup(squares: DataFrame) -> DataFrame:
-    """Each square's cell and ``plan_no``, marked for broadcast if the grid is small enough."""
-    return square_cells(broadcast_if_small(squares.select("plan_no", "xmin", "ymin"))).select(*CELL, "plan_no")
-
-
 def within_squares(points: DataFrame, squares: DataFrame, how: str = "inner") -> DataFrame:
     """Add the cell and ``plan_no`` of the square that strictly contains each ``easting`` and ``northing``.
 
     Points on an edge, outside the squares or without a position drop out, or keep a null ``plan_no`` in a left join.
     """
-    return with_cell(points).join(square_lookup(squares), CELL, how)
+    lookup = square_cells(squares).select(*CELL, "plan_no")
+    if points.isStreaming:
+        return with_cell(points).join(broadcast_if_small(lookup), CELL, how)
+    return join_lookup(with_cell(points), lookup, CELL, how)

@@ -76,8 +76,11 @@ def test_pivots_count_absent_combinations_as_zero_and_give_null_no_column(spark)
 
 
 def test_a_pivot_on_too_many_values_fails_instead_of_cutting_them_off(spark):
+    statuses = spark.range(10_001).selectExpr("string(id) AS status")
     with pytest.raises(ValueError, match="more than"):
-        pivot.pivot_values(spark.range(columns.MAX_COLUMNS + 1).selectExpr("string(id) AS status"), "status")
+        pivot.pivot_values(statuses, "status")
+    with overridden(spark, columns.MAX_COLUMNS, 20_000):
+        assert len(pivot.pivot_values(statuses, "status")) == 10_001
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
