@@ -13,6 +13,9 @@ from gridreach.schemas import Layout, ddl
 
 QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 FIELD = rf'(?:[^",][^,]*+|"{QUOTED_TEXT}")?+'
+ENDS_INSIDE_QUOTES = rf'(?:{FIELD},)*+"{QUOTED_TEXT}'
+# A field whose quotes close, though text may follow them.
+_CLOSED_FIELD = rf'(?:"{QUOTED_TEXT}"|(?!"))[^,]*+'
 
 
 def _digits_up_to(limit: int) -> str:
@@ -82,14 +85,20 @@ def split_fields(record: Column) -> Column:
     )
 
 
-def first_misfit(fields: Column, layout: Layout) -> Column:
-    """The name of the first column whose field is neither empty nor of its type; null if all fit."""
+def fields_as_written(record: Column) -> Column:
+    """The fields of a record with their quotes, and any text after those; null if a quoted field never closes."""
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CLOSED_FIELD}),"))
+    return F.when(matches(record, f"{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+"), fields)
+
+
+def first_misfit(written_fields: Column, layout: Layout) -> Column:
+    """The name of the first column whose field, as written, is neither empty nor of its type; null if all fit."""
 
     def is_misfit(field: Column, kind: Column) -> Column:
         misfit = F.lit(False)
-        for number_kind, pattern in _NUMBER_PATTERNS.items():
-            misfit |= (kind == number_kind) & ~matches(field, f"{pattern}|")
+        for each in sorted(set(layout.values())):
+            misfit |= (kind == each) & ~matches(field, _field_pattern(each))
         return misfit
 
-    place = F.array_position(F.zip_with(fields, text_array(layout.values()), is_misfit), True)
+    place = F.array_position(F.zip_with(written_fields, text_array(layout.values()), is_misfit), True)
     return F.get(text_array(layout), place.cast("int") - 1)

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from gridreach.operators.columns import quoted
+
 INTEGER = r"-?[0-9]++"
 PLAIN_DECIMAL = rf"{INTEGER}(?:\.[0-9]++)?+"
 ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -32,9 +34,13 @@ def date_value(text: Column) -> Column:
 
 
 def typed_value(text: Column, kind: str) -> Column:
-    """``text`` read strictly as a ``bigint``, ``double`` or ``date``, or left a ``string``."""
+    """``text`` read strictly as an ``int``, ``bigint``, ``double``, ``date`` or ``boolean``, or left a ``string``."""
     if kind == "string":
         return text
+    if kind == "boolean":
+        return text.try_cast(kind)
+    if kind == "int":
+        return integer_value(text).try_cast(kind)
     return {"bigint": integer_value, "double": decimal_value, "date": date_value}[kind](text)
 
 
@@ -46,8 +52,8 @@ def finite(number: Column) -> Column:
 def valid_measure(frame: DataFrame, name: str) -> Column:
     """A measure as a double if it is a finite number or plain decimal text, whichever way ``frame`` stores it."""
     if isinstance(frame.schema[name].dataType, StringType):
-        return decimal_value(F.col(name))
-    return finite(F.col(name).cast("double"))
+        return decimal_value(F.col(quoted(name)))
+    return finite(F.col(quoted(name)).cast("double"))
 
 
 def utc_date(instant: Column) -> Column:

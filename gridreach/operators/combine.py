@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridreach.functions.text import decimal_text
 from gridreach.functions.values import PLAIN_DECIMAL, matches
 from gridreach.operators.columns import alias_keeping, exact_name, quoted, storable_names
 from gridreach.schemas import Layout
@@ -45,20 +46,24 @@ def union_relaxed(frames: Sequence[DataFrame], types: Layout | None = None) -> D
     """Stack frames by exact column name, keeping every row and column.
 
     A column that a frame lacks is null there. Each column has the type given in ``types`` or else its common type.
+    A number that becomes text is written without an exponent.
     """
     seen, exact = defaultdict(set), {}
     for field in (field for frame in frames for field in frame.schema):
         seen[field.name].add(field.dataType.simpleString())
         exact[field.name] = exact_name(field)
     layout = {name: (types or {}).get(name) or common_type(kinds) for name, kinds in seen.items()}
+    stored = storable_names(layout)
 
     def conformed(frame: DataFrame) -> DataFrame:
-        sources = {name: quoted(name) if name in frame.columns else "NULL" for name in layout}
-        return frame.select(
-            *(
-                alias_keeping(F.expr(f"CAST({sources[name]} AS {layout[name]})"), stored, exact[name])
-                for name, stored in storable_names(layout).items()
-            )
-        )
+        own = dict(frame.dtypes)
+        columns = ((_widened(name, own.get(name), layout[name]), name) for name in layout)
+        return frame.select(*(alias_keeping(column, stored[name], exact[name]) for column, name in columns))
 
     return reduce(DataFrame.union, map(conformed, frames))
+
+
+def _widened(name: str, own_kind: str | None, kind: str) -> Column:
+    if kind == "string" and own_kind in ("float", "double"):
+        return decimal_text(F.col(quoted(name)))
+    return F.expr(f"CAST({quoted(name) if own_kind else 'NULL'} AS {kind})")

@@ -4,21 +4,21 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gridreach.operators.columns import columns_as
 from gridreach.operators.joins import broadcast_if_small
-from gridreach.plans.ingest.members import RECORD_KEY, Members, manifest_of, unpacked_members
+from gridreach.plans.ingest.members import MEMBER_KEY, RECORD_KEY, Members, manifest_of, unpacked_members
 from gridreach.regions import REGION, Box
 from gridreach.schemas import MONTH
 from gridreach.session import checkpoint
-from gridreach.sources.archives import unpack
+from gridreach.sources.archives import archive_versions, unpack
 from gridreach.sources.datasets import load
-from gridreach.storage.batches import BatchFolder
+from gridreach.storage.ledger import Ledger
 from gridreach.storage.workspace import Workspace
 
 EXTRACTS = "extracts"
-_PROGRESS = "archive_id bigint, status string, members_stored bigint, rows_stored bigint"
+WAVES = "waves"
+_OUTCOME = "status string, members_stored bigint, rows_stored bigint"
 
 
 def archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +27,8 @@ def archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     A file's status is 'ok', 'not_csv' or 'no_coordinates'. An archive that is damaged anywhere has the one row
     'unreadable', and one without files has 'empty'. Of a path stored twice in an archive, the last counts.
     """
-    unpacked = unpack(load(spark, data_dir, "signal_archives"), keep_records=False)
-    return manifest_of(unpacked).drop("header", "error")
+    manifest = manifest_of(unpack(load(spark, data_dir, "signal_archives")))
+    return manifest.select(*MEMBER_KEY, "status", "size_bytes", "records")
 
 
 def archive_region_ingest(
@@ -36,68 +36,57 @@ def archive_region_ingest(
 ) -> DataFrame:
     """Store the archives' records inside a box as Parquet, each traceable to its archive, member and place.
 
-    Damaged archives, members without coordinates and records with the wrong number of fields are left out; the first
-    two are listed in ``reports/passed_over``. Returns each stored record's position, month and count of filled fields.
+    Damaged archives, members without coordinates and records with a stray quote or the wrong number of fields are left
+    out, and listed or counted in ``reports/passed_over``. Returns each stored record's position, month and count of
+    filled fields.
     """
     archives = load(spark, data_dir, "signal_archives")
-    with unpacked_members(archives) as members:
-        extracts = store_extracts(members, Workspace(spark, out_dir), box)
+    with unpacked_members(archives, box) as members:
+        extracts = store_extracts(members, Workspace(spark, out_dir))
     position_and_month = columns_as(extracts, {"latitude": "double", "longitude": "double", MONTH: "string"})
     return extracts.select(*RECORD_KEY, *position_and_month, "filled_fields")
 
 
 def archive_ingest_resume(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, box: Box = REGION, waves: int = 2
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, box: Box = REGION, wave_gigabytes: float = 100.0
 ) -> DataFrame:
-    """Ingest the archives in waves, so that a stopped run resumes where it was. Returns each archive's outcome.
+    """Ingest new and replaced archives in waves, so that a stopped run resumes. Returns each archive's outcome.
 
-    Every wave starts afresh from the progress on storage, and the job ends with a pass that finds nothing new.
+    A wave holds about ``wave_gigabytes`` of archives, which is what a crash can cost, and never all of several. Every
+    wave starts afresh from the progress on storage, and the job ends with a pass that finds nothing new.
     """
     archives = load(spark, data_dir, "signal_archives")
-    ledger = BatchFolder(spark, Workspace(spark, out_dir).path("waves"))
-    wave_size = math.ceil(archives.count() / waves)
-    while ingest_wave(archives, ledger, box, wave_size):
-        pass
-    return finished_archives(ledger)
+    ledger = wave_ledger(spark, Workspace(spark, out_dir).path(WAVES))
+    versions = checkpoint(archive_versions(archives))
+    due_bytes = ledger.due(versions).agg(F.sum("bytes")).first()[0] or 0
+    waves = max(2, math.ceil(due_bytes / (wave_gigabytes * 1e9)))
+    for wave in range(waves + 1):
+        ingest_wave(archives, versions.where(F.pmod("archive_id", F.lit(waves)) <= wave), ledger, box)
+    return ledger.outcomes().drop("version", "batch")
 
 
-def store_extracts(members: Members, workspace: Workspace, box: Box) -> DataFrame:
-    """Publish the records inside a box, and a report of the archives and members that were passed over."""
-    passed_over = members.manifest.where(F.col("status") != "ok").select("archive_id", "member", "status", "error")
-    without_csv = _archive_statuses(members).where(F.col("status") == "no_csv")
-    workspace.report_rows("passed_over", passed_over.unionByName(without_csv, allowMissingColumns=True))
-    return workspace.write(EXTRACTS, members.extract(box))
+def store_extracts(members: Members, workspace: Workspace) -> DataFrame:
+    """Publish the records inside the box, and a report of what was passed over."""
+    workspace.report_rows("passed_over", members.passed_over())
+    return workspace.write(EXTRACTS, members.extract())
 
 
-def ingest_wave(archives: DataFrame, ledger: BatchFolder, box: Box, size: int) -> bool:
-    """Ingest up to ``size`` unfinished archives; false if there were none.
+def wave_ledger(spark: SparkSession, folder: str) -> Ledger:
+    """The record of finished archives. Each wave has their ``records``, ``column_types`` and ``passed_over``."""
+    return Ledger(spark, folder, "archive_id bigint", _OUTCOME)
 
-    A wave's ``records`` and its ``progress`` lie in one folder that is committed by a single rename, so an archive
-    counts as finished exactly when its records are visible.
-    """
-    unfinished = archives.select("archive_id").join(finished_archives(ledger), "archive_id", "left_anti")
-    due = checkpoint(unfinished.orderBy("archive_id").limit(size))
+
+def ingest_wave(archives: DataFrame, versions: DataFrame, ledger: Ledger, box: Box) -> None:
+    """Ingest the unfinished archives among those listed in ``versions``. If none is left, nothing is written."""
+    due = checkpoint(ledger.due(versions).select("archive_id", "version"))
     if due.isEmpty():
-        return False
+        return
     wave = archives.join(broadcast_if_small(due), "archive_id", "left_semi")
-    with unpacked_members(wave) as members, ledger.committing(ledger.next_batch()) as folder:
-        extract = members.extract(box)
-        extract.write.parquet(f"{folder}/records")
-        counts = (
-            ledger.spark.read.schema(extract.schema)
-            .parquet(f"{folder}/records")
-            .groupBy("archive_id")
-            .agg(F.count_distinct("member").alias("members_stored"), F.count("*").alias("rows_stored"))
+    with unpacked_members(wave, box) as members, ledger.committing() as write:
+        counts = write("records", members.extract()).groupBy("archive_id").agg(
+            F.count_distinct("member").alias("members_stored"), F.count("*").alias("rows_stored")
         )
-        _archive_statuses(members).join(counts, "archive_id", "left").fillna(0).write.parquet(f"{folder}/progress")
-    return True
-
-
-def finished_archives(ledger: BatchFolder) -> DataFrame:
-    """The outcome of every archive in a committed wave."""
-    return ledger.read_part("progress", StructType.fromDDL(_PROGRESS))
-
-
-def _archive_statuses(members: Members) -> DataFrame:
-    status = F.when(F.count("error") > 0, "unreadable").when(F.count("records") == 0, "no_csv").otherwise("done")
-    return members.manifest.groupBy("archive_id").agg(status.alias("status"))
+        write("column_types", members.column_types())
+        write("passed_over", members.passed_over())
+        outcomes = members.archive_statuses().join(counts, "archive_id", "left").fillna(0)
+        write(Ledger.PROGRESS, outcomes.join(due, "archive_id"))

@@ -1,19 +1,23 @@
 """Scanner files change their columns and types from one campaign to the next. These jobs show and absorb that drift."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from gridreach.functions.text import text_array
-from gridreach.operators.columns import quoted
+from gridreach.functions.values import valid_measure
+from gridreach.operators.columns import exact_name, quoted
 from gridreach.operators.combine import union_relaxed
 from gridreach.operators.profile import column_totals
-from gridreach.plans.ingest.archives import EXTRACTS, store_extracts
-from gridreach.plans.ingest.members import MEMBER_KEY, unpacked_members
-from gridreach.regions import REGION, Box
-from gridreach.schemas import Layout
+from gridreach.plans.ingest.archives import WAVES, store_extracts, wave_ledger
+from gridreach.plans.ingest.members import MEMBER_KEY, RECORD_FACTS, combined_types, unpacked_members
+from gridreach.regions import NOWHERE, REGION, Box
+from gridreach.schemas import SUM_DECIMALS
 from gridreach.session import checkpoint
 from gridreach.sources.datasets import load
-from gridreach.sources.parquet_files import read_by_schema
+from gridreach.sources.parquet_files import EXTRACT, Extracts, read_extracts
 from gridreach.storage.workspace import Workspace
 
 COMBINED = "combined"
@@ -25,7 +29,7 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per member and column name, with its place in the header and the narrowest type that holds all its values:
     'bigint', 'double' or 'string', or else 'empty' or 'absent'.
     """
-    with unpacked_members(load(spark, data_dir, "signal_archives")) as members:
+    with unpacked_members(load(spark, data_dir, "signal_archives"), NOWHERE) as members:
         every_name = F.explode(text_array(members.column_names)).alias("column_name")
         schemas = checkpoint(
             members.ingested.select(*MEMBER_KEY, every_name)
@@ -40,31 +44,92 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def combine_drifting_members(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, box: Box = REGION
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    box: Box = REGION,
+    extracts_dir: str | None = None,
 ) -> DataFrame:
     """Combine all members' regional records into one table with common types. Returns its control totals by column.
 
-    A column is text if it is text in any member, so no value is lost before cleaning.
+    A column is text if it is text in any member, so no value is lost before cleaning. Given ``extracts_dir``, the job
+    starts from the Parquet extracts there, or from what the resumable ingest stored there, and reads no archive.
     """
-    combined, types = combine_archives(load(spark, data_dir, "signal_archives"), Workspace(spark, out_dir), box)
-    return column_totals(combined.select(*map(quoted, types))).withColumnRenamed("column_type", "combined_type")
+    workspace = Workspace(spark, out_dir)
+    if extracts_dir is None:
+        combined = combine_archives(load(spark, data_dir, "signal_archives"), workspace, box)
+    else:
+        combined, _ = combine_extracts(extracts_dir, workspace)
+    own_columns = combined.drop(EXTRACT, *(RECORD_FACTS if set(RECORD_FACTS) <= set(combined.columns) else ()))
+    return column_totals(own_columns).withColumnRenamed("column_type", "combined_type")
+
 
+def parquet_folder_combine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Combine a folder of Parquet extracts into one table, and show their stored schemas side by side.
 
-def combine_archives(archives: DataFrame, workspace: Workspace, box: Box) -> tuple[DataFrame, Layout]:
-    """Store the regional extracts and then the combined table. Returns that table and its columns' types.
+    The data folder is that of the extracts, or the output of the resumable ingest. Returns a row for each extract with
+    rows and each column of any: its ``stored_type`` or 'absent', its ``combined_type``, and, measured on the combined
+    table, the extract's rows, the column's values and the sum of those that are numbers.
+    """
+    combined, stored_types = combine_extracts(data_dir, Workspace(spark, out_dir))
+    fields = combined.drop(EXTRACT).schema
+    figures = [
+        F.struct(
+            F.lit(exact_name(field)).alias("column_name"),
+            F.lit(field.dataType.simpleString()).alias("combined_type"),
+            F.count("*").alias("row_count"),
+            F.count(quoted(field.name)).alias("non_null"),
+            F.round(F.sum(f"_valid_{place}"), SUM_DECIMALS).alias("valid_sum"),
+        )
+        for place, field in enumerate(fields)
+    ]
+    valid = {
+        f"_valid_{place}": valid_measure(combined, field.name)
+        if isinstance(field.dataType, NumericType | StringType)
+        else F.lit(None).cast("double")
+        for place, field in enumerate(fields)
+    }
+    measured = combined.withColumns(valid).groupBy(EXTRACT).agg(F.array(*figures).alias("figures"))
+    return (
+        measured.select(EXTRACT, F.inline("figures"))
+        .join(stored_types, [EXTRACT, "column_name"], "left")
+        .fillna("absent", "stored_type")
+        .withColumnRenamed(EXTRACT, "file_name")
+        .select("file_name", "column_name", "stored_type", "combined_type", "row_count", "non_null", "valid_sum")
+    )
+
+
+def combine_archives(archives: DataFrame, workspace: Workspace, box: Box) -> DataFrame:
+    """Store the regional extracts and then the combined table, and return that.
 
     The extracts keep the source text, so a column that turns out to be text loses nothing on the way.
     """
-    with unpacked_members(archives) as members:
-        store_extracts(members, workspace, box)
-        types = members.combined_types()
-    return combine_extracts(workspace.path(EXTRACTS), workspace, types), types
+    with unpacked_members(archives, box) as members:
+        extracts, types = store_extracts(members, workspace), combined_types(members.column_types())
+    return workspace.write(COMBINED, union_relaxed([extracts], types))
 
 
-def combine_extracts(folder: str, workspace: Workspace, types: Layout | None = None) -> DataFrame:
-    """Publish all Parquet files under ``folder`` as one table, under the given types or else their common ones.
+def combine_extracts(folder: str, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Publish the extracts under ``folder`` as one table. Returns it, and the ``stored_type`` of each one's columns.
 
-    The table may lie inside the folder: it is never read as input.
+    Extracts without rows have no say in the columns, and are listed in ``reports/empty_extracts``. The workspace may
+    be or lie inside the folder: what is written here is never read as input.
     """
-    extracts = read_by_schema(workspace.spark, folder, skip=workspace.path(COMBINED))
-    return workspace.write(COMBINED, union_relaxed(extracts, types))
+    own_output = [workspace.path(COMBINED), workspace.path("reports")]
+    groups = _ingested_waves(workspace.spark, folder) or read_extracts(workspace.spark, folder, skip=own_output)
+    empty = (group.names.subtract(group.rows.select(EXTRACT)) for group in groups)
+    workspace.report_rows("empty_extracts", reduce(DataFrame.union, empty))
+    filled = [group for group in groups if not group.rows.isEmpty()] or groups
+    combined = workspace.write(COMBINED, union_relaxed([group.rows for group in filled]))
+    return combined, reduce(DataFrame.union, (group.stored_types() for group in filled)).distinct()
+
+
+def _ingested_waves(spark: SparkSession, folder: str) -> list[Extracts]:
+    """If ``folder`` holds a resumable ingest, its records under their combined types, as an extract per member."""
+    for ledger in (wave_ledger(spark, path) for path in (folder, f"{folder}/{WAVES}")):
+        if ledger.exists():
+            columns, name = reduce(DataFrame.union, ledger.current("column_types")), F.concat_ws("/", *MEMBER_KEY)
+            rows = union_relaxed(ledger.current("records"), combined_types(columns))
+            return [Extracts(columns.select(name.alias(EXTRACT)).distinct(), rows.withColumn(EXTRACT, name))]
+    return []

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from gridreach.functions.values import decimal_value
 from gridreach.operators.columns import named_from_data, storable_names
-from gridreach.operators.combine import INFERRED_TYPES, common_type, type_width
-from gridreach.operators.csv_lines import all_column_names, fields_by_name, header_names, split_by_header
+from gridreach.operators.combine import common_type
+from gridreach.operators.csv_lines import all_column_names, fields_by_name, split_by_header
 from gridreach.regions import Box
 from gridreach.schemas import COORDINATES, Layout
 from gridreach.session import checkpoint
@@ -29,7 +29,7 @@ def manifest_of(unpacked: DataFrame) -> DataFrame:
     """One row per member with its ``status`` and ``header``, or one row for an archive that is unreadable or empty."""
     error = F.min("error").over(Window.partitionBy("archive_id"))
     entries = unpacked.where(F.col("record_no").isNull()).withColumn("error", error)
-    member_facts = ("member", "size_bytes", "records", "header_text")
+    member_facts = ("member", "size_bytes", "records", "skipped", "header", "types")
     facts = [f"IF(error IS NULL, {name}, NULL) AS {name}" for name in member_facts]
     has_coordinates = F.array_size(F.array_except(F.lit(list(COORDINATES)), "header")) == 0
     status = (
@@ -39,61 +39,58 @@ def manifest_of(unpacked: DataFrame) -> DataFrame:
         .when(has_coordinates, "ok")
         .otherwise("no_coordinates")
     )
-    return (
-        entries.selectExpr("archive_id", "error", *facts)
-        .distinct()
-        .withColumn("header", header_names(F.col("header_text")))
-        .select(*MEMBER_KEY, status.alias("status"), "size_bytes", "records", "header", "error")
-    )
+    listed = entries.selectExpr("archive_id", "error", *facts).distinct()
+    return listed.select(*MEMBER_KEY, status.alias("status"), *member_facts[1:], "error")
+
+
+def combined_types(column_types: DataFrame) -> Layout:
+    """Each column's widest ``inferred_type`` among all members, under the name that it has in an extract."""
+    kinds = dict(column_types.groupBy("column_name").agg(F.collect_set("inferred_type")).collect())
+    return {stored: common_type(kinds[name]) for name, stored in storable_names(kinds, beside=RECORD_FACTS).items()}
 
 
 class Members:
     """The members of unpacked archives. Those with both coordinates, from archives that unpack fully, are ingested."""
 
-    def __init__(self, unpacked: DataFrame) -> None:
-        self.manifest = checkpoint(manifest_of(unpacked).withColumn("member_id", F.monotonically_increasing_id()))
+    def __init__(self, unpacked: DataFrame, box: Box) -> None:
+        self.manifest = checkpoint(manifest_of(unpacked))
         self.ingested = self.manifest.where(F.col("status") == "ok")
         self.column_names = all_column_names(self.ingested)
-        self._extract_names = self.column_names or list(COORDINATES)
-        records = unpacked.where(F.col("record_no").isNotNull()).select(*RECORD_KEY, "text")
-        headers = self.ingested.select(*MEMBER_KEY, "member_id", "header")
-        self._records = split_by_header(records, "text", headers, MEMBER_KEY, self._extract_names).where("complete")
-
-    def extract(self, box: Box) -> DataFrame:
-        """The records inside a box, with every column that any member has, as the source text."""
-        fields = fields_by_name(self._extract_names)
-        inside = box.contains(*(decimal_value(fields[name]) for name in COORDINATES))
+        self._records = unpacked.where(F.col("record_no").isNotNull()).select(*RECORD_KEY, "text")
+        self._box = box
+
+    def extract(self) -> DataFrame:
+        """The records inside the box, with every column that any member has, as the source text."""
+        names, headers = self.column_names or list(COORDINATES), self.ingested.select(*MEMBER_KEY, "header")
+        records, fields = split_by_header(self._records, "text", headers, MEMBER_KEY, names), fields_by_name(names)
+        inside = F.col("complete") & self._box.contains(*(decimal_value(fields[name]) for name in COORDINATES))
         # The lambda also keeps this projection out of whole-stage code, which would be too long for the JIT compiler.
         filled = F.array_size(F.filter("fields", lambda field: field != "")).alias("filled_fields")
-        return self._records.where(inside).select(*RECORD_KEY, filled, *named_from_data(fields, beside=RECORD_FACTS))
+        return records.where(inside).select(*RECORD_KEY, filled, *named_from_data(fields, beside=RECORD_FACTS))
 
     def column_types(self) -> DataFrame:
         """The ``position`` and ``inferred_type`` of each member's columns, judged by all of its records."""
-        widths = (
-            self._records.select("member_id", F.posexplode_outer("fields").alias("place", "field"))
-            .groupBy("member_id", "place")
-            .agg(F.max(type_width(F.col("field"))).alias("width"))
-        )
-        columns = self.ingested.withColumn("column_name", F.explode(F.array_distinct("header")))
-        inferred_type = F.get(F.lit(list(INFERRED_TYPES)), F.coalesce("width", F.lit(0)))
         return (
-            columns.withColumn("place", F.expr("int(array_position(header, column_name)) - 1"))
-            .join(widths, ["member_id", "place"], "left")
-            .withColumns({"position": F.col("place") + 1, "inferred_type": inferred_type})
-            .select(*MEMBER_KEY, "column_name", "position", "inferred_type")
+            self.ingested.withColumn("column_name", F.explode(F.array_distinct("header")))
+            .withColumn("position", F.expr("int(array_position(header, column_name))"))
+            .selectExpr(*MEMBER_KEY, "column_name", "position", "types[position - 1] AS inferred_type")
         )
 
-    def combined_types(self) -> Layout:
-        """Each column's widest type among all members, under the name that it has in an extract."""
-        kinds = dict(self.column_types().groupBy("column_name").agg(F.collect_set("inferred_type")).collect())
-        stored_names = storable_names(self.column_names, beside=RECORD_FACTS)
-        return {stored: common_type(kinds[name]) for name, stored in stored_names.items()}
+    def passed_over(self) -> DataFrame:
+        """The archives and members that are not ingested, and the members with faulty records ``skipped``."""
+        faulty = self.manifest.where("status != 'ok' OR skipped > 0").select(*MEMBER_KEY, "status", "skipped", "error")
+        return faulty.unionByName(self.archive_statuses().where("status = 'no_csv'"), allowMissingColumns=True)
+
+    def archive_statuses(self) -> DataFrame:
+        """Each archive's ``status``: 'unreadable', 'no_csv' or 'done'."""
+        status = F.when(F.count("error") > 0, "unreadable").when(F.count("records") == 0, "no_csv").otherwise("done")
+        return self.manifest.groupBy("archive_id").agg(status.alias("status"))
 
 
 @contextmanager
-def unpacked_members(archives: DataFrame) -> Iterator[Members]:
-    """Inflate archives once, into a scratch table that lasts for the block. Results must be stored before it ends."""
-    spark, rows = archives.sparkSession, unpack(archives)
+def unpacked_members(archives: DataFrame, box: Box) -> Iterator[Members]:
+    """Inflate archives once, keeping a box's records in a scratch table. Results must be stored within the block."""
+    spark, rows = archives.sparkSession, unpack(archives, box)
     with files.scratch_folder(spark) as folder:
         rows.write.options(**_STAGING_OPTIONS).parquet(folder)
-        yield Members(spark.read.schema(rows.schema).parquet(folder))
+        yield Members(spark.read.schema(rows.schema).parquet(folder), box)

@@ -41,7 +41,7 @@ def archives_to_point_table(
     scanner's 49 columns and the hex WKB point of every record; further columns are only stored.
     """
     workspace = Workspace(spark, out_dir)
-    combined, _ = combine_archives(load(spark, data_dir, "signal_archives"), workspace, box)
+    combined = combine_archives(load(spark, data_dir, "signal_archives"), workspace, box)
     clean = workspace.write("clean", clean_standard(combined, labels=["member"]))
     points = workspace.database.save(CLEAN_POINT_TABLE, clean.withColumn("geom", _point()))
     source_columns = columns_as(points, {**dict.fromkeys(SCANNER_FILE, "double"), MONTH: "date"})

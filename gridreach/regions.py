@@ -1,5 +1,6 @@
 """Bounding boxes, and the places that the jobs cover unless told otherwise."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -31,6 +32,11 @@ class Box:
         inside = _between(latitude, self.south, self.north, edges)
         return inside if self.west is None else inside & _between(longitude, self.west, self.east, edges)
 
+    def encloses(self, other: "Box") -> bool:
+        """Whether every point of another box is in this one."""
+        across = self.west is None or (other.west is not None and self.west <= other.west and other.east <= self.east)
+        return across and self.south <= other.south and other.north <= self.north
+
     def overlaps(self, south: Column, north: Column, west: Column, east: Column) -> Column:
         """Whether the box with the given bounds touches this one."""
         touches = (south <= self.north) & (north >= self.south)
@@ -44,6 +50,8 @@ def _between(value: Column | str, low: float, high: float, edges: bool) -> Colum
 
 # A position outside this box is a lost satellite fix, not a place. Positions inside are called "located".
 LOCATED = Box(49.0, 61.0, -9.0, 2.0)
+# No latitude lies here, so a cut to this box only counts and types the records.
+NOWHERE = Box(math.inf, math.inf)
 
 # The home region: its boxes, national grid tile, district codes, combined authority and postcode areas.
 REGION = Box(51.27, 51.9, -3.021, -2.252)

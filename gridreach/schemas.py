@@ -38,6 +38,8 @@ PROVENANCE = ("source_file", "delivered_at")
 # The weakest usable rsrp, and the range in which a scanner can report rssi, in dBm.
 GOOD_RSRP = -105.0
 RSSI_RANGE = (-150.0, 0.0)
+# Control totals are rounded, since the order of adding is not fixed.
+SUM_DECIMALS = 6
 
 
 def measure_column(measure: str, operator: str) -> str:

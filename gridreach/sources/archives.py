@@ -1,7 +1,7 @@
 """Zip archives of CSV files.
 
-Python does only what Spark cannot: it inflates each member as a stream and cuts it into records, in constant memory.
-Splitting, typing and filtering the records is left to Spark, which can spread even one huge member over the cluster.
+Python does only what Spark cannot: it inflates each member as a stream, in bounded memory, and sifts its records on the
+way, so that the inflated text is never stored. Splitting and typing the records that pass is left to Spark.
 
 A table of archives has an ``archive_id`` and either the file's bytes in ``content`` or its ``path`` on shared storage.
 """
@@ -13,6 +13,7 @@ import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 from urllib.parse import unquote
 
@@ -21,14 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gridreach.functions.csv_text import FIELD, QUOTED_TEXT
+from gridreach.regions import Box
+from gridreach.sources.csv_streams import BLOCK_BYTES, CsvStream
 from gridreach.storage import files, task_files
 
 _SMALL_FILE_BYTES = 1024**2
-_BLOCK_CHARACTERS = 4 * 1024**2
-# A quote that is still open after this much text is taken for a stray one, so that it cannot swallow a whole member.
-_LONGEST_RECORD_CHARACTERS = 16 * 1024**2
-_ENDS_INSIDE_QUOTES = re.compile(rf'(?:{FIELD},)*+"{QUOTED_TEXT}')
+_RECORDS_PER_BATCH = 10_000
 
 # What zipfile and its codecs raise for damaged, encrypted or unsupported content.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
@@ -37,11 +36,13 @@ _UNPACKED = pa.schema(
     {
         "archive_id": pa.int64(),
         "member": pa.string(),
-        "records_before": pa.int64(),
+        "numbers": pa.list_(pa.int64()),
         "texts": pa.list_(pa.string()),
         "size_bytes": pa.int64(),
-        "header_text": pa.string(),
+        "header": pa.list_(pa.string()),
+        "types": pa.list_(pa.string()),
         "records": pa.int64(),
+        "skipped": pa.int64(),
         "error": pa.string(),
     }
 )
@@ -59,43 +60,52 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
         raise FileNotFoundError(f"There are no zip files in {folder}.")
     prefix = files.qualified(spark, folder) + "/"
     listed = pa.table({"archive_name": [path.removeprefix(prefix) for path in paths], "path": paths})
-    return spark.createDataFrame(listed).select(F.xxhash64("archive_name").alias("archive_id"), "*")
+    # The scan has no row for a file without bytes.
+    dated = spark.createDataFrame(listed).join(scan.select("path", "length", "modificationTime"), "path", "left")
+    return dated.select(F.xxhash64("archive_name").alias("archive_id"), "*")
 
 
-def unpack(archives: DataFrame, *, keep_records: bool = True) -> DataFrame:
+def archive_versions(archives: DataFrame) -> DataFrame:
+    """Each archive's size in ``bytes``, and a ``version`` that changes when it is replaced."""
+    if "content" in archives.columns:
+        return archives.selectExpr("archive_id", "xxhash64(content) AS version", "length(content) AS bytes")
+    return archives.selectExpr("archive_id", "xxhash64(length, modificationTime) AS version", "length AS bytes")
+
+
+def unpack(archives: DataFrame, box: Box | None = None) -> DataFrame:
     """Unpack archives in one pass, into two kinds of row that both have ``archive_id`` and ``member``.
 
-    A record of a CSV member has its ``record_no`` and ``text``. The other rows, whose ``text`` is null, describe a
-    member (``size_bytes`` and, for CSV, ``header_text`` and ``records``), a failure (``error``) or an archive without
-    files. Checksums are known only at a member's end, so records may precede the error that disqualifies them.
+    A record inside ``box`` has its ``record_no`` and ``text``. The other rows describe a failure (``error``), an
+    archive without files, or a member: its ``size_bytes`` and, for CSV, its ``header`` and number of ``records``. Given
+    a box, they also have the ``types`` of the columns and the number of faulty records ``skipped``, in the box or not.
+    Checksums are known only at a member's end, so records may precede the error that disqualifies them.
     """
 
     def unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, characters = [], 0
+        pending, records = [], 0
         for archive in _rows(batches):
-            for row in _unpack_archive(archive, keep_records):
+            for row in _unpack_archive(archive, box):
                 pending.append({"archive_id": archive["archive_id"], **row})
-                characters += sum(map(len, row.get("texts", ()))) + len(row.get("header_text", ""))
-                if characters >= _BLOCK_CHARACTERS:
+                records += 1 + len(row.get("texts", ()))
+                if records >= _RECORDS_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(pending, _UNPACKED)
-                    pending, characters = [], 0
+                    pending, records = [], 0
         yield pa.RecordBatch.from_pylist(pending, _UNPACKED)
 
     return (
         _work_items(archives)
         .mapInArrow(unpack_batches, from_arrow_schema(_UNPACKED))
-        .selectExpr("* EXCEPT (texts)", "posexplode_outer(texts) AS (place, text)")
-        .selectExpr("* EXCEPT (records_before, place)", "records_before + place + 1 AS record_no")
+        .selectExpr("* EXCEPT (numbers, texts)", "inline_outer(arrays_zip(numbers, texts)) AS (record_no, text)")
     )
 
 
 def _work_items(archives: DataFrame) -> DataFrame:
-    """Archives held as bytes are unpacked where they are read. Those on storage are shared out member by member."""
+    """Archives held as bytes are shared out whole, and those on storage member by member."""
+    cores = archives.sparkSession.sparkContext.defaultParallelism
     if "content" in archives.columns:
-        return archives.select("archive_id", "content")
-    tasks = archives.sparkSession.sparkContext.defaultParallelism * 4
+        return archives.select("archive_id", "content").repartition(cores, "archive_id")
     listed = archives.select("archive_id", "path", _member_names("path").alias("members"))
-    return listed.select("archive_id", "path", F.explode_outer("members").alias("only")).repartition(tasks)
+    return listed.select("archive_id", "path", F.explode_outer("members").alias("only")).repartition(4 * cores)
 
 
 @F.arrow_udf(from_arrow_schema(_UNPACKED)["texts"].dataType)
@@ -149,7 +159,7 @@ def _files_in(archive: zipfile.ZipFile) -> dict[str, list[zipfile.ZipInfo]]:
     return entries
 
 
-def _unpack_archive(item: Row, keep_records: bool) -> Iterator[Row]:
+def _unpack_archive(item: Row, box: Box | None) -> Iterator[Row]:
     """The rows of an archive, or of ``only`` one member. Storage errors are not caught, so Spark retries them."""
     try:
         with _opened(item) as archive:
@@ -162,7 +172,7 @@ def _unpack_archive(item: Row, keep_records: bool) -> Iterator[Row]:
                     _verify(archive, earlier)
                 described = {"member": name, "size_bytes": entry.file_size}
                 if name.lower().endswith(".csv"):
-                    yield from _unpack_csv(archive, entry, described, keep_records)
+                    yield from _unpack_csv(archive, entry, described, box)
                 else:
                     _verify(archive, entry)
                     yield described
@@ -172,53 +182,14 @@ def _unpack_archive(item: Row, keep_records: bool) -> Iterator[Row]:
 
 def _verify(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> None:
     with archive.open(entry) as stream:
-        while stream.read(_BLOCK_CHARACTERS):
+        while stream.read(BLOCK_BYTES):
             pass
 
 
-def _unpack_csv(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, described: Row, keep_records: bool) -> Iterator[Row]:
-    stream = io.BufferedReader(archive.open(entry), _BLOCK_CHARACTERS)
-    with io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="") as lines:
-        records = _records(lines)
-        header_text, seen = next(records, ""), 0
-        for block in _blocks(records):
-            if keep_records:
-                yield {"member": entry.filename, "records_before": seen, "texts": block}
-            seen += len(block)
-    yield {**described, "header_text": header_text, "records": seen}
-
-
-def _records(lines: Iterator[str]) -> Iterator[str]:
-    """Lines joined into records where a quoted field spans them, without line ends and without blank lines."""
-    for line in lines:
-        parts = [line]
-        if '"' in line and _ENDS_INSIDE_QUOTES.fullmatch(line):
-            parts = _rest_of_record(line, lines)
-        for part in parts:
-            if record := part.rstrip("\r\n"):
-                yield record
-
-
-def _rest_of_record(first_line: str, lines: Iterator[str]) -> list[str]:
-    """The record that starts with an open quote, or its lines one by one if the quote proves to be a stray."""
-    parts, characters = [first_line], len(first_line)
-    for line in lines:
-        parts.append(line)
-        characters += len(line)
-        if not _ENDS_INSIDE_QUOTES.fullmatch('"' + line):
-            break
-        if characters > _LONGEST_RECORD_CHARACTERS:
-            return parts
-    return ["".join(parts)]
-
-
-def _blocks(records: Iterable[str]) -> Iterator[list[str]]:
-    block, characters = [], 0
-    for record in records:
-        block.append(record)
-        characters += len(record)
-        if characters >= _BLOCK_CHARACTERS:
-            yield block
-            block, characters = [], 0
-    if block:
-        yield block
+def _unpack_csv(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, described: Row, box: Box | None) -> Iterator[Row]:
+    member = CsvStream(partial(archive.open, entry))
+    for numbers, texts in member.inside(box):
+        if len(texts):
+            yield {"member": entry.filename, "numbers": numbers, "texts": texts.to_numpy(zero_copy_only=False)}
+    counts = {"records": member.records, "skipped": member.skipped}
+    yield {**described, "header": member.header, "types": member.types, **counts}

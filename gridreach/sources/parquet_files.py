@@ -1,15 +1,71 @@
-"""Folders of Parquet files that do not share a schema."""
+"""Folders of Parquet extracts that do not share a schema.
 
-from collections import defaultdict
+An extract is one Parquet file, or a folder of ``part-`` files. It is named by its path below the folder of extracts,
+except that a folder ``file_name=...`` holds the extract of the source file with that URL-encoded name.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from gridreach.functions.text import text_array
+from gridreach.operators.columns import exact_name, named_from_data, quoted
+from gridreach.session import checkpoint
 from gridreach.storage import files, task_files
 
+# The column that traces a row to its extract.
+EXTRACT = "source_extract"
+_NAMED = "file_name="
+
+
+class Extracts(NamedTuple):
+    """Some extracts with one schema: their names, and their rows with those names."""
+
+    names: DataFrame
+    rows: DataFrame
+
+    def stored_types(self) -> DataFrame:
+        """Each extract's columns, with their ``position`` from 1 and ``stored_type``."""
+        fields = self.rows.drop(EXTRACT).schema
+        columns = self.names.select(EXTRACT, F.posexplode(text_array(map(exact_name, fields))))
+        stored_type = text_array(field.dataType.simpleString() for field in fields)[F.col("pos")]
+        return columns.select(EXTRACT, "col", F.col("pos") + 1, stored_type).toDF(
+            EXTRACT, "column_name", "position", "stored_type"
+        )
+
+
+def extract_folder(file_name: str) -> str:
+    """The name of the folder for a source file's extract."""
+    return _NAMED + quote(file_name, safe="")
+
+
+def read_extracts(spark: SparkSession, folder: str, *, skip: Sequence[str] = ()) -> list[Extracts]:
+    """One scan for each distinct schema among the Parquet files under ``folder``, leaving out the folders ``skip``.
+
+    Spark's ``mergeSchema`` fails when a column's type differs between files. The footers are read by tasks.
+    """
+    listing, name = files.listing(spark, folder, "*.parquet"), _extract_name(spark, folder)
+    for skipped in skip:
+        listing = listing.where(~F.col("path").startswith(files.qualified(spark, skipped) + "/"))
+    listing = checkpoint(listing.select("path", name, F.xxhash64(_stored_schema("path")).alias("schema")))
+    paths_by_schema = listing.groupBy("schema").agg(F.sort_array(F.collect_list("path")).alias("paths")).sort("paths")
+
+    def scan(schema: int, paths: list[str]) -> Extracts:
+        rows = spark.read.parquet(*map(files.escape_glob, paths), recursiveFileLookup=True)
+        columns = named_from_data({column: F.col(quoted(column)) for column in rows.columns}, beside=[EXTRACT])
+        names = listing.where(F.col("schema") == schema).select(EXTRACT).distinct()
+        return Extracts(names, rows.select(name, *columns))
+
+    if groups := [scan(*group) for group in paths_by_schema.collect()]:
+        return groups
+    raise FileNotFoundError(f"There are no Parquet files in {folder}.")
+
 
 @F.arrow_udf(BinaryType())
 def _stored_schema(paths: pa.Array) -> pa.Array:
@@ -18,17 +74,7 @@ def _stored_schema(paths: pa.Array) -> pa.Array:
     return pa.array([schema.serialize().to_pybytes() for schema in schemas], pa.binary())
 
 
-def read_by_schema(spark: SparkSession, folder: str, *, skip: str | None = None) -> list[DataFrame]:
-    """One scan for each distinct schema among the Parquet files under ``folder``, leaving out the folder ``skip``.
-
-    Spark's ``mergeSchema`` fails when a column's type differs between files. The footers are read by tasks.
-    """
-    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    if skip is not None:
-        listing = listing.where(~F.col("path").startswith(files.qualified(spark, skip) + "/"))
-    paths_by_schema = defaultdict(list)
-    for path, schema in sorted(listing.select("path", F.xxhash64(_stored_schema("path"))).collect()):
-        paths_by_schema[schema].append(files.escape_glob(path))
-    if not paths_by_schema:
-        raise FileNotFoundError(f"There are no Parquet files in {folder}.")
-    return [spark.read.parquet(*paths, recursiveFileLookup=True) for paths in paths_by_schema.values()]
+def _extract_name(spark: SparkSession, folder: str) -> Column:
+    path = F.regexp_replace(files.name_below(spark, folder), r"/part-[^/]*\z", "")
+    source_file = F.when(path.startswith(_NAMED), F.try_url_decode(F.substr(path, F.lit(len(_NAMED) + 1))))
+    return F.coalesce(source_file, path).alias(EXTRACT)

@@ -14,16 +14,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from gridreach.plans.ingest import archives as jobs
-from gridreach.plans.ingest.drift import combine_drifting_members, combine_extracts, schema_drift_report
+from gridreach.plans.ingest.drift import combine_drifting_members, schema_drift_report
+from gridreach.plans.ingest.members import Members
 from gridreach.plans.ingest.point_tables import archives_to_point_table
+from gridreach.plans.ingest.scanner_files import csv_region_extract
 from gridreach.regions import REGION
 from gridreach.schemas import SCANNER_FILE
 from gridreach.sources import archives as source
 from gridreach.sources.datasets import load
-from gridreach.storage.batches import BatchFolder
-from gridreach.storage.workspace import Workspace
 from tests import made_up
-from tests.support import assert_same_rows, files_under, frame, rows_of, write_dataset
+from tests.support import assert_same_rows, files_under, frame, rows_of
 
 DECIMAL = re.compile(r"-?[0-9]+(\.[0-9]+)?")
 TYPES = ["empty", "bigint", "double", "string"]
@@ -162,7 +162,7 @@ def test_schema_drift(spark, unzipped):
     assert_same_rows(schema_drift_report(spark, unzipped.data_dir), expected)
 
 
-def test_combined_table(spark, unzipped):
+def test_combined_table_from_the_archives_and_from_a_resumable_ingest(spark, unzipped, tmp_path):
     expected = []
     for column in unzipped.columns:
         kind = unzipped.combined_type(column)
@@ -171,6 +171,8 @@ def test_combined_table(spark, unzipped):
         total = math.fsum(values) if values and kind != "string" else None
         expected.append((column, kind, len(unzipped.kept), len(values), len(set(values)), total))
     assert_same_rows(combine_drifting_members(spark, unzipped.data_dir), expected)
+    jobs.archive_ingest_resume(spark, unzipped.data_dir, str(tmp_path))
+    assert_same_rows(combine_drifting_members(spark, "unused", extracts_dir=str(tmp_path)), expected)
 
 
 def test_whole_ingest(spark, unzipped, tmp_path):
@@ -188,14 +190,15 @@ def test_whole_ingest(spark, unzipped, tmp_path):
 
 
 def test_an_ingest_that_fails_in_mid_wave_resumes_without_redoing_or_doubling(spark, unzipped, tmp_path, monkeypatch):
-    archives, ledger = load(spark, unzipped.data_dir, "signal_archives"), BatchFolder(spark, str(tmp_path / "waves"))
-    assert jobs.ingest_wave(archives, ledger, REGION, 2)
+    archives = load(spark, unzipped.data_dir, "signal_archives")
+    versions, ledger = source.archive_versions(archives), jobs.wave_ledger(spark, str(tmp_path / "waves"))
+    jobs.ingest_wave(archives, versions.where("archive_id < 2"), ledger, REGION)
     first_wave = files_under(tmp_path)
 
     # This fails after the second wave's records are written and before its progress is.
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
-        patched.setattr(jobs, "_archive_statuses", lambda members: 1 / 0)
-        jobs.ingest_wave(archives, ledger, REGION, 2)
+        patched.setattr(Members, "archive_statuses", lambda members: 1 / 0)
+        jobs.ingest_wave(archives, versions, ledger, REGION)
     assert files_under(tmp_path) == first_wave
 
     assert_same_rows(jobs.archive_ingest_resume(spark, unzipped.data_dir, str(tmp_path)), unzipped.outcomes())
@@ -226,15 +229,39 @@ def test_a_missing_or_empty_folder_is_reported_and_nothing_is_written(spark, tmp
 
 
 def test_a_member_larger_than_a_block_is_numbered_throughout(spark):
-    records = [f'{number},"two\nlines {"x" * 200}"' for number in range(1, 50_001)]
-    content = made_up.zip_of(("large.csv", "\r\n".join(["number,text", *records])))
-    unpacked = source.unpack(frame(spark, made_up.ARCHIVES, [(1, "large.zip", content)])).where("text IS NOT NULL")
-    assert_same_rows(unpacked.select("record_no", "text"), enumerate(records, 1))
-
-
-def test_parquet_extracts_of_differing_types_combine_and_a_rerun_ignores_its_own_output(spark, tmp_path):
-    write_dataset(tmp_path, "first", "rssi int, sinr double", [(-70, 1.5)])
-    write_dataset(tmp_path / "deeper", "second", "sinr string, rssi double, speed int", [("n.a.", -71.5, 30)])
-    for _ in range(3):
-        combined = combine_extracts(str(tmp_path), Workspace(spark, str(tmp_path)))
-        assert_same_rows(combined.select("rssi", "sinr", "speed"), [(-70.0, "1.5", None), (-71.5, "n.a.", 30)])
+    records = [f'51.5,-2.5,{number},"two\nlines {"x" * 200}"' for number in range(1, 50_001)]
+    content = made_up.zip_of(("large.csv", "\r\n".join(["latitude,longitude,number,text", *records])))
+    unpacked = source.unpack(frame(spark, made_up.ARCHIVES, [(1, "large.zip", content)]), REGION)
+    assert_same_rows(unpacked.where("text IS NOT NULL").select("record_no", "text"), enumerate(records, 1))
+
+
+@pytest.mark.parametrize("following", [1000, 90_000])
+def test_each_stray_quote_costs_one_record_and_is_reported(spark, tmp_path, following):
+    def good(count):
+        return [made_up.scanner_line(latitude=51.5 + n % 2, add_plmn_top1_ee="x" * 150) for n in range(count)]
+
+    stray = made_up.scanner_line() + '"oops'
+    text = "\n".join([made_up.csv_line(SCANNER_FILE), *good(10), stray, *good(following), stray, *good(10)])
+    (tmp_path / "signal_lines.csv").write_text(text)
+    (tmp_path / "signal_archives").mkdir()
+    (tmp_path / "signal_archives" / "a.zip").write_bytes(made_up.zip_of(("a.csv", text)))
+
+    stored = jobs.archive_region_ingest(spark, str(tmp_path), str(tmp_path / "out"))
+    assert stored.count() == csv_region_extract(spark, str(tmp_path)).count() == following // 2 + 10
+    assert rows_of(pq.read_table(tmp_path / "out/reports/passed_over", columns=["member", "skipped"])) == [("a.csv", 2)]
+    assert jobs.archive_manifest(spark, str(tmp_path)).first().records == following + 22
+    assert source.unpack(load(spark, str(tmp_path), "signal_archives"), REGION).count() == stored.count() + 1
+
+
+def test_a_replaced_archive_is_taken_in_again_and_its_earlier_rows_no_longer_count(spark, tmp_path):
+    def archive(records):
+        return made_up.zip_of(("a.csv", "latitude,longitude\n" + "51.5,-2.5\n" * records))
+
+    folder, out_dir = tmp_path / "signal_archives" / "2022 + 100%", str(tmp_path / "out")
+    folder.mkdir(parents=True)
+    deliveries = [(archive(500)[:-30], "unreadable", 0), (archive(500), "done", 500), (archive(7), "done", 7)]
+    for content, *outcome in deliveries:
+        (folder / "a.zip").write_bytes(content)
+        outcomes = jobs.archive_ingest_resume(spark, str(tmp_path), out_dir)
+        assert_same_rows(outcomes.select("status", "rows_stored"), [outcome])
+    assert combine_drifting_members(spark, "unused", extracts_dir=out_dir).first().row_count == 7
