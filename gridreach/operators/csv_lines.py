@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridreach.functions.csv_text import first_misfit, fits_layout, parse_record, split_fields
+from gridreach.functions.csv_text import fields_as_written, first_misfit, fits_layout, parse_record, split_fields
 from gridreach.functions.text import text_array
 from gridreach.functions.values import typed_value
 from gridreach.operators.columns import collect_names, computed_once, named_from_data
@@ -42,7 +42,7 @@ def faulty_lines(checked: DataFrame, layout: Layout) -> DataFrame:
     bad_column = F.when(reason == "bad_value", first_misfit(fields, layout))
     return (
         checked.where(~F.col("good"))
-        .withColumn("fields", split_fields(text))
+        .withColumn("fields", fields_as_written(text))
         .select(*LINE_KEY, reason.alias("reason"), bad_column.alias("bad_column"), text)
     )
 
@@ -76,17 +76,18 @@ def fields_by_name(names: Sequence[str]) -> dict[str, Column]:
     return {name: F.expr(f"nullif(get(fields, get(_places, {index})), '')") for index, name in enumerate(names)}
 
 
-def stack_by_header(lines: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
-    """Stack files by column name, and return the rows and the lines that were skipped.
+def stack_by_header(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Stack files by column name: each line after a header, with either its ``record`` or why it is ``skipped``.
 
-    The rows have the layout's columns, null where a value is not of the declared type, and then, as text, any other
-    column that some header names.
+    A record has the layout's columns, null where a value is not of the declared type, and then, as text, any other
+    column that some header names. A skipped line has its ``reason`` and ``line_text``.
     """
     headers = lines.where(F.col("line_no") == 1).select("file_name", header_names(F.col("line_text")).alias("header"))
     names = list(dict.fromkeys([*layout, *all_column_names(headers)]))
     split = split_by_header(lines.where(F.col("line_no") > 1), "line_text", headers, ["file_name"], names)
 
     columns = {name: typed_value(text, layout.get(name, "string")) for name, text in fields_by_name(names).items()}
-    rows = split.where("complete").select(*LINE_KEY, *named_from_data(columns, beside=LINE_KEY))
-    reason = F.when(F.col("fields").isNull(), "open_quote").otherwise("field_count")
-    return rows, split.where(~F.col("complete")).select(*LINE_KEY, reason.alias("reason"), "line_text")
+    record = F.when(F.col("complete"), F.struct(*named_from_data(columns, beside=LINE_KEY)))
+    reason = F.when(F.col("fields").isNull(), "open_quote").otherwise("field_count").alias("reason")
+    skipped = F.when(~F.col("complete"), F.struct(reason, "line_text"))
+    return split.select(*LINE_KEY, record.alias("record"), skipped.alias("skipped"))

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridreach.functions.aggregates import flag_percentage
+from gridreach.operators.columns import storable_names
 from gridreach.operators.csv_lines import LINE_KEY, stack_by_header
 from gridreach.operators.premises import current_rows
 from gridreach.plans.broadband.lookups import on_authority_map, store_authority_postcodes
 from gridreach.regions import REGION_AUTHORITY, REGION_POSTCODE_AREAS
 from gridreach.schemas import COVERAGE_FILE, RELEASE_2024
+from gridreach.session import checkpoint
 from gridreach.sinks.csv_export import write_csv
 from gridreach.sources.datasets import load
 from gridreach.storage.workspace import Workspace
@@ -39,7 +41,8 @@ def fixed_coverage_export(
 ) -> DataFrame:
     """Publish fixed broadband coverage for each postcode of a combined authority, from its postcode areas' files.
 
-    Postcodes must match the directory exactly as written, and a postcode that is listed twice stays twice.
+    Postcodes must match the directory exactly as written, and a postcode that is listed twice stays twice. The export
+    also has any further columns of the files, which the result leaves out.
     """
     workspace = Workspace(spark, out_dir)
     in_areas = reduce(operator.or_, (F.col("file_name").endswith(f"_{area}.csv") for area in areas))
@@ -47,9 +50,11 @@ def fixed_coverage_export(
     directory, districts = load(spark, data_dir, "postcode_directory"), load(spark, data_dir, "districts")
     postcodes = store_authority_postcodes(directory, districts, authority, workspace.database)
 
-    dataset = on_authority_map(postcodes, coverage.select(*COVERAGE_FILE), "postcode_space")
+    further = [name for name in coverage.columns if name not in (*LINE_KEY, *COVERAGE_FILE)]
+    exported = storable_names(further, beside=[*postcodes.columns, *COVERAGE_FILE, "geo_point_2d"])
+    dataset = on_authority_map(postcodes, coverage.drop(*LINE_KEY).withColumnsRenamed(exported), "postcode_space")
     write_csv(dataset, workspace.export_path)
-    return dataset
+    return dataset.drop(*exported.values())
 
 
 def coverage_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,11 +62,11 @@ def coverage_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per postcode known to both. ``gap`` is the release's percentage minus the highest that the files state.
     """
-    records, _ = stack_by_header(load(spark, data_dir, "coverage_lines"), COVERAGE_FILE)
     stated = (
-        records.where("postcode_space != '' AND gigabit_pct IS NOT NULL")
-        .groupBy(F.col("postcode_space").alias("postcode"))
-        .agg(F.max("gigabit_pct").alias("coverage_pct"))
+        stack_by_header(load(spark, data_dir, "coverage_lines"), COVERAGE_FILE)
+        .groupBy(F.col("record.postcode_space").alias("postcode"))
+        .agg(F.max("record.gigabit_pct").alias("coverage_pct"))
+        .where("postcode != '' AND coverage_pct IS NOT NULL")
     )
     released = (
         current_rows(load(spark, data_dir, RELEASE_2024.dataset), "postcode", "current_gigabit")
@@ -75,6 +80,6 @@ def coverage_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_coverage(lines: DataFrame, workspace: Workspace) -> DataFrame:
     """Store the files' records as one table, with every column that any header names, and list the skipped lines."""
-    records, skipped = stack_by_header(lines, COVERAGE_FILE)
-    workspace.report_rows("skipped_lines", skipped)
-    return workspace.database.save("fixed_coverage", records)
+    stacked = checkpoint(stack_by_header(lines, COVERAGE_FILE))
+    workspace.report_rows("skipped_lines", stacked.where("skipped IS NOT NULL").select(*LINE_KEY, "skipped.*"))
+    return workspace.database.save("fixed_coverage", stacked.where("skipped IS NULL").select(*LINE_KEY, "record.*"))

@@ -22,6 +22,7 @@ from gridreach.schemas import (
     STATUS_COLUMNS,
     Release,
 )
+from gridreach.session import checkpoint
 from gridreach.sinks.csv_export import write_csv
 from gridreach.sources.datasets import load
 from gridreach.storage.workspace import Workspace
@@ -37,7 +38,8 @@ def postcode_gigabit_2024(
     Every row of the release counts, repeats and corrections too. A share is of the premises whose flag is known, and
     NaN if none is. A postcode split between districts has several rows.
     """
-    return publish_release(RELEASE_2024, data_dir, Workspace(spark, out_dir), districts, "postcode_gigabit_2024")
+    rows, points = load(spark, data_dir, RELEASE_2024.dataset), load(spark, data_dir, "postcode_points")
+    return publish_release(RELEASE_2024, rows, points, Workspace(spark, out_dir), districts, "postcode_gigabit_2024")
 
 
 def postcode_gigabit_2025(
@@ -45,9 +47,12 @@ def postcode_gigabit_2025(
 ) -> DataFrame:
     """Publish the per-postcode gigabit dataset from the January 2025 release, with suppliers by funding programme.
 
-    The rules are those of the 2024 dataset, whose export it replaces if given the same output folder.
+    The rules are those of the 2024 dataset, whose export it replaces if given the same output folder. Empty text is
+    null here, as it is in CSV, so a table and its files give the same rows.
     """
-    return publish_release(RELEASE_2025, data_dir, Workspace(spark, out_dir), districts, "postcode_gigabit_2025")
+    rows = load(spark, data_dir, RELEASE_2025.dataset).replace("", None)
+    points = load(spark, data_dir, "postcode_points")
+    return publish_release(RELEASE_2025, rows, points, Workspace(spark, out_dir), districts, "postcode_gigabit_2025")
 
 
 def status_pivot_dynamic(
@@ -108,34 +113,36 @@ def postcode_join_audit(
 
 
 def postcode_gigabit_repaired(
-    spark: SparkSession, data_dir: str, *, districts: tuple[str, ...] = REGION_DISTRICTS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, districts: tuple[str, ...] = REGION_DISTRICTS
 ) -> DataFrame:
     """Give the 2025 per-postcode figures without the faults that the audit finds in the published dataset.
 
     Each premises counts once, by its current row; mistyped postcodes are repaired; and a postcode has a single row.
+    Premises whose postcode matches no known one are left out, and counted in ``reports/unmatched_postcodes``.
     """
     premises = _in_districts(current_rows(load(spark, data_dir, RELEASE_2025.dataset)), districts)
     statuses = (F.count_if(F.col(STATUS) == status).alias(name) for status, name in STATUS_COLUMNS.items())
-    figures = premises.groupBy(postcode_key(F.col("postcode")).alias("key")).agg(
-        F.count("*").alias("premises"), *postcode_figures(RELEASE_2025), *statuses
-    )
+    by_key = premises.groupBy(postcode_key(F.col("postcode")).alias("key"))
+    figures = checkpoint(by_key.agg(F.count("*").alias("premises"), *postcode_figures(RELEASE_2025), *statuses))
     repairs = _repairs(load(spark, data_dir, "postcode_points")).withColumnRenamed("repair", "postcode")
+    unmatched = figures.join(repairs, "key", "left_anti").select(F.col("key").alias("postcode"), "premises")
+    Workspace(spark, out_dir).report_rows("unmatched_postcodes", unmatched)
     return repairs.join(figures, "key").drop("key")
 
 
 def publish_release(
-    release: Release, data_dir: str, workspace: Workspace, districts: Sequence[str], view: str
+    release: Release, rows: DataFrame, points: DataFrame, workspace: Workspace, districts: Sequence[str], view: str
 ) -> DataFrame:
     """Store a release and its summaries as tables, name their join as a view and export it as CSV.
 
     The joins are on postcode alone, so a postcode that is split between districts gets a row for each combination.
     """
-    spark, database = workspace.spark, workspace.database
-    stored = database.save(release.dataset, load(spark, data_dir, release.dataset))
+    database = workspace.database
+    stored = database.save(release.dataset, rows)
     workspace.report("loaded", {"release": release.label, "rows": stored.count()})
 
-    premises = _in_districts(stored, districts)
-    lookup = store_point_lookup(load(spark, data_dir, "postcode_points"), districts, database)
+    premises = _in_districts(stored, districts).where(F.col("postcode").isNotNull())
+    lookup = store_point_lookup(points, districts, database)
     figures = premises.groupBy("postcode", DISTRICT_CODE).agg(*postcode_figures(release))
     summary = database.save("postcode_summary", figures.drop(DISTRICT_CODE))
     statuses = database.save("status_counts", pivot_counts(premises, _STATUS_KEYS, STATUS, list(STATUS_COLUMNS)))

@@ -18,14 +18,33 @@ COVERAGE_DATE = "final_coverage_date"
 COMPARED_COLUMNS = ("postcode", DISTRICT_CODE, STATUS, COVERAGE_DATE, *FLAGS)
 
 
+def release_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load both releases' CSV files as they come into typed tables, and return their records one after the other.
+
+    Columns are found by name, further ones are stored as text, and values may hold line breaks. A file that lacks a
+    column which the postcode datasets need is refused. ``reports/loaded.json`` has the number of rows of each release.
+    """
+    workspace, releases = Workspace(spark, out_dir), (RELEASE_2024, RELEASE_2025)
+    sources = [load(spark, data_dir, release.dataset) for release in releases]
+    loaded, counts = [], {}
+    for release, rows in zip(releases, sources, strict=True):
+        stored = workspace.database.save(release.dataset, rows)
+        labelled = stored.select(F.lit(release.label).alias("release"), *release.layout)
+        loaded.append(exclude_and_rename(labelled, ["row_no"], {release.coverage_date: COVERAGE_DATE}))
+        counts[release.label] = stored.count()
+    workspace.report("loaded", counts)
+    return DataFrame.unionByName(*loaded, allowMissingColumns=True)
+
+
 def premises_release_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the 2024 premises and merge the 2025 release in: update, insert, and retire premises that are gone.
 
     Returns one row per premises of either release, with the first and last release that list it and whether it is
-    still ``active``.
+    still ``active``. A table that an earlier run stored is merged into, and never set back to 2024.
     """
     database = Workspace(spark, out_dir).database
-    database.save(PREMISES_TABLE, as_listed(_load_release(spark, data_dir, RELEASE_2024), RELEASE_2024.label))
+    earlier = as_listed(_load_release(spark, data_dir, RELEASE_2024), RELEASE_2024.label)
+    database.save(PREMISES_TABLE, earlier, if_exists="keep")
     later = _load_release(spark, data_dir, RELEASE_2025)
     merge_release(database, later, RELEASE_2025.label)
     # Releases come at least once, and merging one again must leave the table as it is.

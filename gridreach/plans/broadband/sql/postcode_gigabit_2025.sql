@@ -1,6 +1,8 @@
 -- The published per-postcode dataset of the 2025-01 release.
 WITH premises AS (
-    SELECT *, local_authority_district_ons_code AS district
+    SELECT COLUMNS('date$|gigabit$|^bduk_[a-z]+$'),
+        nullif(COLUMNS('^postcode$|.*(?:_ons|status|supplier|_name)$'), '') AS "\0",
+        local_authority_district_ons_code AS district
     FROM premises_2025
     WHERE regexp_full_match(district, 'E0600002[2-5]')
 ), figures AS (

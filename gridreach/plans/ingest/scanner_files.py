@@ -1,14 +1,15 @@
 """Plain scanner CSV files, read by position under their declared 49-column layout. A faulty line never stops a job."""
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridreach.functions.csv_text import fits_layout, leading_number, may_start_between, parse_record
-from gridreach.operators.csv_lines import LINE_KEY, check_lines, faulty_lines, good_rows
+from gridreach.operators.csv_lines import check_lines, faulty_lines, good_rows
 from gridreach.regions import REGION, WIDE_BOX, Box
 from gridreach.schemas import SCANNER_FILE
 from gridreach.sinks.csv_export import read_csv_export, write_csv
-from gridreach.sources.datasets import load
+from gridreach.sources.datasets import load, locate
+from gridreach.storage import files
 from gridreach.storage.workspace import Workspace
 
 
@@ -17,17 +18,10 @@ def declared_schema_box_count(spark: SparkSession, data_dir: str, *, box: Box =
 
     A line is good if its quotes close and each of its 49 fields is empty or of the declared type.
     """
-    good = F.when(F.col("line_no") > 1, fits_layout(F.col("line_text"), SCANNER_FILE))
-    return (
-        load(spark, data_dir, "signal_lines")
-        .withColumn("good", good)
-        .groupBy("file_name")
-        .agg(
-            F.count_if("good").alias("good_rows"),
-            F.count_if(~F.col("good")).alias("rejected_rows"),
-            F.count_if(F.col("good") & line_inside(box, edges=False)).alias("in_box"),
-        )
-    )
+    totals = {"good_rows": "good", "rejected_rows": "NOT good", "in_box": "inside"}
+    tallies = _tallied_lines(spark, data_dir, line_inside(box, edges=False), keep_inside=False)
+    sums = (F.expr(f"sum(IF({test}, lines, 0)) AS {name}") for name, test in totals.items())
+    return tallies.groupBy("file_name").agg(*sums)
 
 
 def declared_schema_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -49,9 +43,9 @@ def wide_box_csv_extract(
     The export is itself a valid scanner file. The number of faulty lines goes to ``reports/left_out.json``.
     """
     workspace, left_out = Workspace(spark, out_dir), Observation()
-    checked = check_lines(load(spark, data_dir, "signal_lines"), SCANNER_FILE)
-    counted = checked.observe(left_out, F.count_if(~F.col("good")).alias("faulty_lines"))
-    extract = good_rows(counted.where(line_inside(box)), SCANNER_FILE).drop(*LINE_KEY)
+    tallies = _tallied_lines(spark, data_dir, line_inside(box), keep_inside=True)
+    counted = tallies.observe(left_out, F.expr("coalesce(sum(IF(good, 0, lines)), 0) AS faulty_lines"))
+    extract = counted.where("inside AND lines > 0").select(_parsed()).select("row.*")
     write_csv(extract, workspace.export_path)
     workspace.report("left_out", left_out.get)
     return read_csv_export(spark, workspace.export_path, extract.schema, multiline=False)
@@ -63,12 +57,17 @@ def csv_region_extract(
     """Store the good lines inside a box as typed Parquet. This is the fastest way through very large files.
 
     They are read once, and a line is validated and parsed only if its first two fields put it inside the box. Headers
-    drop out like any other line that is not a reading.
+    drop out like any other line that is not a reading. ``reports/left_out.json`` counts the lines inside the box that
+    do not fit the layout; files with another layout are for ``inferred_region_extracts``.
     """
-    lines, text = load(spark, data_dir, "signal_lines", numbered=False), F.col("line_text")
-    kept = lines.where(line_inside(box) & fits_layout(text, SCANNER_FILE))
-    typed = kept.select("file_name", parse_record(text, SCANNER_FILE).alias("row")).select("file_name", "row.*")
-    return Workspace(spark, out_dir).write("regional_rows", typed)
+    workspace, left_out = Workspace(spark, out_dir), Observation()
+    inside = load(spark, data_dir, "signal_lines", numbered=False).where(line_inside(box))
+    checked = inside.select("file_name", "line_text", fits_layout(F.col("line_text"), SCANNER_FILE).alias("good"))
+    counted = checked.observe(left_out, F.count_if(~F.col("good")).alias("faulty_lines_in_box"))
+    typed = counted.where("good").select("file_name", _parsed()).select("file_name", "row.*")
+    stored = workspace.write("regional_rows", typed)
+    workspace.report("left_out", left_out.get)
+    return stored
 
 
 def line_inside(box: Box, *, edges: bool = True) -> Column:
@@ -76,3 +75,29 @@ def line_inside(box: Box, *, edges: bool = True) -> Column:
     text = F.col("line_text")
     inside = box.contains(latitude=leading_number(text, 0), longitude=leading_number(text, 1), edges=edges)
     return may_start_between(text, box.south, box.north) & inside
+
+
+def _parsed() -> Column:
+    return parse_record(F.col("line_text"), SCANNER_FILE).alias("row")
+
+
+def _tallied_lines(spark: SparkSession, data_dir: str, inside: Column, *, keep_inside: bool) -> DataFrame:
+    """In one pass, rows that each stand for some ``lines`` after a header, ``good`` or not and ``inside`` or not.
+
+    With ``keep_inside`` each line inside has a row of its own, with its ``line_text``. Raw files are not numbered:
+    lines are counted by split, and the header is then taken off the count that holds the first of the first split.
+    """
+    lines = load(spark, data_dir, "signal_lines", numbered=False)
+    checked = lines.withColumn("good", fits_layout(F.col("line_text"), SCANNER_FILE))
+    checked = checked.withColumn("inside", F.col("good") & inside)
+    if "line_no" in lines.columns:
+        return checked.withColumn("lines", (F.col("line_no") > 1).cast("long"))
+    apart = [F.expr(f"IF(inside, {name}, NULL) AS {alias}") for name, alias in (("id", "kept"), ("line_text",) * 2)]
+    is_header = (F.col("split") == 0) & (F.col("first") == F.min("first").over(Window.partitionBy("uri", "split")))
+    return (
+        checked.withColumn("id", F.monotonically_increasing_id())
+        .groupBy("uri", "split", "good", "inside", *(apart if keep_inside else ()))
+        .agg(F.count("*").alias("lines"), F.min("id").alias("first"))
+        .withColumn("lines", F.col("lines") - is_header.cast("long"))
+        .withColumn("file_name", files.name_below(spark, locate(spark, data_dir, "signal_lines"), "uri"))
+    )

@@ -1,89 +1,133 @@
-"""CSV files: typed scans, stacking by column name, and numbered lines for strict validation."""
+"""CSV files: typed scans, stacking by column name, and numbered lines and records. All are read split by split."""
 
+from collections.abc import Collection
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
-from gridreach.functions.values import typed_value
-from gridreach.operators.columns import columns_as
-from gridreach.operators.combine import union_relaxed
-from gridreach.operators.csv_lines import header_names
+from gridreach.functions.csv_text import ENDS_INSIDE_QUOTES
+from gridreach.functions.text import text_array
+from gridreach.functions.values import matches, typed_value
+from gridreach.operators.columns import MissingColumnsError, named_from_data
+from gridreach.operators.csv_lines import LINE_KEY, all_column_names, fields_by_name, header_names, split_by_header
 from gridreach.operators.joins import broadcast_if_small
-from gridreach.schemas import Layout, ddl
+from gridreach.schemas import PROVENANCE, Layout, ddl
 from gridreach.session import checkpoint, set_default
 from gridreach.storage import files
 
 # Finds the CSV files anywhere under a folder, whatever the case of their suffix.
-CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
+CSV_NAMES = "*.[cC][sS][vV]"
+_CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": CSV_NAMES}
 # "NaN" and "Infinity" are always understood; this adds the spellings that Python writes.
 _DIALECT = {"header": "true", "escape": '"', "nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
+# Stands for the first line of a record that began in an earlier split.
+_EARLIER = 0
+_LINES_PER_FILE = 2**40
 
 
 def read_csv(
-    spark: SparkSession, path: str, layout: Layout | None = None, *, multiline: bool = False, streaming: bool = False
+    spark: SparkSession, path: str, layout: Layout, *, multiline: bool = False, streaming: bool = False
 ) -> DataFrame:
     """Scan a CSV file, or all those in a folder, which share one header. Adds ``source_file`` and ``delivered_at``.
 
-    A header that differs from the layout, or a value that does not parse, fails the job. Without a layout the types
-    are inferred, at the cost of a second pass. Files with line breaks inside values need ``multiline``, and then
-    cannot be split between tasks.
+    A header that differs from the layout, or a value that does not parse, fails the job. With ``multiline`` a file
+    cannot be split between tasks, so outside a stream use :func:`read_csv_by_name` for values with line breaks.
     """
     source = files.arriving(spark) if streaming else spark.read
-    reader = source.options(**CSV_FILES, **_DIALECT, mode="FAILFAST", multiLine=multiline, enforceSchema=False)
-    rows = reader.schema(ddl(layout)).csv(path) if layout else reader.csv(path, inferSchema=True)
-    return rows.withColumns(
-        {"source_file": _file_name(spark, path), "delivered_at": F.col("_metadata.file_modification_time")}
-    )
+    reader = source.options(**_CSV_FILES, **_DIALECT, mode="FAILFAST", multiLine=multiline, enforceSchema=False)
+    provenance = zip(PROVENANCE, (files.name_below(spark, path), F.col("_metadata.file_modification_time")))
+    return reader.schema(ddl(layout)).csv(path).withColumns(dict(provenance))
 
 
-def read_csv_by_name(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Stack the CSV files of a folder by column name, though their headers differ. Adds ``source_file``.
+def read_csv_by_name(
+    spark: SparkSession, path: str, layout: Layout, *, required: Collection[str] = (), order: str | None = None
+) -> DataFrame:
+    """Stack a CSV file, or those of a folder, by column name, though their headers differ. Adds ``source_file``.
 
-    One scan of such files would assign their columns by position, so there is one scan for each distinct header.
-    Names are put in lower case. The layout's columns are always there and are typed; any others are text.
+    Names are put in lower case. The layout's columns are always there and are typed; any others are text. A file that
+    lacks a ``required`` column is refused. Where a file lacks the column ``order``, that rises with the file's name
+    and the record's place in it. A record unlike its header in width, or a value not of its type, fails the job.
     """
-    first_splits = spark.read.options(**CSV_FILES).text(path).where("_metadata.file_block_start = 0")
-    paths_by_header = (
-        first_splits.select(_file_path().alias("path"), "value", F.monotonically_increasing_id().alias("id"))
-        .groupBy("path")
-        .agg(header_names(F.lower(F.min_by("value", "id"))).alias("header"))
-        .groupBy("header")
-        .agg(F.collect_list("path"))
-        .collect()
-    )
-    if not paths_by_header:
-        raise FileNotFoundError(f"There are no CSV files in {path}.")
+    records, first_lines = read_records(spark, path)
+    file_start = F.row_number().over(Window.orderBy("file_name")) * _LINES_PER_FILE
+    named = first_lines.select("file_name", header_names(F.lower("line_text")).alias("header"))
+    headers = checkpoint(named.withColumn("start", F.when(~F.array_contains("header", order or ""), file_start)))
+    _require(headers, required, path)
+
+    names = list(dict.fromkeys([*layout, *all_column_names(headers)]))
+    split = split_by_header(records, "line_text", headers, ["file_name"], names)
+    complete = F.when(F.col("complete"), True).otherwise(_refusal("is unlike its header"))
 
-    def scan(header: list[str], paths: list[str]) -> DataFrame:
-        reader = spark.read.options(**_DIALECT, mode="FAILFAST", multiLine=True)
-        rows = reader.csv(list(map(files.escape_glob, paths)), ddl(dict.fromkeys(header, "string")))
-        return rows.withColumn("source_file", _file_name(spark, path))
+    def typed(name: str, text: Column) -> Column:
+        if (kind := layout.get(name, "string")) == "string":
+            return text
+        refusal = F.when(text.isNotNull(), _refusal(f"has no {kind} as {name}"))
+        return F.coalesce(typed_value(text, kind), refusal, F.expr("start + line_no" if name == order else "NULL"))
 
-    stacked = union_relaxed([scan(*group) for group in sorted(paths_by_header)])
-    texts = zip(layout.items(), columns_as(stacked, dict.fromkeys(layout, "string")), strict=True)
-    return stacked.withColumns({name: typed_value(text, kind) for (name, kind), text in texts})
+    columns = {name: typed(name, text) for name, text in fields_by_name(names).items()}
+    return split.where(complete).select(*named_from_data(columns, PROVENANCE), F.col("file_name").alias("source_file"))
 
 
 def read_lines(spark: SparkSession, path: str, *, numbered: bool = True, streaming: bool = False) -> DataFrame:
     """The CSV files under ``path`` as a table of ``file_name``, ``line_no`` and ``line_text``.
 
-    Numbering costs a second pass. Without it, and in a stream, a line has the start of its ``split`` instead, from
-    which :func:`number_lines` can number each batch.
+    Numbering costs a second pass. Without it, and in a stream, a line has its file's ``uri`` and the start of its
+    ``split`` instead, from which :func:`number_lines` can number each batch.
+    """
+    split_lines = _split_lines(spark, path, streaming=streaming)
+    return number_lines(split_lines) if numbered and not streaming else split_lines
+
+
+def number_lines(split_lines: DataFrame) -> DataFrame:
+    """Number each file's lines from 1, without shuffling them or reading a large file in one task."""
+    return _numbered(split_lines)[0]
+
+
+def read_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The records after the headers of CSV files whose quoted values may hold line breaks, and the header lines.
+
+    A record has the number of its first line. The pass that counts each split's lines also notes the few that open or
+    close a quoted field. Whether a split starts inside one then follows from the splits before it, and only the records
+    that span lines are shuffled, to be stitched. Blank lines between records are left out.
     """
+    text = F.col("line_text")
+    opens, stays_open = matches(text, ENDS_INSIDE_QUOTES), matches(F.concat(F.lit('"'), text), ENDS_INSIDE_QUOTES)
+    turning = text.contains('"') & (opens | ~stays_open)
+    turn = F.when(turning, F.array("id", opens.cast("long"), stays_open.cast("long")))
+    lines, splits = _numbered(
+        _split_lines(spark, path, lineSep="\n"),
+        F.sort_array(F.collect_list(turn)).alias("turns"),
+        F.min_by(text, "id").alias("first_text"),
+    )
+    marked = lines.join(broadcast_if_small(checkpoint(_spanned_lines(splits))), LINE_KEY, "left")
+    stitched = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", text)))["line_text"], "\n")
+    spanning = marked.where("first_line IS NOT NULL").groupBy("file_name", "first_line").agg(stitched)
+    records = marked.where("first_line IS NULL").drop("first_line").union(spanning)
+
+    without_return = {"line_text": F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)}
+    first_lines = splits.where("split = 0").select("file_name", F.col("first_text").alias("line_text"))
+    after_header = records.withColumns(without_return).where("line_no > 1 AND line_text != ''")
+    return after_header, first_lines.withColumns(without_return)
+
+
+def _split_lines(spark: SparkSession, path: str, *, streaming: bool = False, **options: str) -> DataFrame:
     source = files.arriving(spark) if streaming else spark.read
-    split_lines = (
-        source.options(**CSV_FILES)
+    return (
+        source.options(**_CSV_FILES, **options)
         .text(path)
         .select(
-            _file_name(spark, path).alias("file_name"),
+            files.name_below(spark, path).alias("file_name"),
+            F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("split"),
             F.col("value").alias("line_text"),
         )
     )
-    return number_lines(split_lines) if numbered and not streaming else split_lines
 
 
-def number_lines(split_lines: DataFrame) -> DataFrame:
-    """Number each file's lines from 1, without shuffling them or reading a large file in one task.
+def _numbered(split_lines: DataFrame, *facts: Column) -> tuple[DataFrame, DataFrame]:
+    """The numbered lines, and a row for each split with its ``last_line``, that line's ``last_id``, and any ``facts``.
 
     A first pass counts the lines of every split. The second adds to each line's place in its split the lines of the
     splits before it. Should the two passes ever be split differently, the job fails instead of misnumbering.
@@ -95,25 +139,62 @@ def number_lines(split_lines: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("file_name").orderBy("split")
     splits = checkpoint(
         lines.groupBy("file_name", "split")
-        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), *facts)
         .withColumn("last_line", F.sum(F.expr("last_id - first_id + 1")).over(so_far))
     )
     line_no = F.when(F.expr("id BETWEEN first_id AND last_id"), F.expr("last_line - (last_id - id)")).otherwise(
         F.raise_error("The files or their splits changed while lines were numbered.")
     )
-    numbered = lines.join(broadcast_if_small(splits), ["file_name", "split"], "left")
-    return numbered.select("file_name", line_no.alias("line_no"), "line_text")
+    counts = splits.select("file_name", "split", "first_id", "last_id", "last_line")
+    numbered = lines.join(broadcast_if_small(counts), ["file_name", "split"], "left")
+    return numbered.select("file_name", line_no.alias("line_no"), "line_text"), splits
+
+
+def _spanned_lines(splits: DataFrame) -> DataFrame:
+    """Each line of a record that spans several, with the ``first_line`` of that record."""
+    turns = F.expr("transform(turns, turn -> array(last_line - (last_id - turn[0]), turn[1], turn[2]))")
+    left_open = (F.element_at(_spans(turns, F.lit(first).cast("long")), -1)[0] for first in (None, _EARLIER))
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    carried = f"""aggregate(earlier, bigint(NULL), (first, ends) ->
+                      CASE WHEN first IS NULL THEN ends[0] WHEN ends[1] = {_EARLIER} THEN first ELSE ends[1] END)"""
+    turning = splits.where(F.size("turns") > 0)
+    entries = (
+        turning.select("file_name", "split", F.array(*left_open).alias("ends"))
+        .withColumn("earlier", F.collect_list("ends").over(earlier))
+        .select("file_name", "split", F.expr(carried).alias("open_since"))
+    )
+    return (
+        turning.join(entries, ["file_name", "split"])
+        .select("file_name", F.explode(_spans(turns, F.col("open_since"))).alias("span"))
+        .selectExpr("file_name", "explode(sequence(span[0], span[1])) AS line_no", "span[0] AS first_line")
+    )
+
+
+@F.arrow_udf(ArrayType(ArrayType(LongType())))
+def _spans(turns: pa.Array, open_since: pa.Array) -> pa.Array:
+    """The first and last lines of the records that close in a split, and then the first line of any left open."""
 
+    def follow(lines: list[list[int]], first: int | None) -> list[tuple]:
+        closed = []
+        for line_no, opens, stays_open in lines:
+            if first is None:
+                first = line_no if opens else None
+            elif not stays_open:
+                closed.append((first, line_no))
+                first = None
+        return [*closed, (first, None)]
 
-def _file_path() -> Column:
-    """The path of a row's file. Spark gives it as a URI, in which a plus sign is not an escaped space."""
-    uri = F.col("_metadata.file_path")
-    return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
+    return pa.array(map(follow, turns.to_pylist(), open_since.to_pylist()), pa.list_(pa.list_(pa.int64())))
 
 
-def _file_name(spark: SparkSession, path: str) -> Column:
-    """A file's path below the folder ``path``, or its bare name if ``path`` is a file or a pattern."""
-    folder = files.qualified(spark, path).partition(":")[2] + "/"
-    start = F.instr(_file_path(), folder)
-    below_folder = F.substr(_file_path(), start + len(folder))
-    return F.when(start > 0, below_folder).otherwise(F.substring_index(_file_path(), "/", -1))
+def _refusal(fault: str) -> Column:
+    return F.raise_error(F.format_string("Line %s of %s %s.", "line_no", "file_name", F.lit(fault)))
+
+
+def _require(headers: DataFrame, required: Collection[str], path: str) -> None:
+    missing = F.array_except(text_array(required), F.coalesce("header", text_array([]))).alias("missing")
+    worst = headers.select("file_name", missing).orderBy(F.size("missing").desc(), "file_name").first()
+    if worst is None:
+        raise FileNotFoundError(f"There are no CSV files in {path}.")
+    if worst.missing:
+        raise MissingColumnsError(f"The file {worst.file_name} lacks the columns {worst.missing}.")

@@ -1,7 +1,7 @@
 """The named datasets that jobs read from a data folder.
 
 Each lies there as ``<name>.parquet``. Those that are delivered as CSV or zip files may instead be a folder ``<name>``
-of the files themselves, so every job runs on raw deliveries too.
+of the files themselves, or one file ``<name>.csv``, so every job runs on raw deliveries too.
 """
 
 from collections.abc import Callable
@@ -9,20 +9,33 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridreach.schemas import RELEASE_2024, RELEASE_2025, SCANNER_FILE, SUBSIDY_FILE
+from gridreach.schemas import RELEASE_2024, RELEASE_2025, SCANNER_FILE, SUBSIDY_FILE, Release
 from gridreach.session import tuned
 from gridreach.sources.archives import list_archives
 from gridreach.sources.csv_files import read_csv, read_csv_by_name, read_lines
 from gridreach.storage import files
 
+
+def read_release(release: Release, spark: SparkSession, path: str, *, streaming: bool = False) -> DataFrame:
+    """A release's files, by column name. Without ``row_no``, later files and later records count as corrections.
+
+    A stream gets its files in any order, so there they must have the release's layout, ``row_no`` included.
+    """
+    if streaming:
+        return read_csv(spark, path, release.layout, multiline=True, streaming=True)
+    required = [name for name in release.layout if name != "row_no"]
+    return read_csv_by_name(spark, path, release.layout, required=required, order="row_no")
+
+
 _RAW_READERS: dict[str, Callable[..., DataFrame]] = {
     "signal_readings": partial(read_csv, layout={**SCANNER_FILE, "rnum": "bigint"}),
     "signal_lines": read_lines,
+    "national_lines": read_lines,
     "signal_archives": list_archives,
     "coverage_lines": read_lines,
     "subsidy_premises": partial(read_csv_by_name, layout=SUBSIDY_FILE),
-    RELEASE_2024.dataset: partial(read_csv, layout=RELEASE_2024.layout, multiline=True),
-    RELEASE_2025.dataset: partial(read_csv, layout=RELEASE_2025.layout, multiline=True),
+    RELEASE_2024.dataset: partial(read_release, RELEASE_2024),
+    RELEASE_2025.dataset: partial(read_release, RELEASE_2025),
 }
 
 
@@ -31,11 +44,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def locate(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a dataset lies. One that is there in two forms is refused, since either might hold rows that count."""
+    raw_forms = [f"{data_dir}/{name}", f"{data_dir}/{name}.csv"] if name in _RAW_READERS else []
+    found = [path for path in (table_path(data_dir, name), *raw_forms) if files.exists(spark, path)]
+    if not found:
+        raise FileNotFoundError(f"The dataset {name} is not in {data_dir}.")
+    if len(found) > 1:
+        raise FileExistsError(f"The dataset {name} is both {' and '.join(found)}. Keep one of them in {data_dir}.")
+    return found[0]
+
+
 def load(spark: SparkSession, data_dir: str, name: str, **raw_options: bool) -> DataFrame:
-    """Read a dataset from its Parquet table or, failing that, from its folder of raw files with the given options."""
-    table, raw_folder = table_path(data_dir, name), f"{data_dir}/{name}"
-    if files.exists(spark, table):
-        return tuned(spark).read.parquet(table)
-    if name in _RAW_READERS and files.exists(spark, raw_folder):
-        return _RAW_READERS[name](tuned(spark), raw_folder, **raw_options)
-    raise FileNotFoundError(f"The dataset {name} is not in {data_dir}.")
+    """Read a dataset from its Parquet table, or from its raw files with the given options."""
+    path = locate(spark, data_dir, name)
+    if path == table_path(data_dir, name):
+        return tuned(spark).read.parquet(path)
+    return _RAW_READERS[name](tuned(spark), path, **raw_options)

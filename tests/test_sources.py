@@ -1,7 +1,9 @@
 """Reading raw deliveries. The files and the database settings are made up for the tests."""
 
+import csv
 import shutil
 from pathlib import Path
+from random import Random
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -9,12 +11,15 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from gridreach.jobs import JOBS
-from gridreach.schemas import RELEASE_2025, SCANNER_FILE, SUBSIDY_FILE
+from gridreach.operators.columns import MissingColumnsError
+from gridreach.operators.premises import current_rows
+from gridreach.schemas import RELEASE_2024, RELEASE_2025, SCANNER_FILE, SUBSIDY_FILE
 from gridreach.session import overridden
 from gridreach.sources.csv_files import read_csv, read_csv_by_name, read_lines
 from gridreach.sources.datasets import load
 from gridreach.sources.jdbc import JdbcTable
-from tests.support import assert_matches_definition, assert_same_rows, duck
+from tests import made_up
+from tests.support import assert_matches_definition, assert_same_rows, duck, plan_of, report
 
 
 @pytest.fixture(scope="module")
@@ -94,11 +99,6 @@ def test_lines_are_never_misnumbered_when_the_splits_change_between_the_passes(s
         numbered.collect()
 
 
-def test_types_are_inferred_without_a_layout(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("count,level,text\n1,-2.5,n.a.\n")
-    assert read_csv(spark, str(tmp_path)).dtypes[:3] == [("count", "int"), ("level", "double"), ("text", "string")]
-
-
 @pytest.mark.parametrize("text", ["b,a\n1,2\n", "a,b\n1,junk\n"], ids=["other header", "bad value"])
 def test_a_declared_scan_fails_on_a_file_that_does_not_fit(spark, tmp_path, text):
     (tmp_path / "a.csv").write_text(text)
@@ -114,6 +114,83 @@ def test_files_with_differing_headers_are_stacked_by_name(spark, tmp_path):
     assert_same_rows(stacked.select("uprn", "lot", "absent", "extra", "source_file"), expected)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_records_that_span_lines_and_splits_are_read_by_many_tasks(spark, tmp_path, line_end):
+    random = Random(1)
+    values = ["".join(random.choices('ab,"\n\r ', k=random.choice([1, 5, 20, 400]))) for _ in range(600)]
+    rows = [*zip(map(str, range(300)), values[:300], values[300:]), ("300", "no quotes\n" * 300, "end")]
+    with (tmp_path / "a.csv").open("w", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("id", "x", "y"), *rows[:100], (), *rows[100:]])
+        file.write('301,5" pipe,"two\nlines"')
+    with overridden(spark, "spark.sql.files.maxPartitionBytes", 1000):
+        stacked = read_csv_by_name(spark, str(tmp_path / "a.csv"), {})
+        assert stacked.rdd.getNumPartitions() > 50
+        assert_same_rows(stacked.drop("source_file"), [*rows, ("301", '5" pipe', "two\nlines")])
+
+
+@pytest.mark.parametrize(
+    ("record", "message"), [("1,2,3", "is unlike its header"), ('1,"open', "is unlike"), ("x,2", "has no bigint as a")]
+)
+def test_a_faulty_record_is_named_instead_of_being_dropped(spark, tmp_path, record, message):
+    (tmp_path / "f.csv").write_text(f"a,b\n1,2\n{record}\n1,2\n")
+    with pytest.raises(Exception, match=f"Line 3 of f.csv {message}"):
+        read_csv_by_name(spark, str(tmp_path), {"a": "bigint"}).collect()
+
+
+def test_releases_are_loaded_as_they_come(spark, awkward_dir, tmp_path):
+    tables, expected = duck(awkward_dir), {}
+    for release in (RELEASE_2024, RELEASE_2025):
+        columns = ", ".join(reversed(list(release.layout)[:-1]))
+        in_order = tables.sql(f"SELECT {columns}, 'kept' AS further FROM {release.dataset} ORDER BY row_no")
+        in_order.write_csv(str(tmp_path / f"{release.dataset}.csv"))
+        expected[release.label] = load(spark, awkward_dir, release.dataset).replace("", None)
+
+    loaded = JOBS["release_csv_load"](spark, str(tmp_path), str(tmp_path / "out"))
+    for label, rows in expected.items():
+        own_columns = ["final_coverage_date" if name.endswith("_date") else name for name in rows.columns[:-1]]
+        assert_same_rows(loaded.where(loaded.release == label).select(own_columns), rows.drop("row_no"))
+    assert report(tmp_path / "out", "loaded") == {label: rows.count() for label, rows in expected.items()}
+
+    from_file = load(spark, str(tmp_path), RELEASE_2024.dataset)
+    assert from_file.first().further == "kept"
+    assert_same_rows(*(current_rows(rows, "postcode").drop("row_no") for rows in (from_file, expected["2024-09"])))
+
+
+def test_a_release_file_without_a_needed_column_is_refused(spark, tmp_path):
+    (tmp_path / "premises_2024").mkdir()
+    (tmp_path / "premises_2024" / "whole.csv").write_text(",".join(RELEASE_2024.layout))
+    (tmp_path / "premises_2024" / "short.csv").write_text(",".join(RELEASE_2024.layout).replace("bduk_hubs,", ""))
+    with pytest.raises(MissingColumnsError, match=r"short.csv lacks the columns \['bduk_hubs'\]"):
+        JOBS["release_csv_load"](spark, str(tmp_path))
+
+
+def test_scanner_files_are_checked_in_one_scan_and_only_their_first_line_is_a_header(spark, tmp_path):
+    lines = [made_up.scanner_line(rnum=number) for number in range(200)]
+    (tmp_path / "signal_lines").mkdir()
+    for name, content in {"a.csv": [*lines, "", "faulty"], "b.csv": ["header"], "c.csv": ["header", lines[1]]}.items():
+        (tmp_path / "signal_lines" / name).write_text("\n".join(content))
+    with overridden(spark, "spark.sql.files.maxPartitionBytes", 2000):
+        counts = JOBS["declared_schema_box_count"](spark, str(tmp_path))
+        assert plan_of(counts).count("Scan") == 1
+        assert_same_rows(counts, [("a.csv", 199, 2, 199), ("b.csv", 0, 0, 0), ("c.csv", 1, 0, 1)])
+        extract = JOBS["wide_box_csv_extract"](spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_rows(extract.select("rnum"), zip([1, *range(1, 200)]))
+    assert report(tmp_path / "out", "left_out") == {"faulty_lines": 2}
+
+
+def test_a_regional_cut_says_how_many_lines_in_the_box_did_not_fit(spark, tmp_path):
+    (tmp_path / "signal_lines.csv").write_text(f"header\n{made_up.scanner_line()},extra\n")
+    assert JOBS["csv_region_extract"](spark, str(tmp_path), str(tmp_path / "out")).isEmpty()
+    assert report(tmp_path / "out", "left_out") == {"faulty_lines_in_box": 1}
+
+
+def test_raw_files_beside_a_table_are_not_silently_ignored(spark, tmp_path):
+    for name in ("signal_lines", "signal_lines.parquet"):
+        (tmp_path / name).mkdir()
+    with pytest.raises(FileExistsError, match="signal_lines is both"):
+        load(spark, str(tmp_path), "signal_lines")
+
+
 def test_a_missing_dataset_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="districts"):
         load(spark, str(tmp_path), "districts")
