@@ -1,6 +1,6 @@
 """Keeping the map layer current as deliveries arrive."""
 
-from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,52 +12,68 @@ from gridreach.plans.signal.placement import load_squares, measured_points
 from gridreach.regions import REGION, REGION_TILE, Box
 from gridreach.schemas import ddl, measure_columns
 from gridreach.session import checkpoint
-from gridreach.sources.datasets import load
-from gridreach.spatial.squares import CELL, square_lookup, with_cell
+from gridreach.sources.datasets import load, locate
+from gridreach.spatial.squares import within_squares
 from gridreach.storage.batches import BatchFolder, KeyedTable
+from gridreach.storage.intake import Intake
 from gridreach.storage.workspace import Workspace
 
 _MEASURES = measure_columns("rssi", "sinr")
 _MEDIANS = {"plan_no": "string", "readings": "bigint", "last_batch": "int", **dict.fromkeys(_MEASURES, "double")}
+# Counts are stored in blocks of 20 by 20 squares.
+_BLOCK = "concat(cell_x DIV 20, '_', cell_y DIV 20) AS block"
+_YEARS_PER_RUN = 10_000
 
 
 class StoredGrid:
     """Exact medians per square, fed in numbered batches.
 
-    Medians cannot be merged, so the readings are kept, and a square is worked out again when a batch touches it.
+    Medians cannot be merged, but counts of each value can. A batch stores its counts by block of squares, and reads
+    earlier ones only from the blocks that it touches.
     """
 
     def __init__(self, workspace: Workspace, squares: DataFrame) -> None:
-        self._lookup = square_lookup(checkpoint(squares.drop("ring")))
-        self._readings = BatchFolder(workspace.spark, workspace.path("square_readings"))
+        self._squares = checkpoint(squares.drop("ring"))
+        self._counts = BatchFolder(workspace.spark, workspace.path("square_counts"))
         self.medians = KeyedTable(workspace.spark, workspace.path("square_medians"), ddl(_MEDIANS), ["plan_no"])
 
-    def apply(self, batch: int, readings: DataFrame) -> None:
-        """Add a batch. Repeating one has no effect, and one that failed halfway is completed."""
-        if self.medians.has(batch):
+    def placed(self, readings: DataFrame) -> DataFrame:
+        """The readings that lie in a square, with its name and block, their valid measures and UTC year of delivery."""
+        points = measured_points(readings, _MEASURES, F.year(utc_date(F.col("delivered_at"))).alias("year"))
+        return within_squares(points, self._squares).selectExpr("plan_no", _BLOCK, "year", *_MEASURES)
+
+    def apply(self, batch: int, placed: DataFrame) -> None:
+        """Add a batch of placed readings. Repeating one has no effect, and one that failed halfway is completed."""
+        if not self.medians.accepts(batch):
             return
-        placed = with_cell(measured_points(readings, _MEASURES)).join(self._lookup, CELL).select("plan_no", *_MEASURES)
-        self._readings.append(batch, placed)
+        values = placed.select("plan_no", "block", "year", F.posexplode(F.array(*_MEASURES)).alias("measure", "value"))
+        counts = values.groupBy(*values.columns).count()
+        self._counts.append(batch, counts.hint("rebalance", "block"), partition_by="block")
 
-        stored = self._readings.read(placed.schema)
-        touched = checkpoint(stored.where(F.col("batch") == batch).select("plan_no").distinct())
-        history = join_lookup(stored, touched, ["plan_no"], "left_semi")
-        figures = [F.count("*").alias("readings"), F.max("batch").alias("last_batch")]
-        self.medians.upsert(batch, group_medians(history, ["plan_no"], _MEASURES, *figures))
+        stored = self._counts.read(counts.schema)
+        touched = checkpoint(stored.where(F.col("batch") == batch).select("plan_no", "block").distinct())
+        nearby = stored.where(F.col("block").isin(touched.agg(F.collect_set("block")).first()[0]))
+        history = join_lookup(nearby, touched.select("plan_no"), ["plan_no"], "left_semi")
+        figures = [F.sum("count").alias("readings"), F.max("year").alias("last_batch")]
+        by_measure = group_medians(history, ["plan_no", "measure"], ["value"], *figures, weight="count")
+        medians = (F.expr(f"max(IF(measure = {place}, value, NULL)) AS {name}") for place, name in enumerate(_MEASURES))
+        self.medians.upsert(batch, by_measure.groupBy("plan_no", "readings", "last_batch").agg(*medians))
 
 
 def incremental_grid_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, box: Box = REGION, tile: str = REGION_TILE
 ) -> DataFrame:
-    """Apply the readings to the stored grid medians, one batch per year of delivery, rewriting only touched squares.
+    """Apply the new readings to the stored grid medians, a batch per year of delivery, rewriting only touched squares.
 
-    A year that an earlier run applied is skipped, so run this on complete years.
+    Every run takes in what the table has gained since the last, whichever years that belongs to.
     """
-    readings = load(spark, data_dir, "signal_readings").where(box.contains())
-    grid = StoredGrid(Workspace(spark, out_dir), load_squares(spark, data_dir, tile))
-    years = sorted(readings.agg(F.collect_set(F.year(utc_date(F.col("delivered_at"))))).first()[0])
+    workspace, dataset = Workspace(spark, out_dir), (spark, data_dir, "signal_readings")
+    grid, intake = StoredGrid(workspace, load_squares(spark, data_dir, tile)), Intake(spark, workspace.path("readings"))
+    schema = intake.take(
+        locate(*dataset), partial(load, *dataset), lambda new: grid.placed(new.where(box.contains())), F.col("year")
+    )
     # Deliveries come at least once: the last is offered again, as it would be after a restart.
-    for year in [*years, *years[-1:]]:
-        start, end = (datetime(each, 1, 1, tzinfo=UTC) for each in (year, year + 1))
-        grid.apply(year, readings.where((F.col("delivered_at") >= start) & (F.col("delivered_at") < end)))
+    deliveries = intake.parts()
+    for run, year, path in [*deliveries, *deliveries[-1:]]:
+        grid.apply(run * _YEARS_PER_RUN + year, spark.read.schema(schema).parquet(path))
     return grid.medians.read()

@@ -1,50 +1,39 @@
 """Running a streaming job over whatever has arrived for it.
 
 A dataset that is a folder of raw files is followed as it is: each run takes in the files that have landed since the
-last. A stored Parquet table is history, and is backfilled through the same job in a few deliveries.
+last. The files of a Parquet table may also be rewritten, which a file stream would miss or double. So each run sets
+the table's new rows aside, and feeds them through the same job in a few deliveries.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridreach.session import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
-from gridreach.sources.datasets import load, table_path
-from gridreach.storage import files
+from gridreach.sources.datasets import load, locate, table_path
+from gridreach.storage.intake import Intake
 from gridreach.storage.workspace import Workspace
 
 # Turns a stream into a writer that is ready to start. Give that your own trigger to run a job continuously.
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
-BACKFILL_DELIVERIES = 3
+DELIVERIES_PER_RUN = 3
 
 
 def follow(data_dir: str, dataset: str, job: StreamJob, workspace: Workspace, columns: Sequence[str] = ("*",)) -> None:
-    """Bring a job up to date with the given columns of a dataset."""
+    """Bring a job up to date with the given columns of a dataset. A run that was interrupted goes on where it was."""
     spark = workspace.spark
-    if files.exists(spark, table_path(data_dir, dataset)):
-        backfill(load(spark, data_dir, dataset).select(*columns), job, workspace)
-    else:
+    if (path := locate(spark, data_dir, dataset)) != table_path(data_dir, dataset):
         catch_up(job(load(spark, data_dir, dataset, streaming=True).select(*columns)), workspace)
-
-
-def backfill(table: DataFrame, job: StreamJob, workspace: Workspace, deliveries: int = BACKFILL_DELIVERIES) -> None:
-    """Feed a table's rows, unchanged, through the workspace's ``landing`` folder, restarting the job for each delivery.
-
-    A backfill that was interrupted goes on where it stopped, and a finished one is not repeated.
-    """
-    spark, waiting, landing = workspace.spark, workspace.path("waiting"), workspace.path("landing")
-    if not files.exists(spark, waiting):
-        dealt = table.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-        workspace.write("waiting", dealt, partition_by=["delivery"])
-    files.make_folder(spark, landing)
-    writer = job(files.arriving(spark).schema(table.schema).parquet(landing))
-
-    due = [name for name in files.children(spark, waiting) if name.startswith("delivery=")]
-    for name in due:
-        files.move(spark, f"{waiting}/{name}", f"{landing}/{name}")
+        return
+    intake, delivery = Intake(spark, workspace.path("deliveries")), F.monotonically_increasing_id() % DELIVERIES_PER_RUN
+    schema = intake.take(path, partial(load, spark, data_dir, dataset), lambda new: new.select(*columns), delivery)
+    writer, due = job(intake.stream(schema)), intake.parts()
+    for _, _, part_path in due:
+        intake.land(part_path)
         catch_up(writer, workspace)
     if not due:
         catch_up(writer, workspace)

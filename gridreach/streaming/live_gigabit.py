@@ -1,6 +1,7 @@
 """Per-postcode gigabit figures that stay current while release files and corrections arrive in any order."""
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +33,11 @@ class PostcodeGigabit:
     never recounted, however many premises it has.
     """
 
-    def __init__(self, workspace: Workspace) -> None:
+    def __init__(self, workspace: Workspace, buckets: int = 8) -> None:
+        table = partial(KeyedTable, workspace.spark, buckets=buckets)
         postcodes = ddl({"postcode": "string", **dict.fromkeys(_COUNTS, "bigint")})
-        self._premises = KeyedTable(workspace.spark, workspace.path("current_premises"), ddl(_PREMISES), ["uprn"])
-        self._postcodes = KeyedTable(workspace.spark, workspace.path("postcode_counts"), postcodes, ["postcode"])
+        self._premises = table(workspace.path("current_premises"), ddl(_PREMISES), ["uprn"])
+        self._postcodes = table(workspace.path("postcode_counts"), postcodes, ["postcode"])
 
     def writer(self, release_rows: DataFrame) -> DataStreamWriter:
         """The job over a stream of release rows."""
@@ -43,7 +45,7 @@ class PostcodeGigabit:
 
     def apply(self, release_rows: DataFrame, batch: int) -> None:
         """Take in one batch. It is compared with the tables as they stood before it, so it can safely be repeated."""
-        arrived = current_rows(release_rows, *_FACTS)
+        arrived = checkpoint(current_rows(release_rows, *_FACTS))
         stored = self._premises.read(before=batch, keys_in=arrived).selectExpr("uprn", "struct(*) AS old")
         compared = arrived.selectExpr("uprn", "struct(*) AS new").join(stored, "uprn", "left")
         changes = checkpoint(compared.where("old IS NULL OR new.row_no > old.row_no"))
@@ -70,13 +72,16 @@ class PostcodeGigabit:
         return self._postcodes.read().withColumn("current_gigabit_prop", share).drop("flags_known")
 
 
-def stream_postcode_gigabit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_postcode_gigabit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, buckets: int = 8
+) -> DataFrame:
     """Keep per-postcode gigabit figures current as the files of the 2025 release and their corrections arrive.
 
     Each premises counts by its latest row, so a correction can move it to another postcode. A postcode left without
-    premises disappears.
+    premises disappears. A batch reads only those of the tables' ``buckets`` that it touches; keep their number the same
+    for an output folder.
     """
     workspace = Workspace(spark, out_dir)
-    job = PostcodeGigabit(workspace)
+    job = PostcodeGigabit(workspace, buckets)
     follow(data_dir, RELEASE_2025.dataset, job.writer, workspace, list(_PREMISES))
     return job.table()
