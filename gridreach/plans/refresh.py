@@ -19,7 +19,7 @@ from gridreach.plans.broadband.subsidy import subsidy_postcode_export
 from gridreach.plans.signal.grid_layer import grid_median_signal
 from gridreach.schemas import COORDINATES, RELEASE_2024, RELEASE_2025, SUBSIDY_FILE, measure_columns
 from gridreach.sinks.csv_export import read_csv_export
-from gridreach.sinks.flatgeobuf import read_flatgeobuf
+from gridreach.sinks.geojson import read_geojson
 from gridreach.sources.datasets import load
 from gridreach.storage import files
 from gridreach.storage.workspace import Workspace
@@ -50,7 +50,7 @@ PUBLICATIONS = (
         grid_median_signal,
         {"signal_readings": (*COORDINATES, *measure_columns("rssi", "sinr")), "grid_1km": ("plan_no", "shape")},
         "plan_no",
-        lambda spark, path: read_flatgeobuf(spark, path, StructType().add("plan_no", "string")),
+        lambda spark, path: read_geojson(spark, path, StructType().add("plan_no", "string")),
     ),
     Publication(postcode_gigabit_2024, {RELEASE_2024.dataset: RELEASE_2024.layout, **_POINTS}, "postcode"),
     Publication(postcode_gigabit_2025, {RELEASE_2025.dataset: RELEASE_2025.layout, **_POINTS}, "postcode"),

@@ -14,7 +14,6 @@ from gridreach.plans.signal.placement import (
 )
 from gridreach.regions import REGION, REGION_TILE, Box
 from gridreach.schemas import COORDINATES, measure_column
-from gridreach.sinks.flatgeobuf import read_flatgeobuf, write_flatgeobuf
 from gridreach.sinks.geojson import read_geojson, write_geojson
 from gridreach.sources.datasets import load
 from gridreach.spatial.national_grid import to_national_grid
@@ -30,7 +29,7 @@ _CORNERS = ("sw", "se", "ne", "nw")
 def grid_median_signal(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, box: Box = REGION, tile: str = REGION_TILE
 ) -> DataFrame:
-    """Build the map layer of a region from stored tables, name it as a view and export it as FlatGeobuf.
+    """Build the map layer of a region from stored tables, name it as a view and export it as GeoJSON.
 
     One row per square of the tile with a reading inside the box: the exact median of every rssi and sinr column, and
     the square's bounds in metres. A reading exactly on a grid line belongs to no square.
@@ -45,19 +44,10 @@ def grid_median_signal(
     measures = columns_matching(stored, LAYER_MEASURES)
     layer = median_layer(stored.select("easting", "northing", *valid_measures(stored, measures)), squares)
     layer.createOrReplaceTempView(LAYER)
-    write_flatgeobuf(layer, workspace.export_path, LAYER)
+    write_geojson(layer, workspace.export_path)
     return layer
 
 
-def grid_flatgeobuf_export(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, box: Box = REGION, tile: str = REGION_TILE
-) -> DataFrame:
-    """Export the map layer as FlatGeobuf polygons in EPSG:27700, for desktop GIS. Returns the export, read back."""
-    path, layer = Workspace(spark, out_dir).export_path, _regional_layer(spark, data_dir, box, tile)
-    write_flatgeobuf(layer, path, LAYER)
-    return read_flatgeobuf(spark, path, layer.schema)
-
-
 def grid_geojson_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, box: Box = REGION, tile: str = REGION_TILE
 ) -> DataFrame:

@@ -9,11 +9,13 @@ from gridreach.spatial.national_grid import to_wgs84
 from gridreach.spatial.squares import BOUNDS, RING_CORNERS
 from gridreach.storage import files
 
+_CRS = "struct('name' AS type, struct('urn:ogc:def:crs:OGC:1.3:CRS84' AS name) AS properties) AS crs"
+
 
 def write_geojson(squares: DataFrame, path: str) -> None:
     """Publish one Feature per line for rows with national grid bounds. The other columns become its properties.
 
-    GeoJSON is in WGS84, longitude first, so the corners are reprojected.
+    GeoJSON is in WGS84, longitude first, so the corners are reprojected. Each feature names that system.
     """
     properties = F.struct(*(quoted(name) for name in squares.columns if name not in BOUNDS)).alias("properties")
     stacked = ", ".join(f"{place}, {x}, {y}" for place, (x, y) in enumerate(RING_CORNERS))
@@ -24,11 +26,12 @@ def write_geojson(squares: DataFrame, path: str) -> None:
         f"array(max(IF(corner = {place}, longitude, NULL)), max(IF(corner = {place}, latitude, NULL)))"
         for place in range(len(RING_CORNERS))
     )
+    feature = F.expr(f"struct('Feature' AS type, {_CRS}, properties, geometry)")
     features = (
         to_wgs84(corners)
         .groupBy(*BOUNDS, "properties")
         .agg(F.expr(f"struct('Polygon' AS type, array(array({ring})) AS coordinates) AS geometry"))
-        .select(F.to_json(F.expr("struct('Feature' AS type, properties, geometry)"), {"ignoreNullFields": "false"}))
+        .select(F.to_json(feature, {"ignoreNullFields": "false"}))
     )
     with files.publishing(squares.sparkSession, path) as staging:
         features.write.text(staging)

@@ -2,19 +2,22 @@
 
 import shutil
 from dataclasses import replace
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from gridreach.jobs import JOBS
-from gridreach.operators.columns import MissingColumnsError, exact_name
+from gridreach.operators.columns import MissingColumnsError, columns_as, exact_name
 from gridreach.plans import refresh
 from gridreach.plans.broadband.subsidy import STATUS_VIEW
 from gridreach.plans.signal.grid_refresh import StoredGrid
 from gridreach.plans.signal.placement import load_squares
 from gridreach.sinks.csv_export import read_csv_export
-from gridreach.sinks.flatgeobuf import read_flatgeobuf
+from gridreach.sinks.geojson import read_geojson
 from gridreach.sources.datasets import load
+from gridreach.spatial.squares import BOUNDS
 from gridreach.storage.catalog import TableExistsError
 from tests import made_up
 from tests.support import assert_matches_definition, assert_same_rows, files_under, frame, report, write_dataset
@@ -42,10 +45,17 @@ def run(spark, awkward_dir, workspace):
 def test_a_published_csv_reads_back_as_the_result(spark, run, workspace, name, tables):
     dataset = run(name)
     assert not dataset.isEmpty()
-    assert_same_rows(read_csv_export(spark, workspace.export_path, dataset.schema), dataset)
+    export = read_csv_export(spark, workspace.export_path)
+    assert_same_rows(export.select(columns_as(dataset, dict(dataset.dtypes))), dataset)
     assert workspace.database.table_names() == tables
 
 
+def test_the_coverage_export_also_has_the_files_further_columns(spark, run, workspace):
+    dataset = run("fixed_coverage_export")
+    further = set(read_csv_export(spark, workspace.export_path).columns) - set(dataset.columns)
+    assert further == {"Postcode_2", "extra.column", "line_no_2"}
+
+
 def test_a_later_release_replaces_the_export_of_an_earlier_one(spark, awkward_dir, run, workspace, out):
     run("postcode_gigabit_2024")
     dataset = run("postcode_gigabit_2025")
@@ -66,7 +76,8 @@ def test_the_grid_layer_is_stored_named_and_exported(spark, run, workspace, out)
     layer = run("grid_median_signal")
     assert files_under(out / "tables" / "squares_st") == squares
     assert {"easting", "northing", "nr_mode_top1_vf"} <= set(workspace.database.table("regional_readings").columns)
-    assert_same_rows(read_flatgeobuf(spark, workspace.export_path, layer.schema), spark.table("grid_median_signal"))
+    exported = read_geojson(spark, workspace.export_path, layer.drop(*BOUNDS).schema).drop("geometry_type", "ring")
+    assert_same_rows(exported, spark.table("grid_median_signal").drop(*BOUNDS))
 
 
 def test_the_point_table_keeps_all_columns_and_is_not_overwritten(spark, awkward_dir, run, workspace):
@@ -139,16 +150,19 @@ def test_a_second_run_into_the_same_folder_gives_the_same_result(awkward_dir, ru
     assert_matches_definition(run(name), name, awkward_dir)
 
 
-def test_a_delivery_rewrites_only_the_squares_that_it_touches(spark, sample_dir, workspace, out):
-    def delivery(*levels):
+def test_a_delivery_reads_and_rewrites_only_what_it_touches(spark, sample_dir, workspace, out):
+    def delivery(year, *levels):
         rows = [{"latitude": latitude, "longitude": -2.5879, "rssi_top1_3uk": rssi} for latitude, rssi in levels]
-        return frame(spark, made_up.READINGS, rows)
+        return grid.placed(frame(spark, made_up.READINGS, rows).withColumn("delivered_at", F.lit(datetime(year, 6, 1))))
 
     grid = StoredGrid(workspace, load_squares(spark, sample_dir, "ST"))
-    grid.apply(1, delivery((51.4545, -60.0), (51.4635, -90.0)))
-    grid.apply(2, delivery((51.4545, -70.0), (51.4545, -71.0)))
+    grid.apply(1, delivery(2021, (51.4545, -60.0), (51.4635, -90.0), (51.6545, -80.0)))
+    # The far square's counts are deliberately corrupted, so reading them would fail the next batch.
+    (far_counts,) = (out / "square_counts/batch=1/block=17_9").glob("*.parquet")
+    far_counts.write_text("made-up damage")
+    grid.apply(2, delivery(2022, (51.4545, -70.0), (51.4545, -71.0)))
     stored = grid.medians.read().select("plan_no", "readings", "last_batch", "rssi_top1_3uk")
-    assert_same_rows(stored, [("ST5972", 3, 2, -70.0), ("ST5974", 1, 1, -90.0)])
+    assert_same_rows(stored, [("ST5972", 3, 2022, -70.0), ("ST5974", 1, 2021, -90.0), ("ST5995", 1, 2021, -80.0)])
     assert pq.read_table(out / "square_medians/changes/batch=2")["plan_no"].to_pylist() == ["ST5972"]
 
 

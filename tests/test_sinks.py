@@ -3,27 +3,14 @@
 import csv
 import json
 import math
-import struct
 from datetime import date
-from pathlib import Path
-
-import pytest
-from pyspark.sql import functions as F
 
 from gridreach.definitions import sql_definition
-from gridreach.plans.signal.grid_layer import grid_geojson_export
+from gridreach.plans.signal.grid_layer import grid_geojson_export, grid_median_signal
 from gridreach.sinks.csv_export import read_csv_export, write_csv
-from gridreach.sinks.flatgeobuf import read_flatgeobuf, write_flatgeobuf
 from gridreach.spatial.national_grid import to_national_grid
 from tests.support import assert_same_rows, duck, frame
 
-SQUARES = "name string, level double, count bigint, weak boolean, xmin double, ymin double, xmax double, ymax double"
-SQUARE_ROWS = [
-    ("ST9999", -70.25, 2**40, True, 399_000.0, 199_000.0, 400_000.0, 200_000.0),
-    ("é", None, None, False, 300_000.0, 100_000.0, 301_000.0, 101_000.0),
-    ("SU0099", 0.0, 0, None, 400_000.0, 199_000.0, 401_000.0, 200_000.0),
-]
-
 
 def test_csv_keeps_every_awkward_value(spark, tmp_path):
     texts = ["a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "lone\rreturn", " padded ", "\\", '\\"', "#", "é", "", None]
@@ -61,38 +48,18 @@ def test_geojson_features_carry_the_layer_and_the_corners_of_its_squares(spark,
         assert len(ring) == 5 and ring[0] == ring[-1]
 
 
-@pytest.mark.parametrize("rows", [SQUARE_ROWS, []], ids=["two tiles", "empty"])
-def test_flatgeobuf_reads_back(spark, tmp_path, rows):
-    squares = frame(spark, SQUARES, rows)
-    assert write_flatgeobuf(squares, str(tmp_path / "layer"), "levels") == len(rows)
-    assert_same_rows(read_flatgeobuf(spark, str(tmp_path / "layer"), squares.schema), rows)
-
-
-def test_flatgeobuf_is_readable_by_the_flatbuffers_runtime(spark, tmp_path):
-    flatbuffers = pytest.importorskip("flatbuffers")
-    types = flatbuffers.number_types
-    write_flatgeobuf(frame(spark, SQUARES, SQUARE_ROWS), str(tmp_path / "layer"), "levels")
-    data = Path(tmp_path, "layer", "levels_e4_n1.fgb").read_bytes()
-
-    def table_at(pointer):
-        return flatbuffers.Table(data, pointer + struct.unpack_from("<I", data, pointer)[0])
-
-    def field(table, number):
-        return table.Pos + table.Offset(4 + 2 * number)
-
-    header = table_at(12)
-    assert data[:8] == b"fgb\x03fgb\x00"
-    assert header.String(field(header, 0)) == b"levels"
-    assert header.Get(types.Uint8Flags, field(header, 2)) == 3
-    assert header.Get(types.Uint64Flags, field(header, 8)) == 1
-    crs = table_at(field(header, 10))
-    assert (crs.String(field(crs, 0)), crs.Get(types.Int32Flags, field(crs, 1))) == (b"EPSG", 27700)
-
-    geometry = table_at(field(table_at(16 + struct.unpack_from("<I", data, 8)[0]), 0))
-    ring = geometry.GetVectorAsNumpy(types.Float64Flags, geometry.Offset(6)) / 1000
-    assert ring.tolist() == [400, 199, 401, 199, 401, 200, 400, 200, 400, 199]
-
-
-def test_flatgeobuf_refuses_columns_that_it_cannot_hold(spark, tmp_path):
-    with pytest.raises(TypeError, match="names"):
-        write_flatgeobuf(frame(spark, SQUARES, []).withColumn("names", F.array("name")), str(tmp_path / "layer"), "x")
+def test_the_map_layers_export_has_each_squares_polygon_and_names_its_coordinate_system(spark, awkward_dir, tmp_path):
+    layer = grid_median_signal(spark, awkward_dir, str(tmp_path))
+    lines = [line for part in (tmp_path / "export").glob("part-*") for line in part.read_text().splitlines()]
+    features = list(map(json.loads, lines))
+    assert {feature["crs"]["properties"]["name"] for feature in features} == {"urn:ogc:def:crs:OGC:1.3:CRS84"}
+
+    vertices = [
+        (feature["properties"]["plan_no"], place, *vertex)
+        for feature in features
+        for place, vertex in enumerate(feature["geometry"]["coordinates"][0])
+    ]
+    projected = to_national_grid(frame(spark, "plan_no string, place int, longitude double, latitude double", vertices))
+    ring = enumerate([(0, 0), (1000, 0), (1000, 1000), (0, 1000), (0, 0)])
+    expected = [(row.plan_no, place, row.xmin + x, row.ymin + y) for place, (x, y) in ring for row in layer.collect()]
+    assert_same_rows(projected.selectExpr("plan_no", "place", "round(easting, 1)", "round(northing, 1)"), expected)
