@@ -55,19 +55,20 @@ def estimate_rsrp(readings: DataFrame, folds: int = FOLDS) -> tuple[DataFrame, d
         lambda operator: {"place": F.lit(OPERATORS.index(operator)), **operator_columns(operator, _MEASURES)},
     ).where(F.col("rssi").between(*RSSI_RANGE))
 
-    fold, sums = _fold_sums(rows.where(_PLAUSIBLE.format("rsrp")), folds)
+    fold, sums, all_sums = _fold_sums(rows.where("rsrp IS NOT NULL"), folds)
     weights = np.array([_fit_without(sums, held_out) for held_out in range(folds)])
     own_weights = F.lit(weights.reshape(-1, len(_FEATURES)).tolist())[fold * len(OPERATORS) + F.col("place")]
     prediction = " + ".join(f"weights[{place}] * {feature}" for place, feature in enumerate(_FEATURES))
     estimates = rows.withColumn("weights", own_weights).selectExpr(
         *READING_KEY, "operator", "rsrp", f"{prediction} AS predicted_rsrp"
     )
-    return estimates, {each: _error(sums[:, place], weights[:, place]) for place, each in enumerate(OPERATORS)}
+    return estimates, {each: _error(all_sums[:, place], weights[:, place]) for place, each in enumerate(OPERATORS)}
 
 
-def _fold_sums(labelled: DataFrame, folds: int) -> tuple[Column, np.ndarray]:
+def _fold_sums(labelled: DataFrame, folds: int) -> tuple[Column, np.ndarray, np.ndarray]:
     """The fold of a row, and per fold and operator the sums of products of the features and the label.
 
+    The first sums are over plausible labels, to learn from, and the second over all, to measure the error.
     If several files all land in one fold, nothing would be left to learn from, so they are dealt again.
     """
     terms = [*_FEATURES, "rsrp"]
@@ -76,16 +77,17 @@ def _fold_sums(labelled: DataFrame, folds: int) -> tuple[Column, np.ndarray]:
         fold = F.pmod(F.xxhash64("source_file", F.lit(deal)), F.lit(folds))
         groups = (
             labelled.withColumn("file", F.xxhash64("source_file"))
-            .groupBy(fold.alias("fold"), "place")
+            .groupBy(fold.alias("fold"), "place", F.expr(f"int({_PLAUSIBLE.format('rsrp')}) AS plausible"))
             .agg(F.expr(f"array({products}) AS sums"), F.expr("array(min(file), max(file)) AS files"))
             .collect()
         )
         if len({group.fold for group in groups}) > 1 or len({file for group in groups for file in group.files}) <= 1:
             break
-    sums, (upper, lower) = np.zeros((folds, len(OPERATORS), len(terms), len(terms))), np.triu_indices(len(terms))
+    sums, (upper, lower) = np.zeros((2, folds, len(OPERATORS), len(terms), len(terms))), np.triu_indices(len(terms))
     for group in groups:
-        sums[group.fold, group.place, upper, lower] = sums[group.fold, group.place, lower, upper] = group.sums
-    return fold, sums
+        own = sums[group.plausible, group.fold, group.place]
+        own[upper, lower] = own[lower, upper] = group.sums
+    return fold, sums[1], sums.sum(axis=0)
 
 
 def _fit_without(sums: np.ndarray, held_out: int) -> list[np.ndarray]:
