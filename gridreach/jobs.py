@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from gridreach.models import masts, rsrp, segments, upgrades
-from gridreach.plans import inventory, refresh
+from gridreach.plans import inventory, refresh, timing
 from gridreach.plans.broadband import fixed_coverage, gigabit, lookups, releases, rollout, subsidy
-from gridreach.plans.ingest import archives, cleaning, drift, extracts, point_tables, profiles, scanner_files
+from gridreach.plans.ingest import archives, cleaning, drift, extracts, national, point_tables, profiles, scanner_files
 from gridreach.plans.signal import drives, grid_analysis, grid_layer, grid_refresh, placement, places, samples, trends
 from gridreach.streaming import ingest, live_gigabit, monitors
 
@@ -22,6 +22,7 @@ _ALL = (
     cleaning.operator_readings_long,
     drift.schema_drift_report,
     drift.combine_drifting_members,
+    drift.parquet_folder_combine,
     extracts.latitude_band_extract,
     extracts.source_file_extents,
     extracts.authority_box_split,
@@ -37,6 +38,8 @@ _ALL = (
     scanner_files.declared_schema_rejects,
     scanner_files.wide_box_csv_extract,
     scanner_files.csv_region_extract,
+    national.inferred_region_extracts,
+    national.national_tile_store,
     drives.cell_handovers,
     drives.no_signal_stretches,
     drives.drive_summaries,
@@ -46,7 +49,6 @@ _ALL = (
     grid_analysis.weak_signal_patches,
     grid_analysis.fill_undriven_squares,
     grid_layer.grid_median_signal,
-    grid_layer.grid_flatgeobuf_export,
     grid_layer.grid_geojson_export,
     grid_layer.dual_operator_squares,
     grid_refresh.incremental_grid_refresh,
@@ -57,6 +59,7 @@ _ALL = (
     places.district_signal_percentiles,
     places.nearest_postcode_signal,
     places.postcode_signal_and_gigabit,
+    places.survey_blind_spots,
     samples.sample_one_percent,
     samples.sample_per_square,
     trends.monthly_operator_trend,
@@ -74,6 +77,7 @@ _ALL = (
     lookups.authority_postcode_lookup,
     lookups.authority_postcode_areas,
     lookups.lookup_disagreements,
+    releases.release_csv_load,
     releases.premises_release_upsert,
     releases.release_changes,
     releases.status_transitions,
@@ -85,6 +89,7 @@ _ALL = (
     subsidy.top_white_postcodes,
     inventory.catalog_inventory,
     refresh.refresh_all_exports,
+    timing.timed_job_plan,
     live_gigabit.stream_postcode_gigabit,
     ingest.stream_region_ingest,
     ingest.stream_dedup_readings,

@@ -1,16 +1,16 @@
 """Measured signal by district and by postcode."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridreach.functions.aggregates import flag_percentage
+from gridreach.functions.aggregates import flag_percentage, percentage
 from gridreach.functions.wkb import read_rings
 from gridreach.operators.joins import join_lookup
 from gridreach.operators.premises import current_rows
 from gridreach.operators.quantiles import group_medians, group_quantiles
-from gridreach.operators.readings import per_operator, valid_measures
-from gridreach.plans.signal.placement import RSRP, load_squares, square_levels, with_shape_position
-from gridreach.schemas import COORDINATES, GOOD_RSRP, measure_column, measure_columns
+from gridreach.operators.readings import per_operator, reading_month, valid_measures
+from gridreach.plans.signal.placement import RSRP, load_squares, measured_points, square_levels, with_shape_position
+from gridreach.schemas import COORDINATES, GOOD_RSRP, READING_KEY, measure_column, measure_columns
 from gridreach.session import checkpoint
 from gridreach.sources.datasets import load
 from gridreach.spatial.nearest import nearest_site
@@ -74,3 +74,25 @@ def postcode_signal_and_gigabit(spark: SparkSession, data_dir: str, *, low_gigab
         .select("postcode", "premises", "gigabit_pct", "plan_no", "best_rsrp", "operators_good")
         .withColumn("underserved", F.when(slow.isNotNull() & weak.isNotNull(), slow & weak))
     )
+
+
+def survey_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the inhabited squares about which the map says nothing, or nothing recent, to show where to drive next.
+
+    Squares without a dated reading come first, then those driven longest ago, and among equals those with the most
+    premises. ``cumulative_pct`` is the share of all placed premises that driving down to that ``priority`` would cover.
+    """
+    squares = checkpoint(load_squares(spark, data_dir).drop("ring"))
+    postcodes = within_squares(with_shape_position(load(spark, data_dir, "postcode_points")), squares)
+    by_postcode = current_rows(load(spark, data_dir, "premises_2025"), "postcode").groupBy("postcode").count()
+    inhabited = postcodes.join(by_postcode, "postcode").groupBy("plan_no").agg(F.sum("count").alias("premises"))
+
+    points = measured_points(load(spark, data_dir, "signal_readings"), [], *READING_KEY, reading_month().alias("month"))
+    driven = within_squares(points, squares).groupBy("plan_no").agg(
+        F.count_distinct(*READING_KEY).alias("readings"), F.max("month").alias("last_month")
+    )
+    # These windows hold one row per square of the grid.
+    in_turn = Window.orderBy(F.asc_nulls_first("last_month"), F.desc("premises"), "plan_no")
+    covered = percentage(F.sum("premises").over(in_turn), F.sum("premises").over(Window.partitionBy()))
+    ranks = {"priority": F.row_number().over(in_turn), "cumulative_pct": covered}
+    return inhabited.join(driven, "plan_no", "left").fillna(0, "readings").withColumns(ranks)
