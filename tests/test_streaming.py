@@ -34,8 +34,8 @@ def deliver(spark, workspace, tmp_path):
 def test_a_crash_between_write_and_commit_loses_and_doubles_nothing(spark, awkward_dir, workspace, monkeypatch, name):
     append = BatchFolder.append
 
-    def crash_in_second_batch(folder, batch, rows):
-        append(folder, batch, rows)
+    def crash_in_second_batch(folder, batch, rows, **options):
+        append(folder, batch, rows, **options)
         if batch == 1:
             raise OSError("made-up crash")
 
