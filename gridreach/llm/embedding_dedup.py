@@ -1,8 +1,8 @@
 """Near-duplicate embeddings by multiprobe cross-polytope hashing (Andoni et al., 2015).
 
 A hash rotates a vector pseudo-randomly and names the signed axis nearest to it; a table's bucket joins several such
-hashes. Every vector lies in one bucket per table, and also probes the buckets that it missed most narrowly. Vectors that
-meet are compared exactly. Equal vectors are hashed once, and only those that meet another travel to the comparison.
+hashes. Every vector lies in one bucket per table, and also probes the buckets that it missed most narrowly. Vectors
+that meet are compared exactly. Equal vectors are hashed once, and only those that meet another are moved.
 """
 
 from collections.abc import Iterator

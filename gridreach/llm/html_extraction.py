@@ -20,13 +20,13 @@ from gridreach.operators.ranking import top_per_group
 from gridreach.session import checkpoint, tuned
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:]+)"
-_VOTES = pa.schema({"host": pa.string(), "path": pa.int64(), "pages": pa.int64(), "votes": pa.int64()})
+_VOTES = pa.struct({"host": pa.string(), "path": pa.int64(), "pages": pa.int64(), "votes": pa.int64()})
 
 
 def extract_main_text(pages: DataFrame, min_votes: int = 2, layouts_per_host: int = 32) -> DataFrame:
     """Add ``text``: the article in each page's ``html``, without menus, adverts, forms, comments and other furniture.
 
-    Character references are decoded, white space within a block becomes one space, and the blocks are joined by an empty
+    Character references are decoded, white space within a block becomes one space, and blocks are joined by an empty
     line. A path wins if it has ``min_votes`` and is the best on most of the host's pages that have it. A page is cut at
     the most voted of the first ``layouts_per_host`` winners that it has, and failing that at its own best container.
     The same goes for a page whose ``url`` is null or names no host.
@@ -89,5 +89,4 @@ def _count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if (best := _best(containers)).score > 0:
                 pages.update({(host, container.path) for container in containers if container.parent})
                 votes[host, best.path] += 1
-        rows = [{"host": host, "path": path, "pages": n, "votes": votes[host, path]} for (host, path), n in pages.items()]
-        yield pa.RecordBatch.from_pylist(rows, _VOTES)
+        yield pa.RecordBatch.from_struct_array(pa.array([(*key, pages[key], votes[key]) for key in pages], _VOTES))

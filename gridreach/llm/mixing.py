@@ -44,8 +44,8 @@ def mix_sources(
     if null. By default it is lower for very short texts and for those full of symbols.
 
     A null source is a source like any other. A null or blank text has size 0, and a source without words gets
-    nothing. Texts of any length are counted whole. The draw depends on ``doc_id``, ``text`` and ``seed`` alone, either
-    of which may be null, so reruns agree. Rows that tie in it, such as repeated rows, each count and are all taken or
+    nothing. Texts of any length are counted whole. The draw depends on ``seed``, ``doc_id`` and ``text`` alone, null
+    or not, so reruns agree. Rows that tie in it, such as repeated rows, each count and are all taken or
     all left.
     """
     sized = docs.withColumn(size := unused_name(docs, "words"), word_count())

@@ -109,8 +109,9 @@ def _encoded_in_chunks(giants: DataFrame, model: PieceModel, chunk_chars: int) -
     chunks = checkpoint(exploded.withColumn("others", F.when(F.col("place") == 0, F.col("others"))))
     chunks = chunks.repartition(shuffle_partitions(giants.sparkSession), "row", "place")
 
-    matrices = chunks.select("row", "place", transfer("chunk").alias("transfer")).groupBy("row").agg(_in_order("transfer"))
-    borders = matrices.select("row", F.posexplode(_overhangs(F.col("transfer"))).alias("place", "overhang"))
+    matrices = chunks.select("row", "place", transfer("chunk").alias("transfer"))
+    by_document = matrices.groupBy("row").agg(_in_order("transfer"))
+    borders = by_document.select("row", F.posexplode(_overhangs(F.col("transfer"))).alias("place", "overhang"))
     span = F.expr(
         "substring(chunk.text, 1 + chunk.begin + overhang[0], chunk.end + overhang[1] - chunk.begin - overhang[0])"
     )

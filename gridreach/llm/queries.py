@@ -49,7 +49,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The model learned from a folder's labelled documents, less the fifth that is held out for measuring it."""
-    return train_toxicity_model(load(spark, data_dir, "documents"), load(spark, data_dir, "labels").where(_fold(5) != 0))
+    labels = load(spark, data_dir, "labels").where(_fold(5) != 0)
+    return train_toxicity_model(load(spark, data_dir, "documents"), labels)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ def find_secrets(
     classes' characters that no pattern of ``allow_list`` matches. A stretch that lies within another finding adds
     nothing and is left out. The first three kinds are never suppressed.
 
-    Each row is scanned alone and whole, without a shuffle, so repeated rows agree. Null and empty texts have no finding.
+    Each row is scanned alone and whole, without a shuffle, so repeated rows agree. Null and empty texts have none.
     """
     scanner = SecretScanner(classes, allow_list)
 

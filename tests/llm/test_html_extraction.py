@@ -61,7 +61,8 @@ def test_a_host_overrules_a_page_whose_unnamed_comments_outweigh_its_article(spa
     usual = [(number, f"https://News.example/{number}", page(number, STORY, "Nice.")) for number in range(5)]
     brief = page(77, "Brief.", STORY)
     odd = [(5, "http://www.news.example:80/b", brief), (6, "https://other.example/", brief), (7, None, brief)]
-    odd += [(8, "//news.example", page(8, "", "Nothing here.")), (9, "https://news.example/", "<article>Own.</article>")]
+    odd += [(8, "//news.example", page(8, "", "Nothing here."))]
+    odd += [(9, "https://news.example/", "<article>Own.</article>")]
     with overridden(spark, BROADCAST_LIMIT, broadcast_limit):
         extracted = extract_main_text(frame(spark, PAGES, usual + odd))
     assert_same_rows(extracted.select("page_id", "text"), enumerate([*[STORY] * 5, "Brief.", STORY, STORY, "", "Own."]))

@@ -27,7 +27,8 @@ def examples(seed: int, count: int, most_words: int) -> list[tuple]:
 @pytest.fixture(scope="module")
 def training_docs(spark):
     rows = examples(1, 3000, 3)
-    return with_clashing_columns(frame(spark, SCHEMA, [*rows, rows[0], (None, "ba", "aa"), (-1, None, "aa"), (-2, "x", None)]))
+    rows += [rows[0], (None, "ba", "aa"), (-1, None, "aa"), (-2, "x", None)]
+    return with_clashing_columns(frame(spark, SCHEMA, rows))
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +58,8 @@ def test_the_l1_penalty_thins_the_weights_and_frequencies_do_not_depend_on_the_s
 
 
 def test_odd_rows(spark, model):
-    long_text = prose(Random(4), 200, LANGUAGES["aa"]) + " жаки мору" * 100_000 + prose(Random(5), 9000, LANGUAGES["cc"])
+    opening = prose(Random(4), 200, LANGUAGES["aa"])
+    long_text = opening + " жаки мору" * 100_000 + prose(Random(5), 9000, LANGUAGES["cc"])
     rows = [(None, None), (1, ""), (2, "12 + 3 😀"), (3, long_text), *[(4, "ЖАКИ")] * 2]
     found = without_clashing_columns(identify_language(with_clashing_columns(documents(spark, rows)), model))
     verdicts = [(row["doc_id"], row["lang_pred"], row["score"] > 0) for row in found]

@@ -12,6 +12,8 @@ from hypothesis import strategies as st
 from gridreach.llm.batches import scrambled
 from gridreach.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from gridreach.llm.set_sketch import SetSketch, estimate_jaccard, shingle_sets
+from gridreach.operators.joins import BROADCAST_LIMIT
+from gridreach.session import overridden
 from tests.llm.corpus import documents, least_reachable, prose, with_clashing_columns, without_clashing_columns, words
 from tests.support import assert_same_rows
 
@@ -49,8 +51,8 @@ def test_the_likelihood_estimate_is_centred_on_the_true_similarity(size, other_s
     assert estimates.std() < 0.04
 
 
-@pytest.mark.parametrize("width", [2, 5])
-def test_components_are_those_of_brute_force_around_the_threshold(spark, width):
+@pytest.mark.parametrize(("width", "broadcast_limit"), [(2, 2**20), (5, 0)])
+def test_components_are_those_of_brute_force_around_the_threshold(spark, width, broadcast_limit):
     random = Random(width)
 
     def edited(original, edits):
@@ -67,7 +69,8 @@ def test_components_are_those_of_brute_force_around_the_threshold(spark, width):
     pairs = combinations(range(len(sets)), 2)
     links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
     least = least_reachable(range(len(sets)), links)
-    found = near_duplicate_classes(documents(spark, enumerate(texts)), width, block_documents=24)
+    with overridden(spark, BROADCAST_LIMIT, broadcast_limit):
+        found = near_duplicate_classes(documents(spark, enumerate(texts)), width, block_documents=24)
     assert_same_rows(found, [(key, len(sets[key]), least[key], least[key] == key) for key in least])
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridreach.llm.components import connected_components
 from gridreach.llm.frames import scratch_tables
 from gridreach.llm.tiles import in_tiles, map_tiles, tile_pairs
+from gridreach.operators.joins import BROADCAST_LIMIT
 from gridreach.session import overridden
 from tests.llm.corpus import least_reachable
 from tests.support import assert_same_rows, frame
@@ -29,11 +30,11 @@ def test_each_pair_of_a_bucket_meets_once_and_a_hot_bucket_is_cut_small(spark):
     assert max(Counter(row.tile for row in tiled.collect()).values()) <= 40
 
 
-def test_long_chains_and_large_stars_are_joined(spark):
+def test_long_chains_and_large_stars_are_joined_without_a_broadcast(spark):
     random = Random(1)
     chain = random.sample(range(-50, 50), 100)
     links = [*pairwise(chain), *((900, leaf) for leaf in range(100, 400)), (1000, 1000), (1001, 1002), (1001, 1002)]
     expected = least_reachable({node for link in links for node in link}, links)
-    with scratch_tables(spark) as store:
+    with scratch_tables(spark) as store, overridden(spark, BROADCAST_LIMIT, 0):
         found = connected_components(frame(spark, "parent long, node long", map(sorted, links)), store)
         assert_same_rows(found, [(node, least) for node, least in expected.items() if node != least])

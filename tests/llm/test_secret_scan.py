@@ -62,7 +62,12 @@ def test_the_window_finds_keys_in_a_string_that_is_dull_as_a_whole():
 
 @pytest.mark.parametrize(
     "harmless",
-    ["QuickBrownFoxJumpsOverLazyDog", "usr/lib/python3/dist-packages/numpy", f"sha256-{RANDOM_KEY}", f"{RANDOM_KEY}EXAMPLE"],
+    [
+        "QuickBrownFoxJumpsOverLazyDog",
+        "usr/lib/python3/dist-packages/numpy",
+        f"sha256-{RANDOM_KEY}",
+        f"{RANDOM_KEY}EXAMPLE",
+    ],
 )
 def test_the_allow_list_suppresses_what_only_looks_random(harmless):
     assert found_in(harmless, SecretScanner(CHARACTER_CLASSES, [])) and not found_in(harmless)
