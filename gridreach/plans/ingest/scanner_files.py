@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridreach.functions.csv_text import fits_layout, leading_number, may_start_between, parse_record
+from gridreach.functions.csv_text import (
+    fits_layout,
+    fits_layout_in_bulk,
+    leading_number,
+    may_start_between,
+    parse_record,
+)
 from gridreach.operators.csv_lines import check_lines, faulty_lines, good_rows
 from gridreach.regions import REGION, WIDE_BOX, Box
 from gridreach.schemas import SCANNER_FILE
@@ -88,7 +94,7 @@ def _tallied_lines(spark: SparkSession, data_dir: str, inside: Column, *, keep_i
     lines are counted by split, and the header is then taken off the count that holds the first of the first split.
     """
     lines = load(spark, data_dir, "signal_lines", numbered=False)
-    checked = lines.withColumn("good", fits_layout(F.col("line_text"), SCANNER_FILE))
+    checked = lines.withColumn("good", fits_layout_in_bulk(F.col("line_text"), SCANNER_FILE))
     checked = checked.withColumn("inside", F.col("good") & inside)
     if "line_no" in lines.columns:
         return checked.withColumn("lines", (F.col("line_no") > 1).cast("long"))

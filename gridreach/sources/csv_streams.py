@@ -62,7 +62,7 @@ class CsvStream:
         self.types = ["empty"] * len(self.header)
         self.records = self.skipped = 0
 
-    def inside(self, box: Box | None) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    def inside(self, box: Box | None) -> Iterator[tuple[np.ndarray, pa.ChunkedArray]]:
         """The numbers, from 1, and texts of the records in a box. Those unlike the header in width are ``skipped``."""
         for texts in self._blocks:
             numbers = np.arange(len(texts)) + self.records + 1
@@ -72,9 +72,9 @@ class CsvStream:
             kept = self._complete(texts) & self._between(texts, "latitude", box.south, box.north)
             if box.west is not None:
                 kept[kept] = self._between(texts.filter(kept), "longitude", box.west, box.east)
-            yield numbers[kept], texts.filter(kept)
+            yield numbers[kept], pc.ascii_rtrim(texts.filter(kept), "\r\n")
 
-    def _complete(self, texts: pa.Array) -> np.ndarray:
+    def _complete(self, texts: pa.ChunkedArray) -> np.ndarray:
         """Which records have the header's width. Most also have the types seen so far, and pass in one match."""
         complete = _fit(texts, self.types)
         unusual = texts.filter(~complete)
@@ -92,19 +92,19 @@ class CsvStream:
                 unusual = unusual.filter(~_fit(unusual, self.types))
         return complete
 
-    def _between(self, texts: pa.Array, name: str, low: float, high: float) -> np.ndarray:
-        pattern = "^" + f"{_ANY_FIELD}," * self.header.index(name) + f'"?(?P<number>{_DECIMAL})"?(?:,|$)'
+    def _between(self, texts: pa.ChunkedArray, name: str, low: float, high: float) -> np.ndarray:
+        pattern = "^" + f"{_ANY_FIELD}," * self.header.index(name) + f'"?(?P<number>{_DECIMAL})"?[,\\r\\n]'
         numbers = np.asarray(pc.struct_field(pc.extract_regex(texts, pattern), "number").cast(pa.float64()))
         return (numbers >= low) & (numbers <= high)
 
 
-def _fit(texts: pa.Array, types: list[str]) -> np.ndarray:
-    return np.array(pc.match_substring_regex(texts, f"^{','.join(map(_TYPED_FIELDS.get, types))}$"))
+def _fit(texts: pa.ChunkedArray, types: list[str]) -> np.ndarray:
+    return np.array(pc.match_substring_regex(texts, f"^{','.join(map(_TYPED_FIELDS.get, types))}[\\r\\n]$"))
 
 
 def _fields(record: str) -> list[str] | None:
     """The unquoted fields of a record; none unless it is well formed."""
-    if not _WELL_FORMED.fullmatch(record):
+    if not _WELL_FORMED.fullmatch(record := record.rstrip("\r\n")):
         return None
     fields = _FIELD_AND_COMMA.findall(record + ",")
     return [field[1:-1].replace('""', '"') if field.startswith('"') else field for field in fields]
@@ -117,12 +117,12 @@ def _type_of(field: str) -> str:
     return "bigint" if whole and -(2**63) <= int(whole[1] + whole[2]) < 2**63 else "double"
 
 
-def _record_blocks(opener: Opener, block_bytes: int) -> Iterator[pa.Array]:
-    """The header and the records, without line ends and without blank lines."""
+def _record_blocks(opener: Opener, block_bytes: int) -> Iterator[pa.ChunkedArray]:
+    """The header and the records, each with the one character that ends it."""
     scout, width = _Scout(_line_blocks(opener, block_bytes)), None
     # The lines so far of a record that spans several, and the number of its last.
     held, last = [], -1
-    for block, following in pairwise(chain(_line_blocks(opener, block_bytes), [None])):
+    for block, following in pairwise(chain(_one_ahead(_line_blocks(opener, block_bytes)), [None])):
         parts, done = [], 0
         for place, (number, line) in enumerate(block.quoting):
             row = number - block.first
@@ -140,16 +140,16 @@ def _record_blocks(opener: Opener, block_bytes: int) -> Iterator[pa.Array]:
         else:
             parts.append(block.lines[done:])
         width = width or _header_width(parts)
-        yield _trimmed(parts)
+        yield _without_blanks(parts)
 
 
-def _trimmed(parts: list[pa.Array]) -> pa.Array:
-    texts = pc.ascii_rtrim(pa.chunked_array(parts, pa.large_string()), "\r\n")
-    return texts.filter(pc.not_equal(texts, "")).combine_chunks()
+def _without_blanks(parts: list[pa.Array]) -> pa.ChunkedArray:
+    lines = pa.chunked_array(parts, pa.large_string())
+    return lines.filter(pc.greater(pc.binary_length(lines), 1))
 
 
 def _header_width(parts: list[pa.Array]) -> int | None:
-    first = _trimmed(parts)[:1].to_pylist()
+    first = _without_blanks(parts)[:1].to_pylist()
     return len(_fields(first[0]) or first) if first else None
 
 
@@ -162,7 +162,7 @@ def _record_end(first_line: str, later: Iterable[NumberedLine], width: int | Non
     for closed, (number, line) in enumerate(later, start=1):
         record += line
         if not _ENDS_INSIDE_QUOTES.fullmatch('"' + line) or closed == width:
-            fields = _fields(record.rstrip("\r\n"))
+            fields = _fields(record)
             return number if fields and width in (None, len(fields)) else None
     return None
 
@@ -209,15 +209,22 @@ def _line_blocks(opener: Opener, block_bytes: int) -> Iterator[_Block]:
 
 
 def _whole_lines(opener: Opener, block_bytes: int) -> Iterator[bytes]:
-    """The stream in blocks that end with a line end. The next block is inflated while the last one is looked at."""
+    """The stream in blocks that end with a line end."""
     rest: list[bytes] = []
-    with opener() as stream, ThreadPoolExecutor(1) as reader:
-        coming = reader.submit(stream.read, block_bytes)
-        while data := coming.result():
-            coming = reader.submit(stream.read, block_bytes)
+    with opener() as stream:
+        while data := stream.read(block_bytes):
             if cut := max(data.rfind(b"\n"), data.rfind(b"\r")) + 1:
                 yield b"".join([*rest, memoryview(data)[:cut]])
                 rest = []
             rest.append(data[cut:])
     if any(rest):
         yield b"".join([*rest, b"\n"])
+
+
+def _one_ahead(blocks: Iterator[_Block]) -> Iterator[_Block]:
+    """Inflate the next block while the last one is being sifted."""
+    with ThreadPoolExecutor(1) as reader:
+        coming = reader.submit(next, blocks, None)
+        while block := coming.result():
+            coming = reader.submit(next, blocks, None)
+            yield block

@@ -10,6 +10,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from gridreach.functions import aggregates, csv_text, sphere, text, values, wkb
+from gridreach.operators.csv_lines import check_lines, faulty_lines
 from gridreach.regions import LATITUDE_BAND, REGION, Box
 from tests import made_up
 from tests.support import assert_same_rows, frame
@@ -81,14 +82,22 @@ def test_split_fields(evaluate):
     assert evaluate(csv_text.split_fields(F.col("v")), "string", cases) == list(cases.values())
 
 
-def test_an_int_field_fits_exactly_when_it_has_32_bits(evaluate):
+@pytest.mark.parametrize("fits_layout", [csv_text.fits_layout, csv_text.fits_layout_in_bulk])
+def test_an_int_field_fits_exactly_when_it_has_32_bits(evaluate, fits_layout):
     random = Random(1)
     numbers = [sign * 2**31 + random.randrange(-(10**k), 10**k) for sign in (1, -1) * 40 for k in range(11)]
     lines = [random.choice(["{},x", '"{}",', "{:015},"]).format(number) for number in numbers]
-    fits = evaluate(csv_text.fits_layout(F.col("v"), {"n": "int", "t": "string"}), "string", lines)
+    fits = evaluate(fits_layout(F.col("v"), {"n": "int", "t": "string"}), "string", lines)
     assert fits == [-(2**31) <= number < 2**31 for number in numbers]
 
 
+def test_text_after_a_closing_quote_is_a_bad_value_and_not_an_open_quote(spark):
+    lines = frame(spark, made_up.LINES, made_up.numbered("f", ["n,t", '1,"a,b"c', '1,"open""', '"1"x', '1,in"side']))
+    layout = {"n": "int", "t": "string"}
+    faults = faulty_lines(check_lines(lines, layout), layout).select("line_no", "reason", "bad_column")
+    assert_same_rows(faults, [(2, "bad_value", "t"), (3, "open_quote", None), (4, "field_count", None)])
+
+
 def test_written_points_have_the_bytes_of_their_doubles(evaluate):
     random = Random(1)
     powers = [2.0**exponent for exponent in (-1074, -1022, -3, 0, 6, 1023)]
