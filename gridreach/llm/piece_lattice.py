@@ -15,7 +15,8 @@ import pandas as pd
 from gridreach.llm.batches import code_points, offsets_of
 
 _CODE_POINTS = 0x110000
-_REMEMBERED_PAIRS = 500_000
+# A prime number of slots, each holding the last pair of pieces that fell on it.
+_REMEMBERED_PAIRS = 1_048_573
 
 
 class Paths(NamedTuple):
@@ -68,12 +69,15 @@ class Lattice:
         lanes = np.arange(len(starts))
         for step in range(1, lengths.max(initial=0) + 1):
             lanes = lanes[lengths[lanes] >= step]
-            here, pieces = paths.origin[lanes] + step, arcs[starts[lanes] + (step - 1), :step]
-            lane, extra = np.nonzero(pieces >= 0)
-            source, totals = here[lane] - extra - 1, np.full(pieces.shape, -np.inf)
-            totals[lane, extra] = paths.weight[source] + self.arc_weights(paths.last[source], pieces[lane, extra])
-            best = np.arange(len(lanes)), totals.argmax(axis=1)
-            paths.weight[here], paths.last[here] = totals[best], pieces[best]
+            here, ending = paths.origin[lanes] + step, arcs[starts[lanes] + (step - 1), :step]
+            found = np.flatnonzero(ending >= 0)
+            (lane, extra), pieces = np.divmod(found, ending.shape[1]), ending.take(found)
+            target = here[lane]
+            totals = paths.weight[target - extra - 1] + self.arc_weights(paths.last[target - extra - 1], pieces)
+            # Each lane's arcs begin with that of a single character.
+            paths.weight[here] = best = np.maximum.reduceat(totals, np.flatnonzero(extra == 0))
+            winning = np.flatnonzero(totals == best[lane])
+            paths.last[target[winning]] = pieces[winning]
         return paths
 
     def segment(self, text: str, lengths: np.ndarray) -> np.ndarray:
@@ -93,7 +97,7 @@ class _Merges:
 
     def __init__(self, pieces: dict[str, int], scores: np.ndarray) -> None:
         self.attainable: dict[str, int] = {}
-        self._size, self._remembered = len(scores), {}
+        self._size, self._remembered = len(scores), None
         # After so many merges: a piece's first and last symbols, and the score of its next merge.
         shape = (self._size, max(map(len, pieces)))
         self._first, self._last = (np.indices(shape, np.int32)[0].copy() for _ in range(2))
@@ -109,13 +113,16 @@ class _Merges:
 
     def weights(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Zero where BPE encodes the text of two pieces as those two, and minus infinity elsewhere."""
-        which, pairs = pd.factorize(left.astype(np.int64) * self._size + right)
-        if len(self._remembered) > _REMEMBERED_PAIRS:
-            self._remembered.clear()
-        pairs = pairs.tolist()
-        if new := [pair for pair in pairs if pair not in self._remembered]:
-            self._remembered.update(zip(new, self._replay(*np.divmod(new, self._size)).tolist(), strict=True))
-        return np.fromiter(map(self._remembered.get, pairs), np.float64)[which]
+        if self._remembered is None:
+            self._remembered = np.full(_REMEMBERED_PAIRS, -1)
+        # An entry is a pair's number, followed by one bit that says whether the two stay apart.
+        pairs = left.astype(np.int64) * self._size + right
+        entries = self._remembered.take(pairs % _REMEMBERED_PAIRS)
+        if len(unknown := np.flatnonzero(entries >> 1 != pairs)):
+            which, new = pd.factorize(pairs[unknown])
+            settled = new << 1 | self._stay_apart(*np.divmod(new, self._size))
+            entries[unknown], self._remembered[new % _REMEMBERED_PAIRS] = settled[which], settled
+        return np.array([-np.inf, 0.0]).take(entries & 1)
 
     def _trace(self, piece: str, pieces: dict[str, int], score_of: dict[str, float]) -> bool:
         """Record the merges of a piece's characters, best first and then leftmost. Do they end in the piece?"""
@@ -130,17 +137,17 @@ class _Merges:
             symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
         return True
 
-    def _replay(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Interleave the merges of each two pieces, and see whether one across their seam ever comes first."""
-        weights, pair = np.zeros(len(left)), np.arange(len(left))
+    def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Interleave the merges of each two pieces, and see that none across their seam ever comes first."""
+        apart, pair = np.ones(len(left), bool), np.arange(len(left))
         left_done, right_done = np.zeros((2, len(left)), np.int64)
         while len(pair):
             on_left, on_right = self._next_score[left, left_done], self._next_score[right, right_done]
             seam = self._last[left, left_done].astype(np.int64) * self._size + self._first[right, right_done]
             across = self._join_score[self._joins.get_indexer(seam)]
             fused = (across > on_left) & (across >= on_right)
-            weights[pair[fused]] = -np.inf
+            apart[pair[fused]] = False
             left_done, right_done = left_done + (on_left >= on_right), right_done + (on_left < on_right)
             going = ~fused & (np.maximum(on_left, on_right) > -np.inf)
             pair, left, right, left_done, right_done = (x[going] for x in (pair, left, right, left_done, right_done))
-        return weights
+        return apart

@@ -19,6 +19,7 @@ _SPACE = "▁"
 _BARRIER = "\U0010ffff"
 _UNKNOWN_PENALTY = 10.0
 _PATH_CELLS_AT_ONCE = 4_000_000
+_REMEMBERED_BYTES = 8 * 1024**2
 
 
 class Chunk(NamedTuple):
@@ -73,6 +74,7 @@ class PieceModel:
         self._joinable[:, 0x80:0xC0] = True
         firsts, seconds = (b"".join(piece.encode()[part] for piece in pieces) for part in (slice(-1), slice(1, None)))
         self._joinable[list(firsts), list(seconds)] = True
+        self._remembered = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
 
     @classmethod
     def load(cls, path: str | None = None) -> "PieceModel":
@@ -156,6 +158,17 @@ class PieceModel:
         return np.flatnonzero(cut)
 
     def _encode_distinct(self, stretches: pa.Array) -> pa.ListArray:
+        """The first stretches met are remembered, and those include the frequent ones."""
+        known, ids = self._remembered
+        places = pc.index_in(stretches, known).fill_null(-1).to_numpy().copy()
+        new = stretches.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new))
+        ids = pa.concat_arrays([ids, self._search(new)])
+        if known.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            self._remembered = pa.concat_arrays([known, new]), ids
+        return ids.take(places)
+
+    def _search(self, stretches: pa.Array) -> pa.ListArray:
         text, lengths = _bytes_of(stretches)[0].tobytes().decode(), pc.utf8_length(stretches).to_numpy()
         # Each character has room for its four bytes.
         slots = np.full((len(text), 4), -1, np.int32)
