@@ -26,6 +26,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Write a few partition folders side by side instead of sorting the rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "6",
+    # Python tasks hold several copies of a batch, outside the memory that Spark manages.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
