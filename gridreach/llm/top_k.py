@@ -24,6 +24,7 @@ from gridreach.session import checkpoint
 # early ones; dense vectors of many even components need most of every list.
 _DEPTHS = (1 / 16, 1 / 2, 15 / 16, 255 / 256, 1)
 _QUERIES_AT_ONCE = 128
+_USUAL_COMPONENTS = 64
 _LONG = np.iinfo(np.int64)
 
 
@@ -54,9 +55,10 @@ def top_inner_products(
         for side, is_query in ((queries, True), (candidates, False))
     ]
     rows = checkpoint(sides[0].union(sides[1]).toDF("node", "embedding", "left"))
-    n_queries, n_candidates = rows.select(F.count_if("left"), F.count_if(~F.col("left"))).first()
-    blocks, shards = math.ceil(n_queries / block_queries) or 1, math.ceil(n_candidates / shard_candidates) or 1
-    tiled = with_tile(rows.withColumn("bucket", F.lit(0)), F.lit(blocks), F.lit(shards))
+    # Vectors of more components than usual count as several.
+    weight, left = F.greatest(F.max(F.size("embedding")) / _USUAL_COMPONENTS, F.lit(1)), F.col("left")
+    parts = rows.select(weight * F.count_if(left) / block_queries, weight * F.count_if(~left) / shard_candidates)
+    tiled = with_tile(rows.withColumn("bucket", F.lit(0)), *(F.lit(math.ceil(count) or 1) for count in parts.first()))
     hits = map_tiles(tiled, partial(_search_tiles, k=k + exclude_own_id), "query_id long, vec_id long, score long")
     if exclude_own_id:
         hits = hits.where("query_id != vec_id")
