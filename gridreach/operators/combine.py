@@ -1,4 +1,4 @@
-"""Stacking tables whose columns and types drift, and inferring the types of text."""
+"""Stacking tables whose columns and types drift."""
 
 from collections import defaultdict
 from collections.abc import Collection, Sequence
@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridreach.functions.text import decimal_text
-from gridreach.functions.values import PLAIN_DECIMAL, matches
 from gridreach.operators.columns import alias_keeping, exact_name, quoted, storable_names
 from gridreach.schemas import Layout
 
@@ -19,16 +18,6 @@ _WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint")
 _NUMBERS = (*_WHOLE_NUMBERS, "float", "double", "decimal")
 
 
-def type_width(text: Column) -> Column:
-    """The place in ``INFERRED_TYPES`` of the narrowest type that holds a field."""
-    return (
-        F.when(text == "", INFERRED_TYPES.index("empty"))
-        .when(~matches(text, PLAIN_DECIMAL), INFERRED_TYPES.index("string"))
-        .when(text.contains(".") | text.try_cast("bigint").isNull(), INFERRED_TYPES.index("double"))
-        .otherwise(INFERRED_TYPES.index("bigint"))
-    )
-
-
 def common_type(kinds: Collection[str]) -> str:
     """The type that holds values of all the given types: text wins over fractions, fractions over whole numbers.
 

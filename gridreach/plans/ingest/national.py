@@ -6,24 +6,30 @@ in any case. Its records are the later lines that are well formed, have the head
 
 import math
 import operator
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gridreach.functions.csv_text import split_fields
 from gridreach.functions.text import text_array
-from gridreach.functions.values import decimal_value, typed_value
+from gridreach.functions.values import typed_value
 from gridreach.operators.columns import computed_once, named_from_data, no_rows, quoted
-from gridreach.operators.combine import INFERRED_TYPES, type_width, union_relaxed
+from gridreach.operators.combine import INFERRED_TYPES, union_relaxed
 from gridreach.operators.csv_lines import LINE_KEY, all_column_names, fields_by_name, header_names, split_by_header
-from gridreach.operators.joins import join_lookup
 from gridreach.regions import LOCATED, REGION, Box
 from gridreach.schemas import COORDINATES, SCANNER_FILE, SUM_DECIMALS, ddl
 from gridreach.session import checkpoint
-from gridreach.sources.csv_files import CSV_NAMES, number_lines
+from gridreach.sources.csv_files import CSV_NAMES, first_lines, number_lines
 from gridreach.sources.datasets import load, locate
 from gridreach.sources.parquet_files import EXTRACT, Extracts, extract_folder, read_extracts
+from gridreach.sources.sifting import RecordSifter
 from gridreach.storage import files
 from gridreach.storage.ledger import Ledger
 from gridreach.storage.workspace import Workspace
@@ -34,6 +40,7 @@ _TOTALS = (
     "file_name string, column_name string, position int, inferred_type string,"
     " row_count bigint, non_null bigint, distinct_values bigint, numeric_sum double"
 )
+_SIFTED = "line_text string, file_name string, skipped bigint, widths array<int>, file bigint"
 _STORED = ddl({"file_name": "string", "line_no": "bigint", **SCANNER_FILE, **dict.fromkeys(TILE, "int")})
 
 
@@ -48,13 +55,16 @@ def inferred_region_extracts(
     """
     workspace, lines = Workspace(spark, out_dir), load(spark, data_dir, "national_lines")
     headers = _headers(lines)
-    split = _split_lines(lines, headers, list(COORDINATES))
-    layouts = checkpoint(_with_inferred_types(headers, split))
-    workspace.report_rows("files", layouts.select("file_name", "usable", "skipped_lines"))
-
-    inside = box.contains(*map(decimal_value, fields_by_name(COORDINATES).values()))
-    _write_extracts(split.where(F.col("is_record") & inside), layouts.where("usable"), workspace.path(EXTRACTS))
-    if layouts.where("usable").isEmpty():
+    usable = {row.file_name: (row.file, row.header) for row in headers.where("usable").collect()}
+    with files.scratch_folder(spark) as scratch:
+        _sifted(lines, usable, box).write.parquet(scratch, partitionBy="file")
+        sifted = spark.read.schema(_SIFTED).parquet(scratch)
+        summaries = sifted.where("line_text IS NULL")
+        skipped = summaries.groupBy("file_name").agg(F.sum("skipped").alias("skipped_lines"))
+        verdicts = headers.select("file_name", "usable").join(skipped, "file_name", "left")
+        workspace.report_rows("files", verdicts.fillna(0))
+        _write_extracts(sifted, _with_types(headers.where("usable"), summaries), workspace.path(EXTRACTS))
+    if not usable:
         return no_rows(spark, StructType.fromDDL(_TOTALS))
     return _control_totals(read_extracts(spark, workspace.path(EXTRACTS)))
 
@@ -130,66 +140,104 @@ class TileStore:
         numbers = [name for name, kind in SCANNER_FILE.items() if kind != "string"]
         fits = reduce(operator.and_, (F.col("row")[name].isNotNull() | texts[name].isNull() for name in numbers))
         tile = {name: F.when(LOCATED.contains(), F.floor(axis).cast("int")) for name, axis in zip(TILE, COORDINATES)}
-        records = computed_once(_split_lines(lines, headers, names).where("is_record"), {"row": row}).where(fits)
+        records = computed_once(_records(lines, headers, names), {"row": row}).where(fits)
 
         with self._ledger.committing() as write:
             stored = write("records", records.select(*LINE_KEY, "row.*").withColumns(tile), TILE)
-            counts = headers.join(stored.groupBy("file_name").agg(F.count("*").alias("stored")), "file_name", "left")
-            outcomes = counts.fillna(0, "stored").selectExpr("* EXCEPT (header, lines)", "lines - stored AS left_out")
-            write(Ledger.PROGRESS, outcomes.join(versions, "file_name"))
+            outcomes = (
+                versions.join(headers.select("file_name", "usable"), "file_name", "left")
+                .join(lines.groupBy("file_name").agg(F.expr("count_if(line_no > 1) AS lines")), "file_name")
+                .join(stored.groupBy("file_name").agg(F.count("*").alias("stored")), "file_name", "left")
+                .fillna({"usable": False, "stored": 0})
+            )
+            write(Ledger.PROGRESS, outcomes.selectExpr("* EXCEPT (lines)", "lines - stored AS left_out"))
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    """Each file's ``header``, whether it is ``usable``, and its number of later ``lines``."""
-    first = F.col("line_no") == 1
-    found = lines.groupBy("file_name").agg(
-        header_names(F.get(F.collect_list(F.when(first, F.col("line_text"))), 0)).alias("header"),
-        F.count_if(~first).alias("lines"),
-    )
+    """Each file's ``header``, whether it is ``usable``, and a number for it as ``file``."""
+    found = first_lines(lines).select("file_name", header_names(F.col("line_text")).alias("header"))
     distinct_names = F.array_distinct(F.array_remove(F.transform("header", lambda name: F.lower(name)), ""))
     has_coordinates = F.array_size(F.array_except(text_array(COORDINATES), "header")) == 0
     usable = has_coordinates & (F.array_size(distinct_names) == F.array_size("header"))
-    return checkpoint(found.withColumn("usable", usable.eqNullSafe(True)))
+    return checkpoint(found.withColumns({"usable": usable.eqNullSafe(True), "file": F.monotonically_increasing_id()}))
 
 
-def _split_lines(lines: DataFrame, headers: DataFrame, names: list[str]) -> DataFrame:
-    """The lines after each header with their ``fields``, and whether each ``is_record``."""
+def _records(lines: DataFrame, headers: DataFrame, names: list[str]) -> DataFrame:
+    """The records of the usable files, split so that any of ``names`` can be picked out."""
     usable = headers.where("usable").select("file_name", "header", F.col("header").alias("names"))
     split = split_by_header(lines.where("line_no > 1"), "line_text", usable, ["file_name"], names)
-    return split.withColumn("is_record", F.expr("complete AND fields != names"))
+    return split.where("complete AND fields != names")
+
 
+def _sifted(lines: DataFrame, usable: Mapping[str, tuple[int, list[str]]], box: Box) -> DataFrame:
+    """One pass that gives the ``line_text`` of each record in the box, and from each task a summary of each file.
 
-def _with_inferred_types(headers: DataFrame, split: DataFrame) -> DataFrame:
-    """Add the ``types`` of each header's columns, and the number of ``skipped_lines``."""
-    # A line that is no record gives one row without a place.
-    fields = split.selectExpr("file_name", "posexplode_outer(IF(is_record, fields, NULL)) AS (place, field)")
-    by_place = fields.groupBy("file_name", "place").agg(F.max(type_width(F.col("field"))).alias("width"), F.count("*"))
-    by_file = by_place.toDF("file_name", "place", "width", "fields").groupBy("file_name").agg(
-        F.expr("map_from_entries(collect_list(IF(place >= 0 AND width > 0, struct(place, width), NULL))) AS widths"),
-        F.expr("sum(IF(place IS NULL, fields, 0)) AS skipped_lines"),
+    A summary has the number of lines ``skipped`` and each column's place in ``INFERRED_TYPES`` as ``widths``.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(_SIFTED))
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sifters, skipped = {}, Counter()
+        for name, texts in _after_headers(batches):
+            skipped[name] += len(texts)
+            if name in usable:
+                number, header = usable[name]
+                sifter = sifters.setdefault(name, RecordSifter(header))
+                texts = texts.filter(~sifter.repeat_header(texts))
+                skipped[name] -= len(texts)
+                kept = texts.filter(sifter.inside(texts, box))
+                columns = {"file": np.full(len(kept), number), "line_text": kept}
+                yield pa.record_batch([columns.get(f.name, pa.nulls(len(kept), f.type)) for f in schema], schema)
+        summaries = [{"file_name": name, "skipped": count} for name, count in skipped.items()]
+        for name, sifter in sifters.items():
+            widths = list(map(INFERRED_TYPES.index, sifter.types))
+            summaries.append({"file_name": name, "skipped": sifter.skipped, "widths": widths})
+        yield pa.RecordBatch.from_pylist(summaries, schema)
+
+    if "line_no" in lines.columns:
+        lines = lines.where("line_no > 1").withColumnRenamed("line_no", "split")
+    return lines.select("file_name", "split", "line_text").mapInArrow(sift, _SIFTED)
+
+
+def _after_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
+    """A task's lines file by file, without the first line of any file's first split."""
+    begun = set()
+    for batch in batches:
+        names = batch["file_name"].dictionary_encode()
+        for place, name in enumerate(names.dictionary.to_pylist()):
+            own = names.indices.to_numpy() == place
+            if name not in begun and (leading := own & (batch["split"].to_numpy() == 0)).any():
+                begun.add(name)
+                own[leading.argmax()] = False
+            yield name, batch["line_text"].filter(own)
+
+
+def _with_types(headers: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Add the ``types`` of each header's columns: the widest that any task saw, or 'string' without values."""
+    widest = (
+        summaries.selectExpr("file_name", "posexplode(widths) AS (place, width)")
+        .where("width > 0")
+        .groupBy("file_name", "place")
+        .agg(F.max("width").alias("width"))
+        .groupBy("file_name")
+        .agg(F.expr("map_from_entries(collect_list(struct(place, width))) AS widths"))
     )
     kinds = text_array(INFERRED_TYPES)
     types = F.transform("header", lambda _, place: F.coalesce(kinds[F.col("widths")[place]], F.lit("string")))
-    counted = headers.join(by_file, "file_name", "left").fillna(0, "skipped_lines")
-    return counted.withColumn("types", types).drop("widths")
+    return headers.join(widest, "file_name", "left").withColumn("types", types)
 
 
-def _write_extracts(records: DataFrame, layouts: DataFrame, folder: str) -> None:
+def _write_extracts(sifted: DataFrame, layouts: DataFrame, folder: str) -> None:
     """Publish one extract for each file. Files with the same names and types share a write."""
-    spark = records.sparkSession
-    numbered = checkpoint(
-        layouts.withColumns({"layout": F.xxhash64("header", "types"), "_file": F.monotonically_increasing_id()})
-    )
-    keyed = join_lookup(records, numbered.select("file_name", "layout", "_file"), ["file_name"])
-    keyed = keyed.select("_file", "fields", "layout")
-    groups = numbered.groupBy("layout", "header", "types").agg(F.collect_list(F.struct("_file", "file_name")))
-    with files.scratch_folder(spark) as scratch, files.publishing(spark, folder) as staging:
-        keyed.write.parquet(scratch, partitionBy="layout")
-        staged = spark.read.schema(keyed.schema).parquet(scratch)
+    spark = sifted.sparkSession
+    split = computed_once(sifted, {"fields": split_fields(F.col("line_text"))})
+    groups = layouts.groupBy("header", "types").agg(F.collect_list(F.struct("file", "file_name")))
+    with files.publishing(spark, folder) as staging:
         files.make_folder(spark, staging)
-        for layout, header, types, members in groups.toLocalIterator():
+        for header, types, members in groups.collect():
             typed = {name: F.expr(f"CAST(nullif(fields[{n}], '') AS {types[n]})") for n, name in enumerate(header)}
-            rows = staged.where(F.col("layout") == layout).select("_file", *named_from_data(typed, beside=["_file"]))
+            own = split.where(F.col("file").isin([member.file for member in members]))
+            rows = own.select(F.col("file").alias("_file"), *named_from_data(typed, beside=["_file"]))
             rows.write.parquet(staging, "append", partitionBy="_file")
             for number, file_name in members:
                 written, target = f"{staging}/_file={number}", f"{staging}/{extract_folder(file_name)}"

@@ -191,5 +191,5 @@ def _unpack_csv(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, described: Row
     for numbers, texts in member.inside(box):
         if len(texts):
             yield {"member": entry.filename, "numbers": numbers, "texts": texts.to_numpy(zero_copy_only=False)}
-    counts = {"records": member.records, "skipped": member.skipped}
-    yield {**described, "header": member.header, "types": member.types, **counts}
+    counts = {"records": member.records, "skipped": member.sifter.skipped}
+    yield {**described, "header": member.sifter.header, "types": member.sifter.types, **counts}

@@ -50,9 +50,9 @@ def read_csv_by_name(
     lacks a ``required`` column is refused. Where a file lacks the column ``order``, that rises with the file's name
     and the record's place in it. A record unlike its header in width, or a value not of its type, fails the job.
     """
-    records, first_lines = read_records(spark, path)
+    records, header_lines = read_records(spark, path)
     file_start = F.row_number().over(Window.orderBy("file_name")) * _LINES_PER_FILE
-    named = first_lines.select("file_name", header_names(F.lower("line_text")).alias("header"))
+    named = header_lines.select("file_name", header_names(F.lower("line_text")).alias("header"))
     headers = checkpoint(named.withColumn("start", F.when(~F.array_contains("header", order or ""), file_start)))
     _require(headers, required, path)
 
@@ -85,6 +85,14 @@ def number_lines(split_lines: DataFrame) -> DataFrame:
     return _numbered(split_lines)[0]
 
 
+def first_lines(lines: DataFrame) -> DataFrame:
+    """The ``file_name`` and ``line_text`` of each file's first line, from lines that are numbered or not."""
+    if "line_no" in lines.columns:
+        return lines.where("line_no = 1").select("file_name", "line_text")
+    leading = lines.where("split = 0").withColumn("id", F.monotonically_increasing_id())
+    return leading.groupBy("file_name").agg(F.min_by("line_text", "id").alias("line_text"))
+
+
 def read_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """The records after the headers of CSV files whose quoted values may hold line breaks, and the header lines.
 
@@ -107,9 +115,9 @@ def read_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     records = marked.where("first_line IS NULL").drop("first_line").union(spanning)
 
     without_return = {"line_text": F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)}
-    first_lines = splits.where("split = 0").select("file_name", F.col("first_text").alias("line_text"))
+    header_lines = splits.where("split = 0").select("file_name", F.col("first_text").alias("line_text"))
     after_header = records.withColumns(without_return).where("line_no > 1 AND line_text != ''")
-    return after_header, first_lines.withColumns(without_return)
+    return after_header, header_lines.withColumns(without_return)
 
 
 def _split_lines(spark: SparkSession, path: str, *, streaming: bool = False, **options: str) -> DataFrame:

@@ -18,26 +18,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gridreach.functions.csv_text import ENDS_INSIDE_QUOTES, FIELD
-from gridreach.operators.combine import INFERRED_TYPES
+from gridreach.functions.csv_text import ENDS_INSIDE_QUOTES
 from gridreach.regions import Box
+from gridreach.schemas import COORDINATES
+from gridreach.sources.sifting import RecordSifter, unquoted_fields
 
 BLOCK_BYTES = 4 * 1024**2
-_EXAMINED_AT_ONCE = 32
-
 _ENDS_INSIDE_QUOTES = re.compile(ENDS_INSIDE_QUOTES)
-_WELL_FORMED = re.compile(f"{FIELD}(?:,{FIELD})*+")
-_FIELD_AND_COMMA = re.compile(f"({FIELD}),")
-
-# Arrow's patterns run as automata, and have no possessive forms. Longer integers are looked at one by one.
-_DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
-_ANY_FIELD = r'(?:[^",][^,]*|"(?:[^"]|"")*")?'
-_TYPED_FIELDS = {
-    "empty": '(?:"")?',
-    "bigint": '(?:-?[0-9]{1,18}|"(?:-?[0-9]{1,18})?")?',
-    "double": f'(?:{_DECIMAL}|"(?:{_DECIMAL})?")?',
-    "string": _ANY_FIELD,
-}
 
 Opener = Callable[[], BinaryIO]
 NumberedLine = tuple[int, str]
@@ -52,69 +39,22 @@ class _Block(NamedTuple):
 
 
 class CsvStream:
-    """One pass over a stream. Once :meth:`inside` is exhausted, the counts and ``types`` cover all its records."""
+    """One pass over a stream. Once :meth:`inside` is exhausted, ``records`` and the ``sifter`` cover all of it."""
 
     def __init__(self, opener: Opener, block_bytes: int = BLOCK_BYTES) -> None:
         blocks = filter(len, _record_blocks(opener, block_bytes))
         first = next(blocks, pa.array([""]))
         self._blocks = chain([first[1:]], blocks)
-        self.header = _fields(first[0].as_py()) or []
-        self.types = ["empty"] * len(self.header)
-        self.records = self.skipped = 0
+        self.sifter = RecordSifter(unquoted_fields(first[0].as_py()) or [])
+        self.records = 0
 
     def inside(self, box: Box | None) -> Iterator[tuple[np.ndarray, pa.ChunkedArray]]:
-        """The numbers, from 1, and texts of the records in a box. Those unlike the header in width are ``skipped``."""
+        """The numbers, from 1, and texts of the records in a box. Without box or coordinates they are only counted."""
         for texts in self._blocks:
-            numbers = np.arange(len(texts)) + self.records + 1
+            if box is not None and set(COORDINATES) <= set(self.sifter.header):
+                kept = self.sifter.inside(texts, box)
+                yield self.records + 1 + np.flatnonzero(kept), pc.ascii_rtrim(texts.filter(kept), "\r\n")
             self.records += len(texts)
-            if box is None or not {"latitude", "longitude"} <= set(self.header):
-                continue
-            kept = self._complete(texts) & self._between(texts, "latitude", box.south, box.north)
-            if box.west is not None:
-                kept[kept] = self._between(texts.filter(kept), "longitude", box.west, box.east)
-            yield numbers[kept], pc.ascii_rtrim(texts.filter(kept), "\r\n")
-
-    def _complete(self, texts: pa.ChunkedArray) -> np.ndarray:
-        """Which records have the header's width. Most also have the types seen so far, and pass in one match."""
-        complete = _fit(texts, self.types)
-        unusual = texts.filter(~complete)
-        complete[~complete] = wider = _fit(unusual, ["string"] * len(self.header))
-        self.skipped += int(np.count_nonzero(~complete))
-        unusual = unusual.filter(wider)
-        while len(unusual):
-            known, columns = self.types, zip(*map(_fields, unusual[:_EXAMINED_AT_ONCE].to_pylist()), strict=True)
-            self.types = [
-                max(kind, *map(_type_of, set(column)), key=INFERRED_TYPES.index)
-                for kind, column in zip(known, columns, strict=True)
-            ]
-            unusual = unusual[_EXAMINED_AT_ONCE:]
-            if self.types != known:
-                unusual = unusual.filter(~_fit(unusual, self.types))
-        return complete
-
-    def _between(self, texts: pa.ChunkedArray, name: str, low: float, high: float) -> np.ndarray:
-        pattern = "^" + f"{_ANY_FIELD}," * self.header.index(name) + f'"?(?P<number>{_DECIMAL})"?[,\\r\\n]'
-        numbers = np.asarray(pc.struct_field(pc.extract_regex(texts, pattern), "number").cast(pa.float64()))
-        return (numbers >= low) & (numbers <= high)
-
-
-def _fit(texts: pa.ChunkedArray, types: list[str]) -> np.ndarray:
-    return np.array(pc.match_substring_regex(texts, f"^{','.join(map(_TYPED_FIELDS.get, types))}[\\r\\n]$"))
-
-
-def _fields(record: str) -> list[str] | None:
-    """The unquoted fields of a record; none unless it is well formed."""
-    if not _WELL_FORMED.fullmatch(record := record.rstrip("\r\n")):
-        return None
-    fields = _FIELD_AND_COMMA.findall(record + ",")
-    return [field[1:-1].replace('""', '"') if field.startswith('"') else field for field in fields]
-
-
-def _type_of(field: str) -> str:
-    if not re.fullmatch(_DECIMAL, field):
-        return "string" if field else "empty"
-    whole = re.fullmatch("(-?)0*([0-9]{1,19})", field)
-    return "bigint" if whole and -(2**63) <= int(whole[1] + whole[2]) < 2**63 else "double"
 
 
 def _record_blocks(opener: Opener, block_bytes: int) -> Iterator[pa.ChunkedArray]:
@@ -150,7 +90,7 @@ def _without_blanks(parts: list[pa.Array]) -> pa.ChunkedArray:
 
 def _header_width(parts: list[pa.Array]) -> int | None:
     first = _without_blanks(parts)[:1].to_pylist()
-    return len(_fields(first[0]) or first) if first else None
+    return len(unquoted_fields(first[0]) or first) if first else None
 
 
 def _record_end(first_line: str, later: Iterable[NumberedLine], width: int | None) -> int | None:
@@ -162,7 +102,7 @@ def _record_end(first_line: str, later: Iterable[NumberedLine], width: int | Non
     for closed, (number, line) in enumerate(later, start=1):
         record += line
         if not _ENDS_INSIDE_QUOTES.fullmatch('"' + line) or closed == width:
-            fields = _fields(record)
+            fields = unquoted_fields(record)
             return number if fields and width in (None, len(fields)) else None
     return None
 

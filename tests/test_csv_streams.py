@@ -43,7 +43,7 @@ def test_records_do_not_depend_on_the_block_size(pieces, block_bytes):
     records = plain_records("".join(pieces))
     kept, stream = read(HEADER + "".join(pieces), block_bytes)
     assert kept == [(number, text) for number, (text, fields) in enumerate(records, 1) if fields[:-1] == ["1", "2"]]
-    assert (stream.records, stream.skipped) == (len(records), sum(len(fields) != 3 for _, fields in records))
+    assert (stream.records, stream.sifter.skipped) == (len(records), sum(len(fields) != 3 for _, fields in records))
 
 
 @pytest.mark.parametrize("between", [1, 500])
@@ -56,5 +56,5 @@ def test_a_quote_is_a_stray_or_not_by_what_follows_however_far_off(between):
 def test_types_are_judged_outside_the_box_too_and_a_header_may_span_lines():
     header = '\N{BYTE ORDER MARK}\nlatitude,longitude,"a\nb",c,d'
     _, stream = read(f'{header}\n1,2,3,,4\n9,9.5,x,"",9223372036854775807\n1,2,faulty')
-    assert stream.header == ["latitude", "longitude", "a\nb", "c", "d"]
-    assert stream.types == ["bigint", "double", "string", "empty", "bigint"]
+    assert stream.sifter.header == ["latitude", "longitude", "a\nb", "c", "d"]
+    assert stream.sifter.types == ["bigint", "double", "string", "empty", "bigint"]

@@ -5,8 +5,9 @@ import re
 import pytest
 
 from gridreach.jobs import JOBS
+from gridreach.operators import quantiles
 from gridreach.operators.joins import BROADCAST_LIMIT
-from gridreach.session import overridden
+from gridreach.session import checkpoint, overridden
 from tests.support import plan_of
 
 
@@ -48,3 +49,14 @@ def test_releases_are_compared_in_the_partitions_that_found_their_current_rows(p
 def test_no_window_takes_the_readings_of_a_whole_file(plan):
     (window,) = re.findall(r"lag\(.*windowspecdefinition\((.*?) ASC", plan("cell_handovers"))
     assert re.findall(r"(\w+)#", window) == ["source_file", "block", "rnum"]
+
+
+def test_all_zoom_levels_come_from_one_scan(plan, monkeypatch):
+    def noted(step):
+        steps.append(plan_of(step))
+        return checkpoint(step)
+
+    steps = []
+    monkeypatch.setattr(quantiles, "checkpoint", noted)
+    steps.append(plan("grid_zoom_levels"))
+    assert "".join(steps).count("Scan parquet") == 1
