@@ -33,11 +33,19 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left or semi join, with null matching null, that no hot key of ``rows`` can hold up.
 
-    A small lookup is broadcast, so the rows stay where they are. Otherwise a sketch finds the hot keys, each is dealt
-    over as many tasks as its share of the rows deserves, and only their lookup rows are copied.
+    A small lookup is broadcast, so the rows stay where they are. Otherwise the hot keys are salted.
     """
     if is_small(lookup):
         return join_nulls_equal(rows, F.broadcast(lookup), keys, how)
+    return join_salted(rows, lookup, keys, how)
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """The shuffle join of :func:`join_lookup`, for lookups that grow with the rows.
+
+    A sketch finds the hot keys, each is dealt over as many tasks as its share of the rows deserves, and only their
+    lookup rows are copied.
+    """
     shares = _shares_per_key(rows, keys)
     # Unlike a random salt, the input partition is the same when a task is retried. Unlike a hash, it parts equal rows.
     salted = rows.withColumn("_salt", F.spark_partition_id() % shares)
