@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridreach.llm.frames import Store
+from gridreach.llm.frames import Store, join_back
 
 
 class Forest:
@@ -47,14 +47,14 @@ def _least_parents(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Pass each link on to its parent's least parent."""
-    onward = links.join(_least_parents(links).toDF("parent", "least"), "parent", "left")
+    onward = join_back(links, _least_parents(links).toDF("parent", "least"), "parent", "left")
     return onward.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang each node and its other parents under its least parent."""
     moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return links.join(_least_parents(links), "node").select(moved, "least").toDF("node", "parent").distinct()
+    return join_back(links, _least_parents(links), "node").select(moved, "least").toDF("node", "parent").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridreach.operators.joins import join_salted
 from gridreach.session import overridden, tuned
 from gridreach.storage.files import scratch_folder
 
@@ -40,12 +41,20 @@ def with_fields(frame: DataFrame, record: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
 
+def join_back(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Add an aggregate of ``rows`` to them, with hot keys salted.
+
+    A plain join would reuse the aggregate's partitions, in which adaptive execution cannot split a hot key.
+    """
+    return join_salted(rows, per_key, [key], how)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Yield a function that writes a frame to shared storage and reads it back, until the block ends.
 
     A stored table outlives any executor, so the shuffles that led to it are released as soon as it is written.
-    Hot join keys are split by adaptive execution. Checkpoint whatever must outlast the block.
+    Checkpoint whatever must outlast the block.
     """
     with scratch_folder(tuned(spark)) as folder, overridden(spark, _DROP_USED_SHUFFLES, "true"):
         paths = (f"{folder}/{number}" for number in count())

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gridreach.llm.batches import offsets_of, run_starts, text_ranges
 from gridreach.llm.components import Forest, connected_components
-from gridreach.llm.frames import scratch_tables, whole_text
+from gridreach.llm.frames import join_back, scratch_tables, whole_text
 from gridreach.llm.set_sketch import SetSketch, estimate_jaccard, shingle_sets
 from gridreach.llm.tiles import in_tiles, map_tiles, tile_bounds, tile_pairs
 from gridreach.operators.columns import quoted
@@ -60,7 +60,7 @@ def near_duplicate_classes(
         others = matcher.links(store(_still_apart(members, to_pivots)), suspects)
 
         originals = distinct.select("fingerprint", F.col("node").alias("parent"))
-        copies = sketches.join(originals, "fingerprint").select("node", "parent")
+        copies = join_back(sketches, originals, "fingerprint").select("node", "parent")
         components = connected_components(to_pivots.union(others).union(copies), store)
         sizes = sketches.groupBy("node").agg(F.max("n_shingles").alias("n_shingles"))
         component = F.coalesce("component_id", "node")
@@ -89,7 +89,7 @@ def _shared_buckets(sketches: DataFrame, sketch: SetSketch) -> DataFrame:
     bands = [f"xxhash64({band}, substring(registers, {1 + band * width}, {width}))" for band in range(sketch.bands)]
     entries = sketches.selectExpr("node", "n_shingles", f"posexplode(array({', '.join(bands)})) AS (band, bucket)")
     pivots = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-    return entries.join(pivots.where("pivot < last").drop("last"), "bucket")
+    return join_back(entries, pivots.where("pivot < last").drop("last"), "bucket")
 
 
 def _against_pivots(members: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ def _still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
         F.max(F.struct("count", "family"))["family"].alias("largest"), F.count("*").alias("families")
     )
     sides = "explode(IF(family = largest, array(false), array(false, true))) AS left"
-    mixed = rest.join(largest.where("families > 1"), "bucket")
+    mixed = join_back(rest, largest.where("families > 1"), "bucket")
     return mixed.selectExpr("bucket", "node", sides, "n_shingles", "band", "family")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridreach.llm.batches import bounded_ranges, ragged_range, run_starts
+from gridreach.llm.frames import join_back
 from gridreach.session import shuffle_partitions
 
 _PAIRS_AT_ONCE = 8192
@@ -26,7 +27,7 @@ def in_tiles(rows: DataFrame, weight: Column, block_weight: int) -> DataFrame:
         F.ceil(F.sum(F.when(~left, weight)) / block_weight).alias("right_blocks"),
         (F.min("node") < F.max("node")).alias("mixed"),
     )
-    sized = rows.join(blocks.where("mixed").dropna().drop("mixed"), "bucket")
+    sized = join_back(rows, blocks.where("mixed").dropna().drop("mixed"), "bucket")
     return with_tile(sized, F.col("left_blocks"), F.col("right_blocks")).select("tile", *rows.columns)
 
 
