@@ -16,6 +16,7 @@ _SLOT_BYTES = 8
 # The most keys that Spark's sketch of frequent items can follow.
 _SKETCH_CAPACITY = 1_000_000
 _SHARES_PER_PARTITION = 16
+_LEAST_ROWS_PER_SHARE = 16
 
 
 def is_small(lookup: DataFrame) -> bool:
@@ -93,6 +94,6 @@ def _shares_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     most_hot, followed = (min(count, _SKETCH_CAPACITY) for count in (all_shares // 2, 64 * all_shares))
     sketch = rows.selectExpr(f"{key} AS key").selectExpr("count(*)", f"approx_top_k(key, {most_hot}, {followed})")
     total, busiest = sketch.first()
-    shares = {hashed: all_shares * count // total for hashed, count in busiest}
+    shares = {hashed: min(all_shares * count // total, count // _LEAST_ROWS_PER_SHARE) for hashed, count in busiest}
     cases = " ".join(f"WHEN {hashed}L THEN {share}" for hashed, share in shares.items() if share > 1)
     return F.expr(f"CASE {key} {cases} ELSE 1 END" if cases else "1")
