@@ -7,6 +7,7 @@ temperature, fitted on a part of the sample that the weights never saw, turns th
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gridreach.llm.batches import hashed_ngrams, run_starts, text_ranges
 from gridreach.llm.frames import whole_text, with_fields
-from gridreach.llm.training import SampleBound, labelled_sample, softmax
+from gridreach.llm.training import SampleBound, fitted_on, labelled_sample, softmax
 
 UNDETERMINED = "und"
 _NGRAM_SIZES = range(1, 5)
@@ -76,16 +77,8 @@ def train_language_model(docs: DataFrame, bound: SampleBound = SampleBound(), ft
     Null texts count as empty. Without any such row the model knows no language.
     """
     labelled = docs.where(F.col("lang").isNotNull())
-    idf = _inverse_frequencies(labelled)
-    texts, labels = labelled_sample(labelled, labelled.select("doc_id", F.col("lang").alias("label")), bound)
-    languages = sorted(set(labels))
-    fitting, calibrating, seen = [], [], np.zeros(len(languages), np.int64)
-    for example in _examples(texts, np.searchsorted(languages, labels), idf):
-        seen[example.language] += 1
-        (fitting if seen[example.language] % _CALIBRATION_EVERY else calibrating).append(example)
-    weights = _fit_weights(fitting, len(languages), ftrl)
-    used = np.flatnonzero(weights.any(axis=1))
-    return LanguageModel(languages, idf, used, weights[used], _fit_temperature(calibrating, weights))
+    sample = labelled_sample(labelled, labelled.select("doc_id", F.col("lang").alias("label")), bound)
+    return LanguageModel(**fitted_on(sample, partial(_fit, idf=_inverse_frequencies(labelled), ftrl=ftrl)))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -142,6 +135,17 @@ def _inverse_frequencies(docs: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + holders[_BUCKETS]) / (1 + holders[:_BUCKETS]))).astype(np.float32)
 
 
+def _fit(texts: pa.Array, labels: list[str], idf: np.ndarray, ftrl: Ftrl) -> LanguageModel:
+    languages = sorted(set(labels))
+    fitting, calibrating, seen = [], [], np.zeros(len(languages), np.int64)
+    for example in _examples(texts, np.searchsorted(languages, labels), idf):
+        seen[example.language] += 1
+        (fitting if seen[example.language] % _CALIBRATION_EVERY else calibrating).append(example)
+    weights = _fit_weights(fitting, len(languages), ftrl)
+    used = np.flatnonzero(weights.any(axis=1))
+    return LanguageModel(languages, idf, used, weights[used], _fit_temperature(calibrating, weights))
+
+
 def _examples(texts: pa.Array, languages: np.ndarray, idf: np.ndarray) -> Iterator[_Example]:
     for rows in text_ranges(texts):
         owner, buckets, values = _tf_idf(texts[rows], idf)
@@ -150,7 +154,7 @@ def _examples(texts: pa.Array, languages: np.ndarray, idf: np.ndarray) -> Iterat
 
 
 def _fit_weights(examples: Sequence[_Example], languages: int, ftrl: Ftrl) -> np.ndarray:
-    """FTRL-Proximal: a weight follows from two running sums, and is zero while the first stays within the L1 penalty."""
+    """FTRL-Proximal: a weight follows from two running sums, and is zero while the first is within the L1 penalty."""
 
     def leader(pull: np.ndarray, root: np.ndarray) -> np.ndarray:
         return (pull.clip(-ftrl.l1, ftrl.l1) - pull) / ((ftrl.beta + root) / ftrl.alpha + ftrl.l2)
@@ -175,5 +179,5 @@ def _fit_temperature(examples: Sequence[_Example], weights: np.ndarray) -> float
     size, languages = logits.shape
     targets = (1 + size * np.eye(languages)[[example.language for example in examples]]) / (size + languages)
     temperatures = np.exp(_LOG_TEMPERATURES)
-    losses = [(np.logaddexp.reduce(logits / t, axis=1) - (targets * logits / t).sum(axis=1)).sum() for t in temperatures]
+    losses = [np.logaddexp.reduce(logits / t, axis=1).sum() - (targets * logits).sum() / t for t in temperatures]
     return float(temperatures[np.argmin(losses)])

@@ -7,6 +7,7 @@ A text is as toxic as its worst passage, in training as in scoring, so that leng
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gridreach.llm.batches import hashed_ngrams, offsets_of, run_starts, split_words, text_ranges
 from gridreach.llm.frames import whole_text
-from gridreach.llm.training import SampleBound, labelled_sample, softmax
+from gridreach.llm.training import SampleBound, fitted_on, labelled_sample, softmax
 
 _NGRAM_SIZES = range(3, 9)
 _BUCKET_BITS = 22
@@ -75,8 +76,8 @@ def train_toxicity_model(
     Null labels and labels without a document are ignored, and null texts count as empty. The empty text is always
     among the clean examples, so without any labels nothing is toxic.
     """
-    texts, toxic = labelled_sample(docs, labels.select("doc_id", F.col("toxic").cast("boolean").alias("label")), bound)
-    return fit_toxicity_model(pa.concat_arrays([texts, pa.array([""], texts.type)]), np.array([*toxic, False]), training)
+    sample = labelled_sample(docs, labels.select("doc_id", F.col("toxic").cast("boolean").alias("label")), bound)
+    return ToxicityModel(**fitted_on(sample, partial(_fit, training=training)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
@@ -93,9 +94,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score")
     return docs.withColumn(column, score(whole_text()))
 
 
-def fit_toxicity_model(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) -> ToxicityModel:
-    """Minimise the cross-entropy of texts held in memory. The more telling a subword, the freer its embedding."""
-    passages, random = _Passages(texts), np.random.default_rng(training.seed)
+def _fit(texts: pa.Array, labels: list[bool], training: Training) -> ToxicityModel:
+    """Minimise the cross-entropy. The more telling a subword is, the freer its embedding."""
+    passages, toxic = _Passages(pa.concat_arrays([texts, pa.array([""], texts.type)])), np.array([*labels, False])
+    random = np.random.default_rng(training.seed)
     buckets, freedom = _telling_subwords(passages, toxic, training)
     bags, shape = _Bags(passages, buckets), (len(buckets), training.dimensions)
     model = ToxicityModel(buckets, random.normal(0, 0.01, shape), random.normal(0, 0.2, (shape[1], 2)), np.zeros(2))

@@ -1,5 +1,7 @@
 """What the classifiers share: a bounded sample of labelled texts, and the softmax."""
 
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,8 +24,8 @@ class SampleBound:
     text_bytes: int = 16 * 1024**2
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> tuple[pa.Array, list]:
-    """Whole texts and their labels, in a random order that is the same in every run.
+def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> DataFrame:
+    """One partition of whole texts and their labels, in a random order that is the same in every run.
 
     ``labels`` has ``doc_id`` and ``label``; rows with a null in either are ignored, and repeated ones count once. Each
     label gets an equal share of the sample as far as its rows last. The ids are drawn first, so no other text moves.
@@ -40,9 +42,20 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> t
         .where(F.octet_length("text") <= bound.text_bytes * _LARGEST_SHARE)
     )
     fitting = texts.withColumn("bytes", F.sum(F.octet_length("text")).over(Window.orderBy(*order)))
-    sample = fitting.where(F.col("bytes") <= bound.text_bytes).select("text", "label", F.xxhash64(*order).alias("turn"))
-    table = sample.toArrow().sort_by("turn")
-    return table["text"].combine_chunks(), table["label"].to_pylist()
+    sample = fitting.where(F.col("bytes") <= bound.text_bytes).coalesce(1)
+    return sample.sortWithinPartitions(F.xxhash64(*order)).select("text", "label")
+
+
+def fitted_on(sample: DataFrame, fit: Callable[[pa.Array, list], object]) -> dict[str, object]:
+    """The fields of the model that ``fit`` makes of a sample's texts and labels. It runs in a task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if filled := list(filter(len, batches)):
+            rows = pa.concat_batches(filled)
+            yield pa.record_batch({"fields": [pickle.dumps(vars(fit(rows["text"], rows["label"].to_pylist())))]})
+
+    found = sample.mapInArrow(run, "fields binary").collect()
+    return pickle.loads(found[0].fields) if found else vars(fit(pa.array([], pa.string()), []))
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:

@@ -56,6 +56,6 @@ def test_without_labels_nothing_is_toxic(spark):
 def test_the_sample_is_bounded_balanced_and_repeatable(spark):
     docs = documents(spark, [(number, f"{number:10}") for number in range(2000)])
     labels = docs.selectExpr("doc_id", "doc_id % 20 = 0 AS label")
-    texts, rare = labelled_sample(docs, labels, SampleBound(rows=100, text_bytes=800))
-    assert len(texts) == 80 and 25 < sum(rare) < 55
-    assert labelled_sample(docs.repartition(3), labels, SampleBound(rows=100, text_bytes=800)) == (texts, rare)
+    sample = labelled_sample(docs, labels, SampleBound(rows=100, text_bytes=800)).collect()
+    assert len(sample) == 80 and 25 < sum(row.label for row in sample) < 55
+    assert labelled_sample(docs.repartition(3), labels, SampleBound(rows=100, text_bytes=800)).collect() == sample
