@@ -41,7 +41,7 @@ def nearest_by_inner_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity score and verdict, and whether its label was held out of training."""
+    """Every document's toxicity score and prediction, and whether its label was held out of training."""
     scored = score_toxicity(load(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", predicted.alias("predicted"))
