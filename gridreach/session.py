@@ -18,6 +18,8 @@ START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs that work batch by batch run the same few hundred generated classes again and again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Fused into one method, the code for all fifty columns of a reading takes the JIT compiler tens of seconds.
+    "spark.sql.codegen.maxFields": "24",
 }
 
 # Settings that change how fast the jobs run, never what they return.
