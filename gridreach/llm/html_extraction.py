@@ -2,48 +2,49 @@
 
 Every page votes for the generalised tag-class path of its best container. Spark counts the votes per host, and the
 pages are read again and cut at the winning paths. So a page whose comments or sidebar outweigh its article is still cut
-where its siblings are. Only counts are shuffled, and the pages stay where they are unless the hosts are very many.
+where its siblings are. Only paths are shuffled, and the pages stay where they are unless very many are overruled.
 """
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridreach.llm.frames import unused_name, whole_text
+from gridreach.llm.frames import scratch_tables, unused_name, whole_text
 from gridreach.llm.html_page import Element, Page
-from gridreach.operators.joins import broadcast_if_small
-from gridreach.operators.ranking import top_per_group
-from gridreach.session import checkpoint, tuned
+from gridreach.operators.joins import broadcast_if_small, join_lookup
+from gridreach.session import checkpoint
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:]+)"
-_VOTES = pa.struct({"host": pa.string(), "path": pa.int64(), "pages": pa.int64(), "votes": pa.int64()})
+_BALLOT = pa.struct({"best": pa.int64(), "valid": pa.bool_(), "paths": pa.list_(pa.int64())})
 
 
-def extract_main_text(pages: DataFrame, min_votes: int = 2, layouts_per_host: int = 32) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_votes: int = 2) -> DataFrame:
     """Add ``text``: the article in each page's ``html``, without menus, adverts, forms, comments and other furniture.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by an empty
     line. A path wins if it has ``min_votes`` and is the best on most of the host's pages that have it. A page is cut at
-    the most voted of the first ``layouts_per_host`` winners that it has, and failing that at its own best container.
-    The same goes for a page whose ``url`` is null or names no host.
+    the most voted winner that it has, however many its host has, and failing that at its own best container. The same
+    goes for a page whose ``url`` is null or names no host.
 
     Null, empty and textless pages give the empty text. Broken markup is read as far as it goes, at any length or depth.
     Every row votes, also a repeated one. Ties go to the lesser path hash, and within a page to the earlier container.
     """
-    tuned(pages.sparkSession)
     name = unused_name(pages, "consensus")
-    winners = checkpoint(_winning_paths(pages, min_votes, layouts_per_host).select(F.struct("*").alias(name)))
+    with scratch_tables(pages.sparkSession) as store:
+        ballots = store(_ballots(pages))
+        held = ballots.withColumn("path", F.explode("paths")).drop("paths")
+        overruled = checkpoint(_overruled(held, store(_winners(held, min_votes))).select(F.struct("*").alias(name)))
 
     @F.arrow_udf("string")
     def extract(sources: pa.Array, paths: pa.Array) -> pa.Array:
         texts = [main_text(source.as_py(), won.as_py() or ()) for source, won in zip(sources, paths, strict=True)]
         return pa.array(texts, pa.string())
 
-    advised = pages.join(broadcast_if_small(winners), _host() == F.col(name)["host"], "left")
+    matching = (_host() == F.col(name)["host"]) & (_digest() == F.col(name)["digest"])
+    advised = pages.join(broadcast_if_small(overruled), matching, "left")
     return advised.withColumn("text", extract(whole_text("html"), F.col(name)["paths"])).drop(name)
 
 
@@ -64,29 +65,41 @@ def _host() -> Column:
     return F.nullif(F.regexp_extract(F.lower(whole_text("url")), _HOST, 1), F.lit(""))
 
 
-def _winning_paths(pages: DataFrame, min_votes: int, layouts_per_host: int) -> DataFrame:
-    """Each ``host`` that has winners, with their ``paths`` from the most voted down."""
-    voters = pages.select(_host().alias("host"), whole_text("html").alias("html")).dropna(subset="host")
-    tallies = (
-        voters.mapInArrow(_count_votes, "host string, path long, pages long, votes long")
-        .groupBy("host", "path")
-        .agg(F.sum("pages").alias("pages"), F.sum("votes").alias("votes"))
-    )
-    winners = tallies.where((F.col("votes") >= min_votes) & (2 * F.col("votes") > F.col("pages")))
-    ranked = top_per_group(winners, ["host"], [F.desc("votes"), F.asc("path")], layouts_per_host, "place")
-    return ranked.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("place", "path")))["path"].alias("paths"))
+def _digest() -> Column:
+    return F.unhex(F.sha2(whole_text("html"), 256))
 
 
-def _count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each host and path in a batch, the pages that have it and those on which it is the best.
+def _ballots(pages: DataFrame) -> DataFrame:
+    """For each page that has a ``host``, its ``digest``, its ``paths``, the ``best``, and if its vote is ``valid``."""
 
-    The body stands on every page whatever its layout, so it takes no part.
-    """
-    for batch in batches:
-        pages, votes = Counter(), Counter()
-        for host, source in zip(batch["host"].to_pylist(), batch["html"], strict=True):
-            containers = Page(source.as_py()).containers
-            if (best := _best(containers)).score > 0:
-                pages.update({(host, container.path) for container in containers if container.parent})
-                votes[host, best.path] += 1
-        yield pa.RecordBatch.from_struct_array(pa.array([(*key, pages[key], votes[key]) for key in pages], _VOTES))
+    @F.arrow_udf("struct<best: bigint, valid: boolean, paths: array<bigint>>")
+    def vote(sources: pa.Array) -> pa.Array:
+        return pa.array([_ballot(source.as_py()) for source in sources], _BALLOT)
+
+    columns = _host().alias("host"), _digest().alias("digest"), vote(whole_text("html")).alias("ballot")
+    return pages.where(_host().isNotNull()).select(*columns).select("host", "digest", "ballot.*")
+
+
+def _ballot(source: str) -> tuple[int, bool, list[int]]:
+    """The body stands on every page whatever its layout, so it takes no part. A page without prose has no vote."""
+    containers = Page(source).containers
+    best = _best(containers)
+    return best.path, best.score > 0, list({container.path for container in containers if container.parent})
+
+
+def _winners(held: DataFrame, min_votes: int) -> DataFrame:
+    """A row for every winning ``path`` of every ``host``, with its ``votes``."""
+    counts = F.count("*").alias("pages"), F.expr("count_if(path = best) AS votes")
+    tallies = held.where("valid").groupBy("host", "path").agg(*counts)
+    return tallies.where((F.col("votes") >= min_votes) & (2 * F.col("votes") > F.col("pages"))).drop("pages")
+
+
+def _overruled(held: DataFrame, winners: DataFrame) -> DataFrame:
+    """The pages whose most voted winner is not their own best path, with that winner alone as ``paths``."""
+    return (
+        join_lookup(held, winners, ["host", "path"])
+        .groupBy("host", "digest", "best")
+        .agg(F.min_by("path", F.struct(-F.col("votes"), "path")).alias("path"))
+        .where("path != best")
+        .select("host", "digest", F.array("path").alias("paths"))
+    )

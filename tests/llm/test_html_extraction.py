@@ -1,5 +1,7 @@
 """Main text extraction. All pages are made up for the tests."""
 
+from itertools import product
+
 import pytest
 
 from gridreach.llm.html_extraction import extract_main_text, main_text
@@ -68,6 +70,18 @@ def test_a_host_overrules_a_page_whose_unnamed_comments_outweigh_its_article(spa
     assert_same_rows(extracted.select("page_id", "text"), enumerate([*[STORY] * 5, "Brief.", STORY, STORY, "", "Own."]))
 
 
+def test_every_layout_of_a_host_keeps_its_consensus_and_the_most_voted_comes_first(spark):
+    def page(author, article, remarks):
+        return f"<div class=by-{author}><p>{article}</p></div><div class=y><p>{remarks}</p></div>"
+
+    authors = list(map("".join, product("klmnopq", repeat=2)))
+    cases = [(page(author, STORY, "Nice."), STORY) for author in authors * 3 + ["qq"]]
+    cases += [(page(author, "Brief.", STORY), "Brief.") for author in authors]
+    cases += [(page("kk", "Fewer votes.", "Nice.") + page("qq", "More votes.", STORY), "More votes.")]
+    pages = frame(spark, PAGES, [(key, "https://news.example/", source) for key, (source, _) in enumerate(cases)])
+    assert_same_rows(extract_main_text(pages).select("page_id", "text"), enumerate(text for _, text in cases))
+
+
 def test_odd_rows(spark):
     rows = [(None, None, None), (1, "no url", ""), *[(2, "http://a.example", "<p>twice")] * 2]
     rows += [(3, "", "<div><b>" * 30_000 + "deep"), (4, "http://a.example", "<p>long" * 100_000)]
