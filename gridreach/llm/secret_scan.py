@@ -25,6 +25,7 @@ _HEX_RUN = re.compile("[0-9a-f]{16,}")
 ALLOW_LIST = (
     r"[0-9/_+-]+",  # numbers, dates and telephone numbers
     r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z])|[0-9]*+[/_+-]++[0-9]*+)++[0-9]{0,4}",  # words, identifiers and paths
+    r"(?:[A-Z]?[a-z]{2,}+(?:[A-Z][a-z]?+(?![a-z]))?+)++",  # identifiers with a short part after a word, as in sortBy
     r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}",  # UUIDs
     r"sha(?:1|256|384|512)-.*",  # integrity hashes
     r"(?i).*(?:example|placeholder|changeme|0123456789|abcdefghij).*",  # samples and alphabets
@@ -49,6 +50,11 @@ class CharacterClass:
     characters: str
     min_bits: float
     window: int = 24
+    shortest: int = 16
+
+    def threshold(self, length: int) -> float:
+        """The bits that a window of this length needs: the same share of the most it can have as for a full one."""
+        return self.min_bits if length >= self.window else self.min_bits * math.log(length, self.window)
 
 
 # Each threshold lies about three standard deviations under the entropy of a random window. Narrow alphabets come first.
@@ -68,7 +74,8 @@ def find_secrets(
     name to the value's end), ``access`` (a cloud access key id) and ``hex`` (16 or more lower-case hex digits), and
     then one per character class for stretches of high entropy. Candidates for those are the unbroken runs of the
     classes' characters that no pattern of ``allow_list`` matches. A stretch that lies within another finding adds
-    nothing and is left out. The first three kinds are never suppressed.
+    nothing and is left out. The first three kinds are never suppressed. A run under its class's ``window`` is scored
+    whole, down to the class's ``shortest``, below which entropy cannot tell a key from a word.
 
     Each row is scanned alone and whole, without a shuffle, so repeated rows agree. Null and empty texts have none.
     """
@@ -85,9 +92,10 @@ class SecretScanner:
     """The compiled rules of :func:`find_secrets`."""
 
     def __init__(self, classes: Sequence[CharacterClass], allow_list: Sequence[str]) -> None:
-        self._classes = [(rule, re.compile(f"[{rule.characters}]{{{rule.window},}}")) for rule in classes]
+        lengths = [min(rule.shortest, rule.window) for rule in classes]
+        self._classes = [(rule, re.compile(f"[{rule.characters}]{{{n},}}")) for rule, n in zip(classes, lengths)]
         self._allowed = [re.compile(pattern) for pattern in allow_list]
-        alphabet, shortest = "".join(rule.characters for rule in classes), min(rule.window for rule in classes)
+        alphabet, shortest = "".join(rule.characters for rule in classes), min(lengths)
         self._candidate = re.compile(f"(?<![{alphabet}])[{alphabet}]{{{shortest},}}")
 
     def spans(self, text: str) -> list[Span]:
@@ -129,10 +137,12 @@ def window_entropies(string: str, window: int) -> Iterator[float]:
 def _merged_windows(run: re.Match, rule: CharacterClass) -> Iterator[Span]:
     """The stretches of a run that overlapping windows of high entropy cover."""
     start = end = -1
-    for place, bits in enumerate(window_entropies(run[0], rule.window), run.start()):
-        if bits >= rule.min_bits:
+    window = min(rule.window, len(run[0]))
+    min_bits = rule.threshold(window)
+    for place, bits in enumerate(window_entropies(run[0], window), run.start()):
+        if bits >= min_bits:
             if place > end >= 0:
                 yield Span(rule.kind, start, end)
-            start, end = place if place > end else start, place + rule.window
+            start, end = place if place > end else start, place + window
     if end >= 0:
         yield Span(rule.kind, start, end)

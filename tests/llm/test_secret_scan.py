@@ -55,6 +55,14 @@ def test_nearly_all_random_keys_are_found_and_no_prose():
     assert found_in(prose(random, 5000)) == []
 
 
+@pytest.mark.parametrize("length", range(16, 24))
+def test_a_key_shorter_than_the_window_is_scored_whole(length):
+    keys = {"hex": "9F3A71C0E85B24D6A1F7093C", "base32": "MZ2XW6YTB7OI3QK5LNP4RHGV", "base64": RANDOM_KEY}
+    for alphabet, key in keys.items():
+        assert found_in(f"use {key[:length]} here") == [(f"entropy_{alphabet}", key[:length])]
+    assert found_in(f"{('x1Y2' * 6)[:length]} {'QuickBrownFoxesJumpingly'[:length]}") == []
+
+
 def test_the_window_finds_keys_in_a_string_that_is_dull_as_a_whole():
     stretches = [stretch for _, stretch in found_in(("A" * 300).join(["", RANDOM_KEY, RANDOM_KEY, ""]))]
     assert len(stretches) == 2 and all(RANDOM_KEY in stretch and len(stretch) < 50 for stretch in stretches)
