@@ -6,30 +6,25 @@ in any case. Its records are the later lines that are well formed, have the head
 
 import math
 import operator
-from collections import Counter
-from collections.abc import Iterator, Mapping
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gridreach.functions.csv_text import split_fields
 from gridreach.functions.text import text_array
-from gridreach.functions.values import typed_value
+from gridreach.functions.values import PLAIN_DECIMAL, decimal_value, matches, typed_value
 from gridreach.operators.columns import computed_once, named_from_data, no_rows, quoted
 from gridreach.operators.combine import INFERRED_TYPES, union_relaxed
 from gridreach.operators.csv_lines import LINE_KEY, all_column_names, fields_by_name, header_names, split_by_header
+from gridreach.operators.joins import join_lookup
 from gridreach.regions import LOCATED, REGION, Box
 from gridreach.schemas import COORDINATES, SCANNER_FILE, SUM_DECIMALS, ddl
 from gridreach.session import checkpoint
 from gridreach.sources.csv_files import CSV_NAMES, first_lines, number_lines
 from gridreach.sources.datasets import load, locate
 from gridreach.sources.parquet_files import EXTRACT, Extracts, extract_folder, read_extracts
-from gridreach.sources.sifting import RecordSifter
 from gridreach.storage import files
 from gridreach.storage.ledger import Ledger
 from gridreach.storage.workspace import Workspace
@@ -40,7 +35,9 @@ _TOTALS = (
     "file_name string, column_name string, position int, inferred_type string,"
     " row_count bigint, non_null bigint, distinct_values bigint, numeric_sum double"
 )
-_SIFTED = "line_text string, file_name string, skipped bigint, widths array<int>, file bigint"
+_KEPT = "line_text string, file bigint"
+# No whole number of this many characters overflows a bigint.
+_SAFE_DIGITS = 18
 _STORED = ddl({"file_name": "string", "line_no": "bigint", **SCANNER_FILE, **dict.fromkeys(TILE, "int")})
 
 
@@ -55,16 +52,17 @@ def inferred_region_extracts(
     """
     workspace, lines = Workspace(spark, out_dir), load(spark, data_dir, "national_lines")
     headers = _headers(lines)
-    usable = {row.file_name: (row.file, row.header) for row in headers.where("usable").collect()}
+    lines, usable = lines if "line_no" in lines.columns else number_lines(lines), headers.where("usable")
+    records = _records(lines, headers, list(COORDINATES))
+    summaries = checkpoint(_column_summaries(records))
+    workspace.report_rows("files", _verdicts(lines, headers, summaries))
     with files.scratch_folder(spark) as scratch:
-        _sifted(lines, usable, box).write.parquet(scratch, partitionBy="file")
-        sifted = spark.read.schema(_SIFTED).parquet(scratch)
-        summaries = sifted.where("line_text IS NULL")
-        skipped = summaries.groupBy("file_name").agg(F.sum("skipped").alias("skipped_lines"))
-        verdicts = headers.select("file_name", "usable").join(skipped, "file_name", "left")
-        workspace.report_rows("files", verdicts.fillna(0))
-        _write_extracts(sifted, _with_types(headers.where("usable"), summaries), workspace.path(EXTRACTS))
-    if not usable:
+        inside = records.where(box.contains(*map(decimal_value, fields_by_name(COORDINATES).values())))
+        numbered = join_lookup(inside, usable.select("file_name", "file"), ["file_name"])
+        numbered.select("line_text", "file").write.parquet(scratch, partitionBy="file")
+        kept = spark.read.schema(_KEPT).parquet(scratch)
+        _write_extracts(kept, _with_types(usable, summaries), workspace.path(EXTRACTS))
+    if usable.isEmpty():
         return no_rows(spark, StructType.fromDDL(_TOTALS))
     return _control_totals(read_extracts(spark, workspace.path(EXTRACTS)))
 
@@ -169,56 +167,37 @@ def _records(lines: DataFrame, headers: DataFrame, names: list[str]) -> DataFram
     return split.where("complete AND fields != names")
 
 
-def _sifted(lines: DataFrame, usable: Mapping[str, tuple[int, list[str]]], box: Box) -> DataFrame:
-    """One pass that gives the ``line_text`` of each record in the box, and from each task a summary of each file.
+def _type_width(field: Column) -> Column:
+    """The place in ``INFERRED_TYPES`` of the narrowest type that holds a field."""
+    whole = ~field.contains(".") & ((F.octet_length(field) <= _SAFE_DIGITS) | field.try_cast("bigint").isNotNull())
+    return (
+        F.when(field == "", INFERRED_TYPES.index("empty"))
+        .when(~matches(field, PLAIN_DECIMAL), INFERRED_TYPES.index("string"))
+        .when(whole, INFERRED_TYPES.index("bigint"))
+        .otherwise(INFERRED_TYPES.index("double"))
+    )
 
-    A summary has the number of lines ``skipped`` and each column's place in ``INFERRED_TYPES`` as ``widths``.
-    """
-    schema = to_arrow_schema(StructType.fromDDL(_SIFTED))
-
-    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sifters, skipped = {}, Counter()
-        for name, texts in _after_headers(batches):
-            skipped[name] += len(texts)
-            if name in usable:
-                number, header = usable[name]
-                sifter = sifters.setdefault(name, RecordSifter(header))
-                texts = texts.filter(~sifter.repeat_header(texts))
-                skipped[name] -= len(texts)
-                kept = texts.filter(sifter.inside(texts, box))
-                columns = {"file": np.full(len(kept), number), "line_text": kept}
-                yield pa.record_batch([columns.get(f.name, pa.nulls(len(kept), f.type)) for f in schema], schema)
-        summaries = [{"file_name": name, "skipped": count} for name, count in skipped.items()]
-        for name, sifter in sifters.items():
-            widths = list(map(INFERRED_TYPES.index, sifter.types))
-            summaries.append({"file_name": name, "skipped": sifter.skipped, "widths": widths})
-        yield pa.RecordBatch.from_pylist(summaries, schema)
-
-    if "line_no" in lines.columns:
-        lines = lines.where("line_no > 1").withColumnRenamed("line_no", "split")
-    return lines.select("file_name", "split", "line_text").mapInArrow(sift, _SIFTED)
-
-
-def _after_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
-    """A task's lines file by file, without the first line of any file's first split."""
-    begun = set()
-    for batch in batches:
-        names = batch["file_name"].dictionary_encode()
-        for place, name in enumerate(names.dictionary.to_pylist()):
-            own = names.indices.to_numpy() == place
-            if name not in begun and (leading := own & (batch["split"].to_numpy() == 0)).any():
-                begun.add(name)
-                own[leading.argmax()] = False
-            yield name, batch["line_text"].filter(own)
+
+def _column_summaries(records: DataFrame) -> DataFrame:
+    """For each file and ``place`` in its header, the ``width`` of its widest field and the number of ``records``."""
+    fields = records.selectExpr("file_name", "posexplode_outer(fields) AS (place, field)")
+    width = F.max(_type_width(F.col("field"))).alias("width")
+    return fields.groupBy("file_name", "place").agg(width, F.count("*").alias("records"))
+
+
+def _verdicts(lines: DataFrame, headers: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Whether each file is ``usable``, and how many of its later lines are no records, as ``skipped_lines``."""
+    return (
+        headers.join(lines.where("line_no > 1").groupBy("file_name").count(), "file_name", "left")
+        .join(summaries.where("place = 0"), "file_name", "left")
+        .select("file_name", "usable", (F.zeroifnull("count") - F.zeroifnull("records")).alias("skipped_lines"))
+    )
 
 
 def _with_types(headers: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Add the ``types`` of each header's columns: the widest that any task saw, or 'string' without values."""
+    """Add the ``types`` of each header's columns: that of the widest field, or 'string' without values."""
     widest = (
-        summaries.selectExpr("file_name", "posexplode(widths) AS (place, width)")
-        .where("width > 0")
-        .groupBy("file_name", "place")
-        .agg(F.max("width").alias("width"))
+        summaries.where("width > 0")
         .groupBy("file_name")
         .agg(F.expr("map_from_entries(collect_list(struct(place, width))) AS widths"))
     )
@@ -227,10 +206,10 @@ def _with_types(headers: DataFrame, summaries: DataFrame) -> DataFrame:
     return headers.join(widest, "file_name", "left").withColumn("types", types)
 
 
-def _write_extracts(sifted: DataFrame, layouts: DataFrame, folder: str) -> None:
+def _write_extracts(kept: DataFrame, layouts: DataFrame, folder: str) -> None:
     """Publish one extract for each file. Files with the same names and types share a write."""
-    spark = sifted.sparkSession
-    split = computed_once(sifted, {"fields": split_fields(F.col("line_text"))})
+    spark = kept.sparkSession
+    split = computed_once(kept, {"fields": split_fields(F.col("line_text"))})
     groups = layouts.groupBy("header", "types").agg(F.collect_list(F.struct("file", "file_name")))
     with files.publishing(spark, folder) as staging:
         files.make_folder(spark, staging)

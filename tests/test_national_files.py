@@ -70,6 +70,14 @@ def test_each_usable_file_gets_an_extract_of_its_own_types(spark, tmp_path, form
     assert_same_rows(pq.read_table(tmp_path / "out/reports/files"), usable + unusable)
 
 
+def test_lines_are_typed_and_cut_without_python_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", lambda *_: pytest.fail("Lines were sent to Python."))
+    lines = ["latitude,longitude,fits,overflows,padded", "51.5,-2.5,1,1,1", f"0,0,{-(2**63)},{2**63}, 1"]
+    totals = inferred_region_extracts(spark, deliver(tmp_path, "table", {"a.csv": lines})).where("position > 2")
+    expected = [("fits", "bigint", 1), ("overflows", "double", 1), ("padded", "string", 1)]
+    assert_same_rows(totals.select("column_name", "inferred_type", "row_count"), expected)
+
+
 def test_extracts_combine_without_losing_a_value_and_a_rerun_takes_in_only_new_ones(spark, tmp_path):
     write_dataset(tmp_path, "first", "rssi bigint, sinr double", [(-70, 0.00001), (-70, math.nan)])
     write_dataset(tmp_path, "empty", "rssi string, unseen int", [])
