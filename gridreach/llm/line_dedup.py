@@ -1,16 +1,17 @@
 """Deleting from each document the blocks of lines that an earlier document already has.
 
-A line that is too long or too frequent to be chance is found wherever it stands. Any other pairs each document that
-holds it with the first one that does, so there are no more pairs than lines. Each pair is aligned by patience diff, on
-line hashes alone. Two consecutive lines are also found if any earlier document has them so, which covers every copied
-block, wherever it has moved and whichever document had its lines first. Texts move once, to have their blocks cut out.
+A rare line, long or short, pairs each document that holds it with the first one that does. So do two consecutive lines,
+which finds a copied block whichever document had its lines first. Each pair is aligned by patience diff, on line hashes
+alone, and the shared lines that it leaves out are grown into the blocks that have moved. These common blocks are all
+that is ever deleted. Frequent lines, the boilerplate, say nothing about the rest of two documents, so they are aligned
+with just the same lines of their first holder. Texts move once, to have their blocks cut out.
 """
 
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -21,9 +22,8 @@ from gridreach.llm.frames import join_back, scratch_tables, unused_name, whole_t
 from gridreach.session import checkpoint
 
 _PADDING = " \t\x0b\x0c\r"
-# What a document is aligned from, in the order of arrival: its own lines, those certain to go, the links between its
-# lines that an earlier document has too, and each partner's lines.
-_OWN, _CERTAIN, _LINKED, _PARTNER = range(4)
+# What a document is aligned from, in the order of arrival: its own lines, then each partner's lines.
+_OWN, _PARTNER = range(2)
 _CUTS = pa.schema({"doc_id": pa.int64(), "digest": pa.int64(), "deleted": pa.list_(pa.bool_())})
 _CUTS_PER_BATCH = 1024
 
@@ -34,10 +34,10 @@ def remove_repeated_lines(
     """``docs`` with repeated blocks deleted from ``text``, and the number of lines that went as ``lines_removed``.
 
     The earlier document is the one with the smaller ``doc_id``. Lines are compared without the white space around them.
-    A line of ``min_block_chars`` characters that an earlier document holds goes wherever and however often it stands.
-    So does a line of any length that ``boilerplate_documents`` hold. Other lines must be aligned, or stand beside the
-    same line in an earlier document. They go if their block has that many characters together, holds boilerplate or is
-    the whole document, so a chance match of a few words stays. Blank lines never match, and go only within a block.
+    A line is rare if fewer than ``boilerplate_documents`` hold it, and else boilerplate. Consecutive lines that a
+    document has in common with its partners go if they have ``min_block_chars`` characters together, hold boilerplate
+    or are the whole document, so a chance match of a few words stays. Moved and repeated blocks count too, but a single
+    rare line that is shorter counts only where the diff aligns it. Blank lines never match, and go only within a block.
 
     ``rare_documents`` never changes the result: the pairs of a line with more holders are spread over several tasks.
 
@@ -53,10 +53,10 @@ def remove_repeated_lines(
             .select(doc_id.alias("doc_id"), digest.alias("digest"), trimmed.alias("lines"))
             .select("doc_id", "digest", _each_line("xxhash64", "hashes"), _each_line("length", "lengths"))
             .dropDuplicates(["doc_id", "digest"])
-            .withColumn("links", _links(min_block_chars))
         )
-        repeats = store(_repeats(outlines, min_block_chars, boilerplate_documents))
-        evidence = _evidence(outlines, repeats, rare_documents)
+        pairs = store(_pairs(_repeats(outlines, min_block_chars), boilerplate_documents))
+        partners = _partners(outlines, pairs, rare_documents).withColumn("kind", F.lit(_PARTNER))
+        evidence = outlines.withColumn("kind", F.lit(_OWN)).unionByName(partners, allowMissingColumns=True)
         align = partial(_align_batches, min_block_chars=min_block_chars)
         cuts = checkpoint(
             evidence.repartition("doc_id")
@@ -134,47 +134,40 @@ def _links(min_block_chars: int) -> Column:
     return F.zip_with(lines, F.slice(lines, 2, F.array_size("hashes")), link)
 
 
-def _repeats(outlines: DataFrame, min_block_chars: int, boilerplate_documents: int) -> DataFrame:
-    """Each document's distinct lines and links that an earlier one holds, with their ``first`` holder and ``kind``."""
-    long = F.array_distinct(F.filter("hashes", lambda _, place: F.col("lengths")[place] >= min_block_chars))
-    short = F.array_except("hashes", long)
-    by_kind = F.create_map(F.lit(_CERTAIN), long, F.lit(_PARTNER), short, F.lit(_LINKED), F.array_distinct("links"))
-    grouped = outlines.select("doc_id", "digest", F.explode(by_kind).alias("kind", "line"))
-    held = grouped.withColumn("line", F.explode("line")).dropna()
+def _repeats(outlines: DataFrame, min_block_chars: int) -> DataFrame:
+    """Each document's distinct lines and links that an earlier one holds, with their ``holders`` and the ``first``."""
+    lines = F.explode(F.array_union("hashes", _links(min_block_chars))).alias("line")
+    held = outlines.select("doc_id", "digest", lines).dropna()
     holders = held.groupBy("line").agg(F.min("doc_id").alias("first"), F.count("*").alias("holders"))
-    repeats = join_back(held, holders.where("holders > 1"), "line").where("doc_id > first")
-    boilerplate = (F.col("kind") == _PARTNER) & (F.col("holders") >= boilerplate_documents)
-    return repeats.withColumn("kind", F.when(boilerplate, _CERTAIN).otherwise(F.col("kind")))
-
-
-def _evidence(outlines: DataFrame, repeats: DataFrame, rare_documents: int) -> DataFrame:
-    """Rows of hashes for each document. Partners stay separate rows, as together they could be of any size."""
-    pairing, rare = F.col("kind") == _PARTNER, (F.max("holders") <= rare_documents).alias("rare")
-    found = repeats.where(~pairing).groupBy("doc_id", "digest", "kind").agg(F.collect_list("line").alias("hashes"))
-    pairs = repeats.where(pairing).groupBy("doc_id", "digest", "first").agg(rare)
-    firsts = outlines.select(F.col("doc_id").alias("first"), "hashes")
-    salted = join_back(pairs.where("NOT rare"), firsts, "first")
-    partners = pairs.where("rare").join(firsts, "first").unionByName(salted)
-    return (
-        outlines.withColumn("kind", F.lit(_OWN))
-        .unionByName(found, allowMissingColumns=True)
-        .unionByName(partners.drop("first", "rare").withColumn("kind", F.lit(_PARTNER)), allowMissingColumns=True)
+    return join_back(held, holders.where("holders > 1"), "line").where("doc_id > first")
+
+
+def _pairs(repeats: DataFrame, boilerplate_documents: int) -> DataFrame:
+    """One row per document and ``first`` holder: whether a ``rare`` line pairs them, and their ``boilerplate``."""
+    rare = F.col("holders") < boilerplate_documents
+    return repeats.groupBy("doc_id", "digest", "first").agg(
+        F.bool_or(rare).alias("rare"),
+        F.collect_list(F.when(~rare, F.col("line"))).alias("boilerplate"),
+        F.max("holders").alias("holders"),
     )
 
 
+def _partners(outlines: DataFrame, pairs: DataFrame, rare_documents: int) -> DataFrame:
+    """The earlier lines to align in each pair. Partners stay separate rows, as together they could be of any size."""
+    firsts, hot = outlines.select(F.col("doc_id").alias("first"), "hashes"), F.col("holders") > rare_documents
+    partners = pairs.where(~hot).join(firsts, "first").unionByName(join_back(pairs.where(hot), firsts, "first"))
+    lines = F.when(F.col("rare"), F.col("hashes")).otherwise(F.array_intersect("hashes", "boilerplate"))
+    return partners.select("doc_id", "digest", lines.alias("hashes"), "boilerplate")
+
+
 def _align_batches(batches: Iterator[pa.RecordBatch], min_block_chars: int) -> Iterator[pa.RecordBatch]:
     rows, cuts = (row for batch in batches for row in batch.to_pylist()), []
     for (doc_id, digest), evidence in groupby(rows, itemgetter("doc_id", "digest")):
         own = next(evidence)
-        document = _Document(own["hashes"], own["lengths"], own["links"])
-        for row in evidence:
-            if row["kind"] == _CERTAIN:
-                document.mark(row["hashes"])
-            elif row["kind"] == _LINKED:
-                document.link(row["hashes"])
-            else:
-                document.align(row["hashes"])
-        if any(deleted := document.deleted_lines(min_block_chars)):
+        document = _Document(own["hashes"], own["lengths"], min_block_chars)
+        for partner in evidence:
+            document.align(partner["hashes"], partner["boilerplate"])
+        if any(deleted := document.deleted_lines()):
             cuts.append({"doc_id": doc_id, "digest": digest, "deleted": deleted})
         if len(cuts) == _CUTS_PER_BATCH:
             yield pa.RecordBatch.from_pylist(cuts, _CUTS)
@@ -183,50 +176,58 @@ def _align_batches(batches: Iterator[pa.RecordBatch], min_block_chars: int) -> I
 
 
 class _Document:
-    """The lines of a document that are not blank, and which of them have been found in earlier documents."""
+    """The lines of a document that are not blank, and which of them it has in common with its partners."""
 
-    def __init__(self, hashes: list[int | None], lengths: list[int | None], links: list[int | None]) -> None:
-        self._line_count, self._links = len(hashes), links
+    def __init__(self, hashes: list[int | None], lengths: list[int | None], min_block_chars: int) -> None:
+        self._line_count, self._min_block_chars = len(hashes), min_block_chars
         self._numbers = [number for number, line in enumerate(hashes) if line is not None]
         self._lines = [hashes[number] for number in self._numbers]
         self._lengths = [lengths[number] for number in self._numbers]
-        self._found: set[int] = set()
-        self._certain: set[int] = set()
+        self._common: set[int] = set()
+        self._boilerplate: set[int] = set()
         self._places = defaultdict(list)
         for place, line in enumerate(self._lines):
             self._places[line].append(place)
 
-    def mark(self, lines: Iterable[int]) -> None:
-        """Take some lines as certain to go, wherever they stand."""
-        self._certain.update(self._places_of(lines))
-        self._found |= self._certain
-
-    def link(self, links: Iterable[int]) -> None:
-        """Take both lines of some links as found, wherever they stand."""
-        repeated = set(links)
-        for place, link in enumerate(self._links):
-            if link in repeated:
-                self._found.update((place, place + 1))
-
-    def align(self, partner: list[int | None]) -> None:
-        """Find what aligns with an earlier document. Only the shared lines are visited, however long this one is."""
+    def align(self, partner: list[int | None], boilerplate: Iterable[int]) -> None:
+        """Find the blocks in common with an earlier document. Only shared lines are visited, however long this is."""
+        self._boilerplate.update(self._places_of(boilerplate))
         earlier = [line for line in partner if line is not None]
         shared = self._places_of(earlier)
         matches = patience_matches([line for line in earlier if line in self._places], [self._lines[p] for p in shared])
-        self._found.update(shared[place] for _, place in matches)
-
-    def deleted_lines(self, min_block_chars: int) -> list[bool]:
-        """For each line, blank ones included, whether it lies in a block of found lines that is no chance match."""
-        if self._lines and len(self._found) == len(self._lines):
+        aligned = {shared[place] for _, place in matches}
+        self._common |= aligned
+        if left_out := [place for place in shared if place not in aligned]:
+            for block in self._moved_blocks(earlier, left_out):
+                if len(block) > 1 or self._is_no_chance(block):
+                    self._common.update(block)
+
+    def deleted_lines(self) -> list[bool]:
+        """For each line, blank ones included, whether it lies in a block of common lines that is no chance match."""
+        if self._lines and len(self._common) == len(self._lines):
             return [True] * self._line_count
         deleted = [False] * self._line_count
-        for found, run in groupby(range(len(self._lines)), self._found.__contains__):
-            block = list(run)
-            long_enough = found and sum(self._lengths[place] for place in block) >= min_block_chars
-            if long_enough or not self._certain.isdisjoint(block):
+        for common, run in groupby(range(len(self._lines)), self._common.__contains__):
+            if common and self._is_no_chance(block := list(run)):
                 first, last = self._numbers[block[0]], self._numbers[block[-1]]
                 deleted[first : last + 1] = [True] * (last + 1 - first)
         return deleted
 
+    def _moved_blocks(self, earlier: list[int], seeds: list[int]) -> Iterator[range]:
+        """Grow shared lines into blocks that are unbroken in both documents, from a place with the same neighbour."""
+        lines, links, stop = self._lines, {link: place for place, link in enumerate(pairwise(earlier))}, 0
+        for seed in seeds:
+            if seed < stop:
+                continue
+            start = next((place for place in (seed, seed - 1) if tuple(lines[place : place + 2]) in links), seed)
+            shift, stop = links.get(tuple(lines[start : start + 2]), len(earlier)) - start, seed + 1
+            while stop < min(len(lines), len(earlier) - shift) and lines[stop] == earlier[stop + shift]:
+                stop += 1
+            yield range(start, stop)
+
+    def _is_no_chance(self, block: Sequence[int]) -> bool:
+        long_enough = sum(self._lengths[place] for place in block) >= self._min_block_chars
+        return long_enough or not self._boilerplate.isdisjoint(block)
+
     def _places_of(self, lines: Iterable[int]) -> list[int]:
         return sorted(place for line in set(lines) for place in self._places.get(line, ()))

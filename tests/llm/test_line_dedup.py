@@ -88,6 +88,16 @@ def test_a_copied_block_goes_whichever_document_had_its_lines_first(spark):
     assert_same_rows(cleaned.where("doc_id % 4 >= 2").drop("lines_removed"), expected)
 
 
+def test_a_long_rare_line_pairs_documents_and_their_alignment_decides(spark):
+    cases = [
+        ("1x", "1x"),
+        ("ab1c", "ab1c"),
+        ("d1ea1fc", "d1ef"),  # only a and c pair it with the second, whose short line aligns between them
+    ]
+    cleaned = remove_repeated_lines(documents(spark, [(key, spelled(case[0])) for key, case in enumerate(cases)]))
+    assert_same_rows(cleaned, [(key, spelled(new), len(old) - len(new)) for key, (old, new) in enumerate(cases)])
+
+
 def test_odd_rows(spark):
     line, numbered = "a line long enough to count", [f"this is line number {number}" for number in range(30_000)]
     cases = [(None, line, line), (0, None, None), (1, "", ""), (2, "\n \n", "\n \n"), *[(3, line, line)] * 2]
