@@ -8,8 +8,8 @@ import pytest
 
 import corpus_pipeline
 from gridreach.llm.piece_model import PieceModel
-from tests.llm.corpus import prose
-from tests.support import write_dataset
+from tests.llm.corpus import documents, prose
+from tests.support import assert_same_rows, write_dataset
 
 # The last four are named like results of the operators.
 SCHEMA = """doc_id bigint, text string, lang string, source string, n_chars bigint,
@@ -52,6 +52,14 @@ def test_a_quoted_passage_is_cut_and_the_length_follows(stages):
     assert (row["text"], row["n_chars"]) == ("My own words.", 13)
 
 
+def test_an_edited_quotation_is_cut_as_it_aligns_with_its_source(spark, tmp_path):
+    opening, ending = "The opening of the passage.", "The ending of the passage."
+    texts = ["Yes.\nFirst.", f"{opening}\nLeft out.\nYes.\n{ending}"]
+    quoting = f"Mine.\nYes.\nAlso mine.\n{opening}\nYes.\nPut in.\n{ending}"
+    cleaned = corpus_pipeline.drop_repeated_lines(spark, documents(spark, enumerate([*texts, quoting])), str(tmp_path))
+    assert_same_rows(cleaned, enumerate([*texts, "Mine.\nYes.\nAlso mine.\nPut in."]))
+
+
 def test_the_mix_repeats_documents_that_were_kept(stages):
     kept, mixed = ids(stages["near_dedup"]), ids(stages["mixing"])
     assert mixed <= kept + kept and mixed.total() > kept.total()
