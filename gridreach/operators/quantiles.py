@@ -6,7 +6,9 @@ so it is given only values on the scanner's scale: hundredths of a decibel withi
 other value is worked out from the same counts by a distributed rank search.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +16,30 @@ from pyspark.sql import functions as F
 from gridreach.operators.columns import quoted
 from gridreach.operators.joins import join_lookup, join_nulls_equal
 from gridreach.operators.rank_search import search_quantiles
-from gridreach.session import checkpoint
+from gridreach.session import SHUFFLE_PARTITIONS, checkpoint, overridden, shuffle_partitions
 
 # The scale runs from -1000 to 1000 in hundredths, so a group never keeps more than 200,001 counts per column.
 _SCALE_LIMIT = 1000
 _STEPS_PER_UNIT = 100
+# A task holds a count for nearly every value that it sees, at about 100 bytes each.
+_VALUES_PER_TASK = 4_000_000
+_BLOCKS_PER_TASK = 256
+
+
+@contextmanager
+def spread_for_counting(scanned: DataFrame, rows: int, values_per_row: int) -> Iterator[DataFrame]:
+    """Yield the at most ``rows`` rows of a file scan, in so many tasks that each counts its values in little memory.
+
+    Spark sizes tasks by the compressed bytes that they read, whatever a row then turns into. Rows are dealt in blocks
+    by their place in the scan, which parts equal rows and is the same when a task is retried. Take the quantiles within
+    the ``with`` statement, where the shuffles that merge the counts have enough partitions too.
+    """
+    spark, rows_per_task = scanned.sparkSession, max(_VALUES_PER_TASK // values_per_row, 1)
+    tasks = math.ceil(rows / rows_per_task)
+    block = F.expr(f"monotonically_increasing_id() DIV {math.ceil(rows_per_task / _BLOCKS_PER_TASK)}")
+    dealt = scanned.withColumn("_block", block).repartition(max(tasks, spark.sparkContext.defaultParallelism), "_block")
+    with overridden(spark, SHUFFLE_PARTITIONS, tasks) if tasks > shuffle_partitions(spark) else nullcontext():
+        yield dealt.drop("_block")
 
 
 def group_quantiles(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridreach.operators.joins import with_group_totals
-from gridreach.operators.quantiles import group_medians
+from gridreach.operators.quantiles import group_medians, spread_for_counting
 from gridreach.operators.readings import operator_columns, per_operator
 from gridreach.plans.signal.placement import RSRP, load_squares, measured_points, square_levels
 from gridreach.regions import LOCATED
@@ -57,22 +57,20 @@ def best_operator_per_square(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_zoom_levels(spark: SparkSession, data_dir: str, *, sizes: tuple[int, ...] = ZOOM_SIZES) -> DataFrame:
     """Map the exact median rssi of all operators together at several cell sizes, for a zoomable map.
 
-    Each size must be a multiple of the one before, because all levels are made from the counts of the finest.
+    Each size must be a multiple of the one before, because all levels are made from the cells of the finest.
     """
     if any(larger % smaller for smaller, larger in pairwise(sizes)):
         raise ValueError(f"Each cell size must be a multiple of the one before: {sizes}")
 
-    points = measured_points(load(spark, data_dir, "signal_readings").where(LOCATED.contains()), _RSSI)
+    readings = load(spark, data_dir, "signal_readings")
     finest = [f"floor({axis} / {sizes[0]}) * {sizes[0]} AS {axis}" for axis in ("easting", "northing")]
-    values = points.selectExpr(*finest, f"explode(array({', '.join(_RSSI)})) AS rssi")
-    levels = (
-        values.groupBy(*values.columns)
-        .count()
-        .withColumn("cell_size", F.explode(F.lit(list(sizes))))
-        .selectExpr("*", "easting - pmod(easting, cell_size) AS xmin", "northing - pmod(northing, cell_size) AS ymin")
-    )
-    counts = [f"sum(count) DIV {len(_RSSI)} AS readings", "sum(IF(rssi IS NULL, 0, count)) AS rssi_values"]
-    medians = group_medians(levels, ["cell_size", "xmin", "ymin"], ["rssi"], *map(F.expr, counts), weight="count")
+    points = measured_points(readings.where(LOCATED.contains()), _RSSI).selectExpr(*finest, *_RSSI)
+    corners = ["easting - pmod(easting, cell_size) AS xmin", "northing - pmod(northing, cell_size) AS ymin"]
+    counts = [f"count(*) DIV {len(_RSSI)} AS readings", "count(rssi) AS rssi_values"]
+    with spread_for_counting(points, readings.count(), len(sizes) * len(_RSSI)) as spread:
+        levels = spread.withColumn("cell_size", F.explode(F.lit(list(sizes))))
+        values = levels.selectExpr("cell_size", *corners, f"explode(array({', '.join(_RSSI)})) AS rssi")
+        medians = group_medians(values, ["cell_size", "xmin", "ymin"], ["rssi"], *map(F.expr, counts))
     return medians.withColumnRenamed("rssi", "median_rssi")
 
 

@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridreach.jobs import JOBS
 from gridreach.operators import quantiles
 from gridreach.operators.joins import BROADCAST_LIMIT
-from gridreach.session import checkpoint, overridden
-from tests.support import plan_of
+from gridreach.plans.signal import grid_analysis
+from gridreach.session import checkpoint, overridden, shuffle_partitions
+from tests.support import assert_same_rows, plan_of
 
 
 @pytest.fixture
@@ -60,3 +62,18 @@ def test_all_zoom_levels_come_from_one_scan(plan, monkeypatch):
     monkeypatch.setattr(quantiles, "checkpoint", noted)
     steps.append(plan("grid_zoom_levels"))
     assert "".join(steps).count("Scan parquet") == 1
+
+
+def test_zoom_levels_are_counted_in_tasks_of_bounded_size(spark, sample_dir, monkeypatch):
+    def noted(values, *arguments, **options):
+        tasks.extend(row["count"] for row in values.groupBy(F.spark_partition_id()).count().collect())
+        assert shuffle_partitions(spark) >= len(tasks)
+        return quantiles.group_medians(values, *arguments, **options)
+
+    tasks, partitions = [], shuffle_partitions(spark)
+    expected = JOBS["grid_zoom_levels"](spark, sample_dir).collect()
+    monkeypatch.setattr(quantiles, "_VALUES_PER_TASK", 10_000, raising=False)
+    monkeypatch.setattr(grid_analysis, "group_medians", noted)
+    assert_same_rows(JOBS["grid_zoom_levels"](spark, sample_dir), expected)
+    assert max(tasks) < 13_000
+    assert shuffle_partitions(spark) == partitions
