@@ -35,6 +35,11 @@ def text_ranges(texts: pa.Array, limit: int = _SLICE_BYTES) -> Iterator[slice]:
     return bounded_ranges(pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES, limit)
 
 
+def release_freed_buffers() -> None:
+    """Hand back the memory that Arrow has freed. It would stay with the worker, of no use to numpy or the executor."""
+    pa.default_memory_pool().release_unused()
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

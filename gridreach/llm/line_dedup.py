@@ -1,10 +1,10 @@
 """Deleting from each document the blocks of lines that an earlier document already has.
 
-A rare line, long or short, pairs each document that holds it with the first one that does. So do two consecutive lines,
-which finds a copied block whichever document had its lines first. Each pair is aligned by patience diff, on line hashes
-alone, and the shared lines that it leaves out are grown into the blocks that have moved. These common blocks are all
-that is ever deleted. Frequent lines, the boilerplate, say nothing about the rest of two documents, so they are aligned
-with just the same lines of their first holder. Texts move once, to have their blocks cut out.
+Any two documents that share a rare line, long or short, are a pair. Each pair is aligned by patience diff, on line
+hashes alone, and the shared lines that it leaves out are grown into the blocks that have moved. These common blocks are
+all that is ever deleted. Frequent lines, the boilerplate, count wherever they stand, so every earlier holder would
+yield the same ones: they are aligned with just the same lines of their first holder. The result is thus that of
+aligning each document with every earlier one. Texts move once, to have their blocks cut out.
 """
 
 from bisect import bisect_left
@@ -39,6 +39,7 @@ def remove_repeated_lines(
     or are the whole document, so a chance match of a few words stays. Moved and repeated blocks count too, but a single
     rare line that is shorter counts only where the diff aligns it. Blank lines never match, and go only within a block.
 
+    A rare line pairs all its holders with each other, so the work per line grows with ``boilerplate_documents``.
     ``rare_documents`` never changes the result: the pairs of a line with more holders are spread over several tasks.
 
     A copy of an earlier document becomes the empty text. Repeats within one document stay. Null and empty texts, and
@@ -54,7 +55,7 @@ def remove_repeated_lines(
             .select("doc_id", "digest", _each_line("xxhash64", "hashes"), _each_line("length", "lengths"))
             .dropDuplicates(["doc_id", "digest"])
         )
-        pairs = store(_pairs(_repeats(outlines, min_block_chars), boilerplate_documents))
+        pairs = store(_pairs(store(_repeats(outlines)), boilerplate_documents))
         partners = _partners(outlines, pairs, rare_documents).withColumn("kind", F.lit(_PARTNER))
         evidence = outlines.withColumn("kind", F.lit(_OWN)).unionByName(partners, allowMissingColumns=True)
         align = partial(_align_batches, min_block_chars=min_block_chars)
@@ -123,29 +124,21 @@ def _each_line(function: str, name: str) -> Column:
     return F.expr(f"transform(lines, line -> IF(line = '', NULL, {function}(line))) AS {name}")
 
 
-def _links(min_block_chars: int) -> Column:
-    """A hash of every two consecutive lines that are not blank, and null where both are long enough to go alone."""
-
-    def link(line: Column, following: Column) -> Column:
-        short = F.least(line["lengths"], following["lengths"]) < min_block_chars
-        return F.when(following.isNotNull() & short, F.xxhash64(line["hashes"], following["hashes"]))
-
-    lines = F.filter(F.arrays_zip("hashes", "lengths"), lambda line: line["hashes"].isNotNull())
-    return F.zip_with(lines, F.slice(lines, 2, F.array_size("hashes")), link)
-
-
-def _repeats(outlines: DataFrame, min_block_chars: int) -> DataFrame:
-    """Each document's distinct lines and links that an earlier one holds, with their ``holders`` and the ``first``."""
-    lines = F.explode(F.array_union("hashes", _links(min_block_chars))).alias("line")
-    held = outlines.select("doc_id", "digest", lines).dropna()
-    holders = held.groupBy("line").agg(F.min("doc_id").alias("first"), F.count("*").alias("holders"))
-    return join_back(held, holders.where("holders > 1"), "line").where("doc_id > first")
+def _repeats(outlines: DataFrame) -> DataFrame:
+    """An inverted index of shared lines: a row for every holder, with the number of ``holders`` and the ``first``."""
+    held = outlines.select("doc_id", "digest", F.explode(F.array_distinct("hashes")).alias("line")).dropna()
+    holders = held.groupBy("line").agg(F.count("*").alias("holders"), F.min("doc_id").alias("first"))
+    return join_back(held, holders.where("holders > 1"), "line")
 
 
 def _pairs(repeats: DataFrame, boilerplate_documents: int) -> DataFrame:
-    """One row per document and ``first`` holder: whether a ``rare`` line pairs them, and their ``boilerplate``."""
+    """One row per document and earlier ``partner``: whether a ``rare`` line pairs them, and their ``boilerplate``."""
     rare = F.col("holders") < boilerplate_documents
-    return repeats.groupBy("doc_id", "digest", "first").agg(
+    rare_lines = repeats.where(rare)
+    by_rare_line = rare_lines.join(rare_lines.select("line", F.col("doc_id").alias("partner")), "line")
+    by_boilerplate = repeats.where(~rare).withColumn("partner", F.col("first"))
+    shared = by_rare_line.unionByName(by_boilerplate).where("partner < doc_id")
+    return shared.groupBy("doc_id", "digest", "partner").agg(
         F.bool_or(rare).alias("rare"),
         F.collect_list(F.when(~rare, F.col("line"))).alias("boilerplate"),
         F.max("holders").alias("holders"),
@@ -154,8 +147,8 @@ def _pairs(repeats: DataFrame, boilerplate_documents: int) -> DataFrame:
 
 def _partners(outlines: DataFrame, pairs: DataFrame, rare_documents: int) -> DataFrame:
     """The earlier lines to align in each pair. Partners stay separate rows, as together they could be of any size."""
-    firsts, hot = outlines.select(F.col("doc_id").alias("first"), "hashes"), F.col("holders") > rare_documents
-    partners = pairs.where(~hot).join(firsts, "first").unionByName(join_back(pairs.where(hot), firsts, "first"))
+    earlier, hot = outlines.select(F.col("doc_id").alias("partner"), "hashes"), F.col("holders") > rare_documents
+    partners = pairs.where(~hot).join(earlier, "partner").unionByName(join_back(pairs.where(hot), earlier, "partner"))
     lines = F.when(F.col("rare"), F.col("hashes")).otherwise(F.array_intersect("hashes", "boilerplate"))
     return partners.select("doc_id", "digest", lines.alias("hashes"), "boilerplate")
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridreach.llm.batches import bounded_ranges, text_ranges
+from gridreach.llm.batches import bounded_ranges, release_freed_buffers, text_ranges
 from gridreach.llm.frames import whole_text
 from gridreach.llm.piece_model import Chunk, PieceModel
 from gridreach.operators.columns import quoted
@@ -87,7 +87,9 @@ def _encoded(text: Column, model: PieceModel, *, normalise: bool) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([model.encode(some) for some in slices(texts)])
+        ids = pa.concat_arrays([model.encode(some) for some in slices(texts)])
+        release_freed_buffers()
+        return ids
 
     return encode(text)
 

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridreach.llm.batches import hashed_ngrams, offsets_of, run_starts, split_words, text_ranges
+from gridreach.llm.batches import hashed_ngrams, offsets_of, release_freed_buffers, run_starts, split_words, text_ranges
 from gridreach.llm.frames import whole_text
 from gridreach.llm.training import SampleBound, fitted_on, labelled_sample, softmax
 
@@ -97,6 +97,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score")
 def _fit(texts: pa.Array, labels: list[bool], training: Training) -> ToxicityModel:
     """Minimise the cross-entropy. The more telling a subword is, the freer its embedding."""
     passages, toxic = _Passages(pa.concat_arrays([texts, pa.array([""], texts.type)])), np.array([*labels, False])
+    release_freed_buffers()
     random = np.random.default_rng(training.seed)
     buckets, freedom = _telling_subwords(passages, toxic, training)
     bags, shape = _Bags(passages, buckets), (len(buckets), training.dimensions)

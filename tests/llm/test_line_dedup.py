@@ -1,5 +1,8 @@
 """Line deduplication, against hand-worked cases and a plain pass over all lines."""
 
+from collections import Counter
+from collections.abc import Iterator
+from itertools import groupby, pairwise
 from random import Random
 
 import pytest
@@ -16,6 +19,25 @@ def spelled(outline: str) -> str:
     return "\n".join(line * 24 if line.isalpha() else line for line in outline)
 
 
+def cut_against_all_earlier(texts: list[list[str]]) -> Iterator[str]:
+    """What is left of each text once it has been aligned with the whole of every earlier one."""
+    holders = Counter(line for lines in texts for line in set(lines))
+
+    def counts(block: list[str]) -> bool:
+        return sum(map(len, block)) >= 20 or any(holders[line] >= 10 for line in block)
+
+    for key, lines in enumerate(texts):
+        common = set()
+        for earlier in texts[:key]:
+            shared = [place for place, line in enumerate(lines) if line in earlier]
+            matches = patience_matches([line for line in earlier if line in lines], [lines[p] for p in shared])
+            moved = [place for place, two in enumerate(pairwise(lines)) if two in pairwise(earlier)]
+            common.update(shared[place] for _, place in matches)
+            common.update(moved, (place + 1 for place in moved), (p for p in shared if counts([lines[p]])))
+        runs = [(found, [lines[p] for p in run]) for found, run in groupby(range(len(lines)), common.__contains__)]
+        yield "\n".join(line for found, run in runs if not (found and (run == lines or counts(run))) for line in run)
+
+
 @settings(database=None, deadline=None)
 @given(st.lists(st.integers(0, 8)), st.lists(st.integers(0, 8)))
 def test_an_alignment_pairs_equal_lines_in_order(earlier, later):
@@ -98,6 +120,30 @@ def test_a_long_rare_line_pairs_documents_and_their_alignment_decides(spark):
     assert_same_rows(cleaned, [(key, spelled(new), len(old) - len(new)) for key, (old, new) in enumerate(cases)])
 
 
+def test_a_rare_line_pairs_a_document_with_every_earlier_holder(spark):
+    cases = [
+        ("1x", "1x"),
+        ("cya", "cya"),
+        ("ab1c", "b"),
+        ("d1ea1fc", "d1ef"),  # quotes the third, which was not the first to hold any of the lines they share
+    ]
+    cleaned = remove_repeated_lines(documents(spark, [(key, spelled(case[0])) for key, case in enumerate(cases)]))
+    assert_same_rows(cleaned, [(key, spelled(new), len(old) - len(new)) for key, (old, new) in enumerate(cases)])
+
+
+@pytest.mark.parametrize("rare_documents", [3, 1000])
+def test_the_result_is_that_of_aligning_all_pairs(spark, rare_documents):
+    random, texts = Random(1), []
+    boilerplate = ["Home", "Share", "All rights are reserved."]
+    for topic in range(30):
+        pool = [f"{topic}.{line}" for line in range(5)] + [f"long line {line} of topic {topic}" for line in range(3)]
+        for _ in range(random.randrange(2, 20)):
+            texts.append(random.choices([*pool, *boilerplate, *[f"own {len(texts)}"] * 4], k=random.randrange(1, 14)))
+    random.shuffle(texts)
+    cleaned = remove_repeated_lines(documents(spark, enumerate(map("\n".join, texts))), rare_documents)
+    assert_same_rows(cleaned.drop("lines_removed"), enumerate(cut_against_all_earlier(texts)))
+
+
 def test_odd_rows(spark):
     line, numbered = "a line long enough to count", [f"this is line number {number}" for number in range(30_000)]
     cases = [(None, line, line), (0, None, None), (1, "", ""), (2, "\n \n", "\n \n"), *[(3, line, line)] * 2]

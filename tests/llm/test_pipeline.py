@@ -60,6 +60,16 @@ def test_an_edited_quotation_is_cut_as_it_aligns_with_its_source(spark, tmp_path
     assert_same_rows(cleaned, enumerate([*texts, "Mine.\nYes.\nAlso mine.\nPut in."]))
 
 
+def test_a_quotation_is_aligned_with_its_source_though_others_had_its_lines_first(spark, tmp_path):
+    opening, ending = "The opening of the passage.", "The ending of the passage."
+    others = ["Yes.\nFirst.", f"{ending}\nSecond.\n{opening}"]
+    source = f"{opening}\nLeft out.\nYes.\n{ending}"
+    quoting = f"Mine.\nYes.\nAlso mine.\n{opening}\nYes.\nPut in.\n{ending}"
+    docs = documents(spark, enumerate([*others, source, quoting]))
+    cleaned = corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path))
+    assert_same_rows(cleaned, enumerate([*others, "Left out.", "Mine.\nYes.\nAlso mine.\nPut in."]))
+
+
 def test_the_mix_repeats_documents_that_were_kept(stages):
     kept, mixed = ids(stages["near_dedup"]), ids(stages["mixing"])
     assert mixed <= kept + kept and mixed.total() > kept.total()
