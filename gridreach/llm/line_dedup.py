@@ -1,17 +1,17 @@
 """Deleting from each document the blocks of lines that an earlier document already has.
 
-Any two documents that share a rare line, long or short, are a pair. Each pair is aligned by patience diff, on line
-hashes alone, and the shared lines that it leaves out are grown into the blocks that have moved. These common blocks are
-all that is ever deleted. Frequent lines, the boilerplate, count wherever they stand, so every earlier holder would
-yield the same ones: they are aligned with just the same lines of their first holder. The result is thus that of
-aligning each document with every earlier one. Texts move once, to have their blocks cut out.
+Any two documents that share a rare line, long or short, are a pair. A frequent line, the boilerplate, pairs each holder
+with the first, as the other holders would yield the same blocks. Each pair is aligned by patience diff, on line hashes
+alone, and what one pass leaves out is aligned again, which finds the blocks that have moved or are repeated. No line is
+deleted unless the diff has aligned it, and the result is that of aligning each document with every earlier one. Texts
+move once, to have their blocks cut out.
 """
 
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -26,6 +26,9 @@ _PADDING = " \t\x0b\x0c\r"
 _OWN, _PARTNER = range(2)
 _CUTS = pa.schema({"doc_id": pa.int64(), "digest": pa.int64(), "deleted": pa.list_(pa.bool_())})
 _CUTS_PER_BATCH = 1024
+_LONG_PARTNER_LINES = 1024
+# Moved passages are aligned so many at a time, or a reversed text would take quadratic work.
+_PASSAGES_PER_DIFF = 16
 
 
 def remove_repeated_lines(
@@ -36,11 +39,12 @@ def remove_repeated_lines(
     The earlier document is the one with the smaller ``doc_id``. Lines are compared without the white space around them.
     A line is rare if fewer than ``boilerplate_documents`` hold it, and else boilerplate. Consecutive lines that a
     document has in common with its partners go if they have ``min_block_chars`` characters together, hold boilerplate
-    or are the whole document, so a chance match of a few words stays. Moved and repeated blocks count too, but a single
-    rare line that is shorter counts only where the diff aligns it. Blank lines never match, and go only within a block.
+    or are the whole document, so a chance match of a few words stays. Moved and repeated blocks count too, except for a
+    shorter rare line that has moved alone. Blank lines never match, and go only within a block.
 
     A rare line pairs all its holders with each other, so the work per line grows with ``boilerplate_documents``.
-    ``rare_documents`` never changes the result: the pairs of a line with more holders are spread over several tasks.
+    ``rare_documents`` never changes the result: the pairs of a line with more holders are spread over several tasks,
+    and carry only as much of the earlier document as they need.
 
     A copy of an earlier document becomes the empty text. Repeats within one document stay. Null and empty texts, and
     rows with a null id, pass unchanged. Rows with one id are not compared with each other, and repeated rows get the
@@ -141,15 +145,21 @@ def _pairs(repeats: DataFrame, boilerplate_documents: int) -> DataFrame:
     return shared.groupBy("doc_id", "digest", "partner").agg(
         F.bool_or(rare).alias("rare"),
         F.collect_list(F.when(~rare, F.col("line"))).alias("boilerplate"),
+        F.min("holders").alias("fewest_holders"),
         F.max("holders").alias("holders"),
     )
 
 
 def _partners(outlines: DataFrame, pairs: DataFrame, rare_documents: int) -> DataFrame:
-    """The earlier lines to align in each pair. Partners stay separate rows, as together they could be of any size."""
+    """The earlier lines to align in each pair. Partners stay separate rows, as together they could be of any size.
+
+    A partner comes whole, unless it shares nothing but boilerplate and is very long or would go to very many documents.
+    Then it sends the lines that pair it, which align to the same result.
+    """
     earlier, hot = outlines.select(F.col("doc_id").alias("partner"), "hashes"), F.col("holders") > rare_documents
     partners = pairs.where(~hot).join(earlier, "partner").unionByName(join_back(pairs.where(hot), earlier, "partner"))
-    lines = F.when(F.col("rare"), F.col("hashes")).otherwise(F.array_intersect("hashes", "boilerplate"))
+    affordable = (F.col("fewest_holders") <= rare_documents) & (F.array_size("hashes") <= _LONG_PARTNER_LINES)
+    lines = F.when(F.col("rare") | affordable, F.col("hashes")).otherwise(F.array_intersect("hashes", "boilerplate"))
     return partners.select("doc_id", "digest", lines.alias("hashes"), "boilerplate")
 
 
@@ -187,13 +197,12 @@ class _Document:
         self._boilerplate.update(self._places_of(boilerplate))
         earlier = [line for line in partner if line is not None]
         shared = self._places_of(earlier)
-        matches = patience_matches([line for line in earlier if line in self._places], [self._lines[p] for p in shared])
-        aligned = {shared[place] for _, place in matches}
+        aligned = self._diff([line for line in earlier if line in self._places], shared)
         self._common |= aligned
         if left_out := [place for place in shared if place not in aligned]:
-            for block in self._moved_blocks(earlier, left_out):
-                if len(block) > 1 or self._is_no_chance(block):
-                    self._common.update(block)
+            links = set(pairwise(earlier))
+            for moved in self._realign(earlier, left_out):
+                self._common.update(place for place in moved if not self._is_stray(place, moved, links))
 
     def deleted_lines(self) -> list[bool]:
         """For each line, blank ones included, whether it lies in a block of common lines that is no chance match."""
@@ -206,17 +215,29 @@ class _Document:
                 deleted[first : last + 1] = [True] * (last + 1 - first)
         return deleted
 
-    def _moved_blocks(self, earlier: list[int], seeds: list[int]) -> Iterator[range]:
-        """Grow shared lines into blocks that are unbroken in both documents, from a place with the same neighbour."""
-        lines, links, stop = self._lines, {link: place for place, link in enumerate(pairwise(earlier))}, 0
-        for seed in seeds:
-            if seed < stop:
-                continue
-            start = next((place for place in (seed, seed - 1) if tuple(lines[place : place + 2]) in links), seed)
-            shift, stop = links.get(tuple(lines[start : start + 2]), len(earlier)) - start, seed + 1
-            while stop < min(len(lines), len(earlier) - shift) and lines[stop] == earlier[stop + shift]:
-                stop += 1
-            yield range(start, stop)
+    def _diff(self, earlier: list[int], places: list[int]) -> set[int]:
+        """Those of some places that patience diff aligns with the earlier lines."""
+        return {places[match] for _, match in patience_matches(earlier, [self._lines[place] for place in places])}
+
+    def _realign(self, earlier: list[int], left_out: list[int]) -> Iterator[set[int]]:
+        """The places that each further pass of the diff aligns. A pass takes each line once, so all can be anchors."""
+        origins = {line: origin for origin, line in enumerate(dict.fromkeys(earlier))}
+        steps = pairwise(origins[self._lines[place]] for place in left_out)
+        passages = dict(zip(left_out, accumulate((origin <= previous for previous, origin in steps), initial=0)))
+        for _, batch in groupby(left_out, lambda place: passages[place] // _PASSAGES_PER_DIFF):
+            places = list(batch)
+            while places:
+                firsts = {self._lines[place]: place for place in reversed(places)}
+                if not (aligned := self._diff(sorted(firsts, key=origins.get), sorted(firsts.values()))):
+                    break
+                yield aligned
+                places = [place for place in places if place not in aligned]
+
+    def _is_stray(self, place: int, moved: set[int], links: set[tuple[int, int]]) -> bool:
+        """Whether a short rare line moved alone: no neighbour was aligned with it, or stood beside it before."""
+        around = self._lines[max(place - 1, 0) : place + 2]
+        alone = moved.isdisjoint((place - 1, place + 1)) and links.isdisjoint(pairwise(around))
+        return alone and not self._is_no_chance([place])
 
     def _is_no_chance(self, block: Sequence[int]) -> bool:
         long_enough = sum(self._lengths[place] for place in block) >= self._min_block_chars

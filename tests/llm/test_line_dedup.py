@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gridreach.llm import line_dedup
 from gridreach.llm.line_dedup import patience_matches, remove_repeated_lines
 from tests.llm.corpus import documents, prose, with_clashing_columns, without_clashing_columns
 from tests.support import assert_same_rows
@@ -19,6 +20,16 @@ def spelled(outline: str) -> str:
     return "\n".join(line * 24 if line.isalpha() else line for line in outline)
 
 
+def realigned_together(earlier: list[str], lines: list[str], left_out: list[int]) -> Iterator[int]:
+    """The places that a further pass of the diff aligns together with a neighbour."""
+    while left_out:
+        later = [lines[place] for place in left_out]
+        once = list(dict.fromkeys(later))
+        again = {left_out[later.index(once[p])] for _, p in patience_matches(sorted(once, key=earlier.index), once)}
+        yield from (place for place in again if again & {place - 1, place + 1})
+        left_out = [place for place in left_out if place not in again]
+
+
 def cut_against_all_earlier(texts: list[list[str]]) -> Iterator[str]:
     """What is left of each text once it has been aligned with the whole of every earlier one."""
     holders = Counter(line for lines in texts for line in set(lines))
@@ -32,7 +43,8 @@ def cut_against_all_earlier(texts: list[list[str]]) -> Iterator[str]:
             shared = [place for place, line in enumerate(lines) if line in earlier]
             matches = patience_matches([line for line in earlier if line in lines], [lines[p] for p in shared])
             moved = [place for place, two in enumerate(pairwise(lines)) if two in pairwise(earlier)]
-            common.update(shared[place] for _, place in matches)
+            aligned = {shared[place] for _, place in matches}
+            common.update(aligned, realigned_together(earlier, lines, [p for p in shared if p not in aligned]))
             common.update(moved, (place + 1 for place in moved), (p for p in shared if counts([lines[p]])))
         runs = [(found, [lines[p] for p in run]) for found, run in groupby(range(len(lines)), common.__contains__)]
         yield "\n".join(line for found, run in runs if not (found and (run == lines or counts(run))) for line in run)
@@ -144,6 +156,34 @@ def test_the_result_is_that_of_aligning_all_pairs(spark, rare_documents):
     assert_same_rows(cleaned.drop("lines_removed"), enumerate(cut_against_all_earlier(texts)))
 
 
+@pytest.mark.parametrize("boilerplate", [[], [1, 2, 3]])
+def test_no_line_goes_unless_the_diff_aligns_it(monkeypatch, boilerplate):
+    def deleted() -> list[bool]:
+        document = line_dedup._Document([3, 9, 1, 2, 3], [24] * 5, 20)
+        document.align([1, 2, 3], boilerplate)
+        return document.deleted_lines()
+
+    assert deleted() == [True, False, True, True, True]
+    monkeypatch.setattr(line_dedup, "patience_matches", lambda earlier, later: [])
+    assert deleted() == [False] * 5
+
+
+def test_a_passage_with_many_holders_is_aligned_with_the_whole_of_its_source(spark):
+    source = [1, 50, 2, 1]
+    rows = [(0, 0, source)] + [(key, 0, [1, 100 + key, 2]) for key in range(1, 15)]
+    outlines = spark.createDataFrame(rows, "doc_id long, digest long, hashes array<long>")
+    partners = line_dedup._partners(outlines, line_dedup._pairs(line_dedup._repeats(outlines), 10), 1000)
+    assert sorted(map(tuple, partners.select("doc_id", "hashes").collect())) == [(key, source) for key in range(1, 15)]
+
+
+def test_a_very_long_source_loses_no_block_to_reversal_or_to_many_quotations(spark):
+    source = [line for number in range(15_000) for line in (f"entry {number}", "the rule between two entries")]
+    cases = [(source, source), (["new", *reversed(source)], ["new"])]
+    cases += [([source[8], f"own {key}", *source[:2]], [f"own {key}"]) for key in range(12)]
+    cleaned = remove_repeated_lines(documents(spark, enumerate("\n".join(old) for old, _ in cases)))
+    assert_same_rows(cleaned.drop("lines_removed"), enumerate("\n".join(new) for _, new in cases))
+
+
 def test_odd_rows(spark):
     line, numbered = "a line long enough to count", [f"this is line number {number}" for number in range(30_000)]
     cases = [(None, line, line), (0, None, None), (1, "", ""), (2, "\n \n", "\n \n"), *[(3, line, line)] * 2]

@@ -70,6 +70,16 @@ def test_a_quotation_is_aligned_with_its_source_though_others_had_its_lines_firs
     assert_same_rows(cleaned, enumerate([*others, "Left out.", "Mine.\nYes.\nAlso mine.\nPut in."]))
 
 
+def test_an_edited_quotation_is_aligned_though_it_has_moved(spark, tmp_path):
+    opening, ending = "The opening of the passage.", "The ending of the passage."
+    sequel = "\n".join(f"Line {number} of the longer sequel." for number in range(5))
+    source = f"{opening}\nLeft out.\nYes.\nAlso left out.\n{ending}\n{sequel}"
+    quoting = f"Mine.\n{sequel}\nAlso mine.\n{opening}\nYes.\nPut in.\n{ending}"
+    docs = documents(spark, enumerate([source, quoting]))
+    cleaned = corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path))
+    assert_same_rows(cleaned, enumerate([source, "Mine.\nAlso mine.\nPut in."]))
+
+
 def test_the_mix_repeats_documents_that_were_kept(stages):
     kept, mixed = ids(stages["near_dedup"]), ids(stages["mixing"])
     assert mixed <= kept + kept and mixed.total() > kept.total()
