grid_zoom_levels: finish small cells without a count shuffle

Symptom: grid_zoom_levels shuffled 326 MB for 65 MB of readings.
Evidence: readings were dealt by scan position, so each cell was scattered over all tasks; 1.6M readings became 12.0M value counts (201 MB), then 83 MB of partial medians.
Fix: deal readings by 1 km tile and take the medians of a tile's cells in that task; only coarser cells and crowded tiles, which are split over tasks, are still counted by value.
Effect: at 1 GB of input CPU 712 -> 594 s, shuffle 3.19 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 2745 -> 2162 s, shuffle 18.31 -> 7.45 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 2.09 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 470 -> 302 MB; with hot keys, at 1 GB of input CPU 720 -> 555 s, shuffle 3.19 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -4,6 +4,9 @@ The input is read once, to count each value of each group and column. That shuff
 hottest group. Spark's ``percentile`` then merges a group's counts, which is safe while the distinct values are few,
 so it is given only values on the scanner's scale: hundredths of a decibel within a fixed range. A group that holds any
 other value is worked out from the same counts by a distributed rank search.
+
+Counting hardly shrinks a small group, whose values nearly all differ. Jobs with many such groups first deal their rows
+so that each lies whole in one task, where ``percentile`` takes it with neither counts nor a further shuffle.
 """
 
 import math
@@ -18,28 +21,45 @@ from gridreach.operators.joins import join_lookup, join_nulls_equal
 from gridreach.operators.rank_search import search_quantiles
 from gridreach.session import SHUFFLE_PARTITIONS, checkpoint, overridden, shuffle_partitions
 
+# The columns that spread_for_counting adds.
+WHOLE = "_whole"
+_SHARE = "_share"
+
 # The scale runs from -1000 to 1000 in hundredths, so a group never keeps more than 200,001 counts per column.
 _SCALE_LIMIT = 1000
 _STEPS_PER_UNIT = 100
 # A task holds a count for nearly every value that it sees, at about 100 bytes each.
 _VALUES_PER_TASK = 4_000_000
-_BLOCKS_PER_TASK = 256
+# Rows are dealt in shares, which fall on the tasks unevenly. So the average task is filled only this far.
+_MEAN_FILL = 0.25
+_SHARES_PER_TASK = 4
 
 
 @contextmanager
-def spread_for_counting(scanned: DataFrame, rows: int, values_per_row: int) -> Iterator[DataFrame]:
-    """Yield the at most ``rows`` rows of a file scan, in so many tasks that each counts its values in little memory.
-
-    Spark sizes tasks by the compressed bytes that they read, whatever a row then turns into. Rows are dealt in blocks
-    by their place in the scan, which parts equal rows and is the same when a task is retried. Take the quantiles within
-    the ``with`` statement, where the shuffles that merge the counts have enough partitions too.
+def spread_for_counting(frame: DataFrame, together: Sequence[str], values_per_row: int) -> Iterator[DataFrame]:
+    """Yield the rows in so many tasks that each holds its values in little memory. This runs Spark jobs when called.
+
+    Spark sizes tasks by the compressed bytes that they read, whatever a row then turns into. Here, rows that are equal
+    in ``together`` go to one task and are marked ``WHOLE``, unless they would take up much of it or more than a shuffle
+    partition. Those are cut into shares by their place in a checkpoint, which parts equal rows and is the same when a
+    task is retried. Take the quantiles within the ``with`` statement, where the shuffles that merge the counts have
+    enough partitions too.
     """
-    spark, rows_per_task = scanned.sparkSession, max(_VALUES_PER_TASK // values_per_row, 1)
-    tasks = math.ceil(rows / rows_per_task)
-    block = F.expr(f"monotonically_increasing_id() DIV {math.ceil(rows_per_task / _BLOCKS_PER_TASK)}")
-    dealt = scanned.withColumn("_block", block).repartition(max(tasks, spark.sparkContext.defaultParallelism), "_block")
+    spark, rows = frame.sparkSession, checkpoint(frame)
+    sizes = checkpoint(rows.groupBy(*together).agg(F.count("*").alias("_rows")))
+    total = sizes.agg(F.zeroifnull(F.sum("_rows"))).first()[0]
+    tasks = math.ceil(total * values_per_row / (_VALUES_PER_TASK * _MEAN_FILL))
+    partitions = max(tasks, spark.sparkContext.defaultParallelism)
+    rows_per_share = max(total // max(partitions * _SHARES_PER_TASK, shuffle_partitions(spark)), 1)
+    crowded = sizes.select(*together, F.ceil(F.col("_rows") / rows_per_share).alias("_shares")).where("_shares > 1")
+    dealt = (
+        join_lookup(rows.withColumn("_place", F.monotonically_increasing_id()), crowded, together, "left")
+        .withColumns({_SHARE: F.hash(*together, F.expr("_place % _shares")), WHOLE: F.isnull("_shares")})
+        .drop("_place", "_shares")
+        .repartition(partitions, _SHARE)
+    )
     with overridden(spark, SHUFFLE_PARTITIONS, tasks) if tasks > shuffle_partitions(spark) else nullcontext():
-        yield dealt.drop("_block")
+        yield dealt
 
 
 def group_quantiles(
@@ -49,29 +69,59 @@ def group_quantiles(
     fractions: Sequence[float],
     *aggregates: Column,
     weight: str | None = None,
+    whole: Column | None = None,
 ) -> DataFrame:
     """One row per group: its keys, the given ``aggregates``, and an array of quantiles under each column's name.
 
     Fraction p is interpolated at place p(n-1) of the sorted values; the array is null if there are none. The columns
     are doubles without NaN, and a row stands for ``weight`` equal rows. This runs Spark jobs when called.
+
+    For rows from :func:`spread_for_counting`, ``whole`` is true in the groups that lie in one task, and else false.
     """
     values = [f"_value_{place}" for place in range(len(columns))]
     # Adding zero turns -0.0 into 0.0, so that the two are counted as one value.
     prepared = frame.selectExpr("*", *(f"{quoted(name)} + 0 AS {value}" for name, value in zip(columns, values)))
-    counts = checkpoint(
-        prepared.groupingSets([list(keys), *([*keys, value] for value in values)], *keys, *values).agg(
-            F.expr(f"sum({weight or 1}) AS _rows"),
-            (F.grouping_id() == 2 ** len(values) - 1).alias("_whole_group"),
-            *aggregates,
-        )
+    scattered = prepared if whole is None else prepared.where(~whole)
+    counts = scattered.groupingSets([list(keys), *([*keys, value] for value in values)], *keys, *values).agg(
+        F.expr(f"sum({weight or 1}) AS _rows"),
+        (F.grouping_id() == 2 ** len(values) - 1).alias("_whole_group"),
+        *aggregates,
     )
-    figures = counts.columns[len(counts.columns) - len(aggregates) :]
-    wanted = f"array({', '.join(f'{fraction}D' for fraction in fractions)}), _rows"
+    if whole is None:
+        return _merge_counts(checkpoint(counts), keys, columns, values, fractions)
+
+    quantiles = (_percentile(value, fractions, weight or "1").alias(name) for name, value in zip(columns, values))
+    finished = prepared.where(whole).groupBy(_SHARE, *keys).agg(*aggregates, *quantiles).drop(_SHARE)
+    # In one job, both kinds of group are read from the same shuffle of the rows.
+    both = checkpoint(finished.unionByName(counts, allowMissingColumns=True))
+    counted = F.col("_whole_group").isNotNull()
+    merged = _merge_counts(both.where(counted).select(*map(quoted, counts.columns)), keys, columns, values, fractions)
+    return merged.unionByName(both.where(~counted).select(*map(quoted, finished.columns)))
+
+
+def group_medians(
+    frame: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    *aggregates: Column,
+    weight: str | None = None,
+    whole: Column | None = None,
+) -> DataFrame:
+    """One row per group: its keys, the given ``aggregates``, and each column's exact median under its own name."""
+    groups = group_quantiles(frame, keys, columns, [0.5], *aggregates, weight=weight, whole=whole)
+    return groups.withColumns({name: F.expr(f"{quoted(name)}[0]") for name in columns})
+
+
+def _merge_counts(
+    counts: DataFrame, keys: Sequence[str], columns: Sequence[str], values: Sequence[str], fractions: Sequence[float]
+) -> DataFrame:
+    """Each group's figures, and under each column's name the quantiles of its counted ``values``."""
+    figures = counts.columns[counts.columns.index("_whole_group") + 1 :]
     groups = checkpoint(
         counts.groupBy(*keys).agg(
             *(F.expr(f"max(IF(_whole_group, {quoted(name)}, NULL))").alias(name) for name in figures),
             *(
-                F.expr(f"percentile(IF({_off_scale(value)}, NULL, {value}), {wanted})").alias(name)
+                _percentile(f"IF({_off_scale(value)}, NULL, {value})", fractions, "_rows").alias(name)
                 for name, value in zip(columns, values)
             ),
             F.expr(f"count_if({' OR '.join(map(_off_scale, values))}) > 0 AS _off_scale"),
@@ -88,12 +138,8 @@ def group_quantiles(
     return join_nulls_equal(groups, searched, keys, "left").withColumns(corrected).drop("_off_scale", "_searched")
 
 
-def group_medians(
-    frame: DataFrame, keys: Sequence[str], columns: Sequence[str], *aggregates: Column, weight: str | None = None
-) -> DataFrame:
-    """One row per group: its keys, the given ``aggregates``, and each column's exact median under its own name."""
-    groups = group_quantiles(frame, keys, columns, [0.5], *aggregates, weight=weight)
-    return groups.withColumns({name: F.expr(f"{quoted(name)}[0]") for name in columns})
+def _percentile(value: str, fractions: Sequence[float], weight: str) -> Column:
+    return F.expr(f"percentile({value}, array({', '.join(f'{fraction}D' for fraction in fractions)}), {weight})")
 
 
 def _off_scale(name: str) -> str:

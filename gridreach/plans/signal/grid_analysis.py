@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridreach.operators.joins import with_group_totals
-from gridreach.operators.quantiles import group_medians, spread_for_counting
+from gridreach.operators.quantiles import WHOLE, group_medians, spread_for_counting
 from gridreach.operators.readings import operator_columns, per_operator
 from gridreach.plans.signal.placement import RSRP, load_squares, measured_points, square_levels
 from gridreach.regions import LOCATED
@@ -21,6 +21,8 @@ ZOOM_SIZES = (100, 1_000, 10_000, 100_000)
 MEDIAN_ACCURACY = 400
 
 _RSSI = measure_columns("rssi")
+# Cells up to this size mostly hold few enough readings for one task.
+_LARGEST_TILE = 1_000
 
 
 def approx_grid_medians(spark: SparkSession, data_dir: str, *, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
@@ -67,10 +69,15 @@ def grid_zoom_levels(spark: SparkSession, data_dir: str, *, sizes: tuple[int, ..
     points = measured_points(readings.where(LOCATED.contains()), _RSSI).selectExpr(*finest, *_RSSI)
     corners = ["easting - pmod(easting, cell_size) AS xmin", "northing - pmod(northing, cell_size) AS ymin"]
     counts = [f"count(*) DIV {len(_RSSI)} AS readings", "count(rssi) AS rssi_values"]
-    with spread_for_counting(points, readings.count(), len(sizes) * len(_RSSI)) as spread:
+    # A reading is shuffled once, to the task of its tile. The cells within a tile that stays whole are finished there.
+    tile_size = max((size for size in sizes if size <= _LARGEST_TILE), default=sizes[0])
+    tile = {f"tile_{axis}": F.floor(F.col(axis) / tile_size) for axis in ("easting", "northing")}
+    largest_whole = F.when(F.col(WHOLE), tile_size).otherwise(0)
+    with spread_for_counting(points.withColumns(tile), list(tile), len(sizes) * len(_RSSI)) as spread:
         levels = spread.withColumn("cell_size", F.explode(F.lit(list(sizes))))
-        values = levels.selectExpr("cell_size", *corners, f"explode(array({', '.join(_RSSI)})) AS rssi")
-        medians = group_medians(values, ["cell_size", "xmin", "ymin"], ["rssi"], *map(F.expr, counts))
+        values = levels.selectExpr("*", *corners, f"explode(array({', '.join(_RSSI)})) AS rssi")
+        whole = F.col("cell_size") <= largest_whole
+        medians = group_medians(values, ["cell_size", "xmin", "ymin"], ["rssi"], *map(F.expr, counts), whole=whole)
     return medians.withColumnRenamed("rssi", "median_rssi")
 
 

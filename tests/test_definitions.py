@@ -1,5 +1,6 @@
 """Every job whose result can be stated exactly gives the result of its SQL definition."""
 
+import shutil
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
@@ -8,10 +9,12 @@ from gridreach.definitions import defined_jobs
 from gridreach.jobs import JOBS
 from gridreach.operators.joins import BROADCAST_LIMIT
 from gridreach.session import overridden
-from tests.support import assert_matches_definition
+from tests import made_up
+from tests.support import assert_matches_definition, write_dataset
 
 # On the awkward data no lookup counts as small, so that the joins take the path that they take at scale.
 BROADCAST_LIMITS = {"sample_dir": 64 * 1024**2, "awkward_dir": 0}
+DEALT_BY_PLACE = ["grid_zoom_levels"]
 
 
 @pytest.fixture(scope="module", params=BROADCAST_LIMITS)
@@ -30,3 +33,15 @@ def comparisons(request, spark) -> dict[str, Future]:
 @pytest.mark.parametrize("name", defined_jobs())
 def test_a_job_gives_the_result_of_its_definition(comparisons, name):
     comparisons[name].result()
+
+
+@pytest.mark.parametrize("name", DEALT_BY_PLACE)
+def test_places_too_crowded_for_one_task_give_the_same_medians(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr("gridreach.operators.quantiles._VALUES_PER_TASK", 1_000)
+    assert_matches_definition(JOBS[name](spark, awkward_dir), name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", DEALT_BY_PLACE)
+def test_no_readings_give_no_medians(spark, awkward_dir, tmp_path, name):
+    data_dir = write_dataset(shutil.copytree(awkward_dir, tmp_path / "data"), "signal_readings", made_up.READINGS, [])
+    assert_matches_definition(JOBS[name](spark, data_dir), name, data_dir)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridreach.operators import cleaning, columns, combine, joins, pivot, profile, ranking, sampling, sequences
-from gridreach.operators.quantiles import group_medians, group_quantiles
+from gridreach.operators.quantiles import WHOLE, group_medians, group_quantiles, spread_for_counting
 from gridreach.operators.rank_search import search_quantiles
 from gridreach.session import overridden
 from tests.support import assert_same_rows, frame, plan_of, rows_of
@@ -156,6 +156,20 @@ def test_group_quantiles_equal_those_of_the_sorted_values(spark):
     assert {key: tuple(figures) for key, *figures in found.collect()} == expected | {"no values": (1, None, None)}
 
 
+@pytest.mark.parametrize("hot_key", ["hot", None])
+def test_dealing_parts_a_hot_group_and_changes_no_quantile(spark, hot_key):
+    groups = value_groups() | {hot_key: [-70.5] * 400, "no values": [None]}
+    rows = [(key, value, None, 1 + place % 3) for key in groups for place, value in enumerate(groups[key])]
+    table = frame(spark, "key string, a double, b double, copies int", rows)
+    arguments = ["key"], ["a", "b"], [0.0, 0.1, 0.5, 1.0], F.count("*").alias("rows")
+    with spread_for_counting(table, ["key"], 2) as spread:
+        found = group_quantiles(spread, *arguments, weight="copies", whole=F.col(WHOLE))
+    assert_same_rows(found, group_quantiles(table, *arguments, weight="copies"))
+    tasks = Counter((key, whole) for key, whole, _ in set(rows_of(spread.select("key", WHOLE, F.spark_partition_id()))))
+    assert tasks[hot_key, False] > 1
+    assert tasks["one odd value", True] == 1
+
+
 def test_the_rank_search_can_take_the_nearest_value_instead_of_interpolating(spark):
     groups = value_groups()
     rows = frame(spark, "key string, value double", [(key, value) for key in groups for value in groups[key]])

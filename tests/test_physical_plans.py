@@ -10,7 +10,8 @@ from gridreach.operators import quantiles
 from gridreach.operators.joins import BROADCAST_LIMIT
 from gridreach.plans.signal import grid_analysis
 from gridreach.session import checkpoint, overridden, shuffle_partitions
-from tests.support import assert_same_rows, plan_of
+from tests import made_up
+from tests.support import assert_same_rows, plan_of, write_dataset
 
 
 @pytest.fixture
@@ -18,6 +19,28 @@ def plan(spark, sample_dir):
     return lambda name: plan_of(JOBS[name](spark, sample_dir), "formatted")
 
 
+@pytest.fixture
+def uncrowded_dir(spark, tmp_path):
+    """Made-up readings, two at each of many places that lie kilometres apart."""
+    places = [(51 + north / 20, -3 + east / 10) for north in range(30) for east in range(30)]
+    readings = [{"latitude": y, "longitude": x, "rssi_top1_ee": rssi} for y, x in places for rssi in (-70.0, -80.5)]
+    return write_dataset(tmp_path, "signal_readings", made_up.READINGS, readings)
+
+
+@pytest.fixture
+def median_steps(monkeypatch):
+    """The executed plan and the result of each step that the quantile operators store."""
+
+    def noted(step):
+        stored = checkpoint(step)
+        steps.append((plan_of(step).partition("== Initial Plan ==")[0], stored))
+        return stored
+
+    steps = []
+    monkeypatch.setattr(quantiles, "checkpoint", noted)
+    return steps
+
+
 def shuffles(plan_text: str) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan_text, re.MULTILINE))
 
@@ -77,3 +100,10 @@ def test_zoom_levels_are_counted_in_tasks_of_bounded_size(spark, sample_dir, mon
     assert_same_rows(JOBS["grid_zoom_levels"](spark, sample_dir), expected)
     assert max(tasks) < 13_000
     assert shuffle_partitions(spark) == partitions
+
+
+def test_fine_zoom_levels_are_finished_where_the_readings_were_dealt(spark, uncrowded_dir, median_steps):
+    JOBS["grid_zoom_levels"](spark, uncrowded_dir)
+    ((text, stored),) = [step for step in median_steps if "_value_0" in step[1].columns]
+    assert_same_rows(stored.where("_rows > 0").select("cell_size").distinct(), [(10_000,), (100_000,)])
+    assert len(re.findall(r"- Exchange ", text)) == 2
