@@ -7,7 +7,7 @@ from gridreach.functions.aggregates import flag_percentage, percentage
 from gridreach.functions.wkb import read_rings
 from gridreach.operators.joins import join_lookup
 from gridreach.operators.premises import current_rows
-from gridreach.operators.quantiles import group_medians, group_quantiles
+from gridreach.operators.quantiles import WHOLE, group_medians, group_quantiles, spread_for_counting
 from gridreach.operators.readings import per_operator, reading_month, valid_measures
 from gridreach.plans.signal.placement import RSRP, load_squares, measured_points, square_levels, with_shape_position
 from gridreach.schemas import COORDINATES, GOOD_RSRP, READING_KEY, measure_column, measure_columns
@@ -49,7 +49,9 @@ def nearest_postcode_signal(spark: SparkSession, data_dir: str, *, max_metres: f
     postcodes = load(spark, data_dir, "postcode_points").selectExpr("postcode", "lat AS latitude", "lon AS longitude")
     points = readings.select(*COORDINATES, *valid_measures(readings, rssi))
     figures = [F.count("*").alias("readings"), F.avg("distance_m").alias("mean_distance_m")]
-    return group_medians(nearest_site(points, postcodes, "postcode", max_metres), ["postcode"], rssi, *figures)
+    matched = nearest_site(points, postcodes, "postcode", max_metres).drop(*COORDINATES)
+    with spread_for_counting(matched, ["postcode"], len(rssi)) as spread:
+        return group_medians(spread, ["postcode"], rssi, *figures, whole=F.col(WHOLE))
 
 
 def postcode_signal_and_gigabit(spark: SparkSession, data_dir: str, *, low_gigabit_pct: float = 50.0) -> DataFrame:

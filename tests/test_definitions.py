@@ -14,7 +14,7 @@ from tests.support import assert_matches_definition, write_dataset
 
 # On the awkward data no lookup counts as small, so that the joins take the path that they take at scale.
 BROADCAST_LIMITS = {"sample_dir": 64 * 1024**2, "awkward_dir": 0}
-DEALT_BY_PLACE = ["grid_zoom_levels"]
+DEALT_BY_PLACE = ["grid_zoom_levels", "nearest_postcode_signal"]
 
 
 @pytest.fixture(scope="module", params=BROADCAST_LIMITS)

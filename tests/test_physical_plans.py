@@ -9,6 +9,7 @@ from gridreach.jobs import JOBS
 from gridreach.operators import quantiles
 from gridreach.operators.joins import BROADCAST_LIMIT
 from gridreach.plans.signal import grid_analysis
+from gridreach.schemas import OPERATORS
 from gridreach.session import checkpoint, overridden, shuffle_partitions
 from tests import made_up
 from tests.support import assert_same_rows, plan_of, write_dataset
@@ -21,9 +22,11 @@ def plan(spark, sample_dir):
 
 @pytest.fixture
 def uncrowded_dir(spark, tmp_path):
-    """Made-up readings, two at each of many places that lie kilometres apart."""
+    """Made-up places that lie kilometres apart, each with a postcode and two readings."""
     places = [(51 + north / 20, -3 + east / 10) for north in range(30) for east in range(30)]
     readings = [{"latitude": y, "longitude": x, "rssi_top1_ee": rssi} for y, x in places for rssi in (-70.0, -80.5)]
+    postcodes = [{"postcode": f"P{number}", "lat": y, "lon": x} for number, (y, x) in enumerate(places)]
+    write_dataset(tmp_path, "postcode_points", made_up.POINTS, postcodes)
     return write_dataset(tmp_path, "signal_readings", made_up.READINGS, readings)
 
 
@@ -107,3 +110,14 @@ def test_fine_zoom_levels_are_finished_where_the_readings_were_dealt(spark, uncr
     ((text, stored),) = [step for step in median_steps if "_value_0" in step[1].columns]
     assert_same_rows(stored.where("_rows > 0").select("cell_size").distinct(), [(10_000,), (100_000,)])
     assert len(re.findall(r"- Exchange ", text)) == 2
+
+
+def test_postcode_medians_need_no_counts_and_get_more_tasks_for_more_values(
+    spark, uncrowded_dir, median_steps, monkeypatch
+):
+    monkeypatch.setattr(quantiles, "_VALUES_PER_TASK", 600)
+    assert JOBS["nearest_postcode_signal"](spark, uncrowded_dir).count() == 900
+    (stored,) = [stored for _, stored in median_steps if "_value_0" in stored.columns]
+    assert stored.where("_rows > 0").isEmpty()
+    readings_by_task = stored.groupBy(F.spark_partition_id()).sum("readings").collect()
+    assert max(readings for _, readings in readings_by_task) * len(OPERATORS) <= 600
